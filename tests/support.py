@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.definitions import with_shared_views
 from tillhouse.schemas import RAW_TABLES
+from tillhouse.sources.table import Table
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
 
 
 def sample_data(size: str) -> str:
@@ -66,6 +73,27 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} of {expected.num_rows} rows"
 
 
+def data_files(table: Table) -> set[str]:
+    """The paths of a table's data files, relative to it."""
+    root = Path(str(table.location).removeprefix("file:"))
+    return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
+
+
+@contextmanager
+def stopped_while_publishing(table: Table) -> Iterator[None]:
+    """Stop a table's rewrite at the worst moment: old rows gone, new ones not yet there."""
+    publish = Table._publish
+
+    def stop(self: Table, new_rows: DataFrame, partitions, layout) -> None:
+        if str(self.location) != str(table.location):
+            return publish(self, new_rows, partitions, layout)
+        publish(self, new_rows.limit(0), partitions, None)
+        raise Stopped
+
+    with patch.object(Table, "_publish", stop):
+        yield
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

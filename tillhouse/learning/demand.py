@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_date
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on
 from tillhouse.operators.reuse import materialize
 from tillhouse.periods import TRADING_DAYS, Period
 from tillhouse.schemas import SHELF
@@ -86,7 +86,7 @@ def forecast_units(facts: DataFrame, training: Period, horizon: Period) -> DataF
     usual = {day: _usual_volume(chain, day.weekday()) for day in horizon}
     grid = shares.withColumn("sale_date", horizon.each_day())
     actual = daily.where(horizon.contains("sale_date"))
-    return lookup(grid, actual, [*_SERIES, "sale_date"], match_nulls=True).select(
+    return join_on(grid, actual, [*_SERIES, "sale_date"], "left", match_nulls=True).select(
         *_SERIES,
         F.col("sale_date").alias("forecast_date"),
         F.zeroifnull("units").alias("actual_units"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on
 
 
 def sync_partitions(spark: SparkSession, name: str) -> DataFrame:
@@ -40,4 +40,4 @@ def sync_and_count(spark: SparkSession, name: str) -> DataFrame:
     actions = sync_partitions(spark, name)
     keys = [column for column in actions.columns if column != "action"]
     counts = spark.table(name).groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return lookup(actions, counts, keys, match_nulls=True).fillna({"row_count": 0})
+    return join_on(actions, counts, keys, "left", match_nulls=True).fillna({"row_count": 0})

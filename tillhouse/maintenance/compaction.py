@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import LOADED_AT
 from tillhouse.sources.table import Table, folder_name, folders_of
@@ -65,7 +65,7 @@ def compact_sales(
         F.sum("total_amount").alias("revenue"),
     )
     for counts in (before, file_counts("files_after")):
-        report = lookup(report, counts, keys, match_nulls=True)
+        report = join_on(report, counts, keys, "left", match_nulls=True)
     return report
 
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import join_on, union_all
 from tillhouse.operators.reuse import materialize
 from tillhouse.sources.table import Table
 
 
 def clean_up(table: Table, today: date, retention_days: int) -> DataFrame:
-    """Empty the expired partitions of a table filed by date, and make repeated rows one.
+    """Empty the expired partitions of a table filed by day, and make repeated rows one.
 
     Undated rows never expire. Partitions that are neither expired nor hold a repeat keep their
     files. Returns each partition as it was found: whether it had ``expired``, and ``rows_before``.
@@ -21,7 +21,7 @@ def clean_up(table: Table, today: date, retention_days: int) -> DataFrame:
     table.recover()
     rows = table.read()
     oldest_kept = F.lit(today - timedelta(days=retention_days))
-    expired = (F.col(next(iter(table.partitions))) < oldest_kept).eqNullSafe(True)
+    expired = (_partition_day(table) < oldest_kept).eqNullSafe(True)
 
     going = rows.where(expired).groupBy(*table.partitions).agg(F.count("*").alias("rows_before"))
     staying = (
@@ -44,4 +44,14 @@ def clean_up_sales(table: Table, today: date, retention_days: int = 90) -> DataF
     found = clean_up(table, today, retention_days)
     left = table.read().groupBy(*table.partitions)
     left = left.agg(F.count("*").alias("rows_after"), F.sum("total_amount").alias("revenue_after"))
-    return lookup(found, left, list(table.partitions), match_nulls=True).fillna({"rows_after": 0})
+    report = join_on(found, left, list(table.partitions), "left", match_nulls=True)
+    return report.fillna({"rows_after": 0})
+
+
+def _partition_day(table: Table) -> Column:
+    if {"year", "month", "day"} <= table.partitions.keys():
+        return F.make_date("year", "month", "day")
+    for name in table.partitions:
+        if name.endswith(("_date", "_day")):
+            return F.col(name)
+    raise ValueError(f"The table at {table.location} is not filed by day.")

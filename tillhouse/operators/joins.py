@@ -13,6 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
+) -> DataFrame:
+    """Join on columns of the same name. With ``match_nulls``, null is a key like any other."""
+    if not match_nulls:
+        return left.join(right, list(keys), how)
+    other = {key: f"_other_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other[key])) for key in keys]
+    return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
+
+
 def lookup(
     rows: DataFrame,
     computed: DataFrame,
@@ -25,12 +36,7 @@ def lookup(
     Spark would run such a join in that side's existing partitions, and then cannot split a hot
     key. Rebalancing the side first restores that, and shows Spark the side's true size.
     """
-    computed = computed.hint("rebalance")
-    if not match_nulls:
-        return rows.join(computed, list(keys), how)
-    other = {key: f"_other_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other[key])) for key in keys]
-    return rows.join(computed.withColumnsRenamed(other), same, how).drop(*other.values())
+    return join_on(rows, computed.hint("rebalance"), keys, how, match_nulls)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

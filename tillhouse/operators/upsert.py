@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import micros
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on
 from tillhouse.operators.reuse import cached
 from tillhouse.schemas import LOADED_AT
 from tillhouse.sources.table import Table
@@ -63,10 +63,9 @@ def upsert(
         outgoing = incoming.select(*keys)
         if withdrawn is not None:
             outgoing = outgoing.union(withdrawn.select(*keys))
-        outgoing = outgoing.distinct()
-        replaced = lookup(table.read(within), outgoing, keys, "left_semi", match_nulls)
+        replaced = join_on(table.read(within), outgoing, keys, "left_semi", match_nulls)
         places = [frame.select(*table.partitions) for frame in (replaced, incoming)]
         touched = table.partitions_of(places[0].union(places[1]))
         if touched:
-            kept = lookup(table.read(touched), outgoing, keys, "left_anti", match_nulls)
+            kept = join_on(table.read(touched), outgoing, keys, "left_anti", match_nulls)
             table.rewrite_partitions(incoming.unionByName(kept), touched)

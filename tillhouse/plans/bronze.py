@@ -80,10 +80,14 @@ def extract(source: ShopSource, entity: Entity, days: Period, lake: Lake) -> Dat
     table = extract_table(lake, entity)
     by_day = {"extract_day": f"to_date({entity.changed_at})"}
     quarantine = lake.table("quarantine", f"{entity.name}_daily", by_day)
-    with cached(source.export(entity, days)) as rows:
-        fit, unfit = split_unfit(rows, entity.columns)
-        table.overwrite_partitions(fit, _folders_in(table, days))
-        quarantine.overwrite_partitions(unfit, _folders_in(quarantine, days))
+
+    def replace_days(target: Table, rows: DataFrame) -> None:
+        target.overwrite_partitions(rows, _folders_in(target, days))
+
+    with cached(source.export(entity, days)) as exported:
+        fit, unfit = split_unfit(exported, entity.columns)
+        writes = [partial(replace_days, table, fit), partial(replace_days, quarantine, unfit)]
+        side_by_side(lake.spark, writes)
     return table.read(_folders_in(table, days))
 
 

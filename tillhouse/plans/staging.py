@@ -16,7 +16,7 @@ from tillhouse.plans.bronze import control_total, extract
 from tillhouse.schemas import CUSTOMERS, ENTITIES, INVENTORY, LOADED_AT, SALES, Entity
 from tillhouse.session import side_by_side
 from tillhouse.sources.database import ShopSource
-from tillhouse.sources.lake import BY_LOAD_DATE, Lake
+from tillhouse.sources.lake import BY_LOAD_DATE, Lake, monthly
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.table import Table
 
@@ -30,8 +30,13 @@ def staging_table(lake: Lake, entity: Entity) -> Table:
 
 
 def staged_model(lake: Lake, entity: Entity) -> Table:
-    """The table of an entity's current rows, filed by load so that readers can find what is new."""
-    return lake.table("staging", entity.staged_model, BY_LOAD_DATE)
+    """The table of an entity's current rows, filed by load.
+
+    Sales seldom change, so daily folders spare most of them a rewrite. Customers and stock records
+    change at any age, where daily folders would only mean smaller files.
+    """
+    partitions = BY_LOAD_DATE if entity is SALES else monthly(LOADED_AT)
+    return lake.table("staging", entity.staged_model, partitions)
 
 
 def extract_and_load(

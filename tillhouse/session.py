@@ -32,12 +32,19 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# These can be chosen only when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "tillhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session that is ready for every job of the library."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from types import SimpleNamespace
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _java_helpers(context: SparkContext) -> SimpleNamespace:
+    """Looking up a Java name takes many calls to the JVM, so it is done once."""
+    apache = context._jvm.org.apache
+    return SimpleNamespace(
+        path=apache.hadoop.fs.Path,
+        paths_of=apache.hadoop.fs.FileUtil.stat2Paths,
+        array_text=apache.commons.lang3.ArrayUtils.toString,
+    )
+
+
 class Location:
     """A path in the session's Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        given = self._hadoop.Path(path)
+        self._java = _java_helpers(spark.sparkContext)
+        given = self._java.path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._text: str = self._fs.makeQualified(given).toString()
 
@@ -39,19 +54,18 @@ class Location:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
-    def children(self) -> list[Location]:
-        """What lies directly in this folder, by name; nothing if it is missing."""
-        if not self.exists():
-            return []
-        names = [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
-        return [self / name for name in sorted(names)]
+    def children(self, pattern: str = "*") -> list[Location]:
+        """What matches a glob pattern below this folder, by name; nothing if it is missing."""
+        return [self / name for name in self.find(pattern)]
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it."""
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        depth = pattern.count("/") + 1
-        paths = [entry.getPath().toString() for entry in matches]
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        matches = self._fs.globStatus((self / pattern)._path)
+        if matches is None:
+            return []
+        # The listing comes over as one text, "{path,path}", since every call to the JVM is slow.
+        listing = "," + self._java.array_text(self._java.paths_of(matches))[1:-1]
+        return sorted(listing.split(f",{self._text}/")[1:])
 
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
@@ -93,10 +107,10 @@ class Location:
         self._fs.delete(folder._path, True)
 
     @property
-    def _path(self):
-        return self._hadoop.Path(self._text)
+    def _path(self) -> JavaObject:
+        return self._java.path(self._text)
 
     def _at(self, text: str) -> Location:
-        other = object.__new__(Location)
-        vars(other).update(vars(self), _text=text)
+        other = copy.copy(self)
+        other._text = text
         return other

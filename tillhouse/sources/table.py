@@ -9,11 +9,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
 
 # The folder name under which Spark files rows whose partition value is null.
@@ -41,26 +43,28 @@ class Table:
         self.partitions = dict(partitions or {})
         self._notes = self.location.parent / "_tables" / self.location.name
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, with the partitions under which it was created."""
+        return cls(spark, path, cls(spark, path)._declaration()["partitions"])
+
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
         return bool(self._schema_files()) and self.location.exists()
 
     def schema(self) -> StructType:
         """The stored columns, the partition columns last."""
-        files = self._schema_files()
-        if not files:
-            raise FileNotFoundError(f"There is no table at {self.location}.")
-        return StructType.fromJson(json.loads(files[-1].read_text()))
+        return StructType.fromJson(self._declaration()["columns"])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows. Naming partitions saves listing all the others."""
         schema = self.schema()
-        wanted = [self.location] if partitions is None else [self.location / p for p in partitions]
-        folders = [str(folder) for folder in wanted if folder.exists()]
-        if not folders:
-            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", str(self.location))
-        return reader.parquet(*folders)
+        if partitions is None and self.location.exists():
+            return reader.parquet(str(self.location))
+        if present := self._present(partitions or ()):
+            return reader.parquet(str(self.location / _any_of(present)))
+        return no_rows(self.spark, schema)
 
     def read_rows(self) -> DataFrame:
         """The stored rows without the columns that only say where they are filed."""
@@ -141,9 +145,8 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call it before reading rows in order to write."""
-        for note in self._notes.children():
-            if note.name.startswith("rewrite-") and (note / "pending").exists():
-                self._publish_copy(note, None)
+        for marker in self._notes.children("rewrite-*/pending"):
+            self._publish_copy(marker.parent, None)
 
     def _publish_copy(self, copy: Location, layout: Layout | None) -> None:
         rows = self.spark.read.schema(self.schema()).parquet(str(copy / "rows"))
@@ -153,16 +156,20 @@ class Table:
     def _publish(self, rows: DataFrame, partitions: Collection[str], layout: Layout | None) -> None:
         if not self.partitions:
             raise ValueError(f"The table at {self.location} has no partitions.")
-        stored = {name for name in partitions if (self.location / name).exists()}
+        stored = self._present(partitions)
         emptied = stored - self.partitions_of(rows) if stored else set()
         writer = self._writer(rows, layout).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(str(self.location))
         # A dynamic overwrite passes over partitions that get no rows, so each is written by itself.
-        for name in sorted(emptied):
-            nothing = no_rows(self.spark, rows.schema).write.partitionBy(*self.partitions)
-            nothing.option("partitionOverwriteMode", "static").mode("overwrite").option(
-                "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-            ).parquet(str(self.location / name))
+        side_by_side(self.spark, [partial(self._empty, name, rows) for name in emptied])
+
+    def _empty(self, partition: str, like: DataFrame) -> None:
+        options = {
+            "partitionOverwriteMode": "static",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        }
+        nothing = no_rows(self.spark, like.schema).write.partitionBy(*self.partitions)
+        nothing.options(**options).mode("overwrite").parquet(str(self.location / partition))
 
     def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
         if layout:
@@ -187,11 +194,25 @@ class Table:
                     f"{self.location} holds {stored.simpleString()}, "
                     f"not {rows.schema.simpleString()}."
                 )
-        (self._notes / f"schema-{versions:06}.json").write_text(rows.schema.toNullable().json())
+        declared = {"columns": rows.schema.toNullable().jsonValue(), "partitions": self.partitions}
+        (self._notes / f"schema-{versions:06}.json").write_text(json.dumps(declared))
         return rows
 
+    def _declaration(self) -> dict:
+        files = self._schema_files()
+        if not files:
+            raise FileNotFoundError(f"There is no table at {self.location}.")
+        return json.loads(files[-1].read_text())
+
     def _schema_files(self) -> list[Location]:
-        return [note for note in self._notes.children() if note.name.startswith("schema-")]
+        return self._notes.children("schema-*.json")
+
+    def _present(self, partitions: Collection[str]) -> set[str]:
+        return set(self.location.find(_any_of(partitions))) if partitions else set()
+
+
+def _any_of(names: Collection[str]) -> str:
+    return "{" + ",".join(sorted(names)) + "}"
 
 
 def folder_name(*columns: str) -> Column:
@@ -219,5 +240,5 @@ def folder_day(folder: str) -> date | None:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)

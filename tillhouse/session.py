@@ -26,10 +26,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine, listing folders needs no Spark job and small stages should use every core.
+# Further defaults for a session that runs on one machine.
 SINGLE_MACHINE_SETTINGS = {
+    # Listing folders needs no Spark job, and small stages should use every core.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # With one class loader for all queries, each stream reuses the code compiled before it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The default manager starts several processes per local file. This one has its own checksums.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 # These can be chosen only when the session starts.
@@ -37,6 +46,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A nightly run or a micro-batch repeats more plans than the default of 100 would remember.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -38,24 +38,31 @@ BY_SALE_DATE_AND_BATCH = {**BY_SALE_DATE, **BY_BATCH}
 
 @dataclass(frozen=True)
 class Feed:
-    """A decoded message log, and the aggregate that picks an id's deciding record in log order."""
+    """A decoded message log, in which either the first or the last record of an id decides."""
 
     records: DataFrame
     entity: Entity
     raw_columns: tuple[str, ...]
-    pick: Callable[[Column, Column], Column]
+    first_decides: bool
 
     @classmethod
     def of_sales_topic(cls, messages: DataFrame) -> Feed:
         """A sale is the first readable record of its id."""
         change_type = F.when(F.col("readable"), UPSERT).otherwise(MALFORMED)
         records = decode_sales(messages).withColumn("change_type", change_type)
-        return cls(records, SALES, ("msg_value",), F.min_by)
+        return cls(records, SALES, ("msg_value",), first_decides=True)
 
     @classmethod
     def of_change_log(cls, messages: DataFrame, entity: Entity) -> Feed:
         """A row is what the last upsert or delete of its id says."""
-        return cls(decode_changes(messages, entity), entity, ("msg_key", "msg_value"), F.max_by)
+        records = decode_changes(messages, entity)
+        return cls(records, entity, ("msg_key", "msg_value"), first_decides=False)
+
+    def deciding(self, record: Column, arrived: Column) -> Column:
+        """Aggregate to the record that decides. A record delivered again loses to its first copy."""
+        if self.first_decides:
+            return F.min_by(record, F.struct(*LOG_ORDER, arrived))
+        return F.max_by(record, F.struct(*LOG_ORDER, -arrived))
 
 
 @dataclass(frozen=True)
@@ -93,7 +100,7 @@ class Mirror:
         feed = self.feed
         malformed = F.col("change_type") == MALFORMED
         # In a stream this is the time of the micro-batch, which Spark logs and reuses on a repeat.
-        batch_time = F.current_timestamp()
+        batch_time = F.unix_micros(F.current_timestamp())
         record = F.struct(
             *feed.entity.columns,
             "change_type",
@@ -110,7 +117,7 @@ class Mirror:
                 *[F.when(malformed, F.col(name)).alias(f"malformed_{name}") for name in RECORD],
             )
             .agg(
-                feed.pick(record, F.struct(*LOG_ORDER)).alias("decided"),
+                feed.deciding(record, F.col("arrived")).alias("decided"),
                 F.collect_set(F.struct(home)).alias("homes"),
             )
             .where(F.col("decided.arrived") == batch_time)

@@ -110,7 +110,9 @@ def message(offset: int, value: dict | str | None, sent: str = "2024-03-01 12:00
     """A record of the sales topic, from a sale or from raw text."""
 
     def as_json(field: datetime | Decimal) -> str | float:
-        return float(field) if isinstance(field, Decimal) else field.replace(tzinfo=None).isoformat()
+        if isinstance(field, Decimal):
+            return float(field)
+        return field.replace(tzinfo=None).isoformat()
 
     text = json.dumps(value, default=as_json) if isinstance(value, dict) else value
     header = {"msg_offset": offset, "msg_partition": 0, "msg_time": at(sent)}

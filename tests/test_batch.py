@@ -12,7 +12,7 @@ from tests.builders import Shop, at, exported_sale, loaded, sale, stock
 from tests.support import Stopped, data_files, rows, stopped_while_publishing
 from tillhouse.periods import Period
 from tillhouse.plans import bronze, dashboard, dimensions, facts, history, silver, warehouse
-from tillhouse.plans.daily_summary import merge_days, summary_table
+from tillhouse.plans.daily_summary import merge_days, refreshed_daily_summary, summary_table
 from tillhouse.plans.nightly import NightlyRun, run_nightly
 from tillhouse.plans.staging import staged_model, staging_table
 from tillhouse.schemas import INVENTORY, SALES, ddl
@@ -128,6 +128,29 @@ def test_a_merge_keeps_summary_rows_that_the_source_lacks(shop, lake):
         ]
 
 
+def test_a_refresh_restates_the_days_that_changed_and_no_others(spark, shop, lake):
+    def refreshed() -> list[tuple]:
+        refreshed_daily_summary(spark, shop.dir, str(lake.root), cutoffs=[None])
+        stored = rows(summary_table(lake).read(), "sale_date", "daily_revenue", "last_updated")
+        return [(day.day, revenue, updated.day) for day, revenue, updated in stored]
+
+    days = {"same": 1, "repriced": 2, "moves": 3, "dropped": 4, "stays": 4}
+    first = [sale(name, f"2024-02-0{day}") for name, day in days.items()]
+    shop.add("sales_staging", *[loaded(row, "2024-02-10") for row in first])
+    assert refreshed() == [(1, 10, 10), (2, 10, 10), (3, 10, 10), (4, 20, 10)]
+
+    corrections = [
+        sale("repriced", "2024-02-02", total_amount=Decimal(7)),
+        sale("moves", "2024-02-05"),
+        sale("dropped", "2024-02-04", store_id=99),
+    ]
+    shop.add("sales_staging", *[loaded(row, "2024-02-20") for row in corrections])
+    assert refreshed() == [(1, 10, 10), (2, 7, 20), (4, 10, 20), (5, 10, 20)]
+    files = data_files(summary_table(lake))
+    refreshed()
+    assert data_files(summary_table(lake)) == files
+
+
 def test_stock_status_at_the_edges_of_its_bands(spark, shop):
     expected = {
         10: "Restock Required",
@@ -147,7 +170,8 @@ def test_history_opens_a_version_only_on_a_change_and_a_rerun_writes_nothing(spa
     tiers = {"01-01": "Gold", "01-02": "Gold", "02-01": None, "02-02": None, "03-01": "Gold"}
     tiers["03-02"] = "Gold"
     for day, tier in tiers.items():
-        shop.add("customer_staging", loaded({"customer_id": "C", "loyalty_tier": tier}, f"2024-{day}"))
+        customer = {"customer_id": "C", "loyalty_tier": tier}
+        shop.add("customer_staging", loaded(customer, f"2024-{day}"))
     versions = history.customer_history(spark, shop.dir, str(lake.root))
     assert rows(versions, "valid_from", "valid_to", "loyalty_tier") == [
         (at("2024-01-01"), at("2024-02-01"), "Gold"),

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import exported_sale, loaded, message, sale
+from tests.builders import Shop, exported_sale, loaded, message, sale
 from tests.support import data_files, rows
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
+from tillhouse.operators.reuse import materialize
 from tillhouse.plans.daily_summary import summary_table
 from tillhouse.schemas import SALES
-from tillhouse.session import new_work_folder
+from tillhouse.session import new_work_folder, temporary_work_area
 from tillhouse.sources.lake import BY_SALE_DATE
 
 
@@ -28,6 +31,29 @@ def test_a_result_can_be_saved(spark, shop, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(1, 10, 1)]
 
 
+@pytest.mark.parametrize(
+    ("command", "column", "expected"),
+    [
+        ("customer_rfm --today 2024-03-11", "recency_days", [10]),
+        ("store_reporting_gaps --period 2024-03-01..2024-03-03", "gap_days", [2, 3]),
+        ("staged_sales --cutoffs 2024-03-02T03:00+01:00", "quantity", []),
+        ("fact_sales_by_sale_time --cutoffs 2024-01-01 none --lookback 1.5", "quantity", [1]),
+    ],
+)
+def test_the_parameters_of_a_job_are_its_options(spark, shop, tmp_path, command, column, expected):
+    shop.add("sales_staging", loaded(sale("T1")))
+    main(["run", *command.split(), f"--data={shop.dir}", f"--output={tmp_path / 'out'}"])
+    assert rows(spark.read.parquet(str(tmp_path / "out")), column) == list(zip(expected))
+
+
+def test_a_night_can_restate_the_day_that_a_corrected_sale_left(spark, lake, tmp_path):
+    for day in ("2024-03-01", "2024-03-02"):
+        shop = Shop(spark, tmp_path / day)
+        shop.add("oltp_sales", exported_sale("T1", day))
+        main(["nightly", f"--data={shop.dir}", f"--lake={lake.root}", f"--day={day}", "--restate"])
+    assert rows(summary_table(lake).read(), "sale_date") == [(date(2024, 3, 2),)]
+
+
 def test_a_backfill_covers_the_earlier_days(shop, lake):
     shop.add("oltp_sales", exported_sale("T1", "2024-01-01"), exported_sale("T2", "2024-03-02"))
     main(["nightly", f"--data={shop.dir}", f"--lake={lake.root}", "--day=2024-03-01", "--backfill"])
@@ -50,6 +76,15 @@ def test_a_table_is_compacted_and_expired_by_its_path(shop, lake):
     assert rows(table.read(), SALES.key) == [("T1",)]
 
 
+def test_a_work_area_takes_its_own_folders_with_it_and_no_others(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with temporary_work_area(spark):
+        inside = Path(materialize(spark.range(3), "numbers").inputFiles()[0].removeprefix("file:"))
+        assert inside.exists()
+    assert not inside.exists()
+    assert earlier.count() == materialize(earlier, "numbers").count() == 3
+
+
 def test_a_cluster_works_in_its_shared_folder_and_never_in_a_local_one():
     def cluster(settings: dict[str, str]) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

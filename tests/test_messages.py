@@ -14,7 +14,7 @@ from tests.support import query, rows, sample_data
 from tillhouse.functions import json_fields
 from tillhouse.schemas import SALES
 from tillhouse.sources.kafka import as_messages
-from tillhouse.sources.messages import decode_changes, decode_sales
+from tillhouse.sources.messages import decode_changes, decode_sales, each_record_once
 from tillhouse.sources.publisher import encode_messages, publish_sales_json
 
 FIELD_CASES = {
@@ -68,6 +68,9 @@ FIELD_CASES = {
             '"AlQL5AA="': None,
             '"AAAAAAAAAAAAAAE6"': Decimal("3.14"),
             '"AQAAAAAAAAAAAAE6"': None,
+            '"//////////////7G"': Decimal("-3.14"),
+            '"AP///////sY="': None,
+            '"/wAAAAAAATo="': None,
             '"not base64"': None,
             '""': None,
             "1234": None,
@@ -79,7 +82,8 @@ FIELD_CASES = {
 @pytest.mark.parametrize("kind", FIELD_CASES)
 def test_a_field_is_a_value_of_its_type_or_null(spark, kind):
     reader, cases = FIELD_CASES[kind]
-    texts = spark.createDataFrame([(t, f'{{"v": {t}}}') for t in cases], "field string, text string")
+    objects = [(field, f'{{"v": {field}}}') for field in cases]
+    texts = spark.createDataFrame(objects, "field string, text string")
     parsed = texts.withColumn("body", json_fields.parsed_object("text", "v variant"))
     assert dict(rows(parsed.select("field", reader(F.col("body.v"))))) == cases
 
@@ -153,3 +157,12 @@ def test_kafka_records_take_the_columns_of_a_message_log(spark, shop):
     messages = as_messages(records)
     assert messages.dtypes == shop.raw.table("sales_cdc").dtypes
     assert rows(messages) == [(17, 3, at("2024-03-01"), "é", None)]
+
+
+@pytest.mark.parametrize("from_kafka", [False, True])
+def test_only_a_source_that_can_repeat_records_needs_state(shop, capsys, from_kafka):
+    log = shop.raw.stream("sales_cdc")
+    if from_kafka:
+        log = as_messages(log.toDF("offset", "partition", "timestamp", "key", "value"))
+    each_record_once(decode_changes(log, SALES)).explain()
+    assert ("StreamingDeduplicate" not in capsys.readouterr().out) == from_kafka

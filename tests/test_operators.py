@@ -15,6 +15,7 @@ from tests.support import in_order, rows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.latest import latest_of_rare, latest_of_recent
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.operators.sequences import as_of_join, carry_forward, with_neighbours
 
@@ -28,6 +29,21 @@ def series():
     return [(draw.choice(KEYS), n, n if draw.random() < 0.1 else None) for n in positions]
 
 
+@pytest.mark.parametrize("select", [latest_of_recent, latest_of_rare])
+def test_a_filter_on_current_rows_never_lets_an_older_version_stand_in(spark, select):
+    versions = {
+        "old": [(1, 0)],
+        "joins": [(1, 0), (3, 1)],
+        "leaves": [(2, 1), (3, 0)],
+        "blanked": [(2, 1), (4, None)],
+        "repeated": [(2, 1), (2, 1)],
+    }
+    loads = [(key, value, load) for key, own in versions.items() for load, value in own]
+    staging = spark.createDataFrame(loads, "id string, value int, _etl_loaded_at int")
+    assert rows(select(staging, "id", F.col("value") == 1)) == [("joins", 1, 3), ("repeated", 1, 2)]
+    assert rows(select(staging, "id", F.col("value") == 9)) == []
+
+
 @pytest.mark.parametrize("width", [1, 7, 10_000])
 def test_neighbours_do_not_depend_on_the_slots(spark, series, width):
     frame = spark.createDataFrame(series, "key string, n int, value int")
@@ -109,7 +125,7 @@ def test_frequent_sets_are_exact_however_large_baskets_are_handled(spark, block_
     # Items from 14 on meet only in the largest baskets: up to 17 often enough, then too seldom.
     baskets += [range(18), range(20), range(8, 24)]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    counts = Counter(s for b in baskets for size in (1, 2, 3) for s in combinations(sorted(b), size))
+    counts = Counter(s for b in baskets for n in (1, 2, 3) for s in combinations(sorted(b), n))
 
     levels = frequent_sets(spark.createDataFrame(members, "basket int, item int"), 3, 3, block_size)
     assert rows(union_all(levels)) == sorted((list(s), n) for s, n in counts.items() if n >= 3)

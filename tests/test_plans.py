@@ -17,6 +17,7 @@ from tillhouse.plans.facts import enrich_sales
 from tillhouse.plans.silver import revenue_by_store
 from tillhouse.quality.message_logs import faulty_messages
 from tillhouse.schemas import SALES
+from tillhouse.sources.messages import decode_changes
 from tillhouse.sources.raw import RawData
 
 # Nothing fits a broadcast, and a few kilobytes already count as a hot partition.
@@ -69,6 +70,17 @@ def test_the_day_of_an_extract_reaches_the_scan(raw, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_date.*LessThan\(", plan)
 
 
+def test_loads_from_before_the_wanted_days_are_skipped_by_the_scan(raw, plan_of):
+    plan = plan_of(raw.sales_of(Period.day(date(2024, 3, 1))), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_etl_loaded_at", plan)
+
+
+def test_message_fields_that_are_not_used_are_not_converted(raw, plan_of):
+    changes = decode_changes(raw.table("sales_cdc"), SALES)
+    assert "unbase64" in plan_of(changes.select("total_amount"))
+    assert "unbase64" not in plan_of(changes.select("change_type", "quantity"))
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(raw, plan_of):
     assert plan_of(faulty_messages(raw.table("sales_topic"))).count("from_json") == 1
 

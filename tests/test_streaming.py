@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,13 +14,21 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.builders import add_file, at, change, message, sale, stock
-from tests.support import assert_same_table, data_files, duck, rows, stopped_while_publishing
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    data_files,
+    duck,
+    rows,
+    stopped_while_publishing,
+)
 from tillhouse.definitions import sql_of
 from tillhouse.maintenance.compaction import fold_batches
 from tillhouse.sources.table import Table
 from tillhouse.streaming import (
     alerts,
     change_logs,
+    hourly,
     landing,
     stock_match,
     topic_sales,
@@ -36,7 +45,7 @@ ARRIVAL_ORDERS = {
     landing.streamed_dashboard: (),
     topic_sales.ingested_sales: (),
     topic_sales.live_fact_sales: (),
-    topic_sales.hourly_sales: (),
+    hourly.hourly_sales: (),
     change_logs.current_sales: (),
     change_logs.live_inventory: (),
     change_logs.live_daily_summary: (),
@@ -68,7 +77,9 @@ def test_a_job_resumed_after_each_delivery_gives_the_batch_answer(spark, tmp_pat
         assert_same_table(result, connection.sql(sql_of(job)).to_arrow_table())
 
 
-@pytest.mark.parametrize("stopped_at", ["silver/sales/daily_basis", "marts/live_daily_sales_summary"])
+@pytest.mark.parametrize(
+    "stopped_at", ["silver/sales/daily_basis", "marts/live_daily_sales_summary"]
+)
 def test_a_batch_stopped_half_way_is_neither_lost_nor_counted_twice(spark, shop, lake, stopped_at):
     def catch_up():
         return change_logs.live_daily_summary(spark, shop.dir, str(lake.root))
@@ -83,6 +94,23 @@ def test_a_batch_stopped_half_way_is_neither_lost_nor_counted_twice(spark, shop,
     assert rows(catch_up(), "sale_date", "transaction_count") == [(date(2024, 3, 1), 2)]
 
 
+def test_hourly_totals_take_a_repeated_batch_once(spark, shop, lake):
+    def catch_up() -> list[tuple]:
+        figures = hourly.hourly_sales(spark, shop.dir, str(lake.root))
+        return [(hour.day, count) for hour, count in rows(figures, "sale_hour", "transactions")]
+
+    def store_then_stop(*arguments, add_batch=hourly.add_batch) -> None:
+        add_batch(*arguments)
+        raise Stopped
+
+    shop.add("sales_topic", message(5, sale("T1")), message(6, sale("moves", "2024-03-02")))
+    assert catch_up() == [(1, 1), (2, 1)]
+    shop.add("sales_topic", message(7, sale("T2")), message(0, sale("moves", "2024-03-03")))
+    with patch.object(hourly, "add_batch", store_then_stop), pytest.raises(StreamingQueryException):
+        catch_up()
+    assert catch_up() == [(1, 2), (3, 1)]
+
+
 def test_an_alert_survives_a_stop_and_is_not_repeated(spark, shop, lake):
     def catch_up():
         return alerts.stock_alerts(spark, shop.dir, str(lake.root))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.support import Stopped, data_files, rows, stopped_while_publishing
-from tillhouse.operators.upsert import newer_than_stored, upsert
+from tillhouse.operators.upsert import delete, high_water_mark, newer_than_stored, upsert
 from tillhouse.sources import catalog
 from tillhouse.sources.table import ForeignFolderError, Table, folder_day
 
@@ -56,6 +56,11 @@ def test_withdrawing_every_key_leaves_an_empty_table_that_still_works(table, fra
     assert rows(table.read_rows()) == [("a", 1, 1)]
 
 
+def test_a_delete_searches_only_the_partitions_it_is_given(table, frame):
+    delete(table, frame(("a", 0, 0), ("c", 0, 0), ("d", 0, 0)), ["id"], within=["part=1", "part=2"])
+    assert rows(table.read(), "id") == [("b",), ("d",), ("e",)]
+
+
 @pytest.mark.parametrize(("match_nulls", "copies"), [(False, 2), (True, 1)])
 def test_null_keys_match_only_on_request(table, frame, match_nulls, copies):
     for _ in range(2):
@@ -135,7 +140,7 @@ def test_only_rows_strictly_after_the_greatest_are_new(spark, lake):
     assert newer_than_stored(times, table.create(like=times), "time").count() == 3
     table.append(times.where("day(time) = 2"))
     assert rows(newer_than_stored(times, table, "time")) == [(at("2024-01-03"),)]
-    assert newer_than_stored(times, table, "time", lookback=timedelta(hours=1)).count() == 2
+    assert times.where(F.col("time") >= high_water_mark(table, "time")).count() == 2
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_until, micros, micros_between, sale_date
 from tillhouse.functions.measures import ratio
+from tillhouse.functions.text import folded
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import first_per_key, latest_loaded
 from tillhouse.operators.ranking import with_running_totals
@@ -20,6 +21,9 @@ from tillhouse.sources.raw import RawData
 
 REFUND_WINDOW = timedelta(days=30)
 
+# The loyalty tiers, lowest first.
+TIERS = ("bronze", "silver", "gold", "platinum")
+
 # Each score, with the measure it grades as an expression in which greater is better.
 _SCORES = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "spend"}
 
@@ -114,6 +118,32 @@ def tiers_at_sale(sales: DataFrame, customer_staging: DataFrame) -> DataFrame:
     )
 
 
+def count_tier_moves(customer_staging: DataFrame) -> DataFrame:
+    """Per month, the customers who ended it in another tier than they began it, however spelt.
+
+    Null stands for no known tier, so new customers come from it.
+    """
+    month = F.trunc(F.to_date(LOADED_AT), "month")
+    closing = first_per_key(
+        customer_staging.withColumn("month", month), ["customer_id", "month"], [F.desc(LOADED_AT)]
+    )
+    tier = folded("loyalty_tier")
+    # A customer has one row per month here, which bounds this window.
+    before = F.lag("to_tier").over(Window.partitionBy("customer_id").orderBy("month"))
+
+    def level(column: str) -> Column:
+        return F.array_position(F.lit(list(TIERS)), F.col(column)).cast("int")
+
+    return (
+        closing.withColumn("to_tier", F.when(tier.isin(*TIERS), tier))
+        .withColumn("from_tier", before)
+        .where("from_tier IS DISTINCT FROM to_tier")
+        .groupBy("month", "from_tier", "to_tier")
+        .agg(F.count("*").alias("customers"))
+        .withColumn("steps_up", level("to_tier") - level("from_tier"))
+    )
+
+
 def match_refunds(sales: DataFrame, window: timedelta = REFUND_WINDOW) -> DataFrame:
     """Each refund with the customer's latest earlier purchase of that product in that store."""
     keys = ["customer_id", "product_id", "store_id"]
@@ -157,6 +187,11 @@ def sales_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers_at_sale(raw.sales, raw.staging(CUSTOMERS))
 
 
+def loyalty_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers joined, rose or fell between the loyalty tiers in each month."""
+    return count_tier_moves(RawData(spark, data_dir).staging(CUSTOMERS))
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the purchase it most likely reverses, to expose those without one."""
     return match_refunds(RawData(spark, data_dir).sales)

@@ -19,13 +19,10 @@ from tillhouse.sources.raw import RawData
 SUPPLY_DAYS = 28
 
 
-def days_of_supply(
-    inventory: DataFrame, sales: DataFrame, master: MasterData, last_day: date
-) -> DataFrame:
-    """Each shelf's stock against its net sales of the four weeks through ``last_day``."""
+def days_of_supply(inventory: DataFrame, recent_sales: DataFrame, master: MasterData) -> DataFrame:
+    """Each shelf's stock against its net sales, which must be those of the last four weeks."""
     stock = inventory.groupBy(*SHELF).agg(F.sum("quantity").alias("on_hand"))
-    recent = sales.where(Period.ending(last_day, SUPPLY_DAYS).contains("transaction_date"))
-    sold = recent.groupBy(*SHELF).agg(F.sum("quantity").alias("units"))
+    sold = recent_sales.groupBy(*SHELF).agg(F.sum("quantity").alias("units"))
     on_hand, units = F.col("on_hand"), F.zeroifnull("units")
     return master.describe(stock.join(sold, SHELF, "left")).select(
         *SHELF,
@@ -99,7 +96,8 @@ def inventory_days_of_supply(
 ) -> DataFrame:
     """How long each store's stock of a product will last, and which stock doesn't sell at all."""
     raw = RawData(spark, data_dir)
-    return days_of_supply(raw.inventory, raw.sales, raw.master, last_day)
+    recent_sales = raw.sales_of(Period.ending(last_day, SUPPLY_DAYS))
+    return days_of_supply(raw.inventory, recent_sales, raw.master)
 
 
 def restock_orders(spark: SparkSession, data_dir: str) -> DataFrame:

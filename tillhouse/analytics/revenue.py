@@ -1,7 +1,9 @@
-"""Revenue reports: margins with subtotals, store trends and takings by payment method."""
+"""Revenue reports: margins with subtotals, trends and their causes, and takings by method."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,6 +81,50 @@ def trend_by_store(facts: DataFrame, stores: DataFrame, period: Period) -> DataF
     )
 
 
+def explain_weekly_change(facts: DataFrame, period: Period) -> DataFrame:
+    """Split each category's change in gross revenue on the week before into four effects.
+
+    A product that sold in both weeks adds a volume effect, at its old mean price, and a price
+    effect. Other products are gained or lost. Only whole weeks of the period are compared.
+    """
+    weekly = (
+        facts.where(period.contains("transaction_date"))
+        .where("quantity > 0 AND total_amount > 0")
+        .groupBy("product_category", "product_id", F.trunc(sale_date(), "week").alias("sold_in"))
+        .agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("amount"))
+    )
+
+    def of_week(name: str, weeks_ago: int) -> Column:
+        return F.max(F.when(F.col("weeks_ago") == weeks_ago, F.col(name)))
+
+    first, last = period.first + timedelta(days=7), period.last - timedelta(days=6)
+    compared = (
+        weekly.withColumn("weeks_ago", F.explode(F.lit([0, 1])))
+        .withColumn("week", F.date_add("sold_in", 7 * F.col("weeks_ago")))
+        .where(F.col("week").between(first, last))
+        .groupBy("week", "product_category", "product_id")
+        .agg(
+            of_week("amount", 1).alias("before"),
+            of_week("amount", 0).alias("after"),
+            ratio(of_week("units", 0), of_week("units", 1)).alias("growth"),
+        )
+    )
+    before, after = F.col("before"), F.col("after")
+    at_old_price = before * F.col("growth")
+
+    def money(amount: Column) -> Column:
+        return sum_or_zero(amount).cast("decimal(20,2)")
+
+    return compared.groupBy("week", "product_category").agg(
+        money(before).alias("revenue_before"),
+        money(after).alias("revenue"),
+        sum_or_zero(at_old_price - before).alias("volume_effect"),
+        sum_or_zero(after - at_old_price).alias("price_effect"),
+        money(F.when(before.isNull(), after)).alias("gained_products_effect"),
+        money(F.when(after.isNull(), -before)).alias("lost_products_effect"),
+    )
+
+
 def takings_by_method(sales: DataFrame) -> DataFrame:
     """Each store's daily takings per payment method, whatever the method's case and padding."""
 
@@ -115,6 +161,13 @@ def store_revenue_trend(
     return trend_by_store(raw.facts, raw.stores, period)
 
 
+def weekly_revenue_bridge(
+    spark: SparkSession, data_dir: str, period: Period = TRADING_DAYS
+) -> DataFrame:
+    """Why each category's revenue moved from week to week: volume, price or range of products."""
+    return explain_weekly_change(RawData(spark, data_dir).facts, period)
+
+
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily takings by payment method, for settlement with banks and cash offices."""
     raw = RawData(spark, data_dir)

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +14,12 @@ from tillhouse.jobs import JOBS
 from tillhouse.maintenance.catalog_sync import sync_partitions
 from tillhouse.maintenance.compaction import compact, file_statistics, fold_batches
 from tillhouse.maintenance.retention import clean_up
+from tillhouse.options import add_job_options, job_arguments, utc_time
 from tillhouse.periods import Period, nightly_run_time
+from tillhouse.plans.daily_summary import refresh_stale_days, summary_table
+from tillhouse.plans.facts import fact_table
 from tillhouse.plans.nightly import NightlyRun, run_nightly
-from tillhouse.session import build_session
+from tillhouse.session import build_session, temporary_work_area
 from tillhouse.sources.database import ShopDatabase
 from tillhouse.sources.kafka import KafkaTopic
 from tillhouse.sources.lake import Lake
@@ -25,6 +28,7 @@ from tillhouse.sources.table import Table
 from tillhouse.streaming import (
     alerts,
     change_logs,
+    hourly,
     landing,
     stock_match,
     topic_sales,
@@ -39,7 +43,7 @@ STREAMS = {
     "dashboard": (landing.start_dashboard, "sales_cdc", _DIMENSIONS),
     "sales_ingest": (topic_sales.start_sales_ingest, "sales_topic"),
     "live_facts": (topic_sales.start_live_facts, "sales_topic", _DIMENSIONS),
-    "hourly_sales": (topic_sales.start_hourly_sales, "sales_topic", _DIMENSIONS),
+    "hourly_sales": (hourly.start_hourly_sales, "sales_topic", _DIMENSIONS),
     "current_sales": (change_logs.start_current_sales, "sales_cdc"),
     "live_inventory": (change_logs.start_live_inventory, "inventory_cdc", _DIMENSIONS),
     "live_daily_summary": (change_logs.start_live_daily_summary, "sales_cdc", _DIMENSIONS),
@@ -68,15 +72,13 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run one job over the raw tables, and show or save its result."""
-    job = JOBS[options.job]
-    if options.lake and "lake_root" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} keeps no table in a lake; use --output for its result.")
-    in_lake = {"lake_root": options.lake} if options.lake else {}
-    result = job(build_session(), options.data, **in_lake)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    spark, job = build_session(), JOBS[options.job]
+    with temporary_work_area(spark):
+        result = job(spark, options.data, **job_arguments(options, job))
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
 
 
 def _nightly(options: argparse.Namespace) -> None:
@@ -86,7 +88,10 @@ def _nightly(options: argparse.Namespace) -> None:
     source = ShopDatabase(spark, options.jdbc_url) if options.jdbc_url else raw
     days = Period.through(options.day) if options.backfill else Period.day(options.day)
     run = NightlyRun(days, options.run_time or nightly_run_time(options.day))
-    run_nightly(source, raw.master, Lake(spark, options.lake), run)
+    lake = Lake(spark, options.lake)
+    run_nightly(source, raw.master, lake, run)
+    if options.restate:
+        refresh_stale_days(summary_table(lake), fact_table(lake))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -124,11 +129,6 @@ def _sync(options: argparse.Namespace) -> None:
     sync_partitions(build_session(), options.name).show()
 
 
-def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(required=True)
@@ -142,16 +142,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_list)
 
-    run = command(_run, data=True)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--lake", help="storage root (default: a new one in the work folder)")
-    run.add_argument("--output", help="new folder for the result as Parquet")
+    jobs = command(_run).add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in JOBS.items():
+        run = jobs.add_parser(name, description=inspect.getdoc(job))
+        run.add_argument("--data", required=True, help="folder of the raw tables")
+        run.add_argument("--output", help="new folder for the result as Parquet")
+        add_job_options(run, job)
 
     nightly = command(_nightly, data=True)
     nightly.add_argument("--lake", required=True, help="storage root")
     nightly.add_argument("--day", required=True, type=date.fromisoformat)
     nightly.add_argument("--backfill", action="store_true", help="also cover all earlier days")
-    nightly.add_argument("--run-time", type=_utc_time, help="default: 02:00 UTC on the next day")
+    nightly.add_argument("--restate", action="store_true", help="also correct earlier summaries")
+    nightly.add_argument("--run-time", type=utc_time, help="default: 02:00 UTC on the next day")
     nightly.add_argument("--jdbc-url", help="read the shop database instead of its exports")
 
     stream = command(_stream, data=True)

@@ -6,6 +6,8 @@ the wrong kind spoils that field alone and can be told from a field that is abse
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,9 +69,9 @@ def as_epoch_time(field: Column) -> Column:
 def as_packed_money(field: Column) -> Column:
     """Money given as Base64 of the cents, a big-endian two's-complement integer."""
     packed = F.try_to_binary(F.regexp_extract(as_text(field), _BASE64, 0), F.lit("base64"))
-    # Extend the sign to at least 64 bits, then keep 64 if all that is cut off is sign.
-    extended = F.regexp_replace(F.hex(packed), "^(?=[0-7])", "0" * 16)
-    extended = F.regexp_replace(extended, "^(?=[89A-F])", "F" * 16)
-    word = F.regexp_extract(extended, r"^(?:0+(?=0)|F+(?=F))(.{16})\z", 1)
-    cents = F.conv(word, 16, -10).try_cast("decimal(10,0)")
-    return (cents / 100).cast(MONEY)
+    # Seven bytes hold any amount that fits. Bytes before them may only repeat the sign.
+    digits = F.regexp_extract(F.hex(packed), r"^(?:|0+(?=0)|F+(?=F))(.{2,14})\z", 1)
+    spare_bits = 64 - 4 * F.length(digits)
+    aligned = F.call_function("shiftleft", F.conv(digits, 16, 10).cast("bigint"), spare_bits)
+    cents = F.call_function("shiftright", aligned, spare_bits)
+    return (cents.try_cast("decimal(10,0)") * F.lit(Decimal("0.01"))).cast(MONEY)

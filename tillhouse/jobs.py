@@ -15,6 +15,7 @@ from tillhouse.analytics import (
     replenishment,
     revenue,
     stock_history,
+    stock_performance,
 )
 from tillhouse.learning import anomalies, churn, demand, pricing, recommendations, segments
 from tillhouse.maintenance import layout
@@ -30,11 +31,19 @@ from tillhouse.plans import (
     staging,
     warehouse,
 )
-from tillhouse.quality import declared, message_logs, monitoring, profiling
+from tillhouse.quality import (
+    completeness,
+    declared,
+    message_logs,
+    monitoring,
+    notifications,
+    profiling,
+)
 from tillhouse.sources import messages, publisher, store_locations
 from tillhouse.streaming import (
     alerts,
     change_logs,
+    hourly,
     landing,
     stock_match,
     topic_sales,
@@ -67,6 +76,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         history.customer_history,
         daily_summary.daily_sales_summary,
         daily_summary.merged_daily_summary,
+        daily_summary.refreshed_daily_summary,
         daily_summary.estimated_daily_summary,
         daily_summary.daily_summary_restatement,
         daily_summary.batch_stream_overlay,
@@ -78,7 +88,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         landing.streamed_dashboard,
         topic_sales.ingested_sales,
         topic_sales.live_fact_sales,
-        topic_sales.hourly_sales,
+        hourly.hourly_sales,
         change_logs.current_sales,
         change_logs.live_inventory,
         change_logs.live_daily_summary,
@@ -97,18 +107,24 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         monitoring.load_monitor,
         monitoring.store_reporting_gaps,
         monitoring.source_reconciliation,
+        completeness.load_arrivals,
+        completeness.late_arrival_curve,
+        completeness.fact_coverage,
+        notifications.quality_notifications,
         message_logs.topic_monitor,
         message_logs.dead_letters,
         message_logs.schema_compatibility,
         layout.tune_sales_layout,
         revenue.margin_rollup,
         revenue.store_revenue_trend,
+        revenue.weekly_revenue_bridge,
         revenue.payment_mix,
         products.top_products_per_store,
         products.product_abc_classes,
         customers.customer_rfm,
         customers.cohort_retention,
         customers.sales_tier_as_of,
+        customers.loyalty_tier_moves,
         customers.refund_matching,
         identity.customer_identities,
         baskets.basket_product_pairs,
@@ -119,6 +135,9 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         stock_history.stockout_episodes,
         stock_history.daily_stock_value,
         stock_history.sales_beyond_book_stock,
+        stock_performance.stock_turnover,
+        stock_performance.stockout_lost_sales,
+        stock_performance.reorder_points,
         estimates.rolling_customer_reach,
         estimates.sale_amount_quantiles,
         estimates.sales_heavy_hitters,

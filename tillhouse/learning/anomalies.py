@@ -24,28 +24,31 @@ CHAIN_WEIGHT = 50
 REVIEW_SCORE = 16
 
 _SALE = ["transaction_id", "store_id", "product_id", "transaction_date", "total_amount"]
+# A band is a whole number between minus and plus this; the lower end stands for "no value".
+_BAND_LIMIT = 500
 
 
 def signals() -> Mapping[str, Mapping[str, Column]]:
     """For each context, the band of a sale in each of its signals."""
     price = ratio("unit_price", "list_price")
     charged = ratio("total_amount", F.col("quantity") * F.col("unit_price"))
-    tender = [F.col("total_amount") < 0, folded("payment_method") == "cash", F.isnull("customer_id")]
+    refund, cash = F.col("total_amount") < 0, folded("payment_method") == "cash"
+    flags = [refund, cash, F.isnull("customer_id")]
     return {
         "product_id": {
-            "price": F.round(4 * F.log2(price)),
+            "price": F.rint(4 * F.log2(price)),
             "quantity": F.floor(F.log2(F.abs(F.col("quantity").cast("double")))),
         },
         "store_id": {
             "hour": F.hour("transaction_date"),
-            "tender": F.array(*tender),
-            "total": F.round(4 * F.log2(charged)),
+            "tender": sum(F.when(flag, 2**bit).otherwise(0) for bit, flag in enumerate(flags)),
+            "total": F.rint(4 * F.log2(charged)),
         },
     }
 
 
 def learn_surprises(banded: DataFrame, context: str, names: list[str]) -> DataFrame:
-    """For each value of ``context``, a map of ``surprises`` by signal and band.
+    """For each value of ``context``, a map of ``surprises`` by band.
 
     A sale is left out of its own counts, so a lone oddity can't make itself look normal.
     """
@@ -58,36 +61,35 @@ def learn_surprises(banded: DataFrame, context: str, names: list[str]) -> DataFr
     )
     evidence = F.col("count") - 1 + CHAIN_WEIGHT * F.col("usual")
     surprise = F.log2(F.max(evidence).over(Window.partitionBy(context, "signal")) / evidence)
-    entry = F.struct(F.concat_ws("=", "signal", "band"), "surprise")
     return (
         lookup(counts, chain, ["signal", "band"], "inner")
         .withColumn("surprise", surprise)
         .groupBy(context)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("surprises"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("band", "surprise"))).alias("surprises"))
     )
 
 
 def score_sales(facts: DataFrame) -> DataFrame:
     """Each fact with its ``anomaly_score``, the signal that adds most to it, and a review flag."""
     contexts = signals()
-    bands = {
-        name: F.coalesce(band.cast("string"), F.lit("none"))
-        for own in contexts.values()
-        for name, band in own.items()
-    }
-    banded = materialize(facts.select(*_SALE, *[b.alias(n) for n, b in bands.items()]), "bands")
-    scored = banded
+    bands = {name: band for own in contexts.values() for name, band in own.items()}
+    # Each signal gets a range of numbers of its own, so that one map can hold several signals.
+    numbered = [
+        (F.coalesce(band.cast("int"), F.lit(-_BAND_LIMIT)) + 2 * _BAND_LIMIT * place).alias(name)
+        for place, (name, band) in enumerate(bands.items())
+    ]
+    scored = banded = materialize(facts.select(*_SALE, *numbered), "bands")
     for context, own in contexts.items():
-        surprises = {n: F.col("surprises")[F.concat_ws("=", F.lit(n), n)] for n in own}
+        surprises = {name: F.col("surprises")[F.col(name)] for name in own}
         scored = lookup(scored, learn_surprises(banded, context, list(own)), [context], "inner")
         scored = scored.withColumns(surprises).drop("surprises")
 
     score = sum(map(F.col, bands))
-    strongest = F.greatest(*[F.struct(F.col(n).alias("bits"), F.lit(n).alias("name")) for n in bands])
+    named = [F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in bands]
     return scored.select(
         *_SALE,
         score.alias("anomaly_score"),
-        F.when(score > 0, strongest["name"]).alias("main_signal"),
+        F.when(score > 0, F.greatest(*named)["name"]).alias("main_signal"),
         (score >= REVIEW_SCORE).alias("needs_review"),
     )
 

@@ -74,7 +74,8 @@ def recommend(bought: DataFrame, count: int) -> DataFrame:
         .agg((F.zeroifnull(F.sum("weight")) + F.max("prior")).cast("double").alias("score"))
         .join(owned, _OWNED, "left_anti")
     )
-    picks = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "pick_rank")
+    best_first = [F.desc("score"), "product_id"]
+    picks = top_per_key(scored, ["customer_id"], best_first, count, "pick_rank")
     return picks.select("customer_id", "pick_rank", "product_id", "score")
 
 

@@ -23,7 +23,6 @@ SALES_FILTER_COLUMNS = ("store_id", "product_id", "transaction_date")
 
 _RANK_BITS = 8
 _SAMPLE_ROWS = 20_000
-_PROBES = 16
 
 # For each column, 2^_RANK_BITS values in ascending order that cut its rows into even parts.
 Quantiles = dict[str, Column]
@@ -31,20 +30,20 @@ Quantiles = dict[str, Column]
 
 def quantiles_of(files: DataFrame, columns: Sequence[str]) -> Quantiles:
     """Estimate each column's quantiles from a sample of fixed size. They only steer the order."""
-    sample = files.select(*columns, _position().alias("_draw")).orderBy("_draw").limit(_SAMPLE_ROWS)
+    sample = files.select(*columns).sample(_SAMPLE_ROWS / max(files.count(), _SAMPLE_ROWS), seed=1)
     parts = 2**_RANK_BITS
 
     def cuts(name: str) -> Column:
         values = F.col(name)
         steps = F.sequence(F.lit(0), F.lit(parts - 1))
         places = F.transform(steps, lambda step: (step * F.size(values) / parts).cast("int"))
-        return F.transform(places, lambda place: F.get(values, place).cast("string"))
+        return F.to_json(F.transform(places, lambda place: F.get(values, place).cast("string")))
 
     ordered = sample.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in columns])
     kinds = dict(files.dtypes)
     return {
-        name: F.lit(texts).cast(f"array<{kinds[name]}>")
-        for name, texts in zip(columns, ordered.select(*map(cuts, columns)).first(), strict=True)
+        name: F.from_json(F.lit(text), "array<string>").cast(f"array<{kinds[name]}>")
+        for name, text in zip(columns, ordered.select(*map(cuts, columns)).first(), strict=True)
     }
 
 
@@ -58,7 +57,7 @@ def write_clustered(
     ranked = files.withColumn("_position", _position())
     for name, cuts in quantiles.items():
         ranked = _with_rank(ranked, name, cuts)
-    curve = _interleave([F.col(f"_rank_{name}") for name in quantiles])
+    curve = _interleave([f"_rank_{name}" for name in quantiles])
     target.overwrite(
         ranked.withColumn("_curve", curve)
         .select(*files.columns, "_curve", "_position")
@@ -129,9 +128,11 @@ def _with_rank(rows: DataFrame, name: str, cuts: Column) -> DataFrame:
     return rows
 
 
-def _interleave(ranks: Sequence[Column]) -> Column:
-    return sum(
-        F.shiftleft(F.bit_get(rank, F.lit(bit)).cast("bigint"), bit * len(ranks) + place)
+def _interleave(ranks: Sequence[str]) -> Column:
+    """One number that takes its bits from the rank columns in turn, the highest bits first."""
+    bits = [
+        f"shiftleft(bigint(getbit(`{rank}`, {bit})), {bit * len(ranks) + place})"
         for bit in range(_RANK_BITS)
         for place, rank in enumerate(reversed(ranks))
-    )
+    ]
+    return F.expr(" | ".join(bits))

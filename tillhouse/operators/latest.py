@@ -30,3 +30,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_loaded(staging: DataFrame, key: str) -> DataFrame:
     """The current row of each id in a staging table: the one loaded last."""
     return first_per_key(staging, [key], [F.desc(LOADED_AT)])
+
+
+def latest_of_recent(staging: DataFrame, key: str, condition: Column) -> DataFrame:
+    """The current rows that meet a condition which older loads seldom meet, such as a late date.
+
+    A load from before the first row that meets it can replace no such row, so it is not read.
+    """
+    first_load = staging.where(condition).agg(F.min(LOADED_AT)).scalar()
+    return latest_loaded(staging.where(F.col(LOADED_AT) >= first_load), key).where(condition)
+
+
+def latest_of_rare(staging: DataFrame, key: str, condition: Column) -> DataFrame:
+    """The current rows that meet a condition which few rows meet.
+
+    All other rows cross the shuffle as nothing but their id and load time.
+    """
+    content = [name for name in staging.columns if name not in (key, LOADED_AT)]
+    slim = staging.select(key, LOADED_AT, F.when(condition, F.struct(*content)).alias("_content"))
+    current = latest_loaded(slim, key).where(F.col("_content").isNotNull())
+    return current.select(key, "_content.*", LOADED_AT)

@@ -3,36 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import micros
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.reuse import cached
 from tillhouse.schemas import LOADED_AT
+from tillhouse.session import side_by_side
 from tillhouse.sources.table import Table
 
 
-def newer_than_stored(
-    rows: DataFrame, table: Table, column: str, lookback: timedelta = timedelta(0)
-) -> DataFrame:
-    """The rows whose timestamp is strictly after the table's greatest; all if it has none.
+def high_water_mark(table: Table, column: str) -> Column | None:
+    """The greatest timestamp that a table holds in a column; None if it holds none.
 
-    ``lookback`` moves that bound back. It goes into the plan as a constant, so the scan skips older
-    files by their statistics, and older loads by their folder.
+    It comes as a constant, by which a scan skips older files and folders.
     """
     table.recover()
     if not table.exists():
-        return rows
+        return None
     (greatest,) = table.read().agg(F.unix_micros(F.max(column))).first()
-    if greatest is None:
+    return None if greatest is None else F.timestamp_micros(F.lit(greatest))
+
+
+def newer_than_stored(rows: DataFrame, table: Table, column: str) -> DataFrame:
+    """The rows whose timestamp is strictly after the table's greatest; all if it has none."""
+    mark = high_water_mark(table, column)
+    if mark is None:
         return rows
-    bound = F.timestamp_micros(F.lit(greatest - micros(lookback)))
     if column == LOADED_AT and "load_date" in rows.columns:
-        rows = rows.where(F.col("load_date") >= F.to_date(bound))
-    return rows.where(F.col(column) > bound)
+        rows = rows.where(F.col("load_date") >= F.to_date(mark))
+    return rows.where(F.col(column) > mark)
 
 
 def upsert(
@@ -49,23 +51,37 @@ def upsert(
     Only partitions that gain or lose a row are rewritten. A row may change partition. Repeating
     the call, also after a stop, gives the same table.
 
+    Matches are sought on the key columns alone. Whole stored rows then meet only the keys that
+    matched, which are few where most incoming rows are new.
+
     :param withdrawn: further keys whose stored rows go, whether or not ``rows`` replaces them.
-    :param within: the only partitions in which the keys can be stored. By default the key
-        columns of the whole table are searched.
+    :param within: the only partitions in which the keys can be stored. By default the whole
+        table is searched.
     :param match_nulls: whether null is a key like any other. By default it matches nothing.
     """
     table.recover()
     if not table.location.exists():
         table.load(rows)
         return
-    table.create(like=rows)
-    with cached(table.with_partition_columns(rows)) as incoming:
+    with table.rewrite() as rewrite:
+        incoming = rewrite.add(rows)
         outgoing = incoming.select(*keys)
         if withdrawn is not None:
             outgoing = outgoing.union(withdrawn.select(*keys))
-        replaced = join_on(table.read(within), outgoing, keys, "left_semi", match_nulls)
-        places = [frame.select(*table.partitions) for frame in (replaced, incoming)]
-        touched = table.partitions_of(places[0].union(places[1]))
-        if touched:
-            kept = join_on(table.read(touched), outgoing, keys, "left_anti", match_nulls)
-            table.rewrite_partitions(incoming.unionByName(kept), touched)
+        stored_keys = table.read(within).select(*dict.fromkeys([*keys, *table.partitions]))
+        with cached(join_on(stored_keys, outgoing, keys, "left_semi", match_nulls)) as matched:
+            searches = [partial(table.partitions_of, frame) for frame in (incoming, matched)]
+            gaining, losing = side_by_side(table.spark, searches)
+            if changing := table.present(gaining | losing):
+                stored, replaced = table.read(changing), matched.select(*keys)
+                rewrite.add(join_on(stored, replaced, keys, "left_anti", match_nulls))
+        if gaining or losing:
+            rewrite.publish(losing - gaining)
+
+
+def delete(
+    table: Table, withdrawn: DataFrame, keys: Sequence[str], within: Collection[str] | None = None
+) -> None:
+    """Remove the stored rows that have the keys of ``withdrawn``, as ``upsert`` would."""
+    if table.exists():
+        upsert(table, table.read(partitions=[]), keys, withdrawn=withdrawn, within=within)

@@ -51,6 +51,10 @@ class Period:
         """The part of the period that precedes ``day``."""
         return Period(self.first, min(self.last, day - timedelta(days=1)))
 
+    def shifted(self, days: int) -> Period:
+        """A period of the same length, the given number of days later."""
+        return Period(self.first + timedelta(days=days), self.last + timedelta(days=days))
+
     def contains(self, column: str) -> Column:
         """Whether a date or time lies in the period, as a range that file scans can apply."""
         not_after = F.col(column) < F.lit(self.day_after)

@@ -11,8 +11,10 @@ from tillhouse.functions.dates import sale_date
 from tillhouse.functions.measures import exact_mean, sum_or_zero
 from tillhouse.functions.sketches import estimated_distinct
 from tillhouse.operators.latest import first_per_key
-from tillhouse.operators.upsert import upsert
-from tillhouse.periods import LOAD_DELAY, NOW, Period, end_of
+from tillhouse.operators.reuse import materialize
+from tillhouse.operators.upsert import high_water_mark, upsert
+from tillhouse.periods import LOAD_CUTOFFS, LOAD_DELAY, NOW, Cutoffs, Period, end_of
+from tillhouse.plans.facts import apply_new_loads, fact_table
 from tillhouse.schemas import LOADED_AT, SALES
 from tillhouse.sources.lake import Lake, monthly
 from tillhouse.sources.master import MasterData
@@ -57,6 +59,29 @@ def merge_days(summary: Table, facts: DataFrame, days: Period, run_time: datetim
     upsert(summary, recomputed.withColumn("last_updated", F.lit(run_time)), SUMMARY_KEY)
 
 
+def refresh_stale_days(summary: Table, facts: Table) -> None:
+    """Summarise anew the days whose facts have changed, however old, and read no other sales.
+
+    A day is stale if it has a fact loaded after its summary, or another number of facts. That is
+    found from the two tables alone, so it doesn't matter which runs were missed or stopped.
+    """
+    newest_load = high_water_mark(facts, LOADED_AT)
+    stamp = F.lit(None).cast("timestamp") if newest_load is None else newest_load
+    summary.recover()
+    days = facts.read().groupBy("sale_date")
+    days = days.agg(F.count("*").alias("facts"), F.max(LOADED_AT).alias("loaded"))
+    if summary.exists():
+        summed = summary.read().groupBy("sale_date")
+        summed = summed.agg(
+            F.sum("transaction_count").alias("counted"), F.min("last_updated").alias("updated")
+        )
+        days = days.join(summed, "sale_date", "full")
+        days = days.where("facts IS DISTINCT FROM counted OR loaded > updated")
+    stale = materialize(days.select("sale_date").dropna(), "stale-days")
+    figures = summarize_days(facts.read(facts.partitions_of(stale)))
+    upsert(summary, figures.withColumn("last_updated", stamp), ["sale_date"], withdrawn=stale)
+
+
 def restated_days(staging: DataFrame, master: MasterData) -> DataFrame:
     """The store days whose figures now differ from those published on the following night."""
     # The first business day whose publication saw the row; a load at 02:00 sharp is in time.
@@ -139,14 +164,32 @@ def merged_daily_summary(
     A lake without a summary is first backfilled from the loads through the day of
     ``backfill_time``.
     """
-    summary = summary_table(Lake(spark, lake_root))
+    raw, summary = RawData(spark, data_dir), summary_table(Lake(spark, lake_root))
     if not summary.exists():
         backfill = summarize_days(RawData(spark, data_dir, end_of(backfill_time.date())).facts)
         summary.load(backfill.withColumn("last_updated", F.lit(backfill_time)))
-    merge_days(summary, RawData(spark, data_dir).facts, days, run_time)
+    merge_days(summary, raw.master.describe(raw.sales_of(days)), days, run_time)
     return summary.read_rows()
 
 
+def refreshed_daily_summary(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    cutoffs: Cutoffs = LOAD_CUTOFFS[-2:],
+) -> DataFrame:
+    """Once per cutoff, update the fact and the summary of each day that this changes.
+
+    Unlike a merge of the latest days, this keeps the summary equal to a full rebuild.
+    """
+    lake = Lake(spark, lake_root)
+    summary, facts = summary_table(lake), fact_table(lake)
+    for cutoff in cutoffs:
+        apply_new_loads(facts, RawData(spark, data_dir, cutoff))
+        refresh_stale_days(summary, facts)
+    return summary.read_rows().drop("last_updated")
+
+
 def estimated_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary with estimated distinct customers, which is cheaper over long histories."""
     return summarize_days(RawData(spark, data_dir).facts, estimate_customers=True)

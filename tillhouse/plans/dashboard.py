@@ -34,14 +34,13 @@ def landed_sales_view(lake: Lake, path: str) -> ExternalTable:
     return ExternalTable(lake.spark, f"{lake.name}_landed_sales", path, schema, partitioned=True)
 
 
-def summarize_hours(sales: DataFrame, master: MasterData, ids_repeat: bool = True) -> DataFrame:
+def summarize_hours(sales: DataFrame, master: MasterData) -> DataFrame:
     """Sales figures per hour, store and category. Only ``transactions`` ignores repeated ids."""
-    count_ids = F.count_distinct if ids_repeat else F.count
     return (
         master.describe(sales.where(F.col("transaction_date").isNotNull()))
         .groupBy(sale_hour(), "store_id", "store_name", "region", "product_category")
         .agg(
-            count_ids(SALES.key).alias("transactions"),
+            F.count_distinct(SALES.key).alias("transactions"),
             F.sum("quantity").alias("units_sold"),
             F.sum("total_amount").alias("revenue"),
             exact_mean("total_amount").alias("avg_transaction_value"),

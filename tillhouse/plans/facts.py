@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import gross_profit
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import latest_loaded
-from tillhouse.operators.upsert import newer_than_stored, upsert
+from tillhouse.operators.latest import latest_loaded, latest_of_recent
+from tillhouse.operators.upsert import high_water_mark, newer_than_stored, upsert
 from tillhouse.periods import LOAD_CUTOFFS, Cutoffs
 from tillhouse.schemas import LOADED_AT, SALES
 from tillhouse.sources.lake import BY_SALE_DATE, Lake
@@ -41,7 +42,7 @@ def enrich_sales(
 ) -> DataFrame:
     """The fact rows of the sales with a known product and store; the customer may be unknown."""
     tiers = customers.select("customer_id", "loyalty_tier")
-    facts = lookup(master.describe(sales), tiers, ["customer_id"])
+    facts = master.describe(lookup(sales, tiers, ["customer_id"]))
     return facts.withColumn("gross_profit", gross_profit()).select(*FACT_COLUMNS, *also)
 
 
@@ -53,6 +54,12 @@ def apply_changed_sales(
     upsert(table, facts, [SALES.key], withdrawn=changed)
 
 
+def apply_new_loads(table: Table, raw: RawData) -> None:
+    """Bring the fact up to date with the sales that were loaded since its newest load."""
+    loaded = newer_than_stored(raw.staging(SALES), table, LOADED_AT)
+    apply_changed_sales(table, latest_loaded(loaded, SALES.key), raw.master, raw.customers)
+
+
 def fact_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild the sales fact in full."""
     raw, table = RawData(spark, data_dir), fact_table(Lake(spark, lake_root))
@@ -75,7 +82,11 @@ def fact_sales_by_sale_time(
     table = fact_table(Lake(spark, lake_root))
     for cutoff in cutoffs:
         raw = RawData(spark, data_dir, cutoff)
-        newer = newer_than_stored(raw.sales, table, "transaction_date", lookback)
+        if (newest := high_water_mark(table, "transaction_date")) is None:
+            newer = raw.sales
+        else:
+            is_newer = F.col("transaction_date") > newest - F.lit(lookback)
+            newer = latest_of_recent(raw.staging(SALES), SALES.key, is_newer)
         upsert(table, enrich_sales(newer, raw.master, raw.customers, LOADED_AT), [SALES.key])
     return table.read().select(*FACT_COLUMNS)
 
@@ -89,7 +100,5 @@ def fact_sales_by_load_time(
     """Once per cutoff, apply the newly loaded sales to the fact, however old their dates are."""
     table = fact_table(Lake(spark, lake_root))
     for cutoff in cutoffs:
-        raw = RawData(spark, data_dir, cutoff)
-        loaded = newer_than_stored(raw.staging(SALES), table, LOADED_AT)
-        apply_changed_sales(table, latest_loaded(loaded, SALES.key), raw.master, raw.customers)
+        apply_new_loads(table, RawData(spark, data_dir, cutoff))
     return table.read().select(*FACT_COLUMNS)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_until, sale_date
 from tillhouse.functions.stock import stock_status
-from tillhouse.operators.latest import first_per_key
-from tillhouse.operators.reuse import cached
+from tillhouse.operators.latest import first_per_key, latest_of_rare
 from tillhouse.periods import EARLIEST_SALE, NOW, TODAY
 from tillhouse.schemas import INVENTORY, LOADED_AT, SALES
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import BY_SALE_DATE, Lake
 from tillhouse.sources.raw import RawData
 
@@ -59,12 +60,15 @@ def silver_sales(
 ) -> DataFrame:
     """Split the current sales into a silver table and a quarantine, and return both together."""
     raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
-    reason = reject_reason(now).alias("reject_reason")
-    with cached(raw.sales.select(*SALES.columns, sale_date(), reason)) as sales:
-        valid = sales.where(F.col("reject_reason").isNull()).drop("reject_reason")
-        accepted = lake.publish(valid, "silver", "sales/validated", BY_SALE_DATE)
-        invalid = sales.where(F.col("reject_reason").isNotNull())
-        rejected = lake.publish(invalid, "quarantine", "rejected_sales")
+    reason, columns = reject_reason(now), [*SALES.columns, sale_date()]
+    valid = raw.sales.where(reason.isNull()).select(*columns)
+    invalid = latest_of_rare(raw.staging(SALES), SALES.key, reason.isNotNull())
+    invalid = invalid.select(*columns, reason.alias("reject_reason"))
+    writes = [
+        partial(lake.publish, valid, "silver", "sales/validated", BY_SALE_DATE),
+        partial(lake.publish, invalid, "quarantine", "rejected_sales"),
+    ]
+    accepted, rejected = side_by_side(spark, writes)
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 

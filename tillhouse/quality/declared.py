@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import gross_profit
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.latest import latest_of_rare
 from tillhouse.operators.reuse import materialize
 from tillhouse.periods import EARLIEST_SALE, NOW
 from tillhouse.plans.dimensions import describe_inventory
@@ -24,7 +25,7 @@ from tillhouse.quality.rules import (
     Unique,
     run_tests,
 )
-from tillhouse.schemas import LOADED_AT
+from tillhouse.schemas import LOADED_AT, SALES
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import RawData
 
@@ -118,13 +119,17 @@ def orphans(tests: Sequence[Relationship], models: Models) -> DataFrame:
     return ids.join(known, ["column_name", "missing_value"], "left_anti").select(*ids.columns)
 
 
+def check_raw_tables(raw: RawData, now: datetime) -> DataFrame:
+    """The results of all declared tests on the models that the raw tables would give."""
+    tested = raw.sales.drop("unit_price", "payment_method", LOADED_AT)
+    return run_tests(declared_tests(now), _models(raw, materialize(tested, "current-sales")))
+
+
 def quality_report(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Run all declared tests and store the number of failing rows of each."""
-    raw = RawData(spark, data_dir)
-    models = _models(raw, materialize(raw.sales, "current-sales"))
-    results = run_tests(declared_tests(now), models)
+    results = check_raw_tables(RawData(spark, data_dir), now)
     return Lake(spark, lake_root).publish(results, "quality", "test_results")
 
 
@@ -150,7 +155,8 @@ def amount_mismatches(
     """The current sales whose total is not quantity times unit price."""
     test = Equals("stg_sales", "total_amount", "quantity * unit_price", tolerance)
     expected = F.expr(test.expression)
-    return test.failing_rows({"stg_sales": RawData(spark, data_dir).sales}).select(
+    staging = RawData(spark, data_dir).staging(SALES)
+    return latest_of_rare(staging, SALES.key, test.fails()).select(
         "transaction_id",
         "store_id",
         "quantity",

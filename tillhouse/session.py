@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tillhouse.sources.files import Location
+
 # Business days are UTC days, so results depend on this setting.
 REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
@@ -50,6 +53,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_WORK_AREA = "spark.tillhouse.workArea"
+
 
 def build_session(
     name: str = "tillhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -75,13 +80,22 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which all executors can reach."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not _on_one_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that the cluster shares.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
+    area = spark.conf.get(_WORK_AREA, None) or _shared_folder(spark)
+    return f"{area}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_work_area(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's work folders in one new folder, and remove that when the block succeeds.
+
+    Results may be read from work folders, so they must be used inside the block.
+    """
+    with Location(spark, _shared_folder(spark)).scratch_folder("run") as area:
+        spark.conf.set(_WORK_AREA, str(area))
+        try:
+            yield
+        finally:
+            spark.conf.unset(_WORK_AREA)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -96,5 +110,16 @@ def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> li
         return [step.result() for step in started]
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not _on_one_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the cluster shares.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tillhouse"
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

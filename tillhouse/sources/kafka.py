@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.messages import DELIVERED_ONCE
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -35,7 +37,7 @@ class KafkaTopic:
 def as_messages(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source and decode key and value as UTF-8."""
     return records.select(
-        F.col("offset").alias("msg_offset"),
+        F.col("offset").alias("msg_offset", metadata={DELIVERED_ONCE: True}),
         F.col("partition").alias("msg_partition"),
         F.col("timestamp").alias("msg_time"),
         F.col("key").cast("string").alias("msg_key"),

@@ -28,8 +28,11 @@ class MasterData:
         return rows.join(self.products.withColumnRenamed("unit_price", "list_price"), "product_id")
 
     def describe(self, rows: DataFrame) -> DataFrame:
-        """The rows whose store and product are both known, with the columns of both."""
-        return self.with_product(self.with_store(rows))
+        """The rows whose store and product are both known, with the columns of both.
+
+        Products come first: if that join needs a shuffle, the rows are still narrow.
+        """
+        return self.with_store(self.with_product(rows))
 
 
 class Dimensions(Protocol):

@@ -1,6 +1,7 @@
 """Decode the message logs: flat JSON sales, and row changes in JSON envelopes.
 
-The decoders work row by row, on tables and streams alike, and keep the raw message columns.
+The decoders work row by row, on tables and streams alike, and keep the raw message columns. A
+message is parsed once, and only the fields that a job goes on to use are converted.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from tillhouse.sources.raw import RawData
 RECORD = ["msg_partition", "msg_offset"]
 LOG_ORDER = ["msg_offset", "msg_partition"]
 
+# A source that never repeats a record says so with this entry in the metadata of ``msg_offset``.
+DELIVERED_ONCE = "delivered_once"
+
 UPSERT = "upsert"
 DELETE = "delete"
 MALFORMED = "malformed"
@@ -46,7 +50,7 @@ def decode_sales(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.select("*", _object("msg_value", _variants(SALES.columns), "body"))
     fields = _typed(F.col("body"), SALES.columns, _TOPIC_READERS)
-    return _with_fields(parsed, fields).withColumn("readable", F.col(SALES.key).isNotNull())
+    return parsed.withColumns(fields).withColumn("readable", F.col(SALES.key).isNotNull())
 
 
 def decode_changes(
@@ -64,15 +68,23 @@ def decode_changes(
     ).select("*", _object("msg_value", f"payload struct<{_variants(columns)}>", "_value"))
     row_id = json_fields.as_text(F.col("_key.payload")[entity.key])
     has_id = F.col(entity.key).isNotNull()
+    keyed = parsed.withColumn(entity.key, row_id).withColumn(
+        "_row", F.when(has_id, F.col("_value.payload"))
+    )
     change_type = (
         F.when(has_id & F.col("msg_value").isNull(), DELETE)
-        .when(has_id & F.col("_value.payload").isNotNull(), UPSERT)
+        .when(F.col("_row").isNotNull(), UPSERT)
         .otherwise(MALFORMED)
     )
-    payload = _typed(F.col("_value.payload"), columns, _CHANGE_READERS)
-    fields = {name: F.when(has_id, value) for name, value in payload.items()}
-    keyed = parsed.withColumn(entity.key, row_id)
-    return _with_fields(keyed, {**fields, "change_type": change_type}).drop("_key", "_value")
+    fields = _typed(F.col("_row"), columns, _CHANGE_READERS)
+    return keyed.withColumns({**fields, "change_type": change_type}).drop("_key", "_value", "_row")
+
+
+def each_record_once(records: DataFrame) -> DataFrame:
+    """Drop repeated deliveries. A stream keeps state for this only if its source can repeat."""
+    if records.schema["msg_offset"].metadata.get(DELIVERED_ONCE):
+        return records
+    return records.dropDuplicates(RECORD)
 
 
 def inventory_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +103,3 @@ def _variants(columns: Mapping[str, str]) -> str:
 
 def _typed(source: Column, columns: Mapping[str, str], readers: _Readers) -> dict[str, Column]:
     return {name: readers[kind](source[name]) for name, kind in columns.items()}
-
-
-def _with_fields(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """Add columns through a generator, so that later filters don't compute them again."""
-    values = F.struct(*[value.alias(name) for name, value in fields.items()])
-    return rows.select("*", F.inline(F.array(values)))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.latest import latest_loaded
+from tillhouse.operators.latest import latest_loaded, latest_of_recent
 from tillhouse.periods import Period
 from tillhouse.schemas import CUSTOMERS, INVENTORY, LOADED_AT, RAW_TABLES, SALES, Entity, ddl
 from tillhouse.session import configure
@@ -58,6 +58,10 @@ class RawData:
         """The current version of each sale."""
         return latest_loaded(self.staging(SALES), SALES.key)
 
+    def sales_of(self, days: Period) -> DataFrame:
+        """The current sales of some days. For recent days, only recent loads are read."""
+        return latest_of_recent(self.staging(SALES), SALES.key, days.contains("transaction_date"))
+
     @property
     def customers(self) -> DataFrame:
         """The current version of each customer."""

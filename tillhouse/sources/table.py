@@ -7,7 +7,10 @@ its schema and the safety copy of a rewrite that is under way. A table has one w
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -62,7 +65,7 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", str(self.location))
         if partitions is None and self.location.exists():
             return reader.parquet(str(self.location))
-        if present := self._present(partitions or ()):
+        if present := self.present(partitions or ()):
             return reader.parquet(str(self.location / _any_of(present)))
         return no_rows(self.spark, schema)
 
@@ -74,6 +77,10 @@ class Table:
         """The names of the partition folders, found without opening a file."""
         return self.location.find("/".join(f"{name}=*" for name in self.partitions))
 
+    def present(self, partitions: Collection[str]) -> set[str]:
+        """Those of the named partitions that have a folder."""
+        return set(self.location.find(_any_of(partitions))) if partitions else set()
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions to which rows belong."""
         return folders_of(self.with_partition_columns(rows), *self.partitions)
@@ -131,32 +138,27 @@ class Table:
     def rewrite_partitions(
         self, rows: DataFrame, partitions: Collection[str], layout: Layout | None = None
     ) -> Table:
-        """Replace the named partitions by rows that were derived from them.
-
-        Spark swaps partitions one by one, so a stop at the wrong moment could take the only copy
-        of a row with it. The rows are therefore saved first, and ``recover`` finishes the job.
-        """
-        rows = self._claim(rows)
-        with self._notes.scratch_folder("rewrite") as copy:
-            rows.write.parquet(str(copy / "rows"))
-            (copy / "pending").write_text(json.dumps(sorted(partitions)))
-            self._publish_copy(copy, layout)
+        """Replace the named partitions by rows that were derived from them, safe from a stop."""
+        with self.rewrite() as rewrite:
+            rewrite.add(rows)
+            rewrite.publish(partitions, layout)
         return self
 
+    @contextmanager
+    def rewrite(self) -> Iterator[Rewrite]:
+        """A rewrite whose rows come in several parts. Nothing changes until it is published."""
+        with self._notes.scratch_folder("rewrite") as folder:
+            yield Rewrite(self, folder)
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call it before reading rows in order to write."""
         for marker in self._notes.children("rewrite-*/pending"):
-            self._publish_copy(marker.parent, None)
-
-    def _publish_copy(self, copy: Location, layout: Layout | None) -> None:
-        rows = self.spark.read.schema(self.schema()).parquet(str(copy / "rows"))
-        self._publish(rows, json.loads((copy / "pending").read_text()), layout)
-        (copy / "pending").move_to(copy / "published")
+            Rewrite(self, marker.parent).finish()
 
     def _publish(self, rows: DataFrame, partitions: Collection[str], layout: Layout | None) -> None:
         if not self.partitions:
             raise ValueError(f"The table at {self.location} has no partitions.")
-        stored = self._present(partitions)
+        stored = self.present(partitions)
         emptied = stored - self.partitions_of(rows) if stored else set()
         writer = self._writer(rows, layout).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(str(self.location))
@@ -180,14 +182,14 @@ class Table:
         return rows.write.partitionBy(*self.partitions)
 
     def _claim(self, rows: DataFrame, redefine: bool = False) -> DataFrame:
-        """Make sure that the folder is this table's and that the rows fit its columns."""
+        """Make sure that the folder is this table's and that the rows fit its columns, by name."""
         rows = self.with_partition_columns(rows)
         versions = len(self._schema_files())
         if not versions and self.location.children():
             raise ForeignFolderError(f"{self.location} is not empty and is no table of this lake.")
         if versions:
             stored = self.schema()
-            if stored.simpleString() == rows.schema.simpleString():
+            if _column_types(stored) == _column_types(rows.schema):
                 return rows
             if not redefine:
                 raise ValueError(
@@ -207,8 +209,41 @@ class Table:
     def _schema_files(self) -> list[Location]:
         return self._notes.children("schema-*.json")
 
-    def _present(self, partitions: Collection[str]) -> set[str]:
-        return set(self.location.find(_any_of(partitions))) if partitions else set()
+
+@dataclass(frozen=True)
+class Rewrite:
+    """A safety copy of the rows that are about to replace some partitions of a table.
+
+    Spark swaps partitions one by one, so a stop at the wrong moment could take the only copy of a
+    row with it. The rows are therefore saved first, and ``Table.recover`` finishes the job.
+    """
+
+    table: Table
+    folder: Location
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Save rows, and return them as saved so that they need not be computed again."""
+        rows = self.table._claim(rows)
+        path = str(self.folder / "rows" / uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return self.table.spark.read.schema(rows.schema).parquet(path)
+
+    def publish(self, partitions: Collection[str], layout: Layout | None = None) -> None:
+        """Replace the partitions of the saved rows, and empty the other named ones."""
+        (self.folder / "pending").write_text(json.dumps(sorted(partitions)))
+        self.finish(layout)
+
+    def finish(self, layout: Layout | None = None) -> None:
+        """Carry out the pending publication, however far an earlier attempt came."""
+        pending = self.folder / "pending"
+        reader = self.table.spark.read.schema(self.table.schema())
+        rows = reader.parquet(str(self.folder / "rows"), recursiveFileLookup=True)
+        self.table._publish(rows, json.loads(pending.read_text()), layout)
+        pending.move_to(self.folder / "published")
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
 
 
 def _any_of(names: Collection[str]) -> str:
@@ -240,5 +275,5 @@ def folder_day(folder: str) -> date | None:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in _column_types(schema).items()]
     return spark.range(0).selectExpr(*nulls).limit(0)

@@ -13,7 +13,13 @@ from tillhouse.schemas import INVENTORY, SALES
 from tillhouse.sources.lake import Lake, monthly
 from tillhouse.sources.master import Dimensions
 from tillhouse.sources.raw import RawData
-from tillhouse.streaming.mirror import BY_SALE_DATE_AND_BATCH, Feed, Mirror, rows_of_days
+from tillhouse.streaming.mirror import (
+    BY_SALE_DATE_AND_BATCH,
+    AppliedBatch,
+    Feed,
+    Mirror,
+    rows_of_days,
+)
 from tillhouse.streaming.runner import StreamJob
 
 
@@ -47,9 +53,9 @@ def start_live_daily_summary(
     sales = lake.table("silver", "sales/daily_basis", BY_SALE_DATE_AND_BATCH)
     summary = lake.table("marts", "live_daily_sales_summary", monthly("sale_date"))
 
-    def recompute(days: DataFrame) -> None:
-        figures = summarize_days(dimensions.master.describe(rows_of_days(sales, days)))
-        upsert(summary, figures, ["sale_date"], withdrawn=days)
+    def recompute(batch: AppliedBatch) -> None:
+        figures = summarize_days(dimensions.master.describe(rows_of_days(sales, batch.homes)))
+        upsert(summary, figures, ["sale_date"], withdrawn=batch.homes)
 
     query = Mirror(Feed.of_change_log(log, SALES), sales, lake).start(every, then=recompute)
     return StreamJob([query], summary.read_rows)

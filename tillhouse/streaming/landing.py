@@ -14,7 +14,7 @@ from tillhouse.schemas import SALES
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import Lake, calendar_folders
 from tillhouse.sources.master import Dimensions
-from tillhouse.sources.messages import MALFORMED, RECORD, UPSERT, decode_changes
+from tillhouse.sources.messages import MALFORMED, RECORD, UPSERT, decode_changes, each_record_once
 from tillhouse.sources.raw import RawData
 from tillhouse.streaming.runner import StreamJob, set_aside, start
 
@@ -45,14 +45,11 @@ def start_landing(
     folders = [F.expr(rule).alias(name) for name, rule in _HOUR_FOLDERS.items()]
     # The current hour gets most of a batch, so an hour is shared out among a third of the tasks.
     writer_no = F.pmod(F.xxhash64(*RECORD), F.lit(max(1, shuffle_partitions(lake.spark) // 3)))
-    sales = (
-        changes.where(F.col("change_type") == UPSERT)
-        .select(*RECORD, *SALES.columns, *_LATER_FIELDS, *folders)
-        .dropDuplicates(RECORD)
-        .repartition(*_HOUR_FOLDERS, writer_no)
-    )
+    upserts = changes.where(F.col("change_type") == UPSERT)
+    sales = each_record_once(upserts.select(*RECORD, *SALES.columns, *_LATER_FIELDS, *folders))
     writer = (
-        sales.writeStream.format("parquet")
+        sales.repartition(*_HOUR_FOLDERS, writer_no)
+        .writeStream.format("parquet")
         .partitionBy(*_HOUR_FOLDERS)
         .options(path=landing_path(lake), maxRecordsPerFile=records_per_file)
     )

@@ -1,9 +1,9 @@
 """Keep a table with one row per id in step with a message log, in any order of arrival.
 
 Spark's state store remembers, per id, the record that decides it and the partitions in which the id
-has been filed. A micro-batch therefore yields only the ids whose row really changed, and the table
-is searched only where they can be. As no record is ever too late, that state has no expiry; it
-lives in RocksDB, and a batch reads only the entries of its own ids.
+has been filed. A micro-batch therefore yields only the ids whose row really changed. The table is
+searched only for those that earlier batches have seen, and only where they can be. As no record is
+ever too late, that state has no expiry; it lives in RocksDB, and a batch reads only its own ids.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.upsert import upsert
+from tillhouse.operators.upsert import delete, upsert
 from tillhouse.schemas import SALES, Entity
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import BY_SALE_DATE, Lake
@@ -59,12 +59,26 @@ class Feed:
         return cls(records, entity, ("msg_key", "msg_value"), first_decides=False)
 
     def deciding(self, record: Column, arrived: Column) -> Column:
-        """Aggregate to the record that decides. A record delivered again loses to its first copy."""
+        """Aggregate to the record that decides. A repeated record loses to its first copy."""
         if self.first_decides:
             return F.min_by(record, F.struct(*LOG_ORDER, arrived))
         return F.max_by(record, F.struct(*LOG_ORDER, -arrived))
 
 
+@dataclass(frozen=True)
+class AppliedBatch:
+    """What a micro-batch did to a mirrored table. It is the same when the batch is repeated.
+
+    ``rows`` were stored. ``homes`` may have changed, and of those only ``revised_homes`` may have
+    lost a row.
+    """
+
+    batch_id: int
+    rows: DataFrame
+    homes: DataFrame
+    revised_homes: DataFrame
+
+
 @dataclass(frozen=True)
 class Mirror:
     """A table that follows a feed. Malformed records are quarantined with their raw text.
@@ -84,14 +98,14 @@ class Mirror:
         return self.lake.table("quarantine", self.table.location.name, BY_BATCH)
 
     def start(
-        self, every: timedelta | None, then: Callable[[DataFrame], None] | None = None
+        self, every: timedelta | None, then: Callable[[AppliedBatch], None] | None = None
     ) -> StreamingQuery:
-        """Follow the feed, and after each batch pass the homes it touched to ``then``."""
+        """Follow the feed, and tell ``then`` what each batch has changed."""
 
         def handle(decisions: DataFrame, batch_id: int) -> None:
-            homes = self.apply(decisions, batch_id)
+            applied = self.apply(decisions, batch_id)
             if then:
-                then(homes)
+                then(applied)
 
         return on_each_batch(self.decisions(), handle, self.lake, self.table.location.name, every)
 
@@ -119,36 +133,39 @@ class Mirror:
             .agg(
                 feed.deciding(record, F.col("arrived")).alias("decided"),
                 F.collect_set(F.struct(home)).alias("homes"),
+                (F.min("arrived") < F.max("arrived")).alias("seen_before"),
             )
             .where(F.col("decided.arrived") == batch_time)
-            .select("decided.*", "homes")
+            .select("decided.*", "homes", "seen_before")
         )
 
-    def apply(self, decisions: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch of decisions and return the homes that it may have changed.
-
-        The homes come from the batch alone, so they are the same when it is repeated after a stop.
-        """
+    def apply(self, decisions: DataFrame, batch_id: int) -> AppliedBatch:
+        """Store a batch of decisions. Doing so again, also after a stop, gives the same tables."""
         malformed = F.col("change_type") == MALFORMED
         rejects = decisions.where(malformed).select(*RECORD, "msg_time", *self.feed.raw_columns)
         changes = decisions.where(~malformed)
-        homes = changes.select(F.inline("homes")).distinct()
-
+        revisions = changes.where("seen_before")
         rows = changes.where(F.col("change_type") == UPSERT).select(*self.feed.entity.columns)
         if self.shape:
             rows = self.shape(rows)
-        if "batch_id" in self.table.partitions:
-            rows = of_batch(rows, batch_id)
+        applied = AppliedBatch(batch_id, rows, _homes(changes), _homes(revisions))
+        key = [self.feed.entity.key]
+
+        def file_by_batch() -> None:
+            if self.table.exists() and (places := folders_of(applied.revised_homes, self._home)):
+                delete(self.table, revisions, key, within=places)
+            self.table.overwrite_partitions(of_batch(rows, batch_id))
 
-        def store_changes() -> None:
-            places = folders_of(homes, self._home)
-            upsert(self.table, rows, [self.feed.entity.key], withdrawn=changes, within=places)
+        def merge_in_place() -> None:
+            places = folders_of(applied.homes, self._home)
+            upsert(self.table, rows, key, withdrawn=changes, within=places)
 
         def store_rejects() -> None:
             self.quarantine.overwrite_partitions(of_batch(rejects, batch_id))
 
-        side_by_side(self.lake.spark, [store_changes, store_rejects])
-        return homes
+        store_rows = file_by_batch if "batch_id" in self.table.partitions else merge_in_place
+        side_by_side(self.lake.spark, [store_rows, store_rejects])
+        return applied
 
     @property
     def _home(self) -> str:
@@ -164,3 +181,7 @@ def rows_of_days(table: Table, days: DataFrame) -> DataFrame:
     """A table's rows on the days in a one-column frame. No other folder is listed or read."""
     home = next(iter(table.partitions))
     return table.read(folders_of(days.toDF(home).dropna(), home))
+
+
+def _homes(decisions: DataFrame) -> DataFrame:
+    return decisions.select(F.inline("homes")).distinct()

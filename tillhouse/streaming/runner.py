@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.messages import RECORD
+from tillhouse.sources.messages import each_record_once
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -78,5 +78,5 @@ def on_each_batch(
 
 def set_aside(records: DataFrame, lake: Lake, name: str, every: timedelta | None) -> StreamingQuery:
     """Append each record, once, to the quarantine folder of the given name."""
-    writer = records.dropDuplicates(RECORD).writeStream.format("parquet")
+    writer = each_record_once(records).writeStream.format("parquet")
     return start(writer.options(path=lake.path("quarantine", name)), lake, name, every)

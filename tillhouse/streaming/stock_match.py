@@ -85,7 +85,7 @@ def start_stock_matching(
     mirror = Mirror(Feed.of_sales_topic(topic), sales, lake)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sale_days = mirror.apply(batch.where(F.col("update").isNull()), batch_id)
+        sale_days = mirror.apply(batch.where(F.col("update").isNull()), batch_id).homes
         new_updates = batch.where(F.col("update").isNotNull()).select("update.*")
         updates.overwrite_partitions(of_batch(new_updates, batch_id))
 

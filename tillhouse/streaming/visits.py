@@ -16,7 +16,7 @@ from tillhouse.operators.reuse import cached
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.table import folders_of
-from tillhouse.streaming.mirror import BY_SALE_DATE_AND_BATCH, Feed, Mirror
+from tillhouse.streaming.mirror import BY_SALE_DATE_AND_BATCH, AppliedBatch, Feed, Mirror
 from tillhouse.streaming.runner import StreamJob
 
 # A longer pause than this starts a new visit.
@@ -60,8 +60,8 @@ def start_visits(topic: DataFrame, lake: Lake, every: timedelta | None = None) -
     day_visits = lake.table("gold", "customer/day_visits", _BY_VISIT_DATE)
     night_visits = lake.table("gold", "customer/night_visits")
 
-    def recompute(days: DataFrame) -> None:
-        folders = folders_of(days.dropna(), "sale_date")
+    def recompute(batch: AppliedBatch) -> None:
+        folders = folders_of(batch.homes.dropna(), "sale_date")
         gap = F.lit(VISIT_GAP)
         at_night = F.to_date(F.col("visit_start") - gap) != F.to_date(F.col("visit_end") + gap)
         with cached(visits_within_days(sales.read(folders))) as pieces:

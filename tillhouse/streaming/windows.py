@@ -13,7 +13,7 @@ from tillhouse.operators.upsert import upsert
 from tillhouse.schemas import SALES
 from tillhouse.sources.lake import Lake, monthly
 from tillhouse.sources.master import Dimensions
-from tillhouse.sources.messages import RECORD, decode_sales
+from tillhouse.sources.messages import RECORD, decode_sales, each_record_once
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import StreamJob, on_each_batch, set_aside, start
@@ -64,10 +64,9 @@ def start_closed_hours(topic: DataFrame, lake: Lake, every: timedelta | None = N
 def start_feed_health(topic: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamJob:
     """Keep volume, unreadable messages and delay for hour-long windows five minutes apart."""
     seconds = F.when(F.col("readable"), whole_spans(_delay(), timedelta(seconds=1)))
+    records = decode_sales(topic).select(*RECORD, "msg_time", "readable", seconds.alias("delay"))
     windows = (
-        decode_sales(topic)
-        .select(*RECORD, "msg_time", "readable", seconds.alias("delay"))
-        .dropDuplicates(RECORD)
+        each_record_once(records)
         .groupBy(F.window("msg_time", "1 hour", "5 minutes"))
         .agg(
             F.count("*").alias("record_count"),

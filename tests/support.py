@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tillhouse.definitions import with_shared_views
@@ -94,6 +96,20 @@ def stopped_while_publishing(table: Table) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Call ``run`` with the parameters of each selected test that uses the requesting fixture.
+
+    A small job leaves most cores idle, so a few run at once. The outcomes are keyed by test name.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {test.name: pool.submit(run, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

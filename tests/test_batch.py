@@ -8,16 +8,17 @@ from decimal import Decimal
 
 import pytest
 
+from tests.awkward import LOCATION_LINES
 from tests.builders import Shop, at, exported_sale, loaded, sale, stock
 from tests.support import Stopped, data_files, rows, stopped_while_publishing
 from tillhouse.periods import Period
 from tillhouse.plans import bronze, dashboard, dimensions, facts, history, silver, warehouse
 from tillhouse.plans.daily_summary import merge_days, refreshed_daily_summary, summary_table
 from tillhouse.plans.nightly import NightlyRun, run_nightly
-from tillhouse.plans.staging import staged_model, staging_table
 from tillhouse.schemas import INVENTORY, SALES, ddl
 from tillhouse.sources.database import ShopDatabase
 from tillhouse.sources.external import ExternalTable, sales_by_date
+from tillhouse.sources.staged import staged_model, staging_table
 from tillhouse.sources.store_locations import store_dimension
 
 MARCH_1, MARCH_2 = Period.day(date(2024, 3, 1)), Period.day(date(2024, 3, 2))
@@ -229,6 +230,13 @@ def test_invalid_location_lines_are_quarantined(spark, awkward_dir, lake):
     assert cities == ["Bad", "Short", "Long", "Trailing", "Word", "Nobody"]
 
 
+def test_a_location_file_gives_the_same_stores_as_its_lines(spark, awkward_dir, tmp_path):
+    csv_file = tmp_path / "locations.csv"
+    csv_file.write_bytes("\r\n".join(LOCATION_LINES).encode())
+    from_file = store_dimension(spark, awkward_dir, csv_file=str(csv_file))
+    assert rows(from_file) == rows(store_dimension(spark, awkward_dir))
+
+
 def test_a_database_extract_is_sliced_over_its_days(spark):
     database = ShopDatabase(spark, "jdbc:mysql://shop.example/shop", connections=6)
     options = database.options(SALES, MARCH_1)

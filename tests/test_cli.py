@@ -54,11 +54,16 @@ def test_a_night_can_restate_the_day_that_a_corrected_sale_left(spark, lake, tmp
     assert rows(summary_table(lake).read(), "sale_date") == [(date(2024, 3, 2),)]
 
 
-def test_a_backfill_covers_the_earlier_days(shop, lake):
+def test_a_backfill_covers_the_earlier_days_and_reports_can_read_it(spark, shop, lake, tmp_path):
     shop.add("oltp_sales", exported_sale("T1", "2024-01-01"), exported_sale("T2", "2024-03-02"))
     main(["nightly", f"--data={shop.dir}", f"--lake={lake.root}", "--day=2024-03-01", "--backfill"])
     assert rows(summary_table(lake).read(), "transaction_count") == [(1,)]
 
+    for job in ("fact_coverage", "late_arrival_curve"):
+        output = str(tmp_path / job)
+        main(["run", job, f"--data={shop.dir}", f"--warehouse={lake.root}", f"--output={output}"])
+        assert rows(spark.read.parquet(output), "sale_count") == [(1,)]
+
 
 def test_a_stream_catches_up_and_ends(shop, lake):
     shop.add("sales_topic", message(0, sale("T1")))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_same_table, duck, sample_data
+from tests.support import assert_same_table, duck, run_ahead, sample_data
 from tillhouse.definitions import has_sql, sql_of
 from tillhouse.jobs import JOBS
 
@@ -20,21 +18,14 @@ def folders(awkward_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """Run the selected cases a few at a time, since a small job leaves most cores idle."""
-
-    def run(name: str, data: str):
-        return JOBS[name](spark, folders[data]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, lambda name, data: JOBS[name](spark, folders[data]).toArrow()) as runs:
+        yield runs
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_agrees_with_its_definition(results, folders, name, data):
+def test_job_agrees_with_its_definition(request, results, folders, name, data):
     with duck(folders[data]) as connection:
         expected = connection.sql(sql_of(JOBS[name])).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(results[name, data].result(), expected)
+    assert_same_table(results[request.node.name].result(), expected)

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tests.builders import loaded, sale
-from tests.support import sample_data
+from tests.support import assert_same_table, sample_data
+from tillhouse.analytics.revenue import payment_mix
 from tillhouse.periods import Period
 from tillhouse.plans.facts import enrich_sales
 from tillhouse.plans.silver import revenue_by_store
+from tillhouse.plans.staging import update_staged_model
 from tillhouse.quality.message_logs import faulty_messages
 from tillhouse.schemas import SALES
+from tillhouse.session import changed_settings
 from tillhouse.sources.messages import decode_changes
-from tillhouse.sources.raw import RawData
+from tillhouse.sources.raw import WAREHOUSE, RawData
 
 # Nothing fits a broadcast, and a few kilobytes already count as a hot partition.
 AS_IF_LARGE = {
@@ -43,18 +44,6 @@ def plan_of(capsys):
     return explained
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def test_copies_of_an_id_are_dropped_before_the_shuffle(raw, plan_of):
     assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan_of(raw.sales))
 
@@ -65,6 +54,14 @@ def test_only_the_needed_columns_pass_the_deduplication(raw, plan_of):
     assert names == ["transaction_id", "store_id", "total_amount", "_etl_loaded_at"]
 
 
+def test_a_report_on_a_built_warehouse_needs_no_deduplication(spark, awkward_dir, lake, plan_of):
+    update_staged_model(RawData(spark, awkward_dir).staging(SALES), SALES, lake)
+    with changed_settings(spark, {WAREHOUSE: str(lake.root)}):
+        report = payment_mix(spark, awkward_dir)
+    assert "Window" not in plan_of(report)
+    assert_same_table(report, payment_mix(spark, awkward_dir))
+
+
 def test_the_day_of_an_extract_reaches_the_scan(raw, plan_of):
     plan = plan_of(raw.export(SALES, Period.day(date(2024, 3, 1))), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_date.*LessThan\(", plan)
@@ -89,7 +86,7 @@ def test_the_house_account_is_split_in_the_customer_join(spark, shop, plan_of):
     for part in range(4):
         shop.add("sales_staging", *[loaded(sale(f"T{part}-{n}")) for n in range(500)])
     shop.add("customer_staging", loaded({"customer_id": "C1", "loyalty_tier": "Gold"}))
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         facts = enrich_sales(shop.raw.sales, shop.raw.master, shop.raw.customers)
         assert len(facts.collect()) == 2000
         assert re.search(r"SortMergeJoin\(skew=true\) \[customer_id", plan_of(facts))

@@ -10,6 +10,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import awkward
@@ -20,6 +21,7 @@ from tests.support import (
     data_files,
     duck,
     rows,
+    run_ahead,
     stopped_while_publishing,
 )
 from tillhouse.definitions import sql_of
@@ -65,15 +67,27 @@ def deliver(folder: Path, tables: dict[str, list[dict]], part: int, order: tuple
         add_file(folder, name, records[max(0, start - 20) : end])
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, tmp_path_factory):
+    tables, root = awkward.make_tables(seed=2), tmp_path_factory.mktemp("resumed")
+
+    def resume_after_each_delivery(job: Callable) -> tuple[str, DataFrame]:
+        folder = root / job.__name__ / "raw"
+        for name in tables.keys() - set(LOGS):
+            add_file(folder, name, tables[name])
+        for part in range(DELIVERIES):
+            deliver(folder, tables, part, ARRIVAL_ORDERS[job])
+            result = job(spark, str(folder), str(folder.with_name("lake")))
+        return str(folder), result
+
+    with run_ahead(request, resume_after_each_delivery) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("job", ARRIVAL_ORDERS, ids=lambda job: job.__name__)
-def test_a_job_resumed_after_each_delivery_gives_the_batch_answer(spark, tmp_path, job):
-    tables, folder = awkward.make_tables(seed=2), tmp_path / "raw"
-    for name in tables.keys() - set(LOGS):
-        add_file(folder, name, tables[name])
-    for part in range(DELIVERIES):
-        deliver(folder, tables, part, ARRIVAL_ORDERS[job])
-        result = job(spark, str(folder), str(tmp_path / "lake"))
-    with duck(str(folder)) as connection:
+def test_a_job_resumed_after_each_delivery_gives_the_batch_answer(request, resumed, job):
+    folder, result = resumed[request.node.name].result()
+    with duck(folder) as connection:
         assert_same_table(result, connection.sql(sql_of(job)).to_arrow_table())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,11 @@ from tillhouse.periods import Period, nightly_run_time
 from tillhouse.plans.daily_summary import refresh_stale_days, summary_table
 from tillhouse.plans.facts import fact_table
 from tillhouse.plans.nightly import NightlyRun, run_nightly
-from tillhouse.session import build_session, temporary_work_area
+from tillhouse.session import build_session, changed_settings, temporary_work_area
 from tillhouse.sources.database import ShopDatabase
 from tillhouse.sources.kafka import KafkaTopic
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw import RawData
+from tillhouse.sources.raw import WAREHOUSE, RawData
 from tillhouse.sources.table import Table
 from tillhouse.streaming import (
     alerts,
@@ -73,7 +73,7 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job over the raw tables, and show or save its result."""
     spark, job = build_session(), JOBS[options.job]
-    with temporary_work_area(spark):
+    with temporary_work_area(spark), changed_settings(spark, _warehouse(options)):
         result = job(spark, options.data, **job_arguments(options, job))
         if options.output:
             result.write.parquet(options.output)
@@ -97,13 +97,18 @@ def _nightly(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     spark = build_session()
-    raw = RawData(spark, options.data)
+    with changed_settings(spark, _warehouse(options)):
+        raw = RawData(spark, options.data)
     start, *needs = STREAMS[options.job]
     inputs = [raw if need == _DIMENSIONS else _log(spark, options, need) for need in needs]
     every = timedelta(seconds=options.every) if options.every else None
     start(*inputs, Lake(spark, options.lake), every).wait()
 
 
+def _warehouse(options: argparse.Namespace) -> dict[str, str]:
+    return {WAREHOUSE: options.warehouse} if options.warehouse else {}
+
+
 def _log(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame:
     if options.kafka:
         return KafkaTopic(options.kafka, name).stream(spark)
@@ -133,23 +138,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(required=True)
 
-    def command(action, data: bool = False) -> argparse.ArgumentParser:
-        own = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+    data, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    data.add_argument("--data", required=True, help="folder of the raw tables")
+    warehouse.add_argument("--warehouse", help="lake from which to read loads and current rows")
+
+    def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        own = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, parents=shared)
         own.set_defaults(command=action)
-        if data:
-            own.add_argument("--data", required=True, help="folder of the raw tables")
         return own
 
     command(_list)
 
     jobs = command(_run).add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        run = jobs.add_parser(name, description=inspect.getdoc(job))
-        run.add_argument("--data", required=True, help="folder of the raw tables")
+        run = jobs.add_parser(name, description=inspect.getdoc(job), parents=[data, warehouse])
         run.add_argument("--output", help="new folder for the result as Parquet")
         add_job_options(run, job)
 
-    nightly = command(_nightly, data=True)
+    nightly = command(_nightly, data)
     nightly.add_argument("--lake", required=True, help="storage root")
     nightly.add_argument("--day", required=True, type=date.fromisoformat)
     nightly.add_argument("--backfill", action="store_true", help="also cover all earlier days")
@@ -157,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--run-time", type=utc_time, help="default: 02:00 UTC on the next day")
     nightly.add_argument("--jdbc-url", help="read the shop database instead of its exports")
 
-    stream = command(_stream, data=True)
+    stream = command(_stream, data, warehouse)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--lake", required=True, help="storage root")
     stream.add_argument("--every", type=int, metavar="SECONDS")

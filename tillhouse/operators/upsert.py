@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from tillhouse.schemas import LOADED_AT
 from tillhouse.session import side_by_side
 from tillhouse.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def high_water_mark(table: Table, column: str) -> Column | None:
     """The greatest timestamp that a table holds in a column; None if it holds none.
@@ -77,6 +80,7 @@ def upsert(
                 rewrite.add(join_on(stored, replaced, keys, "left_anti", match_nulls))
         if gaining or losing:
             rewrite.publish(losing - gaining)
+    log.info("Partitions written in %s: %d.", table.location, len(gaining | losing))
 
 
 def delete(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -21,6 +22,8 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.master import MasterData
 from tillhouse.sources.raw import RawData
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class NightlyRun:
@@ -56,8 +59,10 @@ def run_nightly(source: ShopSource, master: MasterData, lake: Lake, run: Nightly
     """
     loads = [partial(extract_and_load, source, e, run.days, lake, run.time) for e in ENTITIES]
     staging = dict(zip(ENTITIES, side_by_side(lake.spark, loads), strict=True))
+    log.info("Loaded the extracts through %s.", run.days.last)
     build_models(staging, master, lake, run.time.date())
     merge_days(summary_table(lake), fact_table(lake).read(), run.days, run.time)
+    log.info("Built the models and merged the summary through %s.", run.days.last)
 
 
 def nightly_summary(

@@ -16,29 +16,15 @@ from tillhouse.plans.bronze import control_total, extract
 from tillhouse.schemas import CUSTOMERS, ENTITIES, INVENTORY, LOADED_AT, SALES, Entity
 from tillhouse.session import side_by_side
 from tillhouse.sources.database import ShopSource
-from tillhouse.sources.lake import BY_LOAD_DATE, Lake, monthly
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import RawData
+from tillhouse.sources.staged import staged_model, staging_table
 from tillhouse.sources.table import Table
 
 # The last run finds nothing new, like a night without a load.
 _RUNS = (*LOAD_CUTOFFS, None)
 
 
-def staging_table(lake: Lake, entity: Entity) -> Table:
-    """The table to which an entity's loads are appended."""
-    return lake.table("loads", entity.staging_table, BY_LOAD_DATE)
-
-
-def staged_model(lake: Lake, entity: Entity) -> Table:
-    """The table of an entity's current rows, filed by load.
-
-    Sales seldom change, so daily folders spare most of them a rewrite. Customers and stock records
-    change at any age, where daily folders would only mean smaller files.
-    """
-    partitions = BY_LOAD_DATE if entity is SALES else monthly(LOADED_AT)
-    return lake.table("staging", entity.staged_model, partitions)
-
-
 def extract_and_load(
     source: ShopSource, entity: Entity, days: Period, lake: Lake, loaded_at: datetime
 ) -> DataFrame:

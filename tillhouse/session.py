@@ -78,6 +78,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which all executors can reach."""
     area = spark.conf.get(_WORK_AREA, None) or _shared_folder(spark)
@@ -91,11 +107,8 @@ def temporary_work_area(spark: SparkSession) -> Iterator[None]:
     Results may be read from work folders, so they must be used inside the block.
     """
     with Location(spark, _shared_folder(spark)).scratch_folder("run") as area:
-        spark.conf.set(_WORK_AREA, str(area))
-        try:
+        with changed_settings(spark, {_WORK_AREA: str(area)}):
             yield
-        finally:
-            spark.conf.unset(_WORK_AREA)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,12 +11,16 @@ from tillhouse.sources.table import Table
 def register(table: Table, name: str) -> DataFrame:
     """Enter a table as ``DATABASE.TABLE`` if it is missing, and list its new partitions.
 
-    The entry is external: dropping it leaves the files alone.
+    The entry is external, and a new database gets an empty folder beside the table, so dropping
+    either leaves the files alone.
     """
     spark = table.spark
     columns = ddl({field.name: field.dataType.simpleString() for field in table.schema()})
     partitioned = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": name.rpartition(".")[0]})
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
+        {"name": name.rpartition(".")[0], "path": str(table.location.parent / "_database")},
+    )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
         f"USING parquet {partitioned} LOCATION :path",

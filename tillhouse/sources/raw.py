@@ -11,19 +11,30 @@ from tillhouse.operators.latest import latest_loaded, latest_of_recent
 from tillhouse.periods import Period
 from tillhouse.schemas import CUSTOMERS, INVENTORY, LOADED_AT, RAW_TABLES, SALES, Entity, ddl
 from tillhouse.session import configure
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.master import MasterData
+from tillhouse.sources.staged import staged_model, staging_table
+
+# The session setting that names the root of a built warehouse.
+WAREHOUSE = "spark.tillhouse.warehouse"
 
 
 class RawData:
     """Readers for the raw tables, and the views of them from which most jobs start.
 
     With ``loaded_before``, the staging tables appear as they stood at that time.
+
+    Finding the current rows among all loads is the largest shuffle of most reports. If the session
+    names a warehouse, they are read from its staged models instead, and loads from its staging
+    tables where it has them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, loaded_before: datetime | None = None):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
         self.loaded_before = loaded_before
+        root = spark.conf.get(WAREHOUSE, None)
+        self.warehouse = Lake(spark, root) if root else None
 
     def path(self, name: str) -> str:
         """Where a raw table lies."""
@@ -48,29 +59,41 @@ class RawData:
 
     def staging(self, entity: Entity) -> DataFrame:
         """Every loaded row of an entity, with its repeats and older versions."""
-        rows = self.table(entity.staging_table)
+        if self.warehouse and (loads := staging_table(self.warehouse, entity)).exists():
+            rows = loads.read_rows()
+        else:
+            rows = self.table(entity.staging_table)
         if self.loaded_before is None:
             return rows
         return rows.where(F.col(LOADED_AT) < F.lit(self.loaded_before))
 
+    def current(self, entity: Entity) -> DataFrame:
+        """The latest-loaded row of each id of an entity."""
+        if self._reads_models:
+            return staged_model(self.warehouse, entity).read_rows()
+        return latest_loaded(self.staging(entity), entity.key)
+
     @property
     def sales(self) -> DataFrame:
         """The current version of each sale."""
-        return latest_loaded(self.staging(SALES), SALES.key)
+        return self.current(SALES)
 
     def sales_of(self, days: Period) -> DataFrame:
         """The current sales of some days. For recent days, only recent loads are read."""
-        return latest_of_recent(self.staging(SALES), SALES.key, days.contains("transaction_date"))
+        wanted = days.contains("transaction_date")
+        if self._reads_models:
+            return self.sales.where(wanted)
+        return latest_of_recent(self.staging(SALES), SALES.key, wanted)
 
     @property
     def customers(self) -> DataFrame:
         """The current version of each customer."""
-        return latest_loaded(self.staging(CUSTOMERS), CUSTOMERS.key)
+        return self.current(CUSTOMERS)
 
     @property
     def inventory(self) -> DataFrame:
         """The current version of each stock record."""
-        return latest_loaded(self.staging(INVENTORY), INVENTORY.key)
+        return self.current(INVENTORY)
 
     @property
     def products(self) -> DataFrame:
@@ -91,3 +114,7 @@ class RawData:
     def facts(self) -> DataFrame:
         """The current sales of known products and stores, with the columns of both."""
         return self.master.describe(self.sales)
+
+    @property
+    def _reads_models(self) -> bool:
+        return self.warehouse is not None and self.loaded_before is None

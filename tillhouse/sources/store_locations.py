@@ -24,6 +24,13 @@ _HEADER = ",".join(LOCATION_COLUMNS)
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "broken"}
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of one small text file."""
+    lines = F.posexplode(F.split("value", r"\r?\n")).alias("position", "line_text")
+    text = spark.read.text(path, wholetext=True)
+    return text.select(lines).select((F.col("position") + 1).alias("line_no"), "line_text")
+
+
 def parse_locations(lines: DataFrame) -> DataFrame:
     """Add the typed fields and ``valid`` to each line that is neither empty nor a header."""
 
@@ -45,10 +52,16 @@ def parse_locations(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Rebuild the store dimension. A store's last valid line wins; bad lines are quarantined."""
+def store_dimension(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, csv_file: str | None = None
+) -> DataFrame:
+    """Rebuild the store dimension. A store's last valid line wins; bad lines are quarantined.
+
+    The lines come from ``csv_file`` if one is given, and otherwise from their raw table.
+    """
     raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
-    lines = parse_locations(raw.table("store_location_lines"))
+    lines = read_lines(spark, csv_file) if csv_file else raw.table("store_location_lines")
+    lines = parse_locations(lines)
     invalid = lines.where(~F.col("valid")).select("line_no", "line_text")
     lake.publish(invalid, "quarantine", "store_locations")
     locations = first_per_key(lines.where("valid"), ["store_id"], [F.desc("line_no")])

@@ -2,18 +2,18 @@
 WITH stock AS (
     FROM current_inventory SEMI JOIN products USING (product_id) SEMI JOIN stores USING (store_id)
 ),
-checks (model, outcome) AS (
-    SELECT 'stg_sales', unnest([
-        ('transaction_id', 'unique', copies > 1),
-        ('transaction_id', 'not_null', transaction_id IS NULL),
-        ('store_id', 'not_null', store_id IS NULL),
-        ('total_amount', 'not_null', total_amount IS NULL),
-        ('transaction_date', 'not_null', transaction_date IS NULL),
-        ('store_id', 'relationships', store_id IS NOT NULL AND NOT known_store),
-        ('customer_id', 'relationships', customer_id IS NOT NULL AND NOT known_customer),
-        ('total_amount', 'between', total_amount <= 0),
+checks (model, checked_rows, outcome) AS (
+    SELECT 'stg_sales', count(*), unnest([
+        ('transaction_id', 'unique', count(*) FILTER (copies > 1)),
+        ('transaction_id', 'not_null', count(*) - count(transaction_id)),
+        ('store_id', 'not_null', count(*) - count(store_id)),
+        ('total_amount', 'not_null', count(*) - count(total_amount)),
+        ('transaction_date', 'not_null', count(*) - count(transaction_date)),
+        ('store_id', 'relationships', count(store_id) FILTER (NOT known_store)),
+        ('customer_id', 'relationships', count(customer_id) FILTER (NOT known_customer)),
+        ('total_amount', 'between', count(*) FILTER (total_amount <= 0)),
         ('transaction_date', 'between',
-         transaction_date NOT BETWEEN '2020-01-01' AND '2024-03-04 02:00:00')
+         count(*) FILTER (transaction_date NOT BETWEEN '2020-01-01' AND '2024-03-04 02:00:00'))
     ])
     FROM (
         SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies,
@@ -22,23 +22,22 @@ checks (model, outcome) AS (
         FROM current_sales
     )
     UNION ALL
-    SELECT 'fact_sales', unnest([
-        ('transaction_id', 'unique', copies > 1),
-        ('transaction_id', 'not_null', transaction_id IS NULL),
-        ('transaction_date', 'not_null', transaction_date IS NULL),
-        ('gross_profit', 'between', gross_profit < -1000)
+    SELECT 'fact_sales', count(*), unnest([
+        ('transaction_id', 'unique', count(*) FILTER (copies > 1)),
+        ('transaction_id', 'not_null', count(*) - count(transaction_id)),
+        ('transaction_date', 'not_null', count(*) - count(transaction_date)),
+        ('gross_profit', 'between', count(*) FILTER (gross_profit < -1000))
     ])
     FROM (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies FROM facts)
     UNION ALL
-    SELECT 'dim_store_inventory', unnest([
-        ('inventory_id', 'unique', copies > 1),
-        ('inventory_id', 'not_null', inventory_id IS NULL),
-        ('current_quantity', 'not_null', quantity IS NULL),
-        ('current_quantity', 'between', quantity < 0)
+    SELECT 'dim_store_inventory', count(*), unnest([
+        ('inventory_id', 'unique', count(*) FILTER (copies > 1)),
+        ('inventory_id', 'not_null', count(*) - count(inventory_id)),
+        ('current_quantity', 'not_null', count(*) - count(quantity)),
+        ('current_quantity', 'between', count(*) FILTER (quantity < 0))
     ])
     FROM (SELECT *, count(*) OVER (PARTITION BY inventory_id) AS copies FROM stock)
 )
-SELECT model, outcome[1] AS column_name, outcome[2] AS rule, count(*) AS checked_rows,
-       count(*) FILTER (outcome[3]) AS failing_rows, failing_rows = 0 AS passed
+SELECT model, outcome[1] AS column_name, outcome[2] AS rule, checked_rows,
+       outcome[3] AS failing_rows, failing_rows = 0 AS passed
 FROM checks
-GROUP BY 1, 2, 3

@@ -6,21 +6,21 @@ import pytest
 
 from tests import awkward
 from tests.builders import Shop
-from tillhouse.session import build_session
+from tillhouse.session import SHORT_RUN_JAVA_OPTIONS, build_session
 from tillhouse.sources.lake import Lake
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": SHORT_RUN_JAVA_OPTIONS,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
-        # Tests run thousands of tiny plans once each, which the optimising compiler can't repay.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("tillhouse-tests", "local[*]", settings)
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("tillhouse-tests", "local[*]", SESSION_SETTINGS | catalog)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -16,7 +16,7 @@ from tillhouse.operators.ranking import with_running_totals
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.sequences import as_of_join
 from tillhouse.periods import TODAY, TRADING_DAYS, Period
-from tillhouse.schemas import CUSTOMERS, LOADED_AT
+from tillhouse.schemas import CUSTOMERS, LOADED_AT, SALES
 from tillhouse.sources.raw import RawData
 
 REFUND_WINDOW = timedelta(days=30)
@@ -104,12 +104,19 @@ def follow_cohorts(sales: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def tiers_at_sale(sales: DataFrame, customer_staging: DataFrame) -> DataFrame:
-    """Each sale with the tier that the warehouse knew at that moment, and with today's."""
+def tiers_at_sale(
+    sales: DataFrame, customer_staging: DataFrame, sales_staging: DataFrame | None = None
+) -> DataFrame:
+    """Each sale with the tier that the warehouse knew at that moment, and with today's.
+
+    Given the loads from which the sales were deduplicated, that work is not done a second time.
+    """
     loads = customer_staging.select("customer_id", LOADED_AT, "loyalty_tier")
     current = latest_loaded(loads, "customer_id").drop(LOADED_AT)
     sales = sales.select("transaction_id", "customer_id", "transaction_date", "total_amount")
-    matched = as_of_join(sales, loads.distinct(), ["customer_id"], "transaction_date", LOADED_AT)
+    matched = as_of_join(
+        sales, loads.distinct(), [CUSTOMERS.key], SALES.changed_at, LOADED_AT, moments=sales_staging
+    )
     return lookup(matched, current, ["customer_id"]).select(
         *sales.columns,
         F.col("match.loyalty_tier").alias("tier_at_sale"),
@@ -151,8 +158,12 @@ def match_refunds(sales: DataFrame, window: timedelta = REFUND_WINDOW) -> DataFr
     refunds = materialize(sales.where(F.col("total_amount") < 0), "refunds")
     # Refunds are few, so most purchases are ruled out before anything is sorted.
     refunded = refunds.select(*keys).distinct()
-    bought = lookup(sales.where(F.col("total_amount") > 0), refunded, keys, "left_semi")
-    bought = first_per_key(bought, [*keys, "transaction_date"], ["transaction_id"])
+    bought = (
+        lookup(sales.where(F.col("total_amount") > 0), refunded, keys, "left_semi")
+        .groupBy(*keys, "transaction_date")
+        .agg(F.min(F.struct("transaction_id", "total_amount")).alias("first"))
+        .select(*keys, "transaction_date", "first.*")
+    )
     matched = as_of_join(
         refunds, bought, keys, "transaction_date", "transaction_date", strictly_before=True
     )
@@ -184,7 +195,7 @@ def cohort_retention(
 def sales_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the loyalty tier its customer held at the time, next to today's tier."""
     raw = RawData(spark, data_dir)
-    return tiers_at_sale(raw.sales, raw.staging(CUSTOMERS))
+    return tiers_at_sale(raw.sales, raw.staging(CUSTOMERS), raw.staging(SALES))
 
 
 def loyalty_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:

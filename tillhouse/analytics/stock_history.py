@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import micros, micros_between, time_slot
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import first_per_key
+from tillhouse.operators.reuse import materialize
 from tillhouse.operators.sequences import TIME_SLOT, as_of_join, carry_forward
 from tillhouse.periods import TRADING_DAYS, Period
 from tillhouse.schemas import INVENTORY, LOADED_AT, SHELF
@@ -107,6 +108,7 @@ def oversold(sales: DataFrame, staging: DataFrame) -> DataFrame:
     lowest = usable.groupBy(*SHELF).agg(F.min("quantity").alias("lowest"))
     suspects = lookup(sales.where(F.col("quantity") > 0), lowest, SHELF, "inner")
     suspects = suspects.where(F.col("quantity") > F.col("lowest")).select(*sales.columns)
+    suspects = materialize(suspects, "suspects")
     return (
         as_of_join(suspects, readings, SHELF, "transaction_date", "book_time", strictly_before=True)
         .where(F.col("quantity") > F.col("match.book_quantity"))

@@ -16,7 +16,8 @@ def top_per_key(
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark plans this shape as a group limit that also runs before the shuffle, so each task sends
-    at most ``count`` rows of a key, however many it holds.
+    at most ``count`` rows of a key, however many it holds. It leaves that early limit out directly
+    after a join on the same keys, so use it before such a join.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)

@@ -13,14 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_slot
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup, union_all
 
 TIME_SLOT = timedelta(minutes=10)
 
-# Undated rows are scattered over slots that sort before those of every real time.
-_UNDATED_SLOTS = 4096
-_FIRST_UNDATED_SLOT = -(2**62)
-
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slot: Column, columns: Sequence[str]
@@ -92,24 +88,29 @@ def as_of_join(
     version_time: str,
     *,
     strictly_before: bool = False,
+    moments: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row a struct ``match``: its key's latest version at the row's time.
 
-    ``versions`` holds at most one row per key and time. Null keys and times match nothing. Rows
-    and versions are sorted into one timeline and never paired, so the work stays linear when a
-    key is hot on both sides.
+    ``versions`` holds at most one row per key and time. Null keys and times match nothing. The
+    distinct moments of the rows are sorted into one timeline with the versions and never paired
+    with them, so the work stays linear when a key is hot on both sides.
+
+    :param moments: a frame that holds at least the keys and times of ``rows`` and is cheaper to
+        read. Without it, ``rows`` is read twice.
     """
+    moment = [*keys, row_time]
     fields = [name for name in versions.columns if name not in keys]
-    events = versions.dropna(subset=[*keys, version_time]).select(
+    events = versions.select(
         *keys,
-        F.col(version_time).alias("_time"),
+        F.col(version_time).alias(row_time),
         F.lit(0).alias("_turn"),
         F.struct(*fields).alias("match"),
     )
-    probes = rows.withColumns(
-        {"_time": F.col(row_time), "_turn": F.lit(-1 if strictly_before else 1)}
-    )
-    undated = F.pmod(F.xxhash64(*rows.columns), F.lit(_UNDATED_SLOTS)) + _FIRST_UNDATED_SLOT
-    slot = F.coalesce(time_slot("_time", TIME_SLOT), undated)
-    timeline = carry_forward(union_all([probes, events]), keys, ["_time", "_turn"], slot, "match")
-    return timeline.where(F.col("_turn") != 0).drop("_time", "_turn")
+    probes = (rows if moments is None else moments).select(*moment).distinct()
+    probes = probes.withColumn("_turn", F.lit(-1 if strictly_before else 1))
+    timeline = union_all([probes, events]).dropna(subset=moment)
+    slot = time_slot(row_time, TIME_SLOT)
+    filled = carry_forward(timeline, keys, [row_time, "_turn"], slot, "match")
+    matches = filled.where((F.col("_turn") != 0) & F.col("match").isNotNull()).drop("_turn")
+    return lookup(rows, matches, moment)

@@ -46,7 +46,8 @@ def start_stock_alerts(log: DataFrame, lake: Lake, every: timedelta | None = Non
         known = lookup(known, batch.select(*_KEY).distinct(), _KEY, "left_semi")
         fresh = _not_yet_seen(batch.distinct(), known)
         alerts.overwrite_partitions(of_batch(_alerts(fresh, known), batch_id))
-        upsert(last_changes, first_per_key(fresh, _KEY, [*map(F.desc, LOG_ORDER)]), _KEY)
+        last = first_per_key(batch, _KEY, [*map(F.desc, LOG_ORDER)])
+        upsert(last_changes, _not_yet_seen(last, known), _KEY)
 
     changes = (
         decode_changes(log, INVENTORY)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -25,6 +26,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_every_job_is_in_the_documentation():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", catalogue, re.MULTILINE)) == sorted(JOBS)
+
+
 def test_a_result_can_be_saved(spark, shop, tmp_path):
     shop.add("sales_staging", loaded(sale("T1")))
     main(["run", "store_revenue_summary", "--data", shop.dir, "--output", str(tmp_path / "out")])

@@ -17,12 +17,12 @@ from tests.support import (
     stopped_while_publishing,
 )
 from tillhouse.maintenance.catalog_sync import sync_and_count
-from tillhouse.maintenance.compaction import compact, compact_sales, file_statistics
+from tillhouse.maintenance.compaction import compact, compact_lake, compact_sales, file_statistics
 from tillhouse.maintenance.layout import tune_sales_layout
 from tillhouse.maintenance.retention import clean_up, clean_up_sales
 from tillhouse.schemas import SALES
 from tillhouse.sources import catalog
-from tillhouse.sources.lake import BY_SALE_DATE, calendar_folders
+from tillhouse.sources.lake import BY_LOAD_DATE, BY_SALE_DATE, calendar_folders
 from tillhouse.sources.raw import RawData
 
 TODAY = date(2024, 3, 4)
@@ -87,6 +87,17 @@ def test_compaction_keeps_repeats_and_the_partitions_it_was_not_given(table, sal
     assert_same_table(table.read(), before)
 
 
+def test_a_lake_is_compacted_in_every_layer_and_only_where_needed(lake, table, sales):
+    loads = lake.table("loads", "sales_staging", BY_LOAD_DATE).append(sales).append(sales)
+    lake.publish(sales, "marts", "unpartitioned")
+    assert compact_lake(lake) == {
+        str(table.location): [],
+        str(loads.location): ["load_date=2024-03-02", "load_date=2024-03-03"],
+    }
+    assert len(data_files(loads)) == 2
+    assert_same_table(loads.read_rows(), sales.union(sales))
+
+
 def test_a_stopped_compaction_neither_loses_nor_doubles_rows(table, sales):
     before = table.append(sales).read().toArrow()
     with stopped_while_publishing(table), pytest.raises(Stopped):

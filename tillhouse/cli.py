@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import JOBS
 from tillhouse.maintenance.catalog_sync import sync_partitions
-from tillhouse.maintenance.compaction import compact, file_statistics, fold_batches
+from tillhouse.maintenance.compaction import compact, compact_lake, file_statistics, fold_batches
 from tillhouse.maintenance.retention import clean_up
 from tillhouse.options import add_job_options, job_arguments, utc_time
 from tillhouse.periods import Period, nightly_run_time
@@ -124,6 +124,13 @@ def _compact(options: argparse.Namespace) -> None:
     file_statistics(table, options.partition).show()
 
 
+def _maintain(options: argparse.Namespace) -> None:
+    """Finish stopped rewrites and merge small files in all tables of an idle lake."""
+    rewritten = compact_lake(Lake(build_session(), options.lake), options.target_mb * 2**20)
+    for table, partitions in rewritten.items():
+        print(f"{len(partitions):6} partitions compacted in {table}")
+
+
 def _expire(options: argparse.Namespace) -> None:
     """Drop the expired days and the exact duplicates of a stored table."""
     clean_up(Table.open(build_session(), options.table), options.today, options.days).show()
@@ -176,6 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--target-mb", type=int, default=128)
     merge.add_argument("--fold-batches-before", type=int, metavar="BATCH_ID")
 
+    maintain = command(_maintain)
+    maintain.add_argument("lake", help="storage root")
+    maintain.add_argument("--target-mb", type=int, default=128)
+
     expire = command(_expire)
     expire.add_argument("table", help="folder of the table")
     expire.add_argument("--today", required=True, type=date.fromisoformat)

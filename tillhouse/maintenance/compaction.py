@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping
 from functools import partial
 from itertools import accumulate
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import LOADED_AT
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table, folder_name, folders_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -34,8 +36,8 @@ def file_statistics(table: Table, partitions: Collection[str] | None = None) ->
 
 def compact(
     table: Table, partitions: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES
-) -> None:
-    """Rewrite the partitions that have more files than their size calls for, keeping every row."""
+) -> list[str]:
+    """Rewrite the partitions that have more files than their size calls for, and name them."""
     table.recover()
     wanted = F.ceil(F.col("bytes") / target_bytes)
     fragmented = file_statistics(table, partitions).where(F.col("files") > wanted)
@@ -43,6 +45,16 @@ def compact(
     if file_counts:
         layout = partial(_one_task_per_file, table, file_counts)
         table.rewrite_partitions(table.read(file_counts), file_counts, layout)
+    return sorted(file_counts)
+
+
+def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, list[str]]:
+    """Finish the stopped rewrites of a lake that no job is writing to, and compact its tables.
+
+    Returns the rewritten partitions by table. Tables without partitions are always written whole.
+    """
+    tables = [table for table in lake.tables() if table.partitions]
+    return {str(table.location): compact(table, None, target_bytes) for table in tables}
 
 
 def compact_sales(
@@ -86,10 +98,18 @@ def fold_batches(table: Table, before_batch: int) -> None:
 
 def _one_task_per_file(table: Table, file_counts: Mapping[str, int], rows: DataFrame) -> DataFrame:
     """Deal a partition's rows to its files by their position, which spreads even equal rows."""
-    counts = list(file_counts.values())
-    *first_tasks, tasks = accumulate(counts, initial=0)
-    index = F.array_position(F.lit(list(file_counts)), folder_name(*table.partitions)).cast("int")
+    *first_tasks, tasks = accumulate(file_counts.values(), initial=0)
+    entries = [
+        {"_folder": folder, "_files": files, "_first_task": first_task}
+        for (folder, files), first_task in zip(file_counts.items(), first_tasks, strict=True)
+    ]
+    columns = "array<struct<_folder string, _files int, _first_task int>>"
+    per_partition = table.spark.tvf.inline(F.from_json(F.lit(json.dumps(entries)), columns))
     position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    file_no = F.pmod(position, F.element_at(F.lit(counts), index))
-    task = F.element_at(F.lit(first_tasks), index) + file_no
-    return rows.repartitionById(tasks, task.cast("int"))
+    task = F.col("_first_task") + F.pmod("_position", "_files")
+    return (
+        rows.withColumns({"_folder": folder_name(*table.partitions), "_position": position})
+        .join(per_partition, "_folder")
+        .repartitionById(tasks, task.cast("int"))
+        .select(*rows.columns)
+    )

@@ -26,7 +26,7 @@ def clean_up(table: Table, today: date, retention_days: int) -> DataFrame:
     going = rows.where(expired).groupBy(*table.partitions).agg(F.count("*").alias("rows_before"))
     staying = (
         rows.where(~expired)
-        .groupBy(*rows.columns)
+        .groupBy(*table.partitions, *_fingerprint(rows.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*table.partitions)
         .agg(F.sum("_copies").alias("rows_before"), (F.max("_copies") > 1).alias("has_repeats"))
@@ -48,6 +48,12 @@ def clean_up_sales(table: Table, today: date, retention_days: int = 90) -> DataF
     return report.fillna({"rows_after": 0})
 
 
+def _fingerprint(columns: list[str]) -> list[Column]:
+    """Twelve bytes that equal rows share. A chance match costs a rewrite, never a row."""
+    values = [*columns, *map(F.isnull, columns)]
+    return [F.xxhash64(*values), F.hash(*values)]
+
+
 def _partition_day(table: Table) -> Column:
     if {"year", "month", "day"} <= table.partitions.keys():
         return F.make_date("year", "month", "day")

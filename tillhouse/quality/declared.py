@@ -121,8 +121,10 @@ def orphans(tests: Sequence[Relationship], models: Models) -> DataFrame:
 
 def check_raw_tables(raw: RawData, now: datetime) -> DataFrame:
     """The results of all declared tests on the models that the raw tables would give."""
-    tested = raw.sales.drop("unit_price", "payment_method", LOADED_AT)
-    return run_tests(declared_tests(now), _models(raw, materialize(tested, "current-sales")))
+    sales = raw.sales.drop("unit_price", "payment_method", LOADED_AT)
+    if raw.warehouse is None:
+        sales = materialize(sales, "current-sales")
+    return run_tests(declared_tests(now), _models(raw, sales))
 
 
 def quality_report(

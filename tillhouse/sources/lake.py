@@ -60,6 +60,10 @@ class Lake:
         """A table of this lake, whether or not it exists yet."""
         return Table(self.spark, self.path(layer, name), partitions)
 
+    def tables(self) -> list[Table]:
+        """All tables that have been declared in this lake."""
+        return Table.find_all(self.spark, self.root, "{*,*/*}")
+
     def publish(
         self, rows: DataFrame, layer: str, name: str, partitions: Mapping[str, str] | None = None
     ) -> DataFrame:

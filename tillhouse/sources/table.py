@@ -51,6 +51,13 @@ class Table:
         """An existing table, with the partitions under which it was created."""
         return cls(spark, path, cls(spark, path)._declaration()["partitions"])
 
+    @classmethod
+    def find_all(cls, spark: SparkSession, root: Location, folders: str) -> list[Table]:
+        """The tables in those folders below ``root`` that match a glob pattern."""
+        declared = {str(file.parent) for file in root.children(f"{folders}/_tables/*/schema-*")}
+        paths = ["/".join(notes.rsplit("/_tables/", 1)) for notes in sorted(declared)]
+        return [cls.open(spark, path) for path in paths]
+
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
         return bool(self._schema_files()) and self.location.exists()

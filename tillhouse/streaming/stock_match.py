@@ -85,17 +85,18 @@ def start_stock_matching(
     mirror = Mirror(Feed.of_sales_topic(topic), sales, lake)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sale_days = mirror.apply(batch.where(F.col("update").isNull()), batch_id).homes
+        applied = mirror.apply(batch.where(F.col("update").isNull()), batch_id)
         new_updates = batch.where(F.col("update").isNotNull()).select("update.*")
         updates.overwrite_partitions(of_batch(new_updates, batch_id))
 
         moment = F.col("last_updated")
         reached = F.array(F.to_date(moment - F.lit(MATCH_WINDOW)), F.to_date(moment))
-        days = sale_days.union(new_updates.select(F.explode(reached))).dropna()
+        days = applied.homes.union(new_updates.select(F.explode(reached))).dropna()
         days_and_next = days.select(F.explode(F.array("sale_date", F.date_add("sale_date", 1))))
-        folders = folders_of(days, "sale_date")
-        matched = match_stock_updates(sales.read(folders), rows_of_days(updates, days_and_next))
-        matches.overwrite_partitions(matched, folders)
+        matches.overwrite_partitions(
+            match_stock_updates(rows_of_days(sales, days), rows_of_days(updates, days_and_next)),
+            folders_of(applied.revised_homes, "sale_date"),
+        )
 
     both = union_all([mirror.decisions(), _distinct_updates(inventory_log)])
     return StreamJob([on_each_batch(both, handle, lake, "stock_matches", every)], matches.read_rows)

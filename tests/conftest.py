@@ -6,14 +6,17 @@ import pytest
 
 from tests import awkward
 from tests.builders import Shop
-from tillhouse.session import SHORT_RUN_JAVA_OPTIONS, build_session
+from tillhouse.session import build_session
 from tillhouse.sources.lake import Lake
 
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": SHORT_RUN_JAVA_OPTIONS,
+    # Tests run thousands of tiny plans once each, which the optimising compiler can't repay.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
 }
 
 

@@ -43,6 +43,18 @@ def test_upsert_leaves_the_files_of_other_partitions_alone(table, frame):
     assert {name.split("/")[0] for name in before ^ data_files(table)} == {"part=2"}
 
 
+@pytest.mark.parametrize(("large_file_rows", "shuffled"), [(10, False), (1000, True)])
+def test_a_large_rewrite_is_shuffled_only_to_merge_small_files(
+    spark, lake, monkeypatch, large_file_rows, shuffled
+):
+    monkeypatch.setattr("tillhouse.sources.table.LARGE_COPY_BYTES", 1)
+    monkeypatch.setattr("tillhouse.sources.table.LARGE_FILE_ROWS", large_file_rows)
+    table = lake.table("silver", "numbers", {"part": "1"}).load(spark.range(100))
+    upsert(table, spark.range(99, 101, numPartitions=1), ["id"])
+    assert rows(table.read_rows()) == list(zip(range(101)))
+    assert len(data_files(table)) == (1 if shuffled else 2)
+
+
 def test_a_row_that_moves_leaves_its_partition_even_as_the_last_one(table, frame):
     upsert(table, frame(("c", 3, 1), ("e", 1, 1)), ["id"])
     assert rows(table.read(), "id", "part") == [("a", 1), ("b", 1), ("c", 3), ("d", 3), ("e", 1)]

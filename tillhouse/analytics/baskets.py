@@ -63,7 +63,7 @@ def product_bundles(
 
 
 def basket_product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
-    """The pairs of products that are bought together."""
+    """The pairs of products that are bought together, with confidence and lift, for placement."""
     return product_pairs(RawData(spark, data_dir).facts, min_baskets)
 
 

@@ -104,7 +104,7 @@ def intermittent_demand_rate(
 def demand_forecast(
     spark: SparkSession, data_dir: str, period: Period = TRADING_DAYS, backtest_days: int = 14
 ) -> DataFrame:
-    """Forecast the last days of the period from those before, next to what was really sold."""
+    """Forecast daily units per store and category for the period's last days, next to the truth."""
     horizon = Period.ending(period.last, backtest_days)
     return forecast_units(RawData(spark, data_dir).facts, period.before(horizon.first), horizon)
 

@@ -37,6 +37,6 @@ def segment_habits(habits: DataFrame, count: int) -> DataFrame:
 def customer_segments(
     spark: SparkSession, data_dir: str, period: Period = TRADING_DAYS, count: int = 5
 ) -> DataFrame:
-    """Every buyer with their habits and the segment into which these put them."""
+    """Every buyer in one of a few segments of like recency, frequency and spend, for campaigns."""
     habits = buying_habits(RawData(spark, data_dir).sales, period)
     return segment_habits(materialize(habits, "habits"), count)

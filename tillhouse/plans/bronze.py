@@ -111,7 +111,7 @@ def extract_sales_days(
     lake_root: str | None = None,
     days: Sequence[date] = (_MAR_2, _MAR_3, _MAR_2),
 ) -> DataFrame:
-    """Extract the sales of each business day in turn, and return the bronze table."""
+    """Extract each business day's sales to its bronze folder. A rerun replaces only its day."""
     return _extract_each(RawData(spark, data_dir), SALES, days, Lake(spark, lake_root))
 
 
@@ -121,7 +121,7 @@ def extract_customer_days(
     lake_root: str | None = None,
     days: Sequence[date] = (_MAR_1, _MAR_2, _MAR_3, _MAR_2),
 ) -> DataFrame:
-    """Extract the customers changed on each business day in turn, and return the bronze table."""
+    """Extract each business day's changed customers to bronze. A rerun replaces only its day."""
     return _extract_each(RawData(spark, data_dir), CUSTOMERS, days, Lake(spark, lake_root))
 
 
@@ -131,7 +131,7 @@ def extract_inventory_days(
     lake_root: str | None = None,
     days: Sequence[date] = (_FEB_29, _MAR_1, _MAR_2, _MAR_1),
 ) -> DataFrame:
-    """Extract the stock changed on each business day in turn, and return the bronze table."""
+    """Extract each business day's changed stock to its month's folder, keeping the other days."""
     return _extract_each(RawData(spark, data_dir), INVENTORY, days, Lake(spark, lake_root))
 
 

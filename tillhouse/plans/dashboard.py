@@ -70,7 +70,7 @@ def refreshed_dashboard(
     now: datetime = datetime(2024, 3, 4, 12, 35, tzinfo=UTC),
     earlier_refresh: datetime | None = datetime(2024, 3, 3, 2, tzinfo=UTC),
 ) -> DataFrame:
-    """Land the sales that are new to the lake, refresh the dashboard at ``now`` and return it.
+    """Land new sales and recompute the hourly dashboard of the last day, dropping older hours.
 
     ``earlier_refresh`` first replays a past refresh over the rows that were loaded by then.
     """

@@ -61,7 +61,7 @@ def apply_new_loads(table: Table, raw: RawData) -> None:
 
 
 def fact_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Rebuild the sales fact in full."""
+    """Rebuild the sales fact: each sale with its product, store, customer tier and gross profit."""
     raw, table = RawData(spark, data_dir), fact_table(Lake(spark, lake_root))
     table.overwrite(enrich_sales(raw.sales, raw.master, raw.customers, LOADED_AT))
     return table.read().select(*FACT_COLUMNS)

@@ -71,7 +71,7 @@ def nightly_summary(
     lake_root: str | None = None,
     runs: Sequence[NightlyRun] = FIRST_NIGHTS,
 ) -> DataFrame:
-    """Run the nightly job over the database exports, once per run, and return the summary."""
+    """Take each run's days from the database exports through the warehouse to the daily summary."""
     raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
     for run in runs:
         run_nightly(raw, raw.master, lake, run)

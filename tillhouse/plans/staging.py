@@ -75,21 +75,21 @@ def append_staging_load(
 def staged_sales(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = _RUNS
 ) -> DataFrame:
-    """Update the staged sales once per cutoff, and return the model."""
+    """Once per cutoff, upsert newly loaded sales, so that the model holds each one's latest row."""
     return _replay(SALES, data_dir, Lake(spark, lake_root), cutoffs)
 
 
 def staged_customers(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = _RUNS
 ) -> DataFrame:
-    """Update the staged customers once per cutoff, and return the model."""
+    """Once per cutoff, upsert newly loaded customers, keeping each one's latest row."""
     return _replay(CUSTOMERS, data_dir, Lake(spark, lake_root), cutoffs)
 
 
 def staged_inventory(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = _RUNS
 ) -> DataFrame:
-    """Update the staged stock records once per cutoff, and return the model."""
+    """Once per cutoff, upsert newly loaded stock records, keeping each one's latest row."""
     return _replay(INVENTORY, data_dir, Lake(spark, lake_root), cutoffs)
 
 

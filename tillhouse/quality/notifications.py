@@ -67,7 +67,7 @@ def update_outbox(outbox: Table, findings: DataFrame, now: datetime) -> None:
 def quality_notifications(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, now: datetime = NOW
 ) -> DataFrame:
-    """Check the latest loads, update the outbox of notifications, and return all of it."""
+    """Check tests, loads and stores, and announce each trouble once in an outbox table."""
     outbox = outbox_table(Lake(spark, lake_root))
     update_outbox(outbox, findings_at(RawData(spark, data_dir), now), now)
     return outbox.read_rows()

@@ -53,9 +53,6 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# For a session of a few minutes on small tables, which cannot repay the optimising compiler.
-SHORT_RUN_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 _WORK_AREA = "spark.tillhouse.workArea"
 
 

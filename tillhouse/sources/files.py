@@ -54,6 +54,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self, pattern: str = "*") -> list[Location]:
         """What matches a glob pattern below this folder, by name; nothing if it is missing."""
         return [self / name for name in self.find(pattern)]

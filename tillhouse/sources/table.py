@@ -24,6 +24,11 @@ from tillhouse.sources.files import Location
 # The folder name under which Spark files rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A safety copy of this many bytes is published without a shuffle if that gives files of this many
+# rows on average. Once small files have piled up, the next rewrite shuffles and so merges them.
+LARGE_COPY_BYTES = 2**30
+LARGE_FILE_ROWS = 500_000
+
 Layout = Callable[[DataFrame], DataFrame]
 
 
@@ -245,9 +250,17 @@ class Rewrite:
         pending = self.folder / "pending"
         reader = self.table.spark.read.schema(self.table.schema())
         rows = reader.parquet(str(self.folder / "rows"), recursiveFileLookup=True)
-        self.table._publish(rows, json.loads(pending.read_text()), layout)
+        self.table._publish(rows, json.loads(pending.read_text()), layout or self._layout(rows))
         pending.move_to(self.folder / "published")
 
+    def _layout(self, rows: DataFrame) -> Layout | None:
+        """Rows that were kept from large files still lie together, and can stay as they are."""
+        if self.folder.size() < LARGE_COPY_BYTES:
+            return None
+        pieces = rows.groupBy("_metadata.file_path", *self.table.partitions).count()
+        (mean_rows,) = pieces.agg(F.zeroifnull(F.avg("count"))).first()
+        return (lambda as_saved: as_saved) if mean_rows >= LARGE_FILE_ROWS else None
+
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -59,7 +59,7 @@ def start_stock_alerts(log: DataFrame, lake: Lake, every: timedelta | None = Non
 
 
 def stock_alerts(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the inventory change log and return all restock alerts."""
+    """Raise an alert each time a stock record falls to its minimum, and none while it stays low."""
     log = RawData(spark, data_dir).stream("inventory_cdc")
     return start_stock_alerts(log, Lake(spark, lake_root)).finish()
 

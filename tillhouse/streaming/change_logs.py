@@ -62,13 +62,13 @@ def start_live_daily_summary(
 
 
 def current_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales change log and return the sales that are live."""
+    """Mirror the shop database's sales from their change log, deletes included."""
     log = RawData(spark, data_dir).stream("sales_cdc")
     return start_current_sales(log, Lake(spark, lake_root)).finish()
 
 
 def live_inventory(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the inventory change log and return the store inventory dimension."""
+    """Keep the store inventory dimension and its stock status live from the change log."""
     raw = RawData(spark, data_dir)
     return start_live_inventory(raw.stream("inventory_cdc"), raw, Lake(spark, lake_root)).finish()
 
@@ -76,6 +76,6 @@ def live_inventory(spark: SparkSession, data_dir: str, lake_root: str | None = N
 def live_daily_summary(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Catch up with the sales change log and return the daily summary of the live sales."""
+    """Keep the daily summary right as sales are added, corrected, moved or deleted."""
     raw = RawData(spark, data_dir)
     return start_live_daily_summary(raw.stream("sales_cdc"), raw, Lake(spark, lake_root)).finish()

@@ -75,7 +75,7 @@ def start_hourly_sales(
 
 
 def hourly_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales topic and return exact figures per hour, store and category."""
+    """Keep exact figures per hour, store and category; a late sale corrects its own hour."""
     raw = RawData(spark, data_dir)
     return start_hourly_sales(raw.stream("sales_topic"), raw, Lake(spark, lake_root)).finish()
 

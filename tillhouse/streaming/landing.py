@@ -88,7 +88,7 @@ def start_dashboard(
 
 
 def landed_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales change log and return the rows of the hourly folders."""
+    """Archive every upsert of the sales change log, exactly once, in the folder of its hour."""
     log = RawData(spark, data_dir).stream("sales_cdc")
     return start_landing(log, Lake(spark, lake_root), every=None).finish()
 
@@ -96,7 +96,7 @@ def landed_sales(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 def streamed_dashboard(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, now: datetime = NOW
 ) -> DataFrame:
-    """Catch up with the sales change log and return the hourly dashboard of the last day."""
+    """Land the sales change log and refresh the hourly dashboard of the last day from its files."""
     raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
     job = start_dashboard(raw.stream("sales_cdc"), raw, lake, every=None, clock=lambda: now)
     return job.finish().drop("refreshed_at")

@@ -105,7 +105,7 @@ def start_stock_matching(
 def sale_stock_matches(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Catch up with both feeds and return each sale with the stock updates that followed it."""
+    """Match each sale with the stock updates just after it, to expose those that moved no stock."""
     raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
     job = start_stock_matching(raw.stream("sales_topic"), raw.stream("inventory_cdc"), lake)
     return job.finish()

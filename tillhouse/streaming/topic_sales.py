@@ -35,12 +35,12 @@ def start_live_facts(
 
 
 def ingested_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales topic and return the table that holds each sale once."""
+    """Turn the JSON sales topic into a typed table that holds each sale once, however late."""
     topic = RawData(spark, data_dir).stream("sales_topic")
     return start_sales_ingest(topic, Lake(spark, lake_root)).finish()
 
 
 def live_fact_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales topic and return the live fact table."""
+    """Enrich the topic's sales as they arrive, so that facts need not wait for the night."""
     raw = RawData(spark, data_dir)
     return start_live_facts(raw.stream("sales_topic"), raw, Lake(spark, lake_root)).finish()

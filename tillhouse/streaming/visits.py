@@ -74,7 +74,7 @@ def start_visits(topic: DataFrame, lake: Lake, every: timedelta | None = None) -
 
 
 def customer_visits(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales topic and return every store visit, open ones included."""
+    """Group each customer's sales into store visits, for true visit counts and basket values."""
     topic = RawData(spark, data_dir).stream("sales_topic")
     return start_visits(topic, Lake(spark, lake_root)).finish()
 

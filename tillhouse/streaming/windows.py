@@ -100,19 +100,19 @@ def start_hourly_uniques(
 
 
 def closed_hours(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales topic and return each store's totals of the hours that closed."""
+    """Append each store's hourly totals once they are final, for readers that take no revisions."""
     topic = RawData(spark, data_dir).stream("sales_topic")
     return start_closed_hours(topic, Lake(spark, lake_root)).finish()
 
 
 def feed_health(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales topic and return its health over trailing hours."""
+    """Watch the sales topic: volume, unreadable messages and delay over each trailing hour."""
     topic = RawData(spark, data_dir).stream("sales_topic")
     return start_feed_health(topic, Lake(spark, lake_root)).finish()
 
 
 def hourly_uniques(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Catch up with the sales topic and return the estimated distinct ids per hour and region."""
+    """Estimate distinct sales, customers and products per hour and region, in bounded state."""
     raw = RawData(spark, data_dir)
     return start_hourly_uniques(raw.stream("sales_topic"), raw, Lake(spark, lake_root)).finish()
 

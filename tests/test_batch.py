@@ -90,6 +90,15 @@ def test_a_nightly_run_stopped_at_any_table_can_be_run_again(shop, lake, stopped
     assert staging_table(lake, SALES).read().count() == 6
 
 
+@pytest.mark.parametrize("last_load", ["2024-03-02 02:05", "2024-03-03 02:00"])
+def test_a_run_stamped_before_the_last_load_is_refused_before_it_writes(shop, lake, last_load):
+    shop.add("sales_staging", loaded(sale("T1"), last_load))
+    staging_table(lake, SALES).append(shop.raw.staging(SALES))
+    with pytest.raises(ValueError, match="later run time"):
+        run_nightly(shop.raw, shop.raw.master, lake, NightlyRun.on_schedule(MARCH_1))
+    assert not bronze.extract_table(lake, SALES).exists()
+
+
 def test_the_warehouse_is_queryable_by_name_and_follows_new_loads(spark, shop, lake):
     shop.add("sales_staging", loaded(sale("T1")), loaded(sale("T2")))
     first = rows(warehouse.build_warehouse(spark, shop.dir, str(lake.root)))

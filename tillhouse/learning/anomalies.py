@@ -81,8 +81,9 @@ def score_sales(facts: DataFrame) -> DataFrame:
     scored = banded = materialize(facts.select(*_SALE, *numbered), "bands")
     for context, own in contexts.items():
         surprises = {name: F.col("surprises")[F.col(name)] for name in own}
-        scored = lookup(scored, learn_surprises(banded, context, list(own)), [context], "inner")
-        scored = scored.withColumns(surprises).drop("surprises")
+        # Stored, the model has a known size, so a small one spares the sales a shuffle.
+        model = materialize(learn_surprises(banded, context, list(own)), "surprises")
+        scored = scored.join(model, context).withColumns(surprises).drop("surprises")
 
     score = sum(map(F.col, bands))
     named = [F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in bands]

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.reuse import materialize
 
 
@@ -20,29 +20,30 @@ def with_running_totals(
     """Add ``running_NAME`` (through this row) and ``total_NAME`` (of its key) for each amount.
 
     Rows are cut into ranges of even size along the order, and the cut is stored so that it cannot
-    shift. Each range is summed by itself and offset by the ranges before it; only one row per
-    range takes part in that second step. ``order`` must be unique within a key.
+    shift. Only one row per range meets the others, to learn the sum of the ranges before it. That
+    row then opens its range, which is summed by itself. ``order`` must be unique within a key.
     """
     spread = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(spread, "ranges")
+    own = {name: f"_amount_{name}" for name in amounts}
+    ranged = materialize(spread, "ranges").withColumns({own[n]: v for n, v in amounts.items()})
     group = [*keys, "_range"]
 
     whole_key = Window.partitionBy(*keys)
     earlier = whole_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranged.groupBy(*group).agg(*[F.sum(v).alias(name) for name, v in amounts.items()])
-    offsets = sums.select(
+    sums = ranged.groupBy(*group).agg(*[F.sum(column).alias(column) for column in own.values()])
+    openers = sums.select(
         *group,
-        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in amounts],
-        *[F.sum(name).over(whole_key).alias(f"total_{name}") for name in amounts],
+        F.lit(True).alias("_opens"),
+        *[F.sum(column).over(earlier).alias(column) for column in own.values()],
+        *[F.sum(column).over(whole_key).alias(f"total_{name}") for name, column in own.items()],
     )
 
-    inside = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.col(f"_before_{name}") + F.sum(amount).over(inside)
-        for name, amount in amounts.items()
-    }
-    return (
-        lookup(ranged, offsets, group, "inner", match_nulls=True)
-        .withColumns(running)
-        .drop("_range", *[f"_before_{name}" for name in amounts])
+    inside = Window.partitionBy(*group).orderBy(F.desc("_opens"), *order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = union_all([ranged, openers]).select(
+        *rows.columns,
+        "_opens",
+        *[F.sum(column).over(so_far).alias(f"running_{name}") for name, column in own.items()],
+        *[F.max(f"total_{name}").over(so_far).alias(f"total_{name}") for name in amounts],
     )
+    return summed.where(F.col("_opens").isNull()).drop("_opens")

@@ -9,18 +9,21 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.periods import RETRY_DELAY, Period, nightly_run_time
 from tillhouse.plans.daily_summary import merge_days, summary_table
 from tillhouse.plans.facts import fact_table
 from tillhouse.plans.staging import extract_and_load
 from tillhouse.plans.warehouse import build_models
-from tillhouse.schemas import ENTITIES
+from tillhouse.schemas import ENTITIES, LOADED_AT
 from tillhouse.session import side_by_side
 from tillhouse.sources.database import ShopSource
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.master import MasterData
 from tillhouse.sources.raw import RawData
+from tillhouse.sources.staged import staging_table
+from tillhouse.sources.table import folder_day
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +58,10 @@ def run_nightly(source: ShopSource, master: MasterData, lake: Lake, run: Nightly
     """Extract and load the run's days, build the models and merge the daily summary.
 
     Every step replaces or upserts, and repeats in staging count once, so a run that stopped at any
-    point can be started again. A run's time must not be earlier than that of the run before it.
+    point can be started again. The models take only loads that are newer than those they hold, so
+    to pick up later changes at the source, a day needs a new run with a later time.
     """
+    _refuse_backdated(run, lake)
     loads = [partial(extract_and_load, source, e, run.days, lake, run.time) for e in ENTITIES]
     staging = dict(zip(ENTITIES, side_by_side(lake.spark, loads), strict=True))
     log.info("Loaded the extracts through %s.", run.days.last)
@@ -76,3 +81,14 @@ def nightly_summary(
     for run in runs:
         run_nightly(raw, raw.master, lake, run)
     return summary_table(lake).read_rows()
+
+
+def _refuse_backdated(run: NightlyRun, lake: Lake) -> None:
+    for entity in ENTITIES:
+        loads = staging_table(lake, entity)
+        recent = [name for name in loads.stored_partitions() if folder_day(name) >= run.time.date()]
+        if recent and not loads.read(recent).where(F.col(LOADED_AT) > run.time).isEmpty():
+            raise ValueError(
+                f"{entity.staging_table} holds loads from after {run.time}, so the models would "
+                "pass over this run. Give it a later run time."
+            )

@@ -206,6 +206,22 @@ def test_a_late_sale_joins_two_visits_across_midnight(spark, shop, lake):
     assert visits_after(message(2, sale("T2", "2024-03-02 00:00"))) == [(3,)]
 
 
+def test_a_visit_that_lasts_for_days_is_joined_and_split_by_single_sales(spark, shop, lake):
+    def visits_after(*messages: dict) -> int:
+        shop.add("sales_topic", *messages)
+        found = visits.customer_visits(spark, shop.dir, str(lake.root)).toArrow()
+        with duck(shop.dir) as connection:
+            expected = connection.sql(sql_of(visits.customer_visits)).to_arrow_table()
+        assert_same_table(found, expected)
+        return found.num_rows
+
+    times = [at("2024-02-20 21:15") + n * visits.VISIT_GAP for n in range(300)]
+    sent = [message(1 + n, sale(f"T{n}", when.isoformat())) for n, when in enumerate(times)]
+    assert visits_after(*sent[:150], *sent[151:]) == 2
+    assert visits_after(sent[150]) == 1
+    assert visits_after(message(0, sale("T80", customer_id=None))) == 2
+
+
 def test_the_running_dashboard_ages_out_without_new_sales(shop, lake):
     def wait_until(condition: Callable[[], object]) -> None:
         deadline = time.monotonic() + 180

@@ -1,22 +1,32 @@
 """Group streamed sales into store visits per customer.
 
 Visits are cut per day, so a batch recomputes only the days of its sales. The few pieces near
-midnight are kept apart and joined across days.
+midnight are joined night by night. Only visits that last from one midnight to the next, like those
+of a house account in the web shop, are joined beyond that, from one row per night.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import micros, micros_between, sale_date, time_slot
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.reuse import cached
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.table import folders_of
-from tillhouse.streaming.mirror import BY_SALE_DATE_AND_BATCH, AppliedBatch, Feed, Mirror
+from tillhouse.streaming.mirror import (
+    BY_SALE_DATE_AND_BATCH,
+    AppliedBatch,
+    Feed,
+    Mirror,
+    rows_of_days,
+)
 from tillhouse.streaming.runner import StreamJob
 
 # A longer pause than this starts a new visit.
@@ -24,6 +34,8 @@ VISIT_GAP = timedelta(minutes=30)
 
 _VISITOR = ["customer_id", "store_id"]
 _BY_VISIT_DATE = {"sale_date": "to_date(visit_start)"}
+_BY_NIGHT = {"goes_on": "goes_on", "night": "night"}
+_WHOLE, _GOING_ON = "goes_on=0", "goes_on=1"
 
 
 def visits_within_days(sales: DataFrame) -> DataFrame:
@@ -40,6 +52,21 @@ def visits_within_days(sales: DataFrame) -> DataFrame:
     return join_adjacent(slots, [*_VISITOR, "sale_date"])
 
 
+def visits_within_nights(pieces: DataFrame) -> DataFrame:
+    """Join the pieces that meet at each midnight, and mark the visits that go on to another one.
+
+    A ``night`` is named by the day that it begins. A piece that lasts all day stands in both its
+    nights, and its sales count in the first.
+    """
+    day = F.col("sale_date")
+    from_midnight, until_midnight = _first_day_reached() < day, _last_day_reached() > day
+    mornings = pieces.where(from_midnight).withColumn("night", day)
+    counted = {name: F.when(~from_midnight, F.col(name)) for name in ("sale_count", "revenue")}
+    evenings = pieces.where(until_midnight).withColumns({"night": F.date_add(day, 1), **counted})
+    joined = join_adjacent(mornings.unionByName(evenings), [*_VISITOR, "night"])
+    return joined.withColumn("goes_on", (_midnights_reached() > 1).cast("int"))
+
+
 def join_adjacent(pieces: DataFrame, keys: list[str]) -> DataFrame:
     """Join each key's pieces of visits that lie no more than the gap apart."""
     in_order = Window.partitionBy(*keys).orderBy("visit_start")
@@ -58,19 +85,38 @@ def start_visits(topic: DataFrame, lake: Lake, every: timedelta | None = None) -
     sales = lake.table("silver", "sales/visit_basis", BY_SALE_DATE_AND_BATCH)
     night_pieces = lake.table("silver", "customer/night_visit_pieces", _BY_VISIT_DATE)
     day_visits = lake.table("gold", "customer/day_visits", _BY_VISIT_DATE)
-    night_visits = lake.table("gold", "customer/night_visits")
+    night_visits = lake.table("gold", "customer/night_visits", _BY_NIGHT)
+    long_visits = lake.table("gold", "customer/long_visits")
 
-    def recompute(batch: AppliedBatch) -> None:
-        folders = folders_of(batch.homes.dropna(), "sale_date")
-        gap = F.lit(VISIT_GAP)
-        at_night = F.to_date(F.col("visit_start") - gap) != F.to_date(F.col("visit_end") + gap)
+    def recompute_days(days: DataFrame) -> None:
+        folders, at_night = folders_of(days, "sale_date"), _midnights_reached() > 0
         with cached(visits_within_days(sales.read(folders))) as pieces:
-            day_visits.overwrite_partitions(pieces.where(~at_night), folders)
-            night_pieces.overwrite_partitions(pieces.where(at_night), folders)
-        night_visits.overwrite(join_adjacent(night_pieces.read(), _VISITOR))
+            writes = [
+                partial(day_visits.overwrite_partitions, pieces.where(~at_night), folders),
+                partial(night_pieces.overwrite_partitions, pieces.where(at_night), folders),
+            ]
+            side_by_side(lake.spark, writes)
+
+    def recompute_nights(nights: DataFrame) -> None:
+        around = nights.select(F.explode(F.array(F.date_sub("night", 1), "night")))
+        joined = visits_within_nights(rows_of_days(night_pieces, around))
+        names = folders_of(nights, "night")
+        folders = [f"{kind}/{name}" for kind in (_WHOLE, _GOING_ON) for name in names]
+        night_visits.overwrite_partitions(joined.join(nights, "night", "left_semi"), folders)
+
+    def recompute(batch: AppliedBatch) -> None:
+        days = batch.homes.dropna()
+        recompute_days(days)
+        both_ends = F.array("sale_date", F.date_add("sale_date", 1))
+        recompute_nights(days.select(F.explode(both_ends).alias("night")))
+        long_visits.overwrite(join_adjacent(night_visits.read([_GOING_ON]), _VISITOR))
+
+    def all_visits() -> DataFrame:
+        overnight = night_visits.read([_WHOLE]).drop(*_BY_NIGHT)
+        return union_all([day_visits.read_rows(), overnight, long_visits.read()])
 
     query = Mirror(Feed.of_sales_topic(topic), sales, lake).start(every, then=recompute)
-    return StreamJob([query], lambda: day_visits.read_rows().unionByName(night_visits.read()))
+    return StreamJob([query], all_visits)
 
 
 def customer_visits(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -79,6 +125,18 @@ def customer_visits(spark: SparkSession, data_dir: str, lake_root: str | None =
     return start_visits(topic, Lake(spark, lake_root)).finish()
 
 
+def _first_day_reached() -> Column:
+    return F.to_date(F.col("visit_start") - F.lit(VISIT_GAP))
+
+
+def _last_day_reached() -> Column:
+    return F.to_date(F.col("visit_end") + F.lit(VISIT_GAP))
+
+
+def _midnights_reached() -> Column:
+    return F.datediff(_last_day_reached(), _first_day_reached())
+
+
 def _totals(start: str, end: str, count: Column, amount: str) -> list[Column]:
     return [
         F.min(start).alias("visit_start"),

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,10 +97,14 @@ def _nightly(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
+    start, *needs = STREAMS[options.job]
+    if options.records_per_file:
+        if "records_per_file" not in inspect.signature(start).parameters:
+            raise SystemExit(f"{options.job} writes no hourly folders.")
+        start = partial(start, records_per_file=options.records_per_file)
     spark = build_session()
     with changed_settings(spark, _warehouse(options)):
         raw = RawData(spark, options.data)
-    start, *needs = STREAMS[options.job]
     inputs = [raw if need == _DIMENSIONS else _log(spark, options, need) for need in needs]
     every = timedelta(seconds=options.every) if options.every else None
     start(*inputs, Lake(spark, options.lake), every).wait()
@@ -174,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--lake", required=True, help="storage root")
     stream.add_argument("--every", type=int, metavar="SECONDS")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="most log files in one micro-batch")
+    stream.add_argument("--records-per-file", type=int, help="size of the hourly folders' files")
     stream.add_argument("--kafka", metavar="SERVERS", help="read topics named like the raw logs")
 
     merge = command(_compact)

@@ -2,33 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
+from tillhouse.functions.measures import sum_or_zero
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.schemas import ENTITIES, LOADED_AT
 from tillhouse.sources.raw import RawData
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Exact counts of the null, blank, negative and distinct values of each column, in one scan."""
-
-    def profile(field: StructField) -> Column:
-        value, not_applicable = F.col(field.name), F.lit(None).cast("bigint")
-        is_text = isinstance(field.dataType, StringType)
-        is_number = isinstance(field.dataType, NumericType)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            (F.count_if(F.trim(value) == "") if is_text else not_applicable).alias("blank_count"),
-            (F.count_if(value < 0) if is_number else not_applicable).alias("negative_count"),
-            F.count_distinct(value).alias("distinct_count"),
-        )
+    """Exact counts of the null, blank, negative and distinct values of each column, in one scan.
 
-    profiles = F.array(*map(profile, rows.schema.fields))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    Columns of one type share a slot in which their values are counted. That keeps the shuffled
+    rows much narrower than a distinct count per column would.
+    """
+    kinds = dict.fromkeys(field.dataType for field in rows.schema)
+    slots = {kind: f"value_{number}" for number, kind in enumerate(kinds)}
+    present = _any([F.isnotnull(slot) for slot in slots.values()])
+
+    def cell(field: StructField) -> Column:
+        values = [
+            (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
+            for kind, slot in slots.items()
+        ]
+        return F.struct(*values).alias(field.name)
+
+    def rows_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count")))
+
+    def for_columns_of(family: type[DataType], test: Callable[[Column], Column]) -> Column:
+        names = [field.name for field in rows.schema if isinstance(field.dataType, family)]
+        tests = [test(F.col(slot)) for kind, slot in slots.items() if isinstance(kind, family)]
+        return F.when(F.col("column_name").isin(names), rows_where(_any(tests)))
+
+    cells = rows.select(*map(cell, rows.schema)).unpivot([], rows.columns, "column_name", "cell")
+    counts = cells.select("column_name", "cell.*").groupBy("column_name", *slots.values()).count()
+    every_column = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
+    return (
+        union_all([counts, every_column])
+        .groupBy("column_name")
+        .agg(
+            sum_or_zero("count").alias("row_count"),
+            rows_where(~present).alias("null_count"),
+            for_columns_of(StringType, lambda text: F.trim(text) == "").alias("blank_count"),
+            for_columns_of(NumericType, lambda number: number < 0).alias("negative_count"),
+            F.count_if(present).alias("distinct_count"),
+        )
+    )
 
 
 def repeated_keys(staging: DataFrame, key: str) -> DataFrame:
@@ -73,3 +99,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _named(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), "*")
+
+
+def _any(conditions: list[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

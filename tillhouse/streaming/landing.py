@@ -69,9 +69,10 @@ def start_dashboard(
     lake: Lake,
     every: timedelta | None = REFRESH_INTERVAL,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+    records_per_file: int = RECORDS_PER_FILE,
 ) -> StreamJob:
     """Land the sales change log and refresh the dashboard from the landed files."""
-    landing = start_landing(log, lake, every and min(every, ROLL_INTERVAL))
+    landing = start_landing(log, lake, every and min(every, ROLL_INTERVAL), records_per_file)
     landed = landed_sales_view(lake, landing_path(lake))
 
     def refresh(*_: object) -> None:

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
@@ -39,6 +41,22 @@ def lookup(
     return join_on(rows, computed.hint("rebalance"), keys, how, match_nulls)
 
 
+def salted_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the rows of a hot key over all tasks by ``spread_by``.
+
+    Spark splits a hot key by its compressed size before the join. That misses rows that are all
+    alike, and narrow rows that each receive a large value. Here a row of ``side`` is copied once
+    for each salt that its key has in ``rows``, so rare keys are not multiplied. ``rows`` is read
+    twice.
+    """
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(side, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -5,15 +5,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm import recipes
 from tillhouse.llm.columns import ascii_lower, whole_text
 from tillhouse.llm.corpus import Corpus
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.exact_dedup import find_copies
 from tillhouse.llm.extraction import extract_main_text
-from tillhouse.llm.quality import fit_quality, score_quality
-from tillhouse.llm.training import in_fold
+from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.mixing import plan_mixture
+from tillhouse.llm.near_dedup import find_near_copies
+from tillhouse.llm.quality import score_quality
+from tillhouse.llm.substring_dedup import remove_repeats
+from tillhouse.llm.toxicity import score_toxicity
 
-GOOD_FROM = 0.3
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = Corpus(spark, sf_dir).pages
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document has one of the base phrases, and all licences that it names."""
+    starts, labels = F.col("phrases")["word"], F.col("phrases")["label"]
+    return scan_licenses(Corpus(spark, sf_dir).documents).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(labels)), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by rules that have not seen the labels of one fifth of them."""
+    corpus = Corpus(spark, sf_dir)
+    scored = score_quality(corpus.documents, recipes.quality_model(corpus))
+    return _predictions(scored, recipes.held_out_for_quality(), recipes.GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of one third of them."""
+    corpus = Corpus(spark, sf_dir)
+    scored = score_toxicity(corpus.documents, recipes.toxicity_model(corpus))
+    return _predictions(scored, recipes.held_out_for_toxicity(), recipes.TOXIC_FROM)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,6 +62,22 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that share three quarters of their five-word shingles."""
+    return find_near_copies(Corpus(spark, sf_dir).documents)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every string of 200 bytes that occurs twice is removed."""
+    return remove_repeats(Corpus(spark, sf_dir).documents).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document stand in passages of the benchmark, and of which items."""
     corpus = Corpus(spark, sf_dir)
@@ -37,18 +91,15 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The article of each web page."""
-    pages = Corpus(spark, sf_dir).pages
-    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
-
-
-def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's quality, by rules that have not seen the labels of one fifth of them."""
-    corpus, held_out = Corpus(spark, sf_dir), in_fold(5, 0)
-    docs = corpus.documents
-    model = fit_quality(docs, corpus.labels("quality").where(~held_out))
-    return _predictions(score_quality(docs, model), held_out, GOOD_FROM)
+def language_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's languages, and how often to draw it so that each language gets its share."""
+    corpus = Corpus(spark, sf_dir)
+    plan = plan_mixture(corpus.documents, recipes.language_model(corpus), recipes.LANGUAGE_MIXTURE)
+    shares = [
+        F.coalesce(F.col("posteriors")[language], F.lit(0.0)).alias(f"share_{language}")
+        for language in recipes.LANGUAGE_MIXTURE.weights
+    ]
+    return plan.select("doc_id", "n_tokens", *shares, "rate", "copies")
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:

@@ -26,6 +26,8 @@ class Stopped(Exception):
 
 def sample_data(size: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -84,15 +86,20 @@ def data_files(table: Table) -> set[str]:
 @contextmanager
 def stopped_while_publishing(table: Table) -> Iterator[None]:
     """Stop a table's rewrite at the worst moment: old rows gone, new ones not yet there."""
-    publish = Table._publish
+    publish, move_in = Table._publish, Table._move_in
 
-    def stop(self: Table, new_rows: DataFrame, partitions, layout) -> None:
+    def stop_replacing(self: Table, new_rows: DataFrame, partitions, layout, **options) -> None:
         if str(self.location) != str(table.location):
-            return publish(self, new_rows, partitions, layout)
+            return publish(self, new_rows, partitions, layout, **options)
         publish(self, new_rows.limit(0), partitions, None)
         raise Stopped
 
-    with patch.object(Table, "_publish", stop):
+    def stop_adding(self: Table, folder) -> None:
+        if str(self.location) != str(table.location):
+            return move_in(self, folder)
+        raise Stopped
+
+    with patch.multiple(Table, _publish=stop_replacing, _move_in=stop_adding):
         yield
 
 

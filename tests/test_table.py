@@ -43,16 +43,35 @@ def test_upsert_leaves_the_files_of_other_partitions_alone(table, frame):
     assert {name.split("/")[0] for name in before ^ data_files(table)} == {"part=2"}
 
 
-@pytest.mark.parametrize(("large_file_rows", "shuffled"), [(10, False), (1000, True)])
-def test_a_large_rewrite_is_shuffled_only_to_merge_small_files(
-    spark, lake, monkeypatch, large_file_rows, shuffled
-):
-    monkeypatch.setattr("tillhouse.sources.table.LARGE_COPY_BYTES", 1)
-    monkeypatch.setattr("tillhouse.sources.table.LARGE_FILE_ROWS", large_file_rows)
-    table = lake.table("silver", "numbers", {"part": "1"}).load(spark.range(100))
-    upsert(table, spark.range(99, 101, numPartitions=1), ["id"])
-    assert rows(table.read_rows()) == list(zip(range(101)))
-    assert len(data_files(table)) == (1 if shuffled else 2)
+def test_new_keys_rewrite_nothing(table, frame):
+    before = data_files(table)
+    upsert(table, frame(("f", 1, 1), ("g", 9, 1)), ["id"])
+    assert before < data_files(table)
+    assert table.read().count() == 7
+
+
+def test_a_partition_that_is_rewritten_again_and_again_keeps_few_files(table, frame):
+    for value, key in enumerate("abab"):
+        upsert(table, frame((key, 1, value), (f"new {value}", 1, 0)), ["id"])
+    assert sum(name.startswith("part=1/") for name in data_files(table)) == 2
+
+
+@pytest.mark.parametrize("partitions", [{}, {"part": "day"}])
+def test_an_overwrite_that_fails_keeps_the_old_rows_and_columns(lake, frame, partitions):
+    table = lake.table("silver", "things", partitions).overwrite(frame(("a", 1, 0), ("b", 2, 0)))
+    with pytest.raises(Exception, match="stop"):
+        table.overwrite(frame(("c", 1, 0)).withColumn("note", F.raise_error("stop").cast("int")))
+    assert rows(table.read_rows()) == [("a", 1, 0), ("b", 2, 0)]
+    assert rows(table.overwrite(frame(("c", 1, 0))).read_rows()) == [("c", 1, 0)]
+    assert rows(table.overwrite(frame()).read_rows()) == []
+
+
+def test_emptied_partitions_leave_no_folder_at_any_level(lake, frame):
+    stored = frame(("a", 1, 0), ("b", 1, 1), ("c", 2, 0), ("d", 2, None), ("e", None, 0))
+    table = lake.table("silver", "things", {"part": "day", "sub": "value"}).load(stored)
+    delete(table, stored.where("id != 'c'"), ["id"])
+    assert table.location.find("part=*") == ["part=2"]
+    assert table.stored_partitions() == ["part=2/sub=0"]
 
 
 def test_a_row_that_moves_leaves_its_partition_even_as_the_last_one(table, frame):
@@ -120,11 +139,18 @@ def test_a_folder_with_other_files_is_never_written_over(spark, tmp_path, frame)
     assert letter.read_text() == "keep me"
 
 
-def test_only_a_full_overwrite_may_change_the_columns(table, frame):
-    wider = frame(("z", 9, 9)).withColumn("note", F.lit("new"))
-    with pytest.raises(ValueError, match="holds"):
-        table.append(wider)
-    assert rows(table.overwrite(wider).read_rows()) == [("z", 9, 9, "new")]
+def test_a_column_can_be_added_but_only_an_overwrite_may_drop_or_retype_one(lake, table, frame):
+    name = lake.catalog_name("silver", "things")
+    catalog.register(table, name)
+    table.append(frame(("z", 1, 9)).withColumn("note", F.lit("new")))
+    upsert(table, frame(("a", 1, 9)).withColumns({"note": F.lit("set"), "size": F.lit(2)}), ["id"])
+    for stored in (table.read(), catalog.register(table, name)):
+        expected = [("a", "set", 2), ("b", None, None), ("z", "new", None)]
+        assert rows(stored.where("day = 1"), "id", "note", "size") == expected
+    for unfit in (frame(), table.read().withColumn("size", F.lit("two"))):
+        with pytest.raises(ValueError, match="holds"):
+            table.append(unfit)
+    assert rows(table.overwrite(frame(("z", 9, 9))).read_rows()) == [("z", 9, 9)]
 
 
 def test_named_partitions_are_read_alone_and_missing_ones_are_empty(table):
@@ -152,7 +178,15 @@ def test_only_rows_strictly_after_the_greatest_are_new(spark, lake):
     assert newer_than_stored(times, table.create(like=times), "time").count() == 3
     table.append(times.where("day(time) = 2"))
     assert rows(newer_than_stored(times, table, "time")) == [(at("2024-01-03"),)]
-    assert times.where(F.col("time") >= high_water_mark(table, "time")).count() == 2
+    assert high_water_mark(table, "time") == at("2024-01-02").timestamp() * 10**6
+
+
+def test_the_mark_of_a_table_filed_by_time_comes_from_its_newest_partition(spark, lake, tmp_path):
+    times = spark.createDataFrame([(at("2024-01-01"),), (at("2024-01-02"),)], "time timestamp")
+    table = lake.table("silver", "times", {"day": "to_date(time)"}).load(times)
+    # The older file is spoilt on purpose, so that reading it would fail.
+    next(tmp_path.glob("lake/silver/times/day=2024-01-01/*.parquet")).write_text("spoilt")
+    assert high_water_mark(table, "time") == at("2024-01-02").timestamp() * 10**6
 
 
 @pytest.mark.parametrize(

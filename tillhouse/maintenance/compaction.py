@@ -14,33 +14,29 @@ from tillhouse.operators.joins import join_on
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import LOADED_AT
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import Table, folder_name, folders_of
+from tillhouse.sources.table import TARGET_FILE_BYTES, Table, folder_name
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A partition is rewritten once it has this many times the files that its size calls for. A few
+# small files beside large ones are thus left alone.
+TOLERATED_EXCESS = 1.5
 
 # The batch folder into which the rows of finished micro-batches are folded.
 FOLDED_BATCHES = -1
 
 
 def file_statistics(table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` per partition. No data column is read."""
-    files = table.read(partitions).select(
-        *table.partitions, "_metadata.file_path", "_metadata.file_size"
-    )
-    return (
-        files.distinct()
-        .groupBy(*table.partitions)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-    )
+    """The number of data ``files`` and their ``bytes`` per partition, from a listing alone."""
+    per_partition = table.files(partitions).groupBy(*table.partitions)
+    return per_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(
     table: Table, partitions: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[str]:
-    """Rewrite the partitions that have more files than their size calls for, and name them."""
+    """Rewrite the partitions that have far more files than their size calls for, and name them."""
     table.recover()
     wanted = F.ceil(F.col("bytes") / target_bytes)
-    fragmented = file_statistics(table, partitions).where(F.col("files") > wanted)
+    fragmented = file_statistics(table, partitions).where(F.col("files") > TOLERATED_EXCESS * wanted)
     file_counts = dict(fragmented.select(folder_name(*table.partitions), wanted).collect())
     if file_counts:
         layout = partial(_one_task_per_file, table, file_counts)
@@ -82,17 +78,16 @@ def compact_sales(
 
 
 def fold_batches(table: Table, before_batch: int) -> None:
-    """Gather, day by day, the folders that a stream's micro-batches before the given one wrote.
+    """Gather, per day or hour, the folders that a stream's batches before the given one wrote.
 
     Run it while the stream is stopped, and only for batches that the stream has committed.
     """
     table.recover()
-    rows = table.read()
-    day = next(iter(table.partitions))
-    unfolded = rows.where(F.col("batch_id").between(0, before_batch - 1))
-    finished = table.read(folders_of(unfolded, day)).where(F.col("batch_id") < before_batch)
-    if folders := table.partitions_of(finished):
-        folded = finished.withColumn("batch_id", F.lit(FOLDED_BATCHES).cast("bigint"))
+    names = (name.rpartition("batch_id=") for name in table.stored_partitions())
+    finished = [(home, int(batch)) for home, _, batch in names if int(batch) < before_batch]
+    unfolded = {home for home, batch in finished if batch != FOLDED_BATCHES}
+    if folders := [f"{home}batch_id={batch}" for home, batch in finished if home in unfolded]:
+        folded = table.read(folders).withColumn("batch_id", F.lit(FOLDED_BATCHES).cast("bigint"))
         table.rewrite_partitions(folded, folders)
 
 

@@ -6,45 +6,50 @@ give a best seller or a busy store as much of the curve as it has of the rows.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.maintenance.compaction import TARGET_FILE_BYTES
+from tillhouse.operators.ranking import with_running_totals
 from tillhouse.schemas import SALES
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import TARGET_FILE_BYTES, Table
 
 SALES_FILTER_COLUMNS = ("store_id", "product_id", "transaction_date")
 
 _RANK_BITS = 8
-_SAMPLE_ROWS = 20_000
 
 # For each column, 2^_RANK_BITS values in ascending order that cut its rows into even parts.
 Quantiles = dict[str, Column]
 
 
 def quantiles_of(files: DataFrame, columns: Sequence[str]) -> Quantiles:
-    """Estimate each column's quantiles from a sample of fixed size. They only steer the order."""
-    sample = files.select(*columns).sample(_SAMPLE_ROWS / max(files.count(), _SAMPLE_ROWS), seed=1)
-    parts = 2**_RANK_BITS
+    """Each column's exact quantiles, from the counts of its values. Only the cuts are gathered."""
+    parts, kinds = 2**_RANK_BITS, dict(files.dtypes)
+
+    def cuts_within(rows: Column) -> Column:
+        total = F.col("total_rows")
+        return F.call_function("div", rows * parts + total - 1, total)
 
     def cuts(name: str) -> Column:
-        values = F.col(name)
-        steps = F.sequence(F.lit(0), F.lit(parts - 1))
-        places = F.transform(steps, lambda step: (step * F.size(values) / parts).cast("int"))
-        return F.to_json(F.transform(places, lambda place: F.get(values, place).cast("string")))
-
-    ordered = sample.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in columns])
-    kinds = dict(files.dtypes)
-    return {
-        name: F.from_json(F.lit(text), "array<string>").cast(f"array<{kinds[name]}>")
-        for name, text in zip(columns, ordered.select(*map(cuts, columns)).first(), strict=True)
-    }
+        counts = files.groupBy(name).count().dropna()
+        ranked = with_running_totals(counts, [], [name], {"rows": F.col("count")})
+        through = F.col("running_rows")
+        repeats = (cuts_within(through) - cuts_within(through - F.col("count"))).alias("repeats")
+        found = ranked.select(through, F.col(name).cast("string"), repeats).where("repeats > 0")
+        values = [value for _, value, times in sorted(found.collect()) for _ in range(times)]
+        texts = F.from_json(F.lit(json.dumps(values or [None] * parts)), "array<string>")
+        return texts.cast(f"array<{kinds[name]}>")
+
+    searches = [partial(cuts, name) for name in columns]
+    return dict(zip(columns, side_by_side(files.sparkSession, searches), strict=True))
 
 
 def write_clustered(

@@ -13,7 +13,7 @@ from tillhouse.sources.table import Table
 
 
 def clean_up(table: Table, today: date, retention_days: int) -> DataFrame:
-    """Empty the expired partitions of a table filed by day, and make repeated rows one.
+    """Drop the expired partitions of a table filed by day, and make repeated rows one.
 
     Undated rows never expire. Partitions that are neither expired nor hold a repeat keep their
     files. Returns each partition as it was found: whether it had ``expired``, and ``rows_before``.

@@ -1,9 +1,9 @@
 """Join a large table to a few of its keys without shuffling the rows that have no partner.
 
-The keys are folded into a blocked Bloom filter: a table of at most ``SLOTS`` 64-bit words, which is
-therefore safe to broadcast. It screens the large table in its scan, and an exact join follows. Up
-to some five million keys, about one row in a hundred passes in vain. With more keys more rows pass,
-until the cost is that of a plain join. The result is the same at every size.
+The keys are folded into a blocked Bloom filter: a table with at most a set number of 64-bit words,
+which is therefore safe to broadcast. It screens the large table in its scan, and an exact join
+follows. At five keys to a word, about one row in a hundred passes in vain. With more keys more rows
+pass, until the cost is that of a plain join. The result is the same at every size.
 
 The side with the keys is read twice, so it should be stored or cached.
 """
@@ -11,12 +11,15 @@ The side with the keys is read twice, so it should be stored or cached.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 20
+from tillhouse.operators.joins import join_on
+
+# The session setting for the most words of a filter. Each takes some 50 bytes on every executor.
+SCREEN_WORDS = "spark.tillhouse.screenWords"
+_DEFAULT_WORDS = 1 << 20
 _BITS_PER_KEY = 4
 
 
@@ -25,24 +28,23 @@ def possible_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> Da
     return _screen(rows, few, keys, "left_semi")
 
 
-def screened_join(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def screened_join(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
+) -> DataFrame:
     """An ``inner``, ``left_semi``, ``left`` or ``left_anti`` join; the last two scan twice."""
-    joined = possible_matches(rows, few, keys).join(few, list(keys), how)
+    joined = join_on(possible_matches(rows, few, keys), few, keys, how, match_nulls)
     if how in ("inner", "left_semi"):
         return joined
     return _screen(rows, few, keys, "left_anti").unionByName(joined, allowMissingColumns=True)
 
 
 def _screen(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    slot, mask = _slot_and_mask([F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    typed = [f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    code = f"xxhash64({', '.join(typed)})"
+    size = int(rows.sparkSession.conf.get(SCREEN_WORDS, None) or _DEFAULT_WORDS)
+    slot = F.expr(f"pmod({code} >> {6 * _BITS_PER_KEY}, {size})")
+    bits = [f"shiftleft(1L, int(({code} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]
+    mask = F.expr(" | ".join(bits))
     words = few.groupBy(slot.alias("_screen_slot")).agg(F.bit_or(mask).alias("_screen_bits"))
     passes = (slot == words["_screen_slot"]) & (words["_screen_bits"].bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(words), passes, how)
-
-
-def _slot_and_mask(keys: Sequence[Column]) -> tuple[Column, Column]:
-    code = F.xxhash64(*keys)
-    places = [F.shiftright(code, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    slot = F.shiftright(code, 6 * _BITS_PER_KEY).bitwiseAND(SLOTS - 1)
-    return slot, reduce(lambda one, other: one.bitwiseOR(other), bits)

@@ -4,40 +4,54 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_on
 from tillhouse.operators.reuse import cached
+from tillhouse.operators.screening import screened_join
 from tillhouse.schemas import LOADED_AT
-from tillhouse.session import side_by_side
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Table, folder_day
 
 log = logging.getLogger(__name__)
 
 
-def high_water_mark(table: Table, column: str) -> Column | None:
-    """The greatest timestamp that a table holds in a column; None if it holds none.
+def greatest_time(rows: DataFrame, column: str) -> int | None:
+    """The greatest timestamp in a column, in microseconds; None if there is none."""
+    return rows.agg(F.unix_micros(F.max(column))).first()[0]
 
-    It comes as a constant, by which a scan skips older files and folders.
+
+def later_than(rows: DataFrame, column: str, mark: int | None) -> DataFrame:
+    """The rows strictly after a mark, by which a scan skips files and folders; all without one."""
+    if mark is None:
+        return rows
+    moment = F.timestamp_micros(F.lit(mark))
+    if column == LOADED_AT and "load_date" in rows.columns:
+        rows = rows.where(F.col("load_date") >= F.to_date(moment))
+    return rows.where(F.col(column) > moment)
+
+
+def high_water_mark(table: Table, column: str, within: Collection[str] | None = None) -> int | None:
+    """The greatest timestamp of a table, from the partitions ``within`` which it must lie.
+
+    These need not be named if the table is filed by that column: only its newest one is read.
     """
     table.recover()
     if not table.exists():
         return None
-    (greatest,) = table.read().agg(F.unix_micros(F.max(column))).first()
-    return None if greatest is None else F.timestamp_micros(F.lit(greatest))
+    name, rule = next(iter(table.partitions.items()), ("", ""))
+    if within is None and f"to_date({column})" in rule:
+        days = {folder: folder_day(folder) for folder in table.location.find(f"{name}=*")}
+        newest = max(filter(None, days.values()), default=None)
+        within = [folder for folder, day in days.items() if day in (None, newest)]
+    return greatest_time(table.read(within), column)
 
 
-def newer_than_stored(rows: DataFrame, table: Table, column: str) -> DataFrame:
+def newer_than_stored(
+    rows: DataFrame, table: Table, column: str, within: Collection[str] | None = None
+) -> DataFrame:
     """The rows whose timestamp is strictly after the table's greatest; all if it has none."""
-    mark = high_water_mark(table, column)
-    if mark is None:
-        return rows
-    if column == LOADED_AT and "load_date" in rows.columns:
-        rows = rows.where(F.col("load_date") >= F.to_date(mark))
-    return rows.where(F.col(column) > mark)
+    return later_than(rows, column, high_water_mark(table, column, within))
 
 
 def upsert(
@@ -51,11 +65,11 @@ def upsert(
 ) -> None:
     """Store ``rows`` in place of the stored rows with the same keys, and keep all others.
 
-    Only partitions that gain or lose a row are rewritten. A row may change partition. Repeating
-    the call, also after a stop, gives the same table.
+    The rows are written once, as new files, and only partitions that lose a row are rewritten. A
+    row may change partition. Repeating the call, also after a stop, gives the same table.
 
-    Matches are sought on the key columns alone. Whole stored rows then meet only the keys that
-    matched, which are few where most incoming rows are new.
+    Matches are sought on the key columns alone. Stored keys and rows are screened in their scan,
+    so what is shuffled follows the incoming rows and not the table.
 
     :param withdrawn: further keys whose stored rows go, whether or not ``rows`` replaces them.
     :param within: the only partitions in which the keys can be stored. By default the whole
@@ -67,20 +81,16 @@ def upsert(
         table.load(rows)
         return
     with table.rewrite() as rewrite:
-        incoming = rewrite.add(rows)
-        outgoing = incoming.select(*keys)
+        outgoing = rewrite.add(rows).select(*keys)
         if withdrawn is not None:
             outgoing = outgoing.union(withdrawn.select(*keys))
-        stored_keys = table.read(within).select(*dict.fromkeys([*keys, *table.partitions]))
-        with cached(join_on(stored_keys, outgoing, keys, "left_semi", match_nulls)) as matched:
-            searches = [partial(table.partitions_of, frame) for frame in (incoming, matched)]
-            gaining, losing = side_by_side(table.spark, searches)
-            if changing := table.present(gaining | losing):
-                stored, replaced = table.read(changing), matched.select(*keys)
-                rewrite.add(join_on(stored, replaced, keys, "left_anti", match_nulls))
-        if gaining or losing:
-            rewrite.publish(losing - gaining)
-    log.info("Partitions written in %s: %d.", table.location, len(gaining | losing))
+        stored = table.read(within).select(*dict.fromkeys([*keys, *table.partitions]))
+        with cached(screened_join(stored, outgoing, keys, "left_semi", match_nulls)) as matched:
+            if losing := table.partitions_of(matched):
+                stored, replaced = table.read(losing), matched.select(*keys)
+                rewrite.keep(screened_join(stored, replaced, keys, "left_anti", match_nulls))
+        rewrite.publish(losing)
+    log.info("Partitions rewritten in %s: %d.", table.location, len(losing))
 
 
 def delete(

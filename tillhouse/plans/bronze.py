@@ -20,7 +20,7 @@ from tillhouse.sources import catalog
 from tillhouse.sources.database import ShopSource
 from tillhouse.sources.lake import Lake, calendar_folders
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.table import Table, folder_day, no_rows
+from tillhouse.sources.table import Table, no_rows
 
 _FULL_COPY_FOLDERS = {
     SALES: calendar_folders("transaction_date", "year", "month", "day"),
@@ -82,13 +82,13 @@ def extract(source: ShopSource, entity: Entity, days: Period, lake: Lake) -> Dat
     quarantine = lake.table("quarantine", f"{entity.name}_daily", by_day)
 
     def replace_days(target: Table, rows: DataFrame) -> None:
-        target.overwrite_partitions(rows, _folders_in(target, days))
+        target.overwrite_partitions(rows, target.partitions_in(days))
 
     with cached(source.export(entity, days)) as exported:
         fit, unfit = split_unfit(exported, entity.columns)
         writes = [partial(replace_days, table, fit), partial(replace_days, quarantine, unfit)]
         side_by_side(lake.spark, writes)
-    return table.read(_folders_in(table, days))
+    return table.read(table.partitions_in(days))
 
 
 def set_up_bronze(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -139,11 +139,3 @@ def _extract_each(raw: RawData, entity: Entity, days: Sequence[date], lake: Lake
     for day in days:
         extract(raw, entity, Period.day(day), lake)
     return extract_table(lake, entity).read()
-
-
-def _folders_in(table: Table, days: Period) -> list[str]:
-    return [
-        folder
-        for folder in table.stored_partitions()
-        if (day := folder_day(folder)) and days.first <= day <= days.last
-    ]

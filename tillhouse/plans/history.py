@@ -31,7 +31,7 @@ def history_table(lake: Lake) -> Table:
 def update_history(history: Table, staging: DataFrame) -> None:
     """Close the versions that newly loaded rows change and add their successors."""
     loads = staging.select(*CUSTOMERS.model_columns, F.col(LOADED_AT).alias("valid_from"))
-    fresh = newer_than_stored(loads, history, "valid_from")
+    fresh = newer_than_stored(loads, history, "valid_from", within=_CURRENT_VERSIONS)
     states = [fresh.distinct().withColumn("is_new", F.lit(True))]
     if history.exists():
         current = history.read(_CURRENT_VERSIONS).select(*loads.columns)

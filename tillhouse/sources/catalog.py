@@ -9,24 +9,27 @@ from tillhouse.sources.table import Table
 
 
 def register(table: Table, name: str) -> DataFrame:
-    """Enter a table as ``DATABASE.TABLE`` if it is missing, and list its new partitions.
+    """Enter a table as ``DATABASE.TABLE`` if it is missing, and list its partitions and columns.
 
     The entry is external, and a new database gets an empty folder beside the table, so dropping
     either leaves the files alone.
     """
     spark = table.spark
-    columns = ddl({field.name: field.dataType.simpleString() for field in table.schema()})
+    columns = {field.name: field.dataType.simpleString() for field in table.schema()}
     partitioned = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
         {"name": name.rpartition(".")[0], "path": str(table.location.parent / "_database")},
     )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(columns)}) "
         f"USING parquet {partitioned} LOCATION :path",
-        {"name": name, "path": str(table.location)},
+        {"name": name, "path": str(table.data_location)},
     )
+    listed = spark.table(name).columns
+    if added := {column: kind for column, kind in columns.items() if column not in listed}:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({ddl(added)})", {"name": name})
     if table.partitions:
-        spark.catalog.recoverPartitions(name)
+        spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -1,7 +1,9 @@
 """A stored table: a plain folder of Parquet files, with ``column=value`` subfolders.
 
-All writing is done by Spark's own writer. Beside the folder, under ``_tables/NAME``, a table keeps
-its schema and the safety copy of a rewrite that is under way. A table has one writer at a time.
+New files are written beside the table and then moved in. Stored files are never deleted or moved
+here: they are replaced, a partition at a time, by Spark's own overwrite. A write that fails thus
+leaves the old rows. Under ``_tables/NAME`` a table keeps its schema, the marks of the job that
+feeds it, and the rows of a rewrite that is under way. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,22 +14,22 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.session import side_by_side
+from tillhouse.periods import Period
 from tillhouse.sources.files import Location
 
 # The folder name under which Spark files rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A safety copy of this many bytes is published without a shuffle if that gives files of this many
-# rows on average. Once small files have piled up, the next rewrite shuffles and so merges them.
-LARGE_COPY_BYTES = 2**30
-LARGE_FILE_ROWS = 500_000
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# Spark swaps partitions in when they are complete, but clears a whole table before it writes. So a
+# table without partitions keeps its files in a single one.
+_ONE_FOLDER = {"table_part": "'all'"}
 
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -49,6 +51,7 @@ class Table:
         self.spark = spark
         self.location = Location(spark, path)
         self.partitions = dict(partitions or {})
+        self._folders = self.partitions or _ONE_FOLDER
         self._notes = self.location.parent / "_tables" / self.location.name
 
     @classmethod
@@ -71,15 +74,25 @@ class Table:
         """The stored columns, the partition columns last."""
         return StructType.fromJson(self._declaration()["columns"])
 
+    @property
+    def data_location(self) -> Location:
+        """The folder that other readers should name to get exactly the stored columns."""
+        return self.location if self.partitions else self.location / "table_part=all"
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows. Naming partitions saves listing all the others."""
         schema = self.schema()
-        reader = self.spark.read.schema(schema).option("basePath", str(self.location))
-        if partitions is None and self.location.exists():
-            return reader.parquet(str(self.location))
-        if present := self.present(partitions or ()):
-            return reader.parquet(str(self.location / _any_of(present)))
-        return no_rows(self.spark, schema)
+        rows = self._load(self.spark.read.format("parquet").schema(schema), partitions)
+        if rows is None:
+            return no_rows(self.spark, schema)
+        return rows if self.partitions else rows.drop(*_ONE_FOLDER)
+
+    def files(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The partition columns, ``path`` and ``length`` of each data file. None is opened."""
+        columns = StructType([self.schema()[name] for name in self.partitions])
+        columns.add("path", "string").add("length", "long")
+        listed = self._load(self.spark.read.format("binaryFile").schema(columns), partitions)
+        return no_rows(self.spark, columns) if listed is None else listed.select(*columns.names)
 
     def read_rows(self) -> DataFrame:
         """The stored rows without the columns that only say where they are filed."""
@@ -87,7 +100,12 @@ class Table:
 
     def stored_partitions(self) -> list[str]:
         """The names of the partition folders, found without opening a file."""
-        return self.location.find("/".join(f"{name}=*" for name in self.partitions))
+        return self.location.find("/".join(f"{name}=*" for name in self._folders))
+
+    def partitions_in(self, days: Period) -> list[str]:
+        """The stored partitions that are named after a day of the period."""
+        named = ((folder, folder_day(folder)) for folder in self.stored_partitions())
+        return [folder for folder, day in named if day and days.first <= day <= days.last]
 
     def present(self, partitions: Collection[str]) -> set[str]:
         """Those of the named partitions that have a folder."""
@@ -95,17 +113,22 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions to which rows belong."""
-        return folders_of(self.with_partition_columns(rows), *self.partitions)
-
-    def with_partition_columns(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are stored: their own columns, then the partition columns."""
-        present = rows.columns
-        own = [name for name in present if name not in self.partitions]
-        derived = [
-            name if name in present else F.expr(rule).alias(name)
-            for name, rule in self.partitions.items()
-        ]
-        return rows.select(*own, *derived)
+        return set(self.rows_per_partition(rows))
+
+    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows belong to each partition."""
+        per_folder = _with_columns(rows, self._folders).groupBy(folder_name(*self._folders))
+        return dict(per_folder.count().collect())
+
+    def marks(self) -> dict[str, int | None]:
+        """How far the job that feeds the table has come. An overwrite forgets it."""
+        files = self._notes.children("marks-*.json")
+        return json.loads(files[-1].read_text()) if files else {}
+
+    def set_marks(self, marks: Mapping[str, int | None]) -> None:
+        """Note how far the job has come, after it has stored its rows."""
+        if marks != self.marks():
+            self._note("marks", marks)
 
     def create(self, like: DataFrame) -> Table:
         """Create the table, empty, with the columns of ``like``. An existing one is left alone."""
@@ -114,20 +137,24 @@ class Table:
             self.location.make_folder()
         return self
 
-    def load(self, rows: DataFrame) -> Table:
+    def load(self, rows: DataFrame, layout: Layout | None = None, **options: object) -> Table:
         """Create the table from its first rows, so that it appears whole or not at all."""
         rows = self._claim(rows)
         with self._notes.scratch_folder("load") as scratch:
-            self._writer(rows).parquet(str(scratch / "rows"))
+            self._writer(rows, layout).options(**options).parquet(str(scratch / "rows"))
             (scratch / "rows").move_to(self.location)
         return self
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> Table:
-        """Replace the whole table, columns included."""
+        """Replace the whole table, columns included, by rows that can be computed again."""
         self.recover()
-        rows = self._claim(rows, redefine=True)
-        writer = self._writer(rows, layout).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(str(self.location))
+        if not self._schema_files():
+            return self.overwrite_partitions(rows, layout=layout)
+        rows = _with_columns(rows, self.partitions)
+        self._publish(rows, self.stored_partitions(), layout)
+        if _column_types(rows.schema) != _column_types(self.schema()):
+            self._declare(rows.schema)
+        self.set_marks({})
         return self
 
     def append(self, rows: DataFrame) -> Table:
@@ -137,14 +164,21 @@ class Table:
         return self
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Collection[str] = (), layout: Layout | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        layout: Layout | None = None,
+        **options: object,
     ) -> Table:
-        """Replace the partitions to which the rows belong, and empty the other named ones.
+        """Replace the partitions to which the rows belong, and drop the other named ones.
 
         For rows that can be computed again from elsewhere; otherwise use ``rewrite_partitions``.
+        The ``options`` go to Spark's writer.
         """
         self.recover()
-        self._publish(self._claim(rows), partitions, layout)
+        if not self.location.exists():
+            return self.load(rows, layout, **options)
+        self._publish(self._claim(rows), partitions, layout, **options)
         return self
 
     def rewrite_partitions(
@@ -152,66 +186,105 @@ class Table:
     ) -> Table:
         """Replace the named partitions by rows that were derived from them, safe from a stop."""
         with self.rewrite() as rewrite:
-            rewrite.add(rows)
-            rewrite.publish(partitions, layout)
+            rewrite.keep(rows)
+            rewrite.publish(partitions, layout or self._gathered)
         return self
 
     @contextmanager
     def rewrite(self) -> Iterator[Rewrite]:
-        """A rewrite whose rows come in several parts. Nothing changes until it is published."""
+        """A change that replaces and adds rows. Nothing happens until it is published."""
         with self._notes.scratch_folder("rewrite") as folder:
             yield Rewrite(self, folder)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call it before reading rows in order to write."""
-        for marker in self._notes.children("rewrite-*/pending"):
+        for marker in self._notes.children("rewrite-*/{replacing,adding}"):
             Rewrite(self, marker.parent).finish()
 
-    def _publish(self, rows: DataFrame, partitions: Collection[str], layout: Layout | None) -> None:
-        if not self.partitions:
-            raise ValueError(f"The table at {self.location} has no partitions.")
-        stored = self.present(partitions)
-        emptied = stored - self.partitions_of(rows) if stored else set()
-        writer = self._writer(rows, layout).option("partitionOverwriteMode", "dynamic")
+    def _load(self, reader: DataFrameReader, partitions: Collection[str] | None) -> DataFrame | None:
+        reader = reader.option("basePath", str(self.location))
+        if partitions is None:
+            return reader.load(str(self.location)) if self.location.exists() else None
+        present = self.present(partitions)
+        return reader.load(str(self.location / _any_of(present))) if present else None
+
+    def _publish(
+        self, rows: DataFrame, partitions: Collection[str], layout: Layout | None, **options: object
+    ) -> None:
+        levels = len(self._folders)
+        patterns = [name + "/*" * (levels - name.count("/")) + ".parquet" for name in partitions]
+
+        def data_files() -> set[str]:
+            return set(self.location.find(_any_of(patterns))) if patterns else set()
+
+        before = data_files()
+        writer = self._writer(rows, layout).options(partitionOverwriteMode="dynamic", **options)
         writer.mode("overwrite").parquet(str(self.location))
         # A dynamic overwrite passes over partitions that get no rows, so each is written by itself.
-        side_by_side(self.spark, [partial(self._empty, name, rows) for name in emptied])
-
-    def _empty(self, partition: str, like: DataFrame) -> None:
-        options = {
-            "partitionOverwriteMode": "static",
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-        }
-        nothing = no_rows(self.spark, like.schema).write.partitionBy(*self.partitions)
-        nothing.options(**options).mode("overwrite").parquet(str(self.location / partition))
+        passed_over = {path.rpartition("/")[0] for path in before & data_files()}
+        for name in self._outermost(passed_over):
+            self._write_no_rows(name)
+
+    def _outermost(self, folders: set[str]) -> set[str]:
+        """The same rows by the fewest names: a folder stands for its subfolders if all are named."""
+        parents = {name.rpartition("/")[0] for name in folders} - {""}
+        whole = {name for name in parents if folders.issuperset(self.location.find(f"{name}/*=*"))}
+        others = {name for name in folders if name.rpartition("/")[0] not in whole}
+        return others | self._outermost(whole) if whole else others
+
+    def _write_no_rows(self, partition: str) -> None:
+        """Overwrite a partition whose new content is empty. Spark then leaves no folder for it."""
+        folder = self.location / partition
+        column, *below = list(self._folders)[partition.count("/") :]
+        columns = ", ".join(f"{name} string" for name in ["_any", column, *below])
+        reader = self.spark.read.schema(columns).option("partitionOverwriteMode", "static")
+        target = ", ".join([f"{column} = '{folder.name.partition('=')[2]}'", *below])
+        nulls = ", ".join(["NULL"] * (1 + len(below)))
+        self.spark.sql(
+            f"INSERT OVERWRITE {{level}} PARTITION ({target}) SELECT {nulls} WHERE false",
+            level=reader.parquet(str(folder.parent)),
+        )
+
+    def _move_in(self, folder: Location) -> None:
+        """Add the data files of a folder that is laid out like the table."""
+        for path in folder.find("*/" * len(self._folders) + "*.parquet"):
+            (self.location / path).parent.make_folder()
+            (folder / path).move_to(self.location / path)
 
     def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
-        if layout:
-            rows = layout(rows)
-        elif self.partitions:
-            # Gathers a small partition in one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partitions)
-        return rows.write.partitionBy(*self.partitions)
-
-    def _claim(self, rows: DataFrame, redefine: bool = False) -> DataFrame:
-        """Make sure that the folder is this table's and that the rows fit its columns, by name."""
-        rows = self.with_partition_columns(rows)
-        versions = len(self._schema_files())
-        if not versions and self.location.children():
-            raise ForeignFolderError(f"{self.location} is not empty and is no table of this lake.")
-        if versions:
-            stored = self.schema()
-            if _column_types(stored) == _column_types(rows.schema):
-                return rows
-            if not redefine:
-                raise ValueError(
-                    f"{self.location} holds {stored.simpleString()}, "
-                    f"not {rows.schema.simpleString()}."
-                )
-        declared = {"columns": rows.schema.toNullable().jsonValue(), "partitions": self.partitions}
-        (self._notes / f"schema-{versions:06}.json").write_text(json.dumps(declared))
+        arranged = (layout or self._gathered)(rows)
+        return _with_columns(arranged, self._folders).write.partitionBy(*self._folders)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather a small partition in one file, and split a large one over many tasks."""
+        return rows.hint("rebalance", *self.partitions) if self.partitions else rows
+
+    def _claim(self, rows: DataFrame) -> DataFrame:
+        """Make sure that the folder is this table's and that the rows have its columns, by name.
+
+        Further columns of the rows are added to the table, and are null in its older rows.
+        """
+        rows = _with_columns(rows, self.partitions)
+        if not self._schema_files():
+            if self.location.children():
+                raise ForeignFolderError(f"{self.location} is not empty and is no table of a lake.")
+            self._declare(rows.schema)
+            return rows
+        stored, offered = _column_types(self.schema()), _column_types(rows.schema)
+        if not stored.items() <= offered.items():
+            raise ValueError(f"{self.location} holds {stored}, not {offered}.")
+        if stored != offered:
+            self._declare(rows.schema)
         return rows
 
+    def _declare(self, schema: StructType) -> None:
+        columns = schema.toNullable().jsonValue()
+        self._note("schema", {"columns": columns, "partitions": self.partitions})
+
+    def _note(self, kind: str, content: Mapping) -> None:
+        version = len(self._notes.find(f"{kind}-*.json"))
+        (self._notes / f"{kind}-{version:06}.json").write_text(json.dumps(content))
+
     def _declaration(self) -> dict:
         files = self._schema_files()
         if not files:
@@ -224,42 +297,56 @@ class Table:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """A safety copy of the rows that are about to replace some partitions of a table.
+    """The rows that are about to replace some partitions of a table, or to be added to it.
 
     Spark swaps partitions one by one, so a stop at the wrong moment could take the only copy of a
-    row with it. The rows are therefore saved first, and ``Table.recover`` finishes the job.
+    row with it. All rows are therefore saved first, and ``Table.recover`` finishes the job.
     """
 
     table: Table
     folder: Location
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Save rows, and return them as saved so that they need not be computed again."""
-        rows = self.table._claim(rows)
-        path = str(self.folder / "rows" / uuid.uuid4().hex)
-        rows.write.parquet(path)
+        """Write the new rows, once and for all, and return them as written."""
+        rows, path = self.table._claim(rows), str(self.folder / "added")
+        self.table._writer(rows).parquet(path)
         return self.table.spark.read.schema(rows.schema).parquet(path)
 
+    def keep(self, rows: DataFrame) -> None:
+        """Save the rows that the replaced partitions will hold besides the new ones."""
+        self.table._claim(rows).write.parquet(str(self.folder / "kept"))
+
     def publish(self, partitions: Collection[str], layout: Layout | None = None) -> None:
-        """Replace the partitions of the saved rows, and empty the other named ones."""
-        (self.folder / "pending").write_text(json.dumps(sorted(partitions)))
+        """Put the kept rows in place of the named partitions, and then add the new ones."""
+        (self.folder / "replacing").write_text(json.dumps(sorted(partitions)))
         self.finish(layout)
 
     def finish(self, layout: Layout | None = None) -> None:
-        """Carry out the pending publication, however far an earlier attempt came."""
-        pending = self.folder / "pending"
-        reader = self.table.spark.read.schema(self.table.schema())
-        rows = reader.parquet(str(self.folder / "rows"), recursiveFileLookup=True)
-        self.table._publish(rows, json.loads(pending.read_text()), layout or self._layout(rows))
-        pending.move_to(self.folder / "published")
-
-    def _layout(self, rows: DataFrame) -> Layout | None:
-        """Rows that were kept from large files still lie together, and can stay as they are."""
-        if self.folder.size() < LARGE_COPY_BYTES:
-            return None
-        pieces = rows.groupBy("_metadata.file_path", *self.table.partitions).count()
-        (mean_rows,) = pieces.agg(F.zeroifnull(F.avg("count"))).first()
-        return (lambda as_saved: as_saved) if mean_rows >= LARGE_FILE_ROWS else None
+        """Carry out the publication, however far an earlier attempt came."""
+        replacing, adding = self.folder / "replacing", self.folder / "adding"
+        if replacing.exists():
+            if partitions := json.loads(replacing.read_text()):
+                self._replace(partitions, layout)
+            replacing.move_to(adding)
+        self.table._move_in(self.folder / "added")
+        adding.move_to(self.folder / "published")
+
+    def _replace(self, partitions: Collection[str], layout: Layout | None) -> None:
+        """Rows that were only filtered still lie together by partition, and need no shuffle."""
+        kept = self.folder / "kept"
+        rows = self.table.spark.read.schema(self.table.schema()).parquet(str(kept))
+        tasks = len(partitions) + kept.size() // TARGET_FILE_BYTES
+        self.table._publish(rows, partitions, layout or (lambda saved: saved.coalesce(tasks)))
+
+
+def _with_columns(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """The rows' own columns, then those of the rules, which fill the ones that the rows lack."""
+    present = rows.columns
+    if not rules or present[-len(rules) :] == list(rules):
+        return rows
+    own = [f"`{name}`" for name in present if name not in rules]
+    derived = [name if name in present else f"{rule} AS {name}" for name, rule in rules.items()]
+    return rows.selectExpr(*own, *derived)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

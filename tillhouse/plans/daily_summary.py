@@ -12,7 +12,7 @@ from tillhouse.functions.measures import exact_mean, sum_or_zero
 from tillhouse.functions.sketches import estimated_distinct
 from tillhouse.operators.latest import first_per_key
 from tillhouse.operators.reuse import materialize
-from tillhouse.operators.upsert import high_water_mark, upsert
+from tillhouse.operators.upsert import upsert
 from tillhouse.periods import LOAD_CUTOFFS, LOAD_DELAY, NOW, Cutoffs, Period, end_of
 from tillhouse.plans.facts import apply_new_loads, fact_table
 from tillhouse.schemas import LOADED_AT, SALES
@@ -56,30 +56,30 @@ def merge_days(summary: Table, facts: DataFrame, days: Period, run_time: datetim
     if "sale_date" in facts.columns:
         facts = facts.where(days.contains("sale_date"))
     recomputed = summarize_days(facts.where(days.contains("transaction_date")))
-    upsert(summary, recomputed.withColumn("last_updated", F.lit(run_time)), SUMMARY_KEY)
+    months = Period(days.first.replace(day=1), days.last)
+    stamped = recomputed.withColumn("last_updated", F.lit(run_time))
+    upsert(summary, stamped, SUMMARY_KEY, within=summary.partitions_in(months))
 
 
-def refresh_stale_days(summary: Table, facts: Table) -> None:
+def refresh_stale_days(lake: Lake) -> None:
     """Summarise anew the days whose facts have changed, however old, and read no other sales.
 
-    A day is stale if it has a fact loaded after its summary, or another number of facts. That is
-    found from the two tables alone, so it doesn't matter which runs were missed or stopped.
+    A day is stale if its facts lie in other files than when it was last summarised here. That is
+    found from a listing, so it doesn't matter which runs were missed or stopped.
     """
-    newest_load = high_water_mark(facts, LOADED_AT)
-    stamp = F.lit(None).cast("timestamp") if newest_load is None else newest_load
+    summary, facts = summary_table(lake), fact_table(lake)
+    summarised = lake.table("intermediate", "summarised_files")
+    facts.recover()
     summary.recover()
-    days = facts.read().groupBy("sale_date")
-    days = days.agg(F.count("*").alias("facts"), F.max(LOADED_AT).alias("loaded"))
+    files = facts.files().groupBy("sale_date").agg(F.bit_xor(F.xxhash64("path")).alias("files"))
+    stale = files.subtract(summarised.create(like=files).read()).select("sale_date").dropna()
     if summary.exists():
-        summed = summary.read().groupBy("sale_date")
-        summed = summed.agg(
-            F.sum("transaction_count").alias("counted"), F.min("last_updated").alias("updated")
-        )
-        days = days.join(summed, "sale_date", "full")
-        days = days.where("facts IS DISTINCT FROM counted OR loaded > updated")
-    stale = materialize(days.select("sale_date").dropna(), "stale-days")
-    figures = summarize_days(facts.read(facts.partitions_of(stale)))
-    upsert(summary, figures.withColumn("last_updated", stamp), ["sale_date"], withdrawn=stale)
+        stale = stale.union(summary.read().select("sale_date").subtract(files.select("sale_date")))
+    stale = materialize(stale, "stale-days")
+    stamp = F.timestamp_micros(F.lit(facts.marks().get("sales")).cast("bigint"))
+    figures = summarize_days(facts.read(facts.partitions_of(stale))).withColumn("last_updated", stamp)
+    upsert(summary, figures, ["sale_date"], withdrawn=stale, within=summary.partitions_of(stale))
+    summarised.overwrite(files)
 
 
 def restated_days(staging: DataFrame, master: MasterData) -> DataFrame:
@@ -183,11 +183,10 @@ def refreshed_daily_summary(
     Unlike a merge of the latest days, this keeps the summary equal to a full rebuild.
     """
     lake = Lake(spark, lake_root)
-    summary, facts = summary_table(lake), fact_table(lake)
     for cutoff in cutoffs:
-        apply_new_loads(facts, RawData(spark, data_dir, cutoff))
-        refresh_stale_days(summary, facts)
-    return summary.read_rows().drop("last_updated")
+        apply_new_loads(lake, RawData(spark, data_dir, cutoff))
+        refresh_stale_days(lake)
+    return summary_table(lake).read_rows().drop("last_updated")
 
 
 def estimated_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

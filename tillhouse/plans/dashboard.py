@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_hour
 from tillhouse.functions.measures import exact_mean
-from tillhouse.operators.upsert import newer_than_stored
+from tillhouse.operators.upsert import greatest_time, later_than
 from tillhouse.schemas import LOADED_AT, SALES, ddl
 from tillhouse.sources.external import ExternalTable
 from tillhouse.sources.lake import Lake, calendar_folders
@@ -49,13 +49,9 @@ def summarize_hours(sales: DataFrame, master: MasterData) -> DataFrame:
 
 
 def refresh_dashboard(landed: ExternalTable, master: MasterData, lake: Lake, now: datetime) -> str:
-    """Pick up new files, replace the dashboard and report it. Older day folders are not read."""
-    since = F.lit(now - HORIZON)
-    recent = (
-        landed.refresh()
-        .where(F.make_date("year", "month", "day") >= F.to_date(since))
-        .where(F.col("transaction_date") >= since)
-    )
+    """Pick up new files, replace the dashboard and report it. Older days are not even listed."""
+    since = (now - HORIZON).astimezone(UTC)
+    recent = landed.refresh(since.date()).where(F.col("transaction_date") >= since)
     hours = summarize_hours(recent, master).withColumn("refreshed_at", F.lit(now))
     dashboard_table(lake).overwrite(hours)
     message = f"The sales dashboard was refreshed at {now.isoformat()}."
@@ -76,11 +72,16 @@ def refreshed_dashboard(
     """
     raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
     by_day = calendar_folders("transaction_date", "year", "month", "day")
-    files = lake.table("bronze", "sales/landed", by_day)
+    files = lake.table("bronze", "sales/landed", {**by_day, "loaded_after": "loaded_after"})
     landed = landed_sales_view(lake, str(files.location))
 
     def land_and_refresh(sales: DataFrame, moment: datetime) -> None:
-        files.append(newer_than_stored(sales, files, LOADED_AT))
+        # A delivery is filed under the mark that it starts from, so a repeat replaces itself.
+        mark = files.marks().get("sales")
+        fresh = later_than(sales, LOADED_AT, mark)
+        if (newest := greatest_time(fresh, LOADED_AT)) is not None:
+            files.overwrite_partitions(fresh.withColumn("loaded_after", F.lit(mark).cast("bigint")))
+            files.set_marks({"sales": newest})
         refresh_dashboard(landed, raw.master, lake, moment)
 
     loads = raw.staging(SALES)

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import micros
 from tillhouse.functions.measures import gross_profit
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.latest import latest_loaded, latest_of_recent
-from tillhouse.operators.upsert import high_water_mark, newer_than_stored, upsert
+from tillhouse.operators.reuse import cached
+from tillhouse.operators.screening import screened_join
+from tillhouse.operators.upsert import greatest_time, high_water_mark, later_than, upsert
 from tillhouse.periods import LOAD_CUTOFFS, Cutoffs
-from tillhouse.schemas import LOADED_AT, SALES
+from tillhouse.schemas import LOADED_AT, SALES, SHELF
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import BY_SALE_DATE, Lake
 from tillhouse.sources.master import MasterData
 from tillhouse.sources.raw import RawData
@@ -46,18 +51,52 @@ def enrich_sales(
     return facts.withColumn("gross_profit", gross_profit()).select(*FACT_COLUMNS, *also)
 
 
-def apply_changed_sales(
-    table: Table, changed: DataFrame, master: MasterData, customers: DataFrame
-) -> None:
-    """Bring the facts of changed sales up to date. A sale that no longer qualifies is removed."""
-    facts = enrich_sales(changed, master, customers, LOADED_AT)
-    upsert(table, facts, [SALES.key], withdrawn=changed)
+def update_facts(
+    lake: Lake, sales: DataFrame, master: MasterData, customers: DataFrame, follow_tiers: bool
+) -> Table:
+    """Bring the stored fact in line with its inputs. ``sales`` may hold older versions too.
 
+    A run takes the sales loaded since the last one, and those whose product or store has come,
+    gone or changed since. With ``follow_tiers`` it also takes those whose customer's tier has
+    changed, and the fact then equals a rebuild. A sale that no longer qualifies is removed.
+
+    What a run has seen is noted last, so one that was stopped does all its work again.
+    """
+    table, seen = fact_table(lake), lake.table("intermediate", "fact_master_data")
+    table.recover()
+    marks, versions = table.marks(), _versions(master)
+    followed = {"sales": sales, **({"customers": customers} if follow_tiers else {})}
+    fresh = {name: later_than(rows, LOADED_AT, marks.get(name)) for name, rows in followed.items()}
+
+    def store(*changed: DataFrame) -> None:
+        candidates = union_all(rows.select(*SALES.columns, LOADED_AT) for rows in changed)
+        with cached(latest_loaded(candidates, SALES.key)) as current:
+            facts = enrich_sales(current, master, customers, LOADED_AT)
+            upsert(table, facts, [SALES.key], withdrawn=current)
+
+    def rebuild() -> None:
+        facts = enrich_sales(latest_loaded(sales, SALES.key), master, customers, LOADED_AT)
+        side_by_side(lake.spark, [partial(table.overwrite, facts), partial(seen.overwrite, versions)])
+
+    def revise() -> None:
+        retiered = [_with_other_tier(table.read(), fresh["customers"])] if follow_tiers else []
+        differing = versions.union(seen.read()).groupBy(*versions.columns).count().where("count = 1")
+        if differing.isEmpty():
+            store(fresh["sales"], *retiered)
+        else:
+            store(fresh["sales"], *retiered, _sales_on_shelves(sales, differing))
+            seen.overwrite(versions)
+
+    searches = [partial(greatest_time, rows, LOADED_AT) for rows in fresh.values()]
+    _, *newest = side_by_side(lake.spark, [revise if marks else rebuild, *searches])
+    reached = {name: time for name, time in zip(fresh, newest, strict=True) if time is not None}
+    table.set_marks(marks | reached)
+    return table
 
-def apply_new_loads(table: Table, raw: RawData) -> None:
-    """Bring the fact up to date with the sales that were loaded since its newest load."""
-    loaded = newer_than_stored(raw.staging(SALES), table, LOADED_AT)
-    apply_changed_sales(table, latest_loaded(loaded, SALES.key), raw.master, raw.customers)
+
+def apply_new_loads(lake: Lake, raw: RawData) -> Table:
+    """Update the fact from the raw tables. A sale keeps the tier with which it was last written."""
+    return update_facts(lake, raw.staging(SALES), raw.master, raw.customers, follow_tiers=False)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -85,7 +124,8 @@ def fact_sales_by_sale_time(
         if (newest := high_water_mark(table, "transaction_date")) is None:
             newer = raw.sales
         else:
-            is_newer = F.col("transaction_date") > newest - F.lit(lookback)
+            since = F.timestamp_micros(F.lit(newest - micros(lookback)))
+            is_newer = F.col("transaction_date") > since
             newer = latest_of_recent(raw.staging(SALES), SALES.key, is_newer)
         upsert(table, enrich_sales(newer, raw.master, raw.customers, LOADED_AT), [SALES.key])
     return table.read().select(*FACT_COLUMNS)
@@ -98,7 +138,27 @@ def fact_sales_by_load_time(
     cutoffs: Cutoffs = LOAD_CUTOFFS,
 ) -> DataFrame:
     """Once per cutoff, apply the newly loaded sales to the fact, however old their dates are."""
-    table = fact_table(Lake(spark, lake_root))
+    lake = Lake(spark, lake_root)
     for cutoff in cutoffs:
-        apply_new_loads(table, RawData(spark, data_dir, cutoff))
-    return table.read().select(*FACT_COLUMNS)
+        apply_new_loads(lake, RawData(spark, data_dir, cutoff))
+    return fact_table(lake).read().select(*FACT_COLUMNS)
+
+
+def _versions(master: MasterData) -> DataFrame:
+    """The id of each product and store, with a hash of all that is known about it."""
+    return union_all(
+        rows.select(key, F.xxhash64(F.to_json(F.struct("*"))).alias("version"))
+        for key, rows in {"store_id": master.stores, "product_id": master.products}.items()
+    )
+
+
+def _sales_on_shelves(sales: DataFrame, ids: DataFrame) -> DataFrame:
+    """All versions of the sales that have ever named one of some stores or products."""
+    named = union_all(screened_join(sales, ids, [key], "left_semi") for key in SHELF)
+    return screened_join(sales, named.select(SALES.key).distinct(), [SALES.key], "left_semi")
+
+
+def _with_other_tier(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    tiers = customers.select("customer_id", F.col("loyalty_tier").alias("new_tier"))
+    theirs = screened_join(facts, tiers, ["customer_id"], "inner")
+    return theirs.where("loyalty_tier IS DISTINCT FROM new_tier")

@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.periods import RETRY_DELAY, Period, nightly_run_time
 from tillhouse.plans.daily_summary import merge_days, summary_table
 from tillhouse.plans.facts import fact_table
-from tillhouse.plans.staging import extract_and_load
-from tillhouse.plans.warehouse import build_models
+from tillhouse.plans.staging import extract_and_load, take_over_loads
+from tillhouse.plans.warehouse import build_models, expose_models
+from tillhouse.quality.declared import declared_tests
+from tillhouse.quality.rules import run_tests
 from tillhouse.schemas import ENTITIES, LOADED_AT
 from tillhouse.session import side_by_side
 from tillhouse.sources.database import ShopSource
@@ -23,7 +25,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.master import MasterData
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.staged import staging_table
-from tillhouse.sources.table import folder_day
+from tillhouse.sources.table import Table, folder_day
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +55,21 @@ FIRST_NIGHTS = (
     NightlyRun.on_schedule(Period.day(date(2024, 3, 3))),
 )
 
+# The nights through which the audit carries a warehouse by default.
+_AUDITED_NIGHTS = Period(date(2024, 3, 2), date(2024, 3, 3))
 
-def run_nightly(source: ShopSource, master: MasterData, lake: Lake, run: NightlyRun) -> None:
-    """Extract and load the run's days, build the models and merge the daily summary.
+_TEST = ["model", "column_name", "rule"]
+
+
+def audit_table(lake: Lake) -> Table:
+    """The results of the declared tests after each run."""
+    return lake.table("quality", "test_history", {"run": "unix_micros(run_time)"})
+
+
+def run_nightly(
+    source: ShopSource, master: MasterData, lake: Lake, run: NightlyRun, audit: bool = True
+) -> None:
+    """Extract and load the run's days, build and audit the models, and merge the daily summary.
 
     Every step replaces or upserts, and repeats in staging count once, so a run that stopped at any
     point can be started again. The models take only loads that are newer than those they hold, so
@@ -65,21 +79,54 @@ def run_nightly(source: ShopSource, master: MasterData, lake: Lake, run: Nightly
     loads = [partial(extract_and_load, source, e, run.days, lake, run.time) for e in ENTITIES]
     staging = dict(zip(ENTITIES, side_by_side(lake.spark, loads), strict=True))
     log.info("Loaded the extracts through %s.", run.days.last)
-    build_models(staging, master, lake, run.time.date())
-    merge_days(summary_table(lake), fact_table(lake).read(), run.days, run.time)
+    models, facts = build_models(staging, master, lake, run.time.date()), fact_table(lake)
+    sales = facts.read(facts.partitions_in(run.days))
+    steps = [partial(merge_days, summary_table(lake), sales, run.days, run.time)]
+    if audit:
+        steps.append(partial(audit_models, models, master, lake, run.time))
+    side_by_side(lake.spark, steps)
     log.info("Built the models and merged the summary through %s.", run.days.last)
 
 
+def audit_models(models: list[Table], master: MasterData, lake: Lake, run_time: datetime) -> None:
+    """Register the models, test them by their names and keep the results. Failures stop nothing."""
+    registered = {**expose_models(models, lake), "stores": master.stores}
+    results = run_tests(declared_tests(run_time), registered)
+    audit_table(lake).overwrite_partitions(results.select(F.lit(run_time).alias("run_time"), "*"))
+
+
+def audited_nights(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, days: Period = _AUDITED_NIGHTS
+) -> DataFrame:
+    """Run a night for each day, and show how every declared test has fared from run to run.
+
+    A lake that has had no run first takes over the earlier loads from the raw staging tables.
+    """
+    raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
+    if not audit_table(lake).exists():
+        start = nightly_run_time(days.first - timedelta(days=1))
+        copies = [partial(take_over_loads, raw, entity, lake, start) for entity in ENTITIES]
+        staging = dict(zip(ENTITIES, side_by_side(spark, copies), strict=True))
+        audit_models(build_models(staging, raw.master, lake, start.date()), raw.master, lake, start)
+    for day in days:
+        run_nightly(raw, raw.master, lake, NightlyRun.on_schedule(Period.day(day)))
+    before = F.lag("failing_rows").over(Window.partitionBy(*_TEST).orderBy("run_time"))
+    return audit_table(lake).read_rows().withColumn("failing_change", F.col("failing_rows") - before)
+
+
 def nightly_summary(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
     runs: Sequence[NightlyRun] = FIRST_NIGHTS,
 ) -> DataFrame:
-    """Take each run's days from the database exports through the warehouse to the daily summary."""
+    """Take each run's days from the database exports through the warehouse to the daily summary.
+
+    The runs follow each other at once, so the models are audited only after the last.
+    """
     raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
     for run in runs:
-        run_nightly(raw, raw.master, lake, run)
+        run_nightly(raw, raw.master, lake, run, audit=run is runs[-1])
     return summary_table(lake).read_rows()
 
 

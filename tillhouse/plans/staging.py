@@ -37,6 +37,16 @@ def extract_and_load(
     return staging_table(lake, entity).append(stamped).read()
 
 
+def take_over_loads(
+    raw: RawData, entity: Entity, lake: Lake, through: datetime | None = None
+) -> DataFrame:
+    """Start a missing staging table with the raw loads, or those up to a time, and return it."""
+    table, loads = staging_table(lake, entity), raw.staging(entity)
+    if not table.exists():
+        table.load(loads.where(F.col(LOADED_AT) <= through) if through else loads)
+    return table.read()
+
+
 def update_staged_model(staging: DataFrame, entity: Entity, lake: Lake) -> Table:
     """Upsert the staging rows loaded since the model's last update, each id's latest only."""
     model = staged_model(lake, entity)
@@ -59,9 +69,7 @@ def append_staging_load(
     raw, lake = RawData(spark, data_dir), Lake(spark, lake_root)
 
     def load(entity: Entity) -> DataFrame:
-        table = staging_table(lake, entity)
-        if not table.exists():
-            table.load(raw.staging(entity))
+        take_over_loads(raw, entity, lake)
         staging = extract_and_load(raw, entity, Period.day(day), lake, loaded_at)
         return staging.groupBy(F.lit(entity.staging_table).alias("table_name"), LOADED_AT).agg(
             F.count("*").alias("row_count"),

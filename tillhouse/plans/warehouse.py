@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.upsert import newer_than_stored
 from tillhouse.periods import NOW
 from tillhouse.plans.dimensions import describe_inventory, profile_customers
-from tillhouse.plans.facts import apply_changed_sales, fact_table
+from tillhouse.plans.facts import update_facts
 from tillhouse.plans.staging import update_staged_model
 from tillhouse.quality.declared import declared_tests
 from tillhouse.quality.rules import run_tests
-from tillhouse.schemas import ENTITIES, LOADED_AT, Entity
+from tillhouse.schemas import ENTITIES, Entity
 from tillhouse.session import side_by_side
 from tillhouse.sources import catalog
 from tillhouse.sources.lake import Lake
@@ -52,9 +51,7 @@ def build_models(
         return table.overwrite(profile_customers(customers, sales, today))
 
     def facts() -> Table:
-        table = fact_table(lake)
-        apply_changed_sales(table, newer_than_stored(sales, table, LOADED_AT), master, customers)
-        return table
+        return update_facts(lake, sales, master, customers, follow_tiers=True)
 
     def stock() -> Table:
         table = lake.table("marts", "dim_store_inventory")
@@ -65,12 +62,14 @@ def build_models(
 
 def expose_models(tables: list[Table], lake: Lake) -> dict[str, DataFrame]:
     """Make each model queryable as ``LAKE_LAYER.MODEL`` and, in this session, as view ``MODEL``."""
-    models = {}
-    for table in tables:
+
+    def expose(table: Table) -> tuple[str, DataFrame]:
         layer, name = table.location.parent.name, table.location.name
-        models[name] = catalog.register(table, lake.catalog_name(layer, name))
-        models[name].createOrReplaceTempView(name)
-    return models
+        model = catalog.register(table, lake.catalog_name(layer, name))
+        model.createOrReplaceTempView(name)
+        return name, model
+
+    return dict(side_by_side(lake.spark, [partial(expose, table) for table in tables]))
 
 
 def build_warehouse(

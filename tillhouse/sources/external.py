@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import sale_date
 from tillhouse.sources.files import Location
+from tillhouse.sources.table import no_rows
 
 
 @dataclass(frozen=True)
@@ -25,10 +29,19 @@ class ExternalTable:
     schema: str
     partitioned: bool = False
 
-    def refresh(self) -> DataFrame:
-        """List the files anew and define the view over them."""
-        Location(self.spark, self.path).make_folder()
-        files = self.spark.read.schema(self.schema).options(**self._options).parquet(self.path)
+    def refresh(self, first_day: date | None = None) -> DataFrame:
+        """List the files anew and define the view over them.
+
+        In a tree of year, month and day folders, those before ``first_day`` are not even listed.
+        """
+        root = Location(self.spark, self.path)
+        if first_day:
+            folders = list(_folders_from(root, first_day))
+        else:
+            folders = [root] if root.exists() else []
+        reader = self.spark.read.schema(self.schema).options(**self._options)
+        nothing = no_rows(self.spark, StructType.fromDDL(self.schema))
+        files = reader.parquet(*map(str, folders)) if folders else nothing
         files.createOrReplaceTempView(self.name)
         return self.read()
 
@@ -43,7 +56,19 @@ class ExternalTable:
 
     @property
     def _options(self) -> dict[str, str | bool]:
-        return {"pathGlobFilter": "*.parquet", "recursiveFileLookup": not self.partitioned}
+        shape = {"basePath": self.path} if self.partitioned else {"recursiveFileLookup": True}
+        return {"pathGlobFilter": "*.parquet", **shape}
+
+
+def _folders_from(folder: Location, day: date) -> Iterator[Location]:
+    """The later years, then the later months of the day's year, and so on down to the day itself."""
+    for field in ("year", "month", "day"):
+        own = getattr(day, field)
+        numbered = folder.children(f"{field}=[0-9]*")
+        yield from (child for child in numbered if int(child.name.partition("=")[2]) > own)
+        folder /= f"{field}={own}"
+    if folder.exists():
+        yield folder
 
 
 def sales_by_date(landed: DataFrame) -> DataFrame:

@@ -14,17 +14,21 @@ from tests.support import query, rows, sample_data
 from tillhouse.functions import json_fields
 from tillhouse.schemas import SALES
 from tillhouse.sources.kafka import as_messages
-from tillhouse.sources.messages import decode_changes, decode_sales, each_record_once
+from tillhouse.sources.messages import can_repeat, decode_changes, decode_sales
 from tillhouse.sources.publisher import encode_messages, publish_sales_json
 
 FIELD_CASES = {
     "text": (
         json_fields.as_text,
-        {'" a\\u00e9 "': " aé ", '""': "", '"NaN"': "NaN", "NaN": None, "1": None, "{}": None},
+        {'" a\\u00e9 "': " aé ", '""': "", '"NaN"': "NaN", "NaN": None, "1": None, "{}": None}
+        | {f'"\\"{"7" * 1500}"': '"' + "7" * 1500},
     ),
     "integer": (
         lambda field: json_fields.as_integer(field, "int"),
-        {"-7": -7, '"7"': 7, "7.0": 7, "7.5": None, "2147483648": None, "true": None, '""': None},
+        {
+            **{"-7": -7, '"7"': 7, "7.0": 7, "1e2": 100, "1e7": 10**7, '"-1.5E9"': -15 * 10**8},
+            **dict.fromkeys(["7.5", "1e-7", "2147483648", "1e300", "9" * 1500, "true", '""']),
+        },
     ),
     "money": (
         json_fields.as_money,
@@ -91,8 +95,10 @@ def test_a_field_is_a_value_of_its_type_or_null(spark, kind):
 def test_only_one_complete_object_is_readable(shop):
     good = '{"transaction_id": "T1"}'
     readable = [good, f" {good}\n", '{"transaction_id": "", "quantity": [], "x": NaN}']
+    readable += [f'{good[:-1]}, "x": {"7" * 1500}}}', good[:-1] + ', "quantity": {"a":1,"a":2}}']
     broken = [good[:-1], f"{good} x", good * 2, f"{good},{good}", f"{good}]", f"[{good}]"]
     broken += [good.replace('"', "'"), '{"transaction_id": null}', "{}", "null", "", None]
+    broken += [good + ",null]} junk", good + ',{"_seal":0}]} junk', good + '],"more":[0']
     shop.add("sales_topic", *[message(n, text) for n, text in enumerate(readable + broken)])
     decoded = decode_sales(shop.raw.table("sales_topic"))
     assert dict(rows(decoded, "msg_value", "readable")) == {
@@ -160,9 +166,8 @@ def test_kafka_records_take_the_columns_of_a_message_log(spark, shop):
 
 
 @pytest.mark.parametrize("from_kafka", [False, True])
-def test_only_a_source_that_can_repeat_records_needs_state(shop, capsys, from_kafka):
+def test_only_a_source_that_can_repeat_records_needs_state(shop, from_kafka):
     log = shop.raw.stream("sales_cdc")
     if from_kafka:
         log = as_messages(log.toDF("offset", "partition", "timestamp", "key", "value"))
-    each_record_once(decode_changes(log, SALES)).explain()
-    assert ("StreamingDeduplicate" not in capsys.readouterr().out) == from_kafka
+    assert can_repeat(decode_changes(log, SALES)) != from_kafka

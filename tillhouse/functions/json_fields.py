@@ -14,24 +14,36 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import MONEY
 
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
+_WHOLE = r"^([+-]?\d+)(\.0*)?\z"
 _ISO_TIME = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?\z"
 _BASE64 = r"^[A-Za-z0-9+/]{2,}={0,2}\z"
 
+# The parser gives up on a whole text for one number of more digits. Shorter runs of digits stand
+# for values that are just as much too large, or as near.
+_LONGEST_NUMBER = 1000
+_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(\d{300})\d+'
 
-def parsed_object(text: Column | str, fields: str) -> Column:
+
+def parsed_object(text: str, fields: str) -> Column:
     """A generator of one struct per row: the object in ``text``, or null if it holds no such thing.
 
     ``from_json`` stops after the first value and overlooks what follows, so the text is parsed as
-    the head of a list that must then go on to a closing null. Being a generator keeps the optimizer
-    from copying the parse into every later filter.
+    the head of a list. Its second and last item is a hash of the text, which a text that closes
+    the list itself cannot supply. Being a generator keeps the optimizer from copying the parse into
+    every later filter.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    seal = F.xxhash64(text).cast("string")
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
+    parsable = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(F.col(text))
+    framed = F.concat(F.lit('{"items":['), parsable, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
-    parsed = F.from_json(framed, f"items array<struct<{fields}>>, broken string", options)
+    layout = f"items array<struct<{fields}, _seal string>>, broken string"
+    parsed = F.from_json(framed, layout, options)
 
     def sole_item(frame: Column) -> Column:
-        complete = frame["broken"].isNull() & (F.size(frame["items"]) == 2)
-        return F.when(complete, F.get(frame["items"], 0))
+        items = frame["items"]
+        sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+        return F.when(frame["broken"].isNull() & sealed, F.get(items, 0))
 
     return F.explode(F.transform(F.array(parsed), sole_item))
 
@@ -47,8 +59,11 @@ def as_text(field: Column) -> Column:
 
 
 def as_integer(field: Column, kind: str) -> Column:
-    """A whole number, quoted or not, that fits the integer type ``kind``."""
-    return F.regexp_extract(field.try_cast("string"), r"^([+-]?\d+)(\.0*)?\z", 1).try_cast(kind)
+    """A whole number, quoted or not and in any notation, that fits the integer type ``kind``."""
+    text = field.try_cast("string")
+    number = F.regexp_extract(text, _NUMBER, 0).try_cast("decimal(38,18)").cast("string")
+    forms = [F.regexp_extract(form, _WHOLE, 1).try_cast(kind) for form in (text, number)]
+    return F.coalesce(*forms)
 
 
 def as_money(field: Column) -> Column:
@@ -75,3 +90,12 @@ def as_packed_money(field: Column) -> Column:
     aligned = F.call_function("shiftleft", F.conv(digits, 16, 10).cast("bigint"), spare_bits)
     cents = F.call_function("shiftright", aligned, spare_bits)
     return (cents.try_cast("decimal(10,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
+def as_type(field: Column, kind: str) -> Column:
+    """A value of a plain column type. Binary values are given as Base64."""
+    if kind.endswith("int"):
+        return as_integer(field, kind)
+    if kind == "binary":
+        return F.try_to_binary(as_text(field), F.lit("base64"))
+    return as_text(field) if kind == "string" else field.try_cast(kind)

@@ -13,8 +13,13 @@ from pyspark.sql import SparkSession
 
 from tillhouse.sources.files import Location
 
-# Business days are UTC days, so results depend on this setting.
-REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+# Results depend on these settings.
+REQUIRED_SETTINGS = {
+    # Business days are UTC days.
+    "spark.sql.session.timeZone": "UTC",
+    # A key that is repeated inside one field of a message must not spoil the whole message.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 
 # Applied only where the session has made no choice of its own.
 DEFAULT_SETTINGS = {

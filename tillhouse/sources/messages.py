@@ -80,11 +80,9 @@ def decode_changes(
     return keyed.withColumns({**fields, "change_type": change_type}).drop("_key", "_value", "_row")
 
 
-def each_record_once(records: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. A stream keeps state for this only if its source can repeat."""
-    if records.schema["msg_offset"].metadata.get(DELIVERED_ONCE):
-        return records
-    return records.dropDuplicates(RECORD)
+def can_repeat(records: DataFrame) -> bool:
+    """Whether the source of some records may deliver one more than once."""
+    return not records.schema["msg_offset"].metadata.get(DELIVERED_ONCE)
 
 
 def inventory_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

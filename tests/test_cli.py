@@ -18,7 +18,7 @@ from tillhouse.plans.daily_summary import summary_table
 from tillhouse.schemas import SALES
 from tillhouse.session import new_work_folder, temporary_work_area
 from tillhouse.sources.lake import BY_SALE_DATE
-from tillhouse.streaming.landing import landing_path
+from tillhouse.streaming.landing import landing_table
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -78,10 +78,10 @@ def test_a_stream_catches_up_and_ends(shop, lake):
     assert rows(lake.table("marts", "hourly_sales").read(), "revenue") == [(10,)]
 
 
-def test_the_size_of_landed_files_can_be_chosen(spark, shop, lake):
+def test_the_size_of_landed_files_can_be_chosen(shop, lake):
     shop.add("sales_cdc", *[change(n, sale(f"T{n}")) for n in range(5)])
     main(["stream", "landing", f"--data={shop.dir}", f"--lake={lake.root}", "--records-per-file=1"])
-    assert len(spark.read.parquet(landing_path(lake)).inputFiles()) == 5
+    assert len(data_files(landing_table(lake))) == 5
 
 
 def test_a_table_is_compacted_and_expired_by_its_path(shop, lake):

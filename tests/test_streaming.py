@@ -26,6 +26,7 @@ from tests.support import (
 )
 from tillhouse.definitions import sql_of
 from tillhouse.maintenance.compaction import fold_batches
+from tillhouse.session import changed_settings
 from tillhouse.sources.table import Table
 from tillhouse.streaming import (
     alerts,
@@ -40,6 +41,14 @@ from tillhouse.streaming import (
 
 LOGS = ("sales_topic", "sales_cdc", "inventory_cdc")
 DELIVERIES = 3
+# Spark's own defaults, which the library replaces by faster ones on a single machine.
+CHECKPOINTS_OF_A_CLUSTER = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileContextBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "true",
+}
 
 # Each job, and the order in which it needs its messages; most take them in any.
 ARRIVAL_ORDERS = {
@@ -96,7 +105,8 @@ def test_a_job_resumed_after_each_delivery_gives_the_batch_answer(request, resum
 )
 def test_a_batch_stopped_half_way_is_neither_lost_nor_counted_twice(spark, shop, lake, stopped_at):
     def catch_up():
-        return change_logs.live_daily_summary(spark, shop.dir, str(lake.root))
+        with changed_settings(spark, CHECKPOINTS_OF_A_CLUSTER):
+            return change_logs.live_daily_summary(spark, shop.dir, str(lake.root))
 
     days = {"stays": "2024-03-01", "moves": "2024-03-02", "goes": "2024-03-03"}
     shop.add("sales_cdc", *[change(n, sale(*entry)) for n, entry in enumerate(days.items())])
@@ -125,19 +135,29 @@ def test_hourly_totals_take_a_repeated_batch_once(spark, shop, lake):
     assert catch_up() == [(1, 2), (3, 1)]
 
 
-def test_an_alert_survives_a_stop_and_is_not_repeated(spark, shop, lake):
+@pytest.mark.parametrize("stopped_at", ["streams/stock_alerts_offsets", "gold/inventory/stock_alerts"])
+def test_an_alert_survives_a_stop_and_is_not_repeated(spark, shop, lake, stopped_at):
     def catch_up():
         return alerts.stock_alerts(spark, shop.dir, str(lake.root))
 
     shop.add("inventory_cdc", change(0, stock("I1", 5)), change(1, stock("I1", 4)))
     catch_up()
     shop.add("inventory_cdc", *[change(2 + n, stock("I1", q)) for n, q in enumerate([3, 50, 10])])
-    with stopped_while_publishing(lake.table("silver", "inventory/last_changes")):
+    with stopped_while_publishing(lake.table(*stopped_at.split("/", 1))):
         with pytest.raises(StreamingQueryException):
             catch_up()
     assert rows(catch_up(), "msg_offset", "previous_quantity") == [(0, None), (4, 50)]
 
 
+def test_a_stock_change_that_comes_out_of_order_is_set_aside_but_a_repeat_is_not(spark, shop, lake):
+    first, overtaken, last = (change(n, stock("I1", units)) for n, units in enumerate([5, 50, 4]))
+    for delivery in ([first, last], [first, overtaken, overtaken, last]):
+        shop.add("inventory_cdc", *delivery)
+        assert rows(alerts.stock_alerts(spark, shop.dir, str(lake.root)), "msg_offset") == [(0,)]
+    set_aside = lake.table("quarantine", "stock_changes_out_of_order").read()
+    assert rows(set_aside, "msg_offset", "quantity") == [(1, 50)]
+
+
 def test_new_sales_and_resends_rewrite_no_file_and_junk_is_kept_once(spark, shop, lake):
     junk = message(1, "made-up junk")
     shop.add("sales_topic", message(0, sale("T1")), junk)
@@ -181,6 +201,41 @@ def test_landed_files_are_closed_at_the_record_limit(spark, shop, lake):
     assert rows(malformed, "msg_offset", "msg_value") == [(99, "{")]
 
 
+def test_a_small_hour_gets_a_file_per_batch_and_stays_exact_when_folded(spark, shop, lake):
+    def files_after(*offsets: int) -> int:
+        shop.add("sales_cdc", *[change(n, sale(f"T{n}")) for n in offsets])
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+            landing.start_landing(shop.raw.stream("sales_cdc"), lake, every=None).wait()
+        return len(data_files(table))
+
+    table = landing.landing_table(lake)
+    assert [files_after(*range(200)), files_after(*range(100, 300))] == [1, 2]
+    fold_batches(table, before_batch=2)
+    assert files_after(-1, 0, 299, 2**40) == 2
+    assert rows(table.read(), "msg_offset") == list(zip([*range(-1, 300), 2**40]))
+
+
+def test_closed_hours_account_for_old_and_overtaken_sales_across_a_stop(spark, shop, lake):
+    def sent(offset: int, when: str) -> dict:
+        return message(offset, sale(f"T{offset}", when), when)
+
+    def catch_up() -> DataFrame:
+        return windows.closed_hours(spark, shop.dir, str(lake.root))
+
+    hours = windows.ClosedHours(lake)
+    first = [sent(0, "1969-12-31 20:30"), sent(1, "2024-03-01 10:10"), sent(2, "2024-03-01 12:00")]
+    shop.add("sales_topic", *first)
+    catch_up()
+    shop.add("sales_topic", first[1], sent(3, "2024-03-01 10:20"), sent(4, "2024-03-05 09:00"))
+    with stopped_while_publishing(lake.table("streams", "closed_hours_progress")):
+        with pytest.raises(StreamingQueryException):
+            catch_up()
+    closed = ["1969-12-31 20:00", "2024-03-01 10:00", "2024-03-01 12:00"]
+    assert rows(catch_up(), "sale_hour", "sale_count") == [(at(hour), 1) for hour in closed]
+    assert rows(hours.set_aside.read(), "msg_offset", "reason") == [(3, "hour_closed")]
+    assert rows(hours.waiting.read(), "transaction_id") == [("T1",), ("T2",), ("T4",)]
+
+
 def test_an_hour_closes_once_and_takes_sales_that_are_just_in_time(spark, shop, lake):
     def closed_after(*messages: dict) -> list[tuple]:
         shop.add("sales_topic", *messages)

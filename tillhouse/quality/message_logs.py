@@ -12,14 +12,13 @@ from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import SALES
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.layouts import DECLARATION, declared_layout, field_texts, fully_compatible
 from tillhouse.sources.messages import LOG_ORDER, RECORD, decode_sales
 from tillhouse.sources.raw import RawData
 
 CHANGE_LOGS = ("sales_cdc", "inventory_cdc")
 ALL_LOGS = ("sales_topic", *CHANGE_LOGS)
 
-_ENVELOPE_SCHEMA = "schema struct<fields array<struct<field string, type string, optional string>>>"
-
 
 def delivery_statistics(messages: DataFrame) -> DataFrame:
     """Volume, repeated deliveries and offset gaps per ``topic`` and partition.
@@ -71,21 +70,18 @@ def schema_versions(messages: DataFrame) -> DataFrame:
     baselines = layouts.groupBy("topic").agg(F.min_by("fields", "earliest").alias("baseline"))
     return lookup(layouts, baselines, ["topic"], "inner").select(
         "topic",
-        F.array_join(F.sort_array(F.transform("fields", _field_text)), ",").alias("layout"),
+        F.array_join(field_texts("fields"), ",").alias("layout"),
         "record_count",
         F.col("earliest.msg_time").alias("first_seen"),
         "last_seen",
-        _compatible("fields", "baseline").alias("fully_compatible"),
+        fully_compatible("fields", "baseline").alias("fully_compatible"),
     )
 
 
 def _layouts(messages: DataFrame) -> DataFrame:
-    def with_default(field: Column) -> Column:
-        return field.withField("optional", F.coalesce(field["optional"], F.lit("false")))
-
-    fields = F.sort_array(F.transform("envelope.schema.fields", with_default))
+    fields = declared_layout(F.col("envelope"))
     records = (
-        messages.select("*", parsed_object("msg_value", _ENVELOPE_SCHEMA).alias("envelope"))
+        messages.select("*", parsed_object("msg_value", DECLARATION).alias("envelope"))
         .where(F.size("envelope.schema.fields") > 0)
         .select("topic", *RECORD, "msg_time", fields.alias("fields"))
         .distinct()
@@ -97,17 +93,6 @@ def _layouts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _field_text(field: Column) -> Column:
-    return F.concat_ws(":", field["field"], field["type"], field["optional"])
-
-
-def _compatible(one: str, other: str) -> Column:
-    """Each side can read the other if they differ only in optional fields that one side lacks."""
-    added, removed = F.array_except(one, other), F.array_except(other, one)
-    all_optional = F.forall(F.concat(added, removed), lambda field: field["optional"] == "true")
-    return all_optional & ~F.arrays_overlap(added["field"], removed["field"])
-
-
 def topic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, repeated deliveries and offset gaps of every partition of the message logs."""
     return delivery_statistics(_messages(RawData(spark, data_dir), ALL_LOGS))

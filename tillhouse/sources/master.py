@@ -7,6 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tillhouse.schemas import Entity
+
 
 @dataclass(frozen=True)
 class MasterData:
@@ -42,6 +44,5 @@ class Dimensions(Protocol):
     def master(self) -> MasterData:
         """Products and stores."""
 
-    @property
-    def customers(self) -> DataFrame:
-        """One row per customer."""
+    def staging(self, entity: Entity) -> DataFrame:
+        """Every loaded row of an entity."""

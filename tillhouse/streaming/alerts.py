@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillhouse.functions.stock import needs_restock
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.latest import first_per_key
+from tillhouse.operators.reuse import cached
 from tillhouse.operators.sequences import with_neighbours
-from tillhouse.operators.upsert import upsert
 from tillhouse.schemas import INVENTORY
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.messages import LOG_ORDER, MALFORMED, RECORD, decode_changes
 from tillhouse.sources.raw import RawData
-from tillhouse.streaming.mirror import BY_BATCH, of_batch
-from tillhouse.streaming.runner import StreamJob, on_each_batch
+from tillhouse.streaming.deliveries import first_deliveries
+from tillhouse.streaming.runner import BY_BATCH, StreamJob, of_batch, on_each_batch
 
 _ALERT_COLUMNS = [
     *RECORD,
@@ -32,30 +36,37 @@ _KEY = [INVENTORY.key]
 
 
 def start_stock_alerts(log: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamJob:
-    """Append alerts as inventory changes arrive. An id's changes must come in log order.
+    """Append alerts as inventory changes arrive. Spark's state store holds each id's last change.
 
-    A table holds each id's last change. A batch's alerts are stored before that table moves on,
-    in a folder of their own, so a repeated batch either writes them again or finds nothing new.
+    A change that comes in a later batch than its successor in the log can no longer be judged,
+    since alerts are never taken back. It goes to a side table.
     """
     alerts = lake.table("gold", "inventory/stock_alerts", BY_BATCH)
-    last_changes = lake.table("silver", "inventory/last_changes", {"msg_date": "to_date(msg_time)"})
+    set_aside = lake.table("quarantine", "stock_changes_out_of_order", BY_BATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last_changes.recover()
-        known = last_changes.read_rows() if last_changes.exists() else batch.limit(0)
-        known = lookup(known, batch.select(*_KEY).distinct(), _KEY, "left_semi")
-        fresh = _not_yet_seen(batch.distinct(), known)
-        alerts.overwrite_partitions(of_batch(_alerts(fresh, known), batch_id))
-        last = first_per_key(batch, _KEY, [*map(F.desc, LOG_ORDER)])
-        upsert(last_changes, _not_yet_seen(last, known), _KEY)
+        known = batch.where("is_known")
+        arrived = first_deliveries(batch.where("is_known IS NULL"), batch_id, lake, "stock_alerts")
+        position = F.struct(*LOG_ORDER)
+        with cached(lookup(arrived, known.select(*_KEY, position.alias("last")), _KEY)) as marked:
+            in_order = F.col("last").isNull() | (position > F.col("last"))
+            results = {
+                alerts: _alerts(marked.where(in_order), known),
+                set_aside: marked.where(~in_order).select(*_ALERT_COLUMNS, "change_type"),
+            }
+            writes = [
+                partial(table.overwrite_partitions, of_batch(rows, batch_id))
+                for table, rows in results.items()
+            ]
+            side_by_side(lake.spark, writes)
 
     changes = (
         decode_changes(log, INVENTORY)
         .where(F.col("change_type") != MALFORMED)
-        .select(*_ALERT_COLUMNS, "msg_time", needs_restock().alias("short"))
+        .select(*_ALERT_COLUMNS, "msg_time", "change_type", needs_restock().alias("short"))
     )
-    query = on_each_batch(changes, handle, lake, "stock_alerts", every)
-    return StreamJob([query], alerts.read_rows)
+    both = union_all([changes, _last_known(changes).withColumn("is_known", F.lit(True))])
+    return StreamJob([on_each_batch(both, handle, lake, "stock_alerts", every)], alerts.read_rows)
 
 
 def stock_alerts(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -64,11 +75,30 @@ def stock_alerts(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     return start_stock_alerts(log, Lake(spark, lake_root)).finish()
 
 
-def _not_yet_seen(changes: DataFrame, known: DataFrame) -> DataFrame:
-    position = F.struct(*LOG_ORDER)
-    marked = lookup(changes, known.select(*_KEY, position.alias("seen")), _KEY)
-    unseen = F.col("seen").isNull() | (position > F.col("seen"))
-    return marked.where(unseen).select(*changes.columns)
+def _last_known(changes: DataFrame) -> DataFrame:
+    """For each id of a micro-batch, its last change in the batches before."""
+    stock = F.to_json(F.struct("quantity", "short")).alias("stock")
+    narrow = changes.select(*_KEY, *LOG_ORDER, stock)
+    columns, in_state = narrow.columns, narrow.drop(*_KEY).schema
+
+    def last_of_each_id(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values(LOG_ORDER).drop_duplicates(_KEY, keep="last")
+
+    def swap(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = state.getOption
+        newest = max(tuple(row[1:]) for frame in frames for row in frame.to_numpy().tolist())
+        state.update(max(newest, known or newest))
+        if known:
+            yield pd.DataFrame([(*key, *known)], columns=columns)
+
+    return (
+        narrow.mapInPandas(last_of_each_id, narrow.schema)
+        .groupBy(*_KEY)
+        .applyInPandasWithState(swap, narrow.schema, in_state, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("stock", F.from_json("stock", "quantity int, short boolean"))
+        .select(*_KEY, *LOG_ORDER, "stock.*")
+    )
 
 
 def _alerts(fresh: DataFrame, known: DataFrame) -> DataFrame:

@@ -5,22 +5,30 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.upsert import upsert
-from tillhouse.plans.daily_summary import summarize_days
+from tillhouse.functions.dates import sale_date
+from tillhouse.functions.measures import ratio
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.daily_summary import SUMMARY_KEY
 from tillhouse.plans.dimensions import describe_inventory
 from tillhouse.schemas import INVENTORY, SALES
 from tillhouse.sources.lake import Lake, monthly
 from tillhouse.sources.master import Dimensions
 from tillhouse.sources.raw import RawData
+from tillhouse.sources.table import Table
 from tillhouse.streaming.mirror import (
     BY_SALE_DATE_AND_BATCH,
     AppliedBatch,
     Feed,
     Mirror,
-    rows_of_days,
+    rows_like,
 )
-from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.runner import BY_BATCH, StreamJob
+from tillhouse.streaming.totals import add_to_totals, null_if_unfed, signed_sum
+
+_BASIS = ["transaction_id", "transaction_date", "store_id", "customer_id", "total_amount"]
+_FIGURES = ["daily_revenue", "transaction_count", "customer_count", "avg_basket_size"]
 
 
 def start_current_sales(log: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamJob:
@@ -35,9 +43,11 @@ def start_live_inventory(
 ) -> StreamJob:
     """Keep the store inventory dimension live.
 
-    Records are filed by the day of their last update, so slow-moving stock is seldom rewritten.
+    Records are filed by the day and batch of their last update, and a change rewrites only the
+    folder that its record leaves.
     """
-    table = lake.table("marts", "live_store_inventory", {"update_date": "to_date(last_updated)"})
+    folders = {"update_date": "to_date(last_updated)", **BY_BATCH}
+    table = lake.table("marts", "live_store_inventory", folders)
 
     def describe(records: DataFrame) -> DataFrame:
         return describe_inventory(records, dimensions.master)
@@ -49,16 +59,19 @@ def start_live_inventory(
 def start_live_daily_summary(
     log: DataFrame, dimensions: Dimensions, lake: Lake, every: timedelta | None = None
 ) -> StreamJob:
-    """Keep the daily summary right. Each batch recomputes the days that sales enter or leave."""
+    """Keep the daily summary right. Each batch adds what came and takes off what went."""
     sales = lake.table("silver", "sales/daily_basis", BY_SALE_DATE_AND_BATCH)
     summary = lake.table("marts", "live_daily_sales_summary", monthly("sale_date"))
 
-    def recompute(batch: AppliedBatch) -> None:
-        figures = summarize_days(dimensions.master.describe(rows_of_days(sales, batch.homes)))
-        upsert(summary, figures, ["sale_date"], withdrawn=batch.homes)
+    def counted(rows: DataFrame) -> DataFrame:
+        return dimensions.master.describe(rows.dropna(subset="transaction_date")).select(*_BASIS)
+
+    def add(batch: AppliedBatch) -> None:
+        part = _daily_differences(batch.changes.select("*", sale_date()), sales)
+        add_to_totals(summary, part, SUMMARY_KEY, batch.batch_id, finish=_daily_figures)
 
-    query = Mirror(Feed.of_change_log(log, SALES), sales, lake).start(every, then=recompute)
-    return StreamJob([query], summary.read_rows)
+    query = Mirror(Feed.of_change_log(log, SALES), sales, lake, counted).start(every, then=add)
+    return StreamJob([query], lambda: summary.read().select(*SUMMARY_KEY, *_FIGURES))
 
 
 def current_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -79,3 +92,33 @@ def live_daily_summary(
     """Keep the daily summary right as sales are added, corrected, moved or deleted."""
     raw = RawData(spark, data_dir)
     return start_live_daily_summary(raw.stream("sales_cdc"), raw, Lake(spark, lake_root)).finish()
+
+
+def _daily_differences(changes: DataFrame, sales: Table) -> DataFrame:
+    """What signed changes, which ``sales`` already shows, add to each store's day.
+
+    A customer counts with the first sale of a store and day, and ceases to with the last.
+    """
+    buyer = [*SUMMARY_KEY, "customer_id"]
+    moved = changes.select(*buyer, "sign").dropna()
+    held = rows_like(sales, moved, buyer).select(*buyer, F.lit(1).alias("held"))
+    now, before = F.count("held"), F.count("held") - F.sum("sign")
+    difference = (now > 0).cast("bigint") - (before > 0).cast("bigint")
+    buyers = union_all([moved, held]).groupBy(*buyer).agg(difference.alias("customers"))
+    return (
+        union_all([changes, buyers])
+        .groupBy(*SUMMARY_KEY)
+        .agg(
+            *signed_sum("total_amount", "daily_revenue", "decimal(20,2)"),
+            F.sum("sign").alias("transaction_count"),
+            F.zeroifnull(F.sum("customers")).alias("customer_count"),
+        )
+    )
+
+
+def _daily_figures(totals: DataFrame) -> DataFrame:
+    return (
+        totals.where("transaction_count > 0")
+        .withColumn("daily_revenue", null_if_unfed("daily_revenue"))
+        .withColumn("avg_basket_size", ratio("daily_revenue", "daily_revenue_count"))
+    )

@@ -1,7 +1,7 @@
 """Exact hourly sales figures from the sales topic, with late sales of any age.
 
-The figures are sums, so a batch adds its new sales to the stored totals and reads no earlier sale.
-A day is summed afresh only when it may have lost a sale to a record that came out of log order.
+The figures are sums, so a batch adds its new sales to the stored totals, and takes off those that
+a record out of log order has replaced. It reads no other sale.
 """
 
 from __future__ import annotations
@@ -11,25 +11,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import sale_date, sale_hour
+from tillhouse.functions.dates import sale_hour
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.joins import union_all
-from tillhouse.operators.upsert import upsert
-from tillhouse.sources.lake import Lake, monthly
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.master import Dimensions, MasterData
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.table import Table
-from tillhouse.streaming.mirror import (
-    BY_SALE_DATE_AND_BATCH,
-    AppliedBatch,
-    Feed,
-    Mirror,
-    of_batch,
-    rows_of_days,
-)
+from tillhouse.streaming.mirror import BY_SALE_DATE_AND_BATCH, AppliedBatch, Feed, Mirror
 from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.totals import add_to_totals, null_if_unfed, signed_sum
 
-_GROUP = ["sale_date", "sale_hour", "store_id", "product_category"]
+_GROUP = ["sale_hour", "store_id", "product_category"]
+_BASIS = ["transaction_id", "transaction_date", "quantity", "total_amount", *_GROUP[1:]]
 _SHOWN = [
     "sale_hour",
     "store_id",
@@ -43,24 +36,24 @@ _SHOWN = [
 ]
 
 
-def add_batch(hours: Table, sales: Table, batch: AppliedBatch, master: MasterData) -> None:
-    """Bring the hourly figures in line with a batch that has just been applied to ``sales``.
-
-    Stored rows name the batch that wrote them, so a repeated batch is not added twice.
-    """
-    hours.recover()
-    addends = [_totals(batch.rows, master)]
-    if hours.exists():
-        stored = hours.read(hours.partitions_of(batch.homes))
-        if not stored.where(F.col("batch_id") == batch.batch_id).isEmpty():
-            return
-        addends.append(stored.join(batch.homes, "sale_date", "left_semi"))
-    continued = union_all(addends).join(batch.revised_homes, "sale_date", "left_anti")
-    afresh = _totals(rows_of_days(sales, batch.revised_homes), master)
-    figures = master.with_store(_summed(union_all([continued, afresh]))).withColumn(
-        "avg_transaction_value", ratio("revenue", "amount_count")
+def add_batch(hours: Table, batch: AppliedBatch, master: MasterData) -> None:
+    """Bring the hourly figures in line with what a batch did to the counted sales."""
+
+    def figures(totals: DataFrame) -> DataFrame:
+        stores = master.stores.select("store_id", "store_name", "region")
+        return (
+            totals.where("transactions > 0")
+            .join(stores, "store_id", "left")
+            .withColumns({name: null_if_unfed(name) for name in ("units_sold", "revenue")})
+            .withColumn("avg_transaction_value", ratio("revenue", "revenue_count"))
+        )
+
+    part = batch.changes.groupBy(sale_hour(), *_GROUP[1:]).agg(
+        F.sum("sign").alias("transactions"),
+        *signed_sum("quantity", "units_sold", "bigint"),
+        *signed_sum("total_amount", "revenue", "decimal(20,2)"),
     )
-    upsert(hours, of_batch(figures, batch.batch_id), ["sale_date"], withdrawn=batch.homes)
+    add_to_totals(hours, part, _GROUP, batch.batch_id, finish=figures)
 
 
 def start_hourly_sales(
@@ -68,9 +61,13 @@ def start_hourly_sales(
 ) -> StreamJob:
     """Keep exact figures per hour, store and category, counting each sale of the topic once."""
     sales = lake.table("silver", "sales/hourly_basis", BY_SALE_DATE_AND_BATCH)
-    hours = lake.table("marts", "hourly_sales", monthly("sale_date"))
-    mirror = Mirror(Feed.of_sales_topic(topic), sales, lake)
-    query = mirror.start(every, lambda batch: add_batch(hours, sales, batch, dimensions.master))
+    hours = lake.table("marts", "hourly_sales", {"sale_date": "to_date(sale_hour)"})
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return dimensions.master.describe(rows.dropna(subset="transaction_date")).select(*_BASIS)
+
+    mirror = Mirror(Feed.of_sales_topic(topic), sales, lake, shape=counted)
+    query = mirror.start(every, lambda batch: add_batch(hours, batch, dimensions.master))
     return StreamJob([query], lambda: hours.read().select(*_SHOWN))
 
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.reuse import cached
 from tillhouse.periods import NOW
 from tillhouse.plans.dashboard import dashboard_table, landed_sales_view, refresh_dashboard
 from tillhouse.schemas import SALES
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake, calendar_folders
 from tillhouse.sources.master import Dimensions
-from tillhouse.sources.messages import MALFORMED, RECORD, UPSERT, decode_changes, each_record_once
+from tillhouse.sources.messages import DELETE, MALFORMED, RECORD, decode_changes
 from tillhouse.sources.raw import RawData
-from tillhouse.streaming.runner import StreamJob, set_aside, start
+from tillhouse.sources.table import Table
+from tillhouse.streaming.deliveries import first_deliveries
+from tillhouse.streaming.runner import BY_BATCH, StreamJob, of_batch, on_each_batch, start
 
 # A file is closed at this many records or after this time; the dashboard is refreshed this often.
 RECORDS_PER_FILE = 1000
@@ -26,12 +30,12 @@ REFRESH_INTERVAL = timedelta(minutes=5)
 _HOUR_FOLDERS = calendar_folders(
     "coalesce(transaction_date, msg_time)", "year", "month", "day", "hour"
 )
-_LATER_FIELDS = {"coupon_code": "string"}
+LATER_FIELDS = {"coupon_code": "string"}
 
 
-def landing_path(lake: Lake) -> str:
-    """The root of the hourly folders."""
-    return lake.path("bronze", "sales/streaming")
+def landing_table(lake: Lake) -> Table:
+    """The hourly folders. In each, a micro-batch has a subfolder until it is folded."""
+    return lake.table("bronze", "sales/streaming", {**_HOUR_FOLDERS, **BY_BATCH})
 
 
 def start_landing(
@@ -39,28 +43,32 @@ def start_landing(
     lake: Lake,
     every: timedelta | None = ROLL_INTERVAL,
     records_per_file: int = RECORDS_PER_FILE,
+    later_fields: Mapping[str, str] = LATER_FIELDS,
 ) -> StreamJob:
-    """Write each upsert of the sales change log, exactly once, to the folder of its hour."""
-    changes = decode_changes(log, SALES, _LATER_FIELDS)
+    """Write each upsert of the sales change log, exactly once, to the folder of its hour.
+
+    ``later_fields`` are kept besides the nine of a sale. A restart may add more.
+    """
+    table, quarantine = landing_table(lake), lake.table("quarantine", "landing_malformed", BY_BATCH)
+    malformed, raw = F.col("change_type") == MALFORMED, ["msg_key", "msg_value"]
+    columns = [*RECORD, *SALES.columns, *later_fields]
     folders = [F.expr(rule).alias(name) for name, rule in _HOUR_FOLDERS.items()]
-    # The current hour gets most of a batch, so an hour is shared out among a third of the tasks.
-    writer_no = F.pmod(F.xxhash64(*RECORD), F.lit(max(1, shuffle_partitions(lake.spark) // 3)))
-    upserts = changes.where(F.col("change_type") == UPSERT)
-    sales = each_record_once(upserts.select(*RECORD, *SALES.columns, *_LATER_FIELDS, *folders))
-    writer = (
-        sales.repartition(*_HOUR_FOLDERS, writer_no)
-        .writeStream.format("parquet")
-        .partitionBy(*_HOUR_FOLDERS)
-        .options(path=landing_path(lake), maxRecordsPerFile=records_per_file)
-    )
-    malformed = changes.where(F.col("change_type") == MALFORMED).select(*log.columns)
-    queries = [
-        start(writer, lake, "landing", every),
-        set_aside(malformed, lake, "landing_malformed", every),
-    ]
-    return StreamJob(
-        queries, lambda: lake.spark.read.schema(sales.schema).parquet(landing_path(lake))
-    )
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with cached(first_deliveries(batch, batch_id, lake, "landing")) as records:
+            sales = of_batch(records.where(~malformed).select(*columns, *folders), batch_id)
+            rejects = of_batch(records.where(malformed).select(*RECORD, "msg_time", *raw), batch_id)
+            writes = [
+                partial(table.overwrite_partitions, sales, maxRecordsPerFile=records_per_file),
+                partial(quarantine.overwrite_partitions, rejects),
+            ]
+            side_by_side(lake.spark, writes)
+
+    changes = decode_changes(log, SALES, later_fields).where(F.col("change_type") != DELETE)
+    texts = [F.when(malformed, F.col(name)).alias(name) for name in raw]
+    records = changes.select(*columns, "msg_time", "change_type", *texts)
+    query = on_each_batch(records, land, lake, "landing", every)
+    return StreamJob([query], lambda: table.read().drop("batch_id"))
 
 
 def start_dashboard(
@@ -73,7 +81,7 @@ def start_dashboard(
 ) -> StreamJob:
     """Land the sales change log and refresh the dashboard from the landed files."""
     landing = start_landing(log, lake, every and min(every, ROLL_INTERVAL), records_per_file)
-    landed = landed_sales_view(lake, landing_path(lake))
+    landed = landed_sales_view(lake, str(landing_table(lake).location))
 
     def refresh(*_: object) -> None:
         refresh_dashboard(landed, dimensions.master, lake, clock())

@@ -8,7 +8,7 @@ ever too late, that state has no expiry; it lives in RocksDB, and a batch reads
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.upsert import delete, upsert
+from tillhouse.operators.screening import screened_join
+from tillhouse.operators.upsert import delete
 from tillhouse.schemas import SALES, Entity
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import BY_SALE_DATE, Lake
@@ -29,9 +30,8 @@ from tillhouse.sources.messages import (
     decode_sales,
 )
 from tillhouse.sources.table import Table, folders_of
-from tillhouse.streaming.runner import on_each_batch
+from tillhouse.streaming.runner import BY_BATCH, batch_time, has_batch, of_batch, on_each_batch
 
-BY_BATCH = {"batch_id": "batch_id"}
 # A batch files its sales in a subfolder of their day, so new sales rewrite nothing.
 BY_SALE_DATE_AND_BATCH = {**BY_SALE_DATE, **BY_BATCH}
 
@@ -69,14 +69,11 @@ class Feed:
 class AppliedBatch:
     """What a micro-batch did to a mirrored table. It is the same when the batch is repeated.
 
-    ``rows`` were stored. ``homes`` may have changed, and of those only ``revised_homes`` may have
-    lost a row.
+    ``changes`` holds the rows that came, with the ``sign`` 1, and those that went, with -1.
     """
 
     batch_id: int
-    rows: DataFrame
-    homes: DataFrame
-    revised_homes: DataFrame
+    changes: DataFrame
 
 
 @dataclass(frozen=True)
@@ -84,7 +81,7 @@ class Mirror:
     """A table that follows a feed. Malformed records are quarantined with their raw text.
 
     ``shape`` turns changed rows into stored rows; an id whose row it drops leaves the table. The
-    values of the table's first partition column are called homes.
+    table is filed by one column, whose values are called homes, and then by batch.
     """
 
     feed: Feed
@@ -103,7 +100,7 @@ class Mirror:
         """Follow the feed, and tell ``then`` what each batch has changed."""
 
         def handle(decisions: DataFrame, batch_id: int) -> None:
-            applied = self.apply(decisions, batch_id)
+            applied = self.apply(decisions, batch_id, keep_removed=then is not None)
             if then:
                 then(applied)
 
@@ -113,8 +110,6 @@ class Mirror:
         """The stream of records that newly decide their id, and of new malformed records."""
         feed = self.feed
         malformed = F.col("change_type") == MALFORMED
-        # In a stream this is the time of the micro-batch, which Spark logs and reuses on a repeat.
-        batch_time = F.unix_micros(F.current_timestamp())
         record = F.struct(
             *feed.entity.columns,
             "change_type",
@@ -125,7 +120,7 @@ class Mirror:
         )
         home = F.expr(self.table.partitions[self._home]).alias(self._home)
         return (
-            feed.records.withColumn("arrived", batch_time)
+            feed.records.withColumn("arrived", batch_time())
             .groupBy(
                 F.when(~malformed, F.col(feed.entity.key)).alias("id"),
                 *[F.when(malformed, F.col(name)).alias(f"malformed_{name}") for name in RECORD],
@@ -135,53 +130,57 @@ class Mirror:
                 F.collect_set(F.struct(home)).alias("homes"),
                 (F.min("arrived") < F.max("arrived")).alias("seen_before"),
             )
-            .where(F.col("decided.arrived") == batch_time)
+            .where(F.col("decided.arrived") == batch_time())
             .select("decided.*", "homes", "seen_before")
         )
 
-    def apply(self, decisions: DataFrame, batch_id: int) -> AppliedBatch:
-        """Store a batch of decisions. Doing so again, also after a stop, gives the same tables."""
+    def apply(self, decisions: DataFrame, batch_id: int, keep_removed: bool = True) -> AppliedBatch:
+        """Store a batch of decisions. Doing so again, also after a stop, gives the same tables.
+
+        Without ``keep_removed``, the rows that went are not saved, and the result lacks them.
+        """
         malformed = F.col("change_type") == MALFORMED
         rejects = decisions.where(malformed).select(*RECORD, "msg_time", *self.feed.raw_columns)
-        changes = decisions.where(~malformed)
-        revisions = changes.where("seen_before")
-        rows = changes.where(F.col("change_type") == UPSERT).select(*self.feed.entity.columns)
+        revisions = decisions.where(~malformed & F.col("seen_before"))
+        rows = decisions.where(F.col("change_type") == UPSERT).select(*self.feed.entity.columns)
         if self.shape:
             rows = self.shape(rows)
-        applied = AppliedBatch(batch_id, rows, _homes(changes), _homes(revisions))
-        key = [self.feed.entity.key]
 
-        def file_by_batch() -> None:
-            if self.table.exists() and (places := folders_of(applied.revised_homes, self._home)):
-                delete(self.table, revisions, key, within=places)
+        def store_rows() -> DataFrame:
+            changes = rows.withColumn("sign", F.lit(1))
+            homes = revisions.select(F.inline("homes"))
+            if self.table.exists() and (places := folders_of(homes, self._home)):
+                if keep_removed:
+                    removed = self._saved(revisions, places, batch_id).select(*rows.columns)
+                    changes = changes.union(removed.withColumn("sign", F.lit(-1)))
+                delete(self.table, revisions, [self.feed.entity.key], within=places)
             self.table.overwrite_partitions(of_batch(rows, batch_id))
-
-        def merge_in_place() -> None:
-            places = folders_of(applied.homes, self._home)
-            upsert(self.table, rows, key, withdrawn=changes, within=places)
+            return changes
 
         def store_rejects() -> None:
             self.quarantine.overwrite_partitions(of_batch(rejects, batch_id))
 
-        store_rows = file_by_batch if "batch_id" in self.table.partitions else merge_in_place
-        side_by_side(self.lake.spark, [store_rows, store_rejects])
-        return applied
+        return AppliedBatch(batch_id, side_by_side(self.lake.spark, [store_rows, store_rejects])[0])
+
+    def _saved(self, revisions: DataFrame, places: set[str], batch_id: int) -> DataFrame:
+        """The stored rows that a batch is about to remove, kept until the next does the same."""
+        saved = self.lake.table("streams", f"{self.table.location.name}_removed")
+        if not (saved.exists() and has_batch(saved.read(), batch_id)):
+            self.table.recover()
+            earlier = self.table.read(places).where(F.col("batch_id") != batch_id)
+            going = screened_join(earlier, revisions, [self.feed.entity.key], "left_semi")
+            saved.overwrite(of_batch(going, batch_id))
+        return saved.read()
 
     @property
     def _home(self) -> str:
         return next(iter(self.table.partitions))
 
 
-def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Mark rows with their micro-batch, so that a repeat of it overwrites its own folder."""
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
+def rows_like(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table's rows with the keys of ``wanted``, which also holds their first partition column.
 
-def rows_of_days(table: Table, days: DataFrame) -> DataFrame:
-    """A table's rows on the days in a one-column frame. No other folder is listed or read."""
+    Only those folders are read, and the rows in them that have other keys are not shuffled.
+    """
     home = next(iter(table.partitions))
-    return table.read(folders_of(days.toDF(home).dropna(), home))
-
-
-def _homes(decisions: DataFrame) -> DataFrame:
-    return decisions.select(F.inline("homes")).distinct()
+    return screened_join(table.read(folders_of(wanted, home)), wanted, keys, "left_semi")

@@ -6,14 +6,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.messages import each_record_once
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+BY_BATCH = {"batch_id": "batch_id"}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -76,7 +78,16 @@ def on_each_batch(
     return start(writer, lake, name, every)
 
 
-def set_aside(records: DataFrame, lake: Lake, name: str, every: timedelta | None) -> StreamingQuery:
-    """Append each record, once, to the quarantine folder of the given name."""
-    writer = each_record_once(records).writeStream.format("parquet")
-    return start(writer.options(path=lake.path("quarantine", name)), lake, name, every)
+def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows with their micro-batch, so that a repeat of it overwrites its own folder."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def has_batch(rows: DataFrame, batch_id: int) -> bool:
+    """Whether a micro-batch has written any of some stored rows, and so is being repeated."""
+    return not rows.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def batch_time() -> Column:
+    """In a stream, the time of the micro-batch, which Spark logs and reuses on a repeat."""
+    return F.unix_micros(F.current_timestamp())

@@ -1,32 +1,28 @@
 """Match streamed sales with the stock updates that follow them, to find sales that moved no stock.
 
 A stream-to-stream join could neither take back a sale nor wait for ever. So one query keeps both
-feeds as tables, and each batch recomputes the matches of the days that it touches.
+feeds as tables, and each batch matches anew only the shelves and time slots that it touches.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import micros, whole_spans
+from tillhouse.functions.dates import micros, time_slot, whole_spans
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.schemas import INVENTORY, SHELF
-from tillhouse.sources.lake import BY_SALE_DATE, Lake
+from tillhouse.operators.reuse import cached
+from tillhouse.operators.screening import screened_join
+from tillhouse.operators.upsert import upsert
+from tillhouse.schemas import INVENTORY, SALES, SHELF
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.messages import UPSERT, decode_changes
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.table import folders_of
-from tillhouse.streaming.mirror import (
-    BY_BATCH,
-    BY_SALE_DATE_AND_BATCH,
-    Feed,
-    Mirror,
-    of_batch,
-    rows_of_days,
-)
-from tillhouse.streaming.runner import StreamJob, on_each_batch
+from tillhouse.sources.table import Table, folders_of
+from tillhouse.streaming.mirror import BY_SALE_DATE_AND_BATCH, Feed, Mirror
+from tillhouse.streaming.runner import BY_BATCH, StreamJob, batch_time, of_batch, on_each_batch
 
 MATCH_WINDOW = timedelta(minutes=10)
 
@@ -81,7 +77,7 @@ def start_stock_matching(
     updates = lake.table(
         "silver", "inventory/updates", {"update_date": "to_date(last_updated)", **BY_BATCH}
     )
-    matches = lake.table("gold", "sales/stock_matches", BY_SALE_DATE)
+    matches = lake.table("gold", "sales/stock_matches", BY_SALE_DATE_AND_BATCH)
     mirror = Mirror(Feed.of_sales_topic(topic), sales, lake)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -89,14 +85,15 @@ def start_stock_matching(
         new_updates = batch.where(F.col("update").isNotNull()).select("update.*")
         updates.overwrite_partitions(of_batch(new_updates, batch_id))
 
-        moment = F.col("last_updated")
-        reached = F.array(F.to_date(moment - F.lit(MATCH_WINDOW)), F.to_date(moment))
-        days = applied.homes.union(new_updates.select(F.explode(reached))).dropna()
-        days_and_next = days.select(F.explode(F.array("sale_date", F.date_add("sale_date", 1))))
-        matches.overwrite_partitions(
-            match_stock_updates(rows_of_days(sales, days), rows_of_days(updates, days_and_next)),
-            folders_of(applied.revised_homes, "sale_date"),
-        )
+        sold = applied.changes.select(*SHELF, _slot("transaction_date"))
+        updated = _and_next(new_updates.select(*SHELF, _slot("last_updated")), step=-1)
+        with cached(sold.union(updated).dropna().distinct()) as touched:
+            found = match_stock_updates(
+                _rows_in(sales, "transaction_date", touched),
+                _rows_in(updates, "last_updated", _and_next(touched, step=1)),
+            )
+            days, changed = _days_of(touched, matches), applied.changes
+            upsert(matches, of_batch(found, batch_id), [SALES.key], withdrawn=changed, within=days)
 
     both = union_all([mirror.decisions(), _distinct_updates(inventory_log)])
     return StreamJob([on_each_batch(both, handle, lake, "stock_matches", every)], matches.read_rows)
@@ -111,12 +108,36 @@ def sale_stock_matches(
     return job.finish()
 
 
+def _slot(moment: str) -> Column:
+    return time_slot(moment, MATCH_WINDOW).alias("slot")
+
+
+def _and_next(slots: DataFrame, step: int) -> DataFrame:
+    return slots.withColumn("slot", F.explode(F.array("slot", F.col("slot") + step)))
+
+
+def _days_of(slots: DataFrame, table: Table) -> set[str]:
+    """The table's day folders for some slots. No slot runs over midnight."""
+    day = next(iter(table.partitions))
+    start = F.timestamp_micros(F.col("slot") * micros(MATCH_WINDOW))
+    return folders_of(slots.select(F.to_date(start).alias(day)), day)
+
+
+def _rows_in(table: Table, moment: str, slots: DataFrame) -> DataFrame:
+    rows = table.read(_days_of(slots, table)).select("*", _slot(moment))
+    return screened_join(rows, slots, slots.columns, "left_semi")
+
+
 def _distinct_updates(inventory_log: DataFrame) -> DataFrame:
+    """Each update when it first comes. An aggregation merges its copies before the shuffle."""
+    update = [INVENTORY.key, *SHELF, "last_updated"]
     return (
         decode_changes(inventory_log, INVENTORY)
         .where(F.col("change_type") == UPSERT)
-        .select(INVENTORY.key, *SHELF, "last_updated")
+        .select(*update, batch_time().alias("arrived"))
         .dropna()
-        .dropDuplicates()
-        .select(F.struct("*").alias("update"))
+        .groupBy(*update)
+        .agg(F.min("arrived").alias("first_arrived"))
+        .where(F.col("first_arrived") == batch_time())
+        .select(F.struct(*update).alias("update"))
     )

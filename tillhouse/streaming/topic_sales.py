@@ -6,8 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.latest import latest_loaded
+from tillhouse.operators.screening import possible_matches
+from tillhouse.operators.upsert import greatest_time, later_than, upsert
 from tillhouse.plans.facts import enrich_sales
-from tillhouse.sources.lake import Lake
+from tillhouse.schemas import CUSTOMERS, LOADED_AT
+from tillhouse.sources.lake import Lake, monthly
 from tillhouse.sources.master import Dimensions
 from tillhouse.sources.raw import RawData
 from tillhouse.streaming.mirror import BY_SALE_DATE_AND_BATCH, Feed, Mirror
@@ -24,11 +28,21 @@ def start_sales_ingest(topic: DataFrame, lake: Lake, every: timedelta | None = N
 def start_live_facts(
     topic: DataFrame, dimensions: Dimensions, lake: Lake, every: timedelta | None = None
 ) -> StreamJob:
-    """Keep a fact table of the topic's sales, each enriched as it arrives."""
+    """Keep a fact table of the topic's sales, each enriched as it arrives.
+
+    Tiers come from a narrow table, which changes only when new customer loads have come.
+    """
     table = lake.table("marts", "live_fact_sales", BY_SALE_DATE_AND_BATCH)
+    tiers = lake.table("streams", "current_tiers", monthly(LOADED_AT))
+    key = [CUSTOMERS.key]
 
     def enrich(sales: DataFrame) -> DataFrame:
-        return enrich_sales(sales, dimensions.master, dimensions.customers)
+        loads = later_than(dimensions.staging(CUSTOMERS), LOADED_AT, tiers.marks().get("loads"))
+        if (newest := greatest_time(loads, LOADED_AT)) is not None or not tiers.exists():
+            upsert(tiers, latest_loaded(loads.select(*key, "loyalty_tier", LOADED_AT), *key), key)
+            tiers.set_marks({"loads": newest})
+        buyers = possible_matches(tiers.read(), sales, key)
+        return enrich_sales(sales, dimensions.master, buyers)
 
     query = Mirror(Feed.of_sales_topic(topic), table, lake, shape=enrich).start(every)
     return StreamJob([query], table.read_rows)

@@ -1,8 +1,8 @@
 """Group streamed sales into store visits per customer.
 
-Visits are cut per day, so a batch recomputes only the days of its sales. The few pieces near
-midnight are joined night by night. Only visits that last from one midnight to the next, like those
-of a house account in the web shop, are joined beyond that, from one row per night.
+Visits are cut per day, so a batch recomputes only the days of the visitors that it touches. The few
+pieces near midnight are joined night by night. Only visits that last from one midnight to the next,
+like those of a house account in the web shop, are joined beyond that, from one row per night.
 """
 
 from __future__ import annotations
@@ -16,24 +16,25 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import micros, micros_between, sale_date, time_slot
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.reuse import cached
+from tillhouse.operators.upsert import upsert
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.table import folders_of
+from tillhouse.sources.table import Table, folders_of
 from tillhouse.streaming.mirror import (
     BY_SALE_DATE_AND_BATCH,
     AppliedBatch,
     Feed,
     Mirror,
-    rows_of_days,
+    rows_like,
 )
-from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.runner import BY_BATCH, StreamJob, of_batch
 
 # A longer pause than this starts a new visit.
 VISIT_GAP = timedelta(minutes=30)
 
 _VISITOR = ["customer_id", "store_id"]
-_BY_VISIT_DATE = {"sale_date": "to_date(visit_start)"}
+_BY_VISIT_DATE = {"sale_date": "to_date(visit_start)", **BY_BATCH}
 _BY_NIGHT = {"goes_on": "goes_on", "night": "night"}
 _WHOLE, _GOING_ON = "goes_on=0", "goes_on=1"
 
@@ -88,32 +89,37 @@ def start_visits(topic: DataFrame, lake: Lake, every: timedelta | None = None) -
     night_visits = lake.table("gold", "customer/night_visits", _BY_NIGHT)
     long_visits = lake.table("gold", "customer/long_visits")
 
-    def recompute_days(days: DataFrame) -> None:
+    def replace(table: Table, visits: DataFrame, touched: DataFrame, folders: set[str]) -> None:
+        upsert(table, visits, touched.columns, withdrawn=touched, within=folders)
+
+    def recompute_days(days: DataFrame, batch_id: int) -> None:
         folders, at_night = folders_of(days, "sale_date"), _midnights_reached() > 0
-        with cached(visits_within_days(sales.read(folders))) as pieces:
+        pieces = of_batch(visits_within_days(rows_like(sales, days, days.columns)), batch_id)
+        with cached(pieces):
             writes = [
-                partial(day_visits.overwrite_partitions, pieces.where(~at_night), folders),
-                partial(night_pieces.overwrite_partitions, pieces.where(at_night), folders),
+                partial(replace, day_visits, pieces.where(~at_night), days, folders),
+                partial(replace, night_pieces, pieces.where(at_night), days, folders),
             ]
             side_by_side(lake.spark, writes)
 
     def recompute_nights(nights: DataFrame) -> None:
-        around = nights.select(F.explode(F.array(F.date_sub("night", 1), "night")))
-        joined = visits_within_nights(rows_of_days(night_pieces, around))
+        both_days = F.explode(F.array(F.date_sub("night", 1), "night")).alias("sale_date")
+        around = nights.select(*_VISITOR, both_days)
+        joined = visits_within_nights(rows_like(night_pieces, around, around.columns))
         names = folders_of(nights, "night")
-        folders = [f"{kind}/{name}" for kind in (_WHOLE, _GOING_ON) for name in names]
-        night_visits.overwrite_partitions(joined.join(nights, "night", "left_semi"), folders)
+        folders = {f"{kind}/{name}" for kind in (_WHOLE, _GOING_ON) for name in names}
+        replace(night_visits, joined.join(nights, nights.columns, "left_semi"), nights, folders)
 
     def recompute(batch: AppliedBatch) -> None:
-        days = batch.homes.dropna()
-        recompute_days(days)
-        both_ends = F.array("sale_date", F.date_add("sale_date", 1))
-        recompute_nights(days.select(F.explode(both_ends).alias("night")))
+        with cached(batch.changes.select(*_VISITOR, sale_date()).dropna().distinct()) as days:
+            recompute_days(days, batch.batch_id)
+            both_ends = F.array("sale_date", F.date_add("sale_date", 1))
+            recompute_nights(days.select(*_VISITOR, F.explode(both_ends).alias("night")))
         long_visits.overwrite(join_adjacent(night_visits.read([_GOING_ON]), _VISITOR))
 
     def all_visits() -> DataFrame:
-        overnight = night_visits.read([_WHOLE]).drop(*_BY_NIGHT)
-        return union_all([day_visits.read_rows(), overnight, long_visits.read()])
+        parts = [day_visits.read(), night_visits.read([_WHOLE]), long_visits.read()]
+        return union_all(parts).select(*parts[-1].columns)
 
     query = Mirror(Feed.of_sales_topic(topic), sales, lake).start(every, then=recompute)
     return StreamJob([query], all_visits)

@@ -1,84 +1,128 @@
-"""Time windows over the sales topic, aggregated in Spark's state store."""
+"""Time windows over the sales topic: closed hours, feed health and distinct counts."""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import micros, micros_between, sale_hour, whole_spans
+from tillhouse.functions.dates import micros, micros_between, sale_hour, time_slot, whole_spans
 from tillhouse.functions.sketches import estimated_distinct
+from tillhouse.operators.reuse import cached
 from tillhouse.operators.upsert import upsert
 from tillhouse.schemas import SALES
-from tillhouse.sources.lake import Lake, monthly
+from tillhouse.session import side_by_side
+from tillhouse.sources.lake import BY_SALE_DATE, Lake, monthly
 from tillhouse.sources.master import Dimensions
-from tillhouse.sources.messages import RECORD, decode_sales, each_record_once
+from tillhouse.sources.messages import RECORD, decode_sales
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.table import Table
-from tillhouse.streaming.runner import StreamJob, on_each_batch, set_aside, start
+from tillhouse.streaming.deliveries import first_deliveries
+from tillhouse.streaming.runner import BY_BATCH, StreamJob, of_batch, on_each_batch
+from tillhouse.streaming.totals import add_to_totals
 
 HOUR = timedelta(hours=1)
 ALLOWED_LATENESS = timedelta(hours=1)
 
+_BEFORE_ALL_HOURS = -(2**62)
+
+
+class ClosedHours:
+    """Hourly totals that are written once, the sales still waiting, and the records set aside.
+
+    Spark's own watermark would discard late records without a trace, so the first open hour is
+    kept in a table. Each step writes the folder of its batch and can be repeated.
+    """
+
+    def __init__(self, lake: Lake) -> None:
+        self.lake = lake
+        self.totals = lake.table("gold", "sales/closed_hours", BY_BATCH)
+        self.set_aside = lake.table("quarantine", "closed_hours_set_aside", BY_BATCH)
+        self.waiting = lake.table("streams", "closed_hours_sales", {**BY_SALE_DATE, **BY_BATCH})
+        self._progress = lake.table("streams", "closed_hours_progress")
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """File a batch of decoded records, and close the hours that its sales have left behind."""
+        hour, accepted = time_slot("transaction_date", HOUR), F.col("reason").isNull()
+        first_open = self._first_open_hour(batch_id)
+        records = first_deliveries(batch, batch_id, self.lake, "closed_hours").withColumn(
+            "reason", _fault().when(hour < first_open, "hour_closed")
+        )
+        with cached(records):
+            sales = records.where(accepted).select(*SALES.columns)
+            others = records.where(~accepted).select(*RECORD, "msg_time", "msg_value", "reason")
+            reached = time_slot(F.max("transaction_date") - F.lit(ALLOWED_LATENESS), HOUR)
+            steps = [
+                sales.agg(F.greatest(reached, F.lit(first_open))).first,
+                partial(self.waiting.overwrite_partitions, of_batch(sales, batch_id)),
+                partial(self.set_aside.overwrite_partitions, of_batch(others, batch_id)),
+            ]
+            (next_open,), *_ = side_by_side(self.lake.spark, steps)
+        if next_open > first_open or not self.totals.exists():
+            self._close(first_open, next_open, batch_id)
+
+    def _first_open_hour(self, batch_id: int) -> int:
+        """The number of the first hour that was open before the batch."""
+        self._progress.recover()
+        last = self._progress.read().first() if self._progress.exists() else None
+        if last is None:
+            return _BEFORE_ALL_HOURS
+        return last.before if last.batch_id == batch_id else last.after
+
+    def _close(self, first: int, stop: int, batch_id: int) -> None:
+        if not self.totals.present([f"batch_id={batch_id}"]):
+            closing = time_slot("transaction_date", HOUR).between(first, stop - 1)
+            hours = self.waiting.read_rows().where(closing).distinct().groupBy(sale_hour(), "store_id")
+            totals = hours.agg(
+                F.count("*").alias("sale_count"),
+                F.sum("quantity").alias("units_sold"),
+                F.sum("total_amount").alias("revenue"),
+            )
+            self.totals.overwrite_partitions(of_batch(totals, batch_id))
+        moved = self.lake.spark.sql(f"SELECT 0 AS id, {first}L AS before, {stop}L AS after")
+        upsert(self._progress, of_batch(moved, batch_id), ["id"])
+        # The newest sale is in an open hour, so all days before the last two are closed.
+        if past := self.waiting.location.find("sale_date=*")[:-2]:
+            self.waiting.overwrite_partitions(self.waiting.read(partitions=[]), past)
+
 
 def start_closed_hours(topic: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamJob:
     """Append each store's totals of an hour once, when sales an hour past its end have come.
 
-    Messages must arrive in the order in which they were sent. Those that are late, dated ahead,
-    undated or unreadable go to a side table and close nothing. State is kept for open hours only.
+    A record that is unreadable, undated, dated ahead, sent late, or delivered after its hour was
+    closed goes to a side table with that reason, and closes nothing. No record is lost.
     """
-    reason = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.col("transaction_date").isNull(), "undated")
-        .when(_delay() < 0, "dated_ahead")
-        .when(_delay() > micros(ALLOWED_LATENESS), "late")
-    )
-    records = decode_sales(topic).withColumn("reason", reason)
-    # The watermark runs on the end of a sale's hour. On the sale's own time it would discard a
-    # sale that is exactly as late as is allowed.
-    closing_delay = f"{(HOUR + ALLOWED_LATENESS).total_seconds():.0f} seconds"
-    hours = (
-        records.where(F.col("reason").isNull())
-        .select(*SALES.columns, (sale_hour() + F.lit(HOUR)).alias("hour_end"))
-        .withWatermark("hour_end", closing_delay)
-        .dropDuplicates()
-        .groupBy("hour_end", "store_id")
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.sum("quantity").alias("units_sold"),
-            F.sum("total_amount").alias("revenue"),
-        )
-        .select((F.col("hour_end") - F.lit(HOUR)).alias("sale_hour"), "*")
-        .drop("hour_end")
-    )
-    path = lake.path("gold", "sales/closed_hours")
-    others = records.where(F.col("reason").isNotNull()).select(*topic.columns, "reason")
-    queries = [
-        start(hours.writeStream.format("parquet").options(path=path), lake, "closed_hours", every),
-        set_aside(others, lake, "closed_hours_set_aside", every),
-    ]
-    return StreamJob(queries, lambda: lake.spark.read.schema(hours.schema).parquet(path))
+    hours = ClosedHours(lake)
+    records = decode_sales(topic).select(*RECORD, "msg_time", "msg_value", *SALES.columns)
+    query = on_each_batch(records, hours.take, lake, "closed_hours", every)
+    return StreamJob([query], hours.totals.read_rows)
 
 
 def start_feed_health(topic: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamJob:
     """Keep volume, unreadable messages and delay for hour-long windows five minutes apart."""
+    table = lake.table("quality", "feed_health", monthly("window_start"))
+    counts = {
+        "record_count": F.count("*"),
+        "unreadable_count": F.count_if(~F.col("readable")),
+        "late_count": F.count_if(F.col("delay") > ALLOWED_LATENESS.total_seconds()),
+    }
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        windows = (
+            first_deliveries(batch, batch_id, lake, "feed_health")
+            .groupBy(F.window("msg_time", "1 hour", "5 minutes"))
+            .agg(*[count.alias(name) for name, count in counts.items()], F.max("delay"))
+            .select("window.*", *counts, "max(delay)")
+            .toDF("window_start", "window_end", *counts, "max_delay_seconds")
+        )
+        keys = ["window_start", "window_end"]
+        add_to_totals(table, windows, keys, batch_id, maxima=["max_delay_seconds"])
+
     seconds = F.when(F.col("readable"), whole_spans(_delay(), timedelta(seconds=1)))
     records = decode_sales(topic).select(*RECORD, "msg_time", "readable", seconds.alias("delay"))
-    windows = (
-        each_record_once(records)
-        .groupBy(F.window("msg_time", "1 hour", "5 minutes"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(~F.col("readable")).alias("unreadable_count"),
-            F.count_if(F.col("delay") > ALLOWED_LATENESS.total_seconds()).alias("late_count"),
-            F.max("delay").alias("max_delay_seconds"),
-        )
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "*")
-        .drop("window")
-    )
-    table = lake.table("quality", "feed_health", monthly("window_start"))
-    return _keep_updated(table, windows, ["window_start"], lake, every)
+    query = on_each_batch(records, add, lake, "feed_health", every)
+    return StreamJob([query], lambda: table.read_rows().drop("batch_id"))
 
 
 def start_hourly_uniques(
@@ -96,7 +140,13 @@ def start_hourly_uniques(
         )
     )
     table = lake.table("gold", "sales/hourly_uniques", monthly("sale_hour"))
-    return _keep_updated(table, estimates, ["sale_hour", "region"], lake, every)
+
+    def store(updated: DataFrame, _: int) -> None:
+        months = table.partitions_of(updated)
+        upsert(table, updated, ["sale_hour", "region"], within=months, match_nulls=True)
+
+    query = on_each_batch(estimates, store, lake, "hourly_uniques", every)
+    return StreamJob([query], table.read_rows)
 
 
 def closed_hours(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -121,11 +171,10 @@ def _delay() -> Column:
     return micros_between("transaction_date", "msg_time")
 
 
-def _keep_updated(
-    table: Table, aggregates: DataFrame, keys: list[str], lake: Lake, every: timedelta | None
-) -> StreamJob:
-    def store(updated: DataFrame, _: int) -> None:
-        upsert(table, updated, keys, match_nulls=True)
-
-    query = on_each_batch(aggregates, store, lake, table.location.name, every)
-    return StreamJob([query], table.read_rows)
+def _fault() -> Column:
+    return (
+        F.when(F.col(SALES.key).isNull(), "unreadable")
+        .when(F.col("transaction_date").isNull(), "undated")
+        .when(_delay() < 0, "dated_ahead")
+        .when(_delay() > micros(ALLOWED_LATENESS), "late")
+    )

@@ -134,6 +134,14 @@ class _Maker:
             "max_stock_level": self.pick([100, 30, 11, 2**31 - 1, None]),
         }
 
+    def delivery(self) -> dict:
+        units = {name: self.pick(QUANTITIES) for name in ("units_ordered", "units_received")}
+        times = {"ordered_at": self.time(), "received_at": self.time()}
+        return {"delivery_id": self.pick(range(400)), **self.stock(), **units, **times}
+
+    def count(self) -> dict:
+        return {"count_id": self.pick(range(400)), **self.stock(), "counted_at": self.time()}
+
     def with_repeats(self, records: list[dict]) -> list[dict]:
         records = records + self.random.choices(records[:20], k=len(records) // 5)
         self.random.shuffle(records)
@@ -220,6 +228,8 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         "sales_topic": make.logged(topic + [dict(resent) for resent in topic[:50]]),
         "sales_cdc": make.logged([make.row_change(make.sale(150)) for _ in range(400)]),
         "inventory_cdc": make.logged([make.row_change(make.stock()) for _ in range(400)]),
+        "deliveries": make.staged([make.delivery() for _ in range(700)]),
+        "stock_counts": make.staged([make.count() for _ in range(700)]),
     }
 
 

@@ -126,9 +126,11 @@ def tiers_at_sale(
 
 
 def count_tier_moves(customer_staging: DataFrame) -> DataFrame:
-    """Per month, the customers who ended it in another tier than they began it, however spelt.
+    """Per month, the customers who came, or who ended it in another tier, however spelt.
 
-    Null stands for no known tier, so new customers come from it.
+    The ``move`` of a customer's first month is ``joined``, in the month of registration, if that
+    is not before the month of the very first load; otherwise it is ``opening_balance``. Later moves
+    are ``rose``, ``fell``, ``tier_lost`` and ``tier_found``, where null is no known tier.
     """
     month = F.trunc(F.to_date(LOADED_AT), "month")
     closing = first_per_key(
@@ -136,18 +138,31 @@ def count_tier_moves(customer_staging: DataFrame) -> DataFrame:
     )
     tier = folded("loyalty_tier")
     # A customer has one row per month here, which bounds this window.
-    before = F.lag("to_tier").over(Window.partitionBy("customer_id").orderBy("month"))
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    registered = F.trunc(F.to_date("registration_date"), "month")
+    joined = F.col("is_first") & (registered >= customer_staging.agg(F.min(month)).scalar())
 
     def level(column: str) -> Column:
         return F.array_position(F.lit(list(TIERS)), F.col(column)).cast("int")
 
+    steps_up = level("to_tier") - level("from_tier")
+    move = (
+        F.when(joined, "joined")
+        .when(F.col("is_first"), "opening_balance")
+        .when(F.col("to_tier").isNull(), "tier_lost")
+        .when(F.col("from_tier").isNull(), "tier_found")
+        .when(steps_up > 0, "rose")
+        .otherwise("fell")
+    )
     return (
         closing.withColumn("to_tier", F.when(tier.isin(*TIERS), tier))
-        .withColumn("from_tier", before)
-        .where("from_tier IS DISTINCT FROM to_tier")
-        .groupBy("month", "from_tier", "to_tier")
+        .withColumn("from_tier", F.lag("to_tier").over(by_month))
+        .withColumn("is_first", F.lag("month").over(by_month).isNull())
+        .where("is_first OR from_tier IS DISTINCT FROM to_tier")
+        .withColumns({"move": move, "month": F.least("month", F.when(joined, registered))})
+        .groupBy("month", "move", "from_tier", "to_tier")
         .agg(F.count("*").alias("customers"))
-        .withColumn("steps_up", level("to_tier") - level("from_tier"))
+        .withColumn("steps_up", steps_up)
     )
 
 

@@ -1,13 +1,12 @@
 -- uses: shelf_demand, trading_days
-WITH mornings AS (
-    SELECT store_id, product_id, day, quantity <= 0 AS empty
-    FROM inventory_staging JOIN trading_days ON last_updated::DATE < day
+WITH records AS (
+    SELECT * FROM inventory_staging JOIN trading_days ON last_updated::DATE < day
     WHERE quantity IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY store_id, product_id, day
-        ORDER BY last_updated DESC, _etl_loaded_at DESC, inventory_id DESC
+        PARTITION BY inventory_id, day ORDER BY last_updated DESC, _etl_loaded_at DESC
     ) = 1
 ),
+mornings AS (SELECT store_id, product_id, day, sum(quantity) <= 0 AS empty FROM records GROUP BY ALL),
 shelves AS (
     SELECT store_id, product_id, count(*) FILTER (empty) AS empty_days,
            coalesce(sum(units) FILTER (empty), 0)::BIGINT AS units_on_empty_days,

@@ -20,13 +20,28 @@ from tillhouse.sources.raw import RawData
 _LAST_EIGHT_WEEKS = Period.ending(TRADING_DAYS.last, 56)
 
 
-def measure_turnover(facts: DataFrame, daily_stock: DataFrame, period: Period) -> DataFrame:
-    """Each store's monthly cost of goods sold and profit, as yearly multiples of its mean stock."""
-    sold = facts.where(period.contains("transaction_date")).groupBy("store_id", sale_month())
-    sold = sold.agg(
-        F.sum(F.col("quantity") * F.col("unit_cost")).alias("cost"),
-        F.sum(gross_profit()).alias("profit"),
+def measure_turnover(
+    facts: DataFrame, staging: DataFrame, master: MasterData, period: Period
+) -> DataFrame:
+    """Each store's monthly cost of goods sold and profit, as yearly multiples of its mean stock.
+
+    Stock is known only for shelves with a stock record, so a sale counts from the day of its
+    shelf's first reading. The cost of the other sales is shown as ``uncovered_cost``.
+    """
+    first_reading = F.min(F.to_date("last_updated")).alias("recorded_from")
+    recorded = staging.dropna(subset="quantity").groupBy(*SHELF).agg(first_reading)
+    covered = (F.col("recorded_from") <= F.to_date("transaction_date")).eqNullSafe(True)
+    cost = F.col("quantity") * F.col("unit_cost")
+    sold = (
+        lookup(facts.where(period.contains("transaction_date")), recorded, SHELF)
+        .groupBy("store_id", sale_month())
+        .agg(
+            F.sum(F.when(covered, cost)).alias("cost"),
+            F.sum(F.when(~covered, cost)).alias("uncovered"),
+            F.sum(F.when(covered, gross_profit())).alias("profit"),
+        )
     )
+    daily_stock = closing_stock(staging, master, period)
     held = daily_stock.groupBy("store_id", F.trunc("stock_date", "month").alias("sale_month")).agg(
         F.count("*").alias("days"), exact_mean("stock_value").alias("mean_stock_value")
     )
@@ -38,6 +53,7 @@ def measure_turnover(facts: DataFrame, daily_stock: DataFrame, period: Period) -
     return held.join(sold, ["store_id", "sale_month"], "left").select(
         *held.columns,
         F.zeroifnull("cost").cast("decimal(32,2)").alias("cost_of_goods"),
+        F.zeroifnull("uncovered").cast("decimal(32,2)").alias("uncovered_cost"),
         per_year("cost").alias("turns_per_year"),
         per_year("profit").alias("return_on_stock"),
     )
@@ -48,7 +64,8 @@ def estimate_lost_sales(
 ) -> DataFrame:
     """What each shelf would have sold besides on the days that it began empty.
 
-    Its demand is taken from the days that it began with stock. Without any there is no estimate.
+    A shelf's stock is the sum of the latest readings of its records. Its demand is taken from the
+    days that it began with stock. Without any there is no estimate.
     """
 
     def total(name: str, empty: bool) -> Column:
@@ -108,8 +125,7 @@ def review_minimum_levels(
 def stock_turnover(spark: SparkSession, data_dir: str, period: Period = TRADING_DAYS) -> DataFrame:
     """How often each store sells through its stock, and what the money tied up in it earns."""
     raw = RawData(spark, data_dir)
-    daily_stock = closing_stock(raw.staging(INVENTORY), raw.master, period)
-    return measure_turnover(raw.facts, daily_stock, period)
+    return measure_turnover(raw.facts, raw.staging(INVENTORY), raw.master, period)
 
 
 def stockout_lost_sales(
@@ -142,18 +158,28 @@ def _daily_units(sales: DataFrame, period: Period) -> DataFrame:
 def _shelf_days(sales: DataFrame, staging: DataFrame, period: Period) -> DataFrame:
     """A shelf's days with a sale or new ``opening`` stock, each with the ``days`` to the next.
 
-    A shelf has at most two rows per day of the period here, which bounds the window.
+    A reading is booked on the morning after it and reversed when it is replaced. Records and
+    shelves have at most one row per day of the period here, which bounds the windows.
     """
     opens = F.greatest(F.date_add(F.to_date("last_updated"), 1), F.lit(period.first))
-    readings = staging.dropna(subset=[*SHELF, "last_updated", "quantity"]).withColumn("day", opens)
-    last_first = [F.desc("last_updated"), F.desc(LOADED_AT), F.desc("inventory_id")]
-    openings = first_per_key(readings.where(period.contains("day")), [*SHELF, "day"], last_first)
-    events = union_all([openings.select(*SHELF, "day", "quantity"), _daily_units(sales, period)])
-    in_order = Window.partitionBy(*SHELF).orderBy("day", F.isnull("quantity"))
+    readings = staging.dropna(subset=["last_updated", "quantity"]).withColumn("day", opens)
+    last_first = [F.desc("last_updated"), F.desc(LOADED_AT)]
+    mornings = first_per_key(readings.where(period.contains("day")), [INVENTORY.key, "day"], last_first)
+    replaced_on = F.lead("day").over(Window.partitionBy(INVENTORY.key).orderBy("day"))
+
+    def booking(on: str, sign: int) -> Column:
+        stock = (sign * F.col("quantity").cast("bigint")).alias("stock")
+        return F.struct(F.col(on).alias("day"), F.lit(sign).alias("records"), stock)
+
+    bookings = mornings.withColumn("replaced_on", replaced_on).select(
+        *SHELF, F.inline(F.array(booking("day", 1), booking("replaced_on", -1)))
+    )
+    events = union_all([bookings.dropna(), _daily_units(sales, period)]).groupBy(*SHELF, "day")
+    in_order = Window.partitionBy(*SHELF).orderBy("day")
     next_day = F.coalesce(F.lead("day").over(in_order), F.lit(period.day_after))
-    return events.select(
+    return events.agg(*[F.sum(name).alias(name) for name in ("records", "stock", "units")]).select(
         *SHELF,
         "units",
-        F.last("quantity", ignorenulls=True).over(in_order).alias("opening"),
+        F.when(F.sum("records").over(in_order) > 0, F.sum("stock").over(in_order)).alias("opening"),
         F.datediff(next_day, "day").alias("days"),
     )

@@ -14,21 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import JOBS
 from tillhouse.maintenance.catalog_sync import sync_partitions
 from tillhouse.maintenance.compaction import compact, compact_lake, file_statistics, fold_batches
+from tillhouse.maintenance.erasure import erase_customers
 from tillhouse.maintenance.retention import clean_up
-from tillhouse.options import add_job_options, job_arguments, utc_time
+from tillhouse.options import add_job_options, job_arguments, key_and_value, utc_time
 from tillhouse.periods import Period, nightly_run_time
-from tillhouse.plans.daily_summary import refresh_stale_days, summary_table
-from tillhouse.plans.facts import fact_table
+from tillhouse.plans.daily_summary import refresh_stale_days
 from tillhouse.plans.nightly import NightlyRun, run_nightly
 from tillhouse.session import build_session, changed_settings, temporary_work_area
 from tillhouse.sources.database import ShopDatabase
 from tillhouse.sources.kafka import KafkaTopic
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw import WAREHOUSE, RawData
+from tillhouse.sources.raw import TABLE_NAME, WAREHOUSE, RawData
 from tillhouse.sources.table import Table
 from tillhouse.streaming import (
     alerts,
     change_logs,
+    evolution,
     hourly,
     landing,
     stock_match,
@@ -48,6 +49,7 @@ STREAMS = {
     "current_sales": (change_logs.start_current_sales, "sales_cdc"),
     "live_inventory": (change_logs.start_live_inventory, "inventory_cdc", _DIMENSIONS),
     "live_daily_summary": (change_logs.start_live_daily_summary, "sales_cdc", _DIMENSIONS),
+    "evolving_sales": (evolution.start_evolving_sales, "sales_cdc"),
     "stock_alerts": (alerts.start_stock_alerts, "inventory_cdc"),
     "closed_hours": (windows.start_closed_hours, "sales_topic"),
     "feed_health": (windows.start_feed_health, "sales_topic"),
@@ -74,7 +76,7 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job over the raw tables, and show or save its result."""
     spark, job = build_session(), JOBS[options.job]
-    with temporary_work_area(spark), changed_settings(spark, _warehouse(options)):
+    with temporary_work_area(spark), changed_settings(spark, _input_settings(options)):
         result = job(spark, options.data, **job_arguments(options, job))
         if options.output:
             result.write.parquet(options.output)
@@ -85,39 +87,48 @@ def _run(options: argparse.Namespace) -> None:
 def _nightly(options: argparse.Namespace) -> None:
     """Run the nightly job for one business day."""
     spark = build_session()
-    raw = RawData(spark, options.data)
-    source = ShopDatabase(spark, options.jdbc_url) if options.jdbc_url else raw
+    source = raw = _raw(spark, options)
+    if options.jdbc_url:
+        properties, tables = dict(options.option), dict(options.table)
+        source = ShopDatabase(spark, options.jdbc_url, properties, tables=tables)
     days = Period.through(options.day) if options.backfill else Period.day(options.day)
     run = NightlyRun(days, options.run_time or nightly_run_time(options.day))
     lake = Lake(spark, options.lake)
     run_nightly(source, raw.master, lake, run)
     if options.restate:
-        refresh_stale_days(summary_table(lake), fact_table(lake))
+        with temporary_work_area(spark):
+            refresh_stale_days(lake)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     start, *needs = STREAMS[options.job]
-    if options.records_per_file:
-        if "records_per_file" not in inspect.signature(start).parameters:
-            raise SystemExit(f"{options.job} writes no hourly folders.")
-        start = partial(start, records_per_file=options.records_per_file)
+    for name in ("records_per_file", "baseline"):
+        if value := getattr(options, name):
+            if name not in inspect.signature(start).parameters:
+                raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}.")
+            start = partial(start, **{name: value})
     spark = build_session()
-    with changed_settings(spark, _warehouse(options)):
-        raw = RawData(spark, options.data)
-    inputs = [raw if need == _DIMENSIONS else _log(spark, options, need) for need in needs]
+    raw = _raw(spark, options)
+    inputs = [raw if need == _DIMENSIONS else _log(raw, options, need) for need in needs]
     every = timedelta(seconds=options.every) if options.every else None
     start(*inputs, Lake(spark, options.lake), every).wait()
 
 
-def _warehouse(options: argparse.Namespace) -> dict[str, str]:
-    return {WAREHOUSE: options.warehouse} if options.warehouse else {}
+def _input_settings(options: argparse.Namespace) -> dict[str, str]:
+    settings = {f"{TABLE_NAME}.{name}": own for name, own in options.table}
+    return settings | ({WAREHOUSE: root} if (root := vars(options).get("warehouse")) else {})
 
 
-def _log(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame:
+def _raw(spark: SparkSession, options: argparse.Namespace) -> RawData:
+    with changed_settings(spark, _input_settings(options)):
+        return RawData(spark, options.data)
+
+
+def _log(raw: RawData, options: argparse.Namespace, name: str) -> DataFrame:
     if options.kafka:
-        return KafkaTopic(options.kafka, name).stream(spark)
-    return RawData(spark, options.data).stream(name, options.files_per_batch)
+        return KafkaTopic(options.kafka, raw.names[name], dict(options.option)).stream(raw.spark)
+    return raw.stream(name, options.files_per_batch)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -141,6 +152,15 @@ def _expire(options: argparse.Namespace) -> None:
     clean_up(Table.open(build_session(), options.table), options.today, options.days).show()
 
 
+def _erase(options: argparse.Namespace) -> None:
+    """Erase customers from all tables of an idle lake, and make their sales anonymous."""
+    spark = build_session()
+    with temporary_work_area(spark):
+        erased = erase_customers(Lake(spark, options.lake), spark.read.parquet(options.customers))
+    for table, count in erased.items():
+        print(f"{count:12} rows erased in {table.location}")
+
+
 def _sync(options: argparse.Namespace) -> None:
     """Bring a catalog table's partitions in line with its folders."""
     sync_partitions(build_session(), options.name).show()
@@ -150,8 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(required=True)
 
-    data, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    data, warehouse, connector = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     data.add_argument("--data", required=True, help="folder of the raw tables")
+    pairs = {"action": "append", "default": [], "type": key_and_value}
+    data.add_argument("--table", **pairs, metavar="NAME=YOURS", help="rename a raw table or topic")
+    connector.add_argument("--option", **pairs, metavar="KEY=VALUE", help="for JDBC or Kafka")
     warehouse.add_argument("--warehouse", help="lake from which to read loads and current rows")
 
     def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -167,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument("--output", help="new folder for the result as Parquet")
         add_job_options(run, job)
 
-    nightly = command(_nightly, data)
+    nightly = command(_nightly, data, connector)
     nightly.add_argument("--lake", required=True, help="storage root")
     nightly.add_argument("--day", required=True, type=date.fromisoformat)
     nightly.add_argument("--backfill", action="store_true", help="also cover all earlier days")
@@ -175,12 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--run-time", type=utc_time, help="default: 02:00 UTC on the next day")
     nightly.add_argument("--jdbc-url", help="read the shop database instead of its exports")
 
-    stream = command(_stream, data, warehouse)
+    stream = command(_stream, data, warehouse, connector)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--lake", required=True, help="storage root")
     stream.add_argument("--every", type=int, metavar="SECONDS")
     stream.add_argument("--files-per-batch", type=int, help="most log files in one micro-batch")
     stream.add_argument("--records-per-file", type=int, help="size of the hourly folders' files")
+    stream.add_argument("--baseline", nargs="+", metavar="FIELD:TYPE:OPTIONAL", help="first schema")
     stream.add_argument("--kafka", metavar="SERVERS", help="read topics named like the raw logs")
 
     merge = command(_compact)
@@ -198,5 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     expire.add_argument("--today", required=True, type=date.fromisoformat)
     expire.add_argument("--days", required=True, type=int, help="days to keep")
 
+    erase = command(_erase)
+    erase.add_argument("lake", help="storage root")
+    erase.add_argument("customers", help="Parquet table with a column customer_id")
+
     command(_sync).add_argument("name", help="DATABASE.TABLE")
     return parser

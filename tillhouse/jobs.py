@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import (
+    back_room,
     baskets,
     customers,
     estimates,
@@ -43,6 +44,7 @@ from tillhouse.sources import messages, publisher, store_locations
 from tillhouse.streaming import (
     alerts,
     change_logs,
+    evolution,
     hourly,
     landing,
     stock_match,
@@ -55,6 +57,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         nightly.nightly_summary,
+        nightly.audited_nights,
         warehouse.build_warehouse,
         bronze.set_up_bronze,
         bronze.extract_sales_days,
@@ -92,6 +95,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         change_logs.current_sales,
         change_logs.live_inventory,
         change_logs.live_daily_summary,
+        evolution.evolving_sales,
         alerts.stock_alerts,
         windows.closed_hours,
         windows.feed_health,
@@ -138,6 +142,8 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         stock_performance.stock_turnover,
         stock_performance.stockout_lost_sales,
         stock_performance.reorder_points,
+        back_room.stock_shrinkage,
+        back_room.delivery_lead_times,
         estimates.rolling_customer_reach,
         estimates.sale_amount_quantiles,
         estimates.sales_heavy_hitters,

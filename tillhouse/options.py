@@ -31,6 +31,12 @@ def hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def key_and_value(text: str) -> tuple[str, str]:
+    """The two sides of ``KEY=VALUE``. The value may hold further equals signs."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # For each type of parameter, how its text is read and what the help calls it.
 _READERS: dict[type, tuple[Callable[[str], Any], str]] = {
     str: (str, "TEXT"),

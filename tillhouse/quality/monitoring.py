@@ -11,6 +11,9 @@ from tillhouse.functions.dates import sale_date
 from tillhouse.functions.measures import ratio
 from tillhouse.functions.text import names_where
 from tillhouse.operators.conform import conform
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.latest import latest_loaded
+from tillhouse.operators.screening import possible_matches
 from tillhouse.periods import TRADING_DAYS, Period
 from tillhouse.schemas import LOADED_AT, SALES
 from tillhouse.sources.lake import Lake
@@ -84,8 +87,15 @@ def silent_runs(sales: DataFrame, stores: DataFrame, period: Period) -> DataFram
     )
 
 
-def disagreements(source: DataFrame, warehouse: DataFrame, since: datetime) -> DataFrame:
-    """The sales, dated from ``since`` on either side, that one side lacks or holds otherwise."""
+def disagreements(source: DataFrame, staging: DataFrame, since: datetime) -> DataFrame:
+    """The sales, dated from ``since`` on either side, that one side lacks or holds otherwise.
+
+    Older sales are screened out in the scan, and are neither deduplicated nor joined.
+    """
+    is_recent = F.col("transaction_date") >= F.lit(since)
+    recent = union_all(sales.where(is_recent).select(SALES.key) for sales in (source, staging))
+    source, staging = (possible_matches(sales, recent, [SALES.key]) for sales in (source, staging))
+    warehouse = latest_loaded(staging, SALES.key)
 
     def packed(sales: DataFrame, side: str) -> DataFrame:
         return sales.select(SALES.key, F.struct(*compared).alias(side))
@@ -133,4 +143,4 @@ def source_reconciliation(
 ) -> DataFrame:
     """The sales on which the shop database and the warehouse disagree, row by row."""
     raw = RawData(spark, data_dir)
-    return disagreements(raw.export(SALES), raw.sales, since)
+    return disagreements(raw.export(SALES), raw.staging(SALES), since)

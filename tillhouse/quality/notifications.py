@@ -6,7 +6,9 @@ delivers mail or pages reads the rows that were raised or resolved at the time o
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tillhouse.periods import NOW, Period
 from tillhouse.quality.completeness import arrivals
 from tillhouse.quality.declared import check_raw_tables
 from tillhouse.quality.monitoring import BASELINE_DAYS, silent_runs, with_volume_alerts
-from tillhouse.schemas import LOADED_AT, SALES
+from tillhouse.schemas import ENTITIES, LOADED_AT, SALES, Entity
 from tillhouse.sources.lake import Lake, monthly
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.table import NULL_PARTITION, Table
@@ -26,17 +28,32 @@ _FINDING = ["check_name", "subject"]
 _UNRESOLVED = [f"month={NULL_PARTITION}"]
 
 
+class Load(NamedTuple):
+    """The rows of one business day that are due in an entity's staging table."""
+
+    entity: Entity
+    day: date
+
+
 def outbox_table(lake: Lake) -> Table:
     """The stored notifications, filed by the month in which they were resolved."""
     return lake.table("quality", "notifications", monthly("resolved_at"))
 
 
-def findings_at(raw: RawData, now: datetime) -> DataFrame:
-    """Failed data tests, and what is amiss with the load of the business day before ``now``."""
+def findings_at(raw: RawData, now: datetime, open_loads: Collection[Load] = ()) -> DataFrame:
+    """Failed data tests, and what is amiss with the loads, from the rows loaded by ``now``.
+
+    Loads are judged for the business day before ``now``. Those of earlier days that were missing,
+    the ``open_loads``, are found again until their rows have come with a later load. A silent
+    store is one trouble from its first day without sales until it reports again.
+    """
+    raw = RawData(raw.spark, raw.folder, loaded_before=now + timedelta(microseconds=1))
     yesterday = Period.day(now.date() - timedelta(days=1))
+    older = [_still_missing(raw, *load) for load in open_loads if load.day < yesterday.first]
     checks = {
         "data_test": _failed_tests(raw, now),
-        "load_arrival": _overdue_loads(raw, yesterday),
+        "load_missing": union_all([_loads_that_are("missing", raw, yesterday), *older]),
+        "load_late": _loads_that_are("late", raw, yesterday),
         "load_volume": _volume_swing(raw, now.date()),
         "silent_store": _silent_stores(raw, yesterday),
     }
@@ -69,7 +86,7 @@ def quality_notifications(
 ) -> DataFrame:
     """Check tests, loads and stores, and announce each trouble once in an outbox table."""
     outbox = outbox_table(Lake(spark, lake_root))
-    update_outbox(outbox, findings_at(RawData(spark, data_dir), now), now)
+    update_outbox(outbox, findings_at(RawData(spark, data_dir), now, _open_loads(outbox)), now)
     return outbox.read_rows()
 
 
@@ -81,10 +98,35 @@ def _failed_tests(raw: RawData, now: datetime) -> DataFrame:
     )
 
 
-def _overdue_loads(raw: RawData, day: Period) -> DataFrame:
-    overdue = arrivals(raw, day).where("status IN ('missing', 'late')")
-    message = _sentence("The load of %s is %s.", "business_day", "status")
-    return overdue.select("table_name", message)
+def _open_loads(outbox: Table) -> list[Load]:
+    """At most one for each table and day."""
+    outbox.recover()
+    if not outbox.exists():
+        return []
+    subjects = outbox.read(_UNRESOLVED).where("check_name = 'load_missing'").select("subject")
+    entities = {entity.staging_table: entity for entity in ENTITIES}
+    named = (subject.split() for (subject,) in subjects.collect())
+    return [Load(entities[table], date.fromisoformat(day)) for table, day in named]
+
+
+def _loads_that_are(status: str, raw: RawData, day: Period) -> DataFrame:
+    found = arrivals(raw, day).where(F.col("status") == status)
+    return found.select(
+        _sentence("%s %s", "table_name", "business_day").alias("subject"),
+        _sentence("The load of %s is %s.", "business_day", "status").alias("message"),
+    )
+
+
+def _still_missing(raw: RawData, entity: Entity, day: date) -> DataFrame:
+    """A few stragglers don't make up for a load: its day needs half the rows of the days before."""
+    days = Period.ending(day, BASELINE_DAYS + 1)
+    rows = raw.staging(entity).where((F.col(LOADED_AT) >= days.first) & days.contains(entity.changed_at))
+    earlier_day = F.when(F.col(entity.changed_at) < day, F.to_date(entity.changed_at))
+    came = F.count_if(earlier_day.isNull())
+    too_few = (came == 0) | (2 * came * F.count_distinct(earlier_day) < F.count(earlier_day))
+    subject, message = f"{entity.staging_table} {day}", f"The load of {day} is missing."
+    found = rows.agg(too_few.alias("too_few")).where("too_few")
+    return found.select(F.lit(subject).alias("subject"), F.lit(message).alias("message"))
 
 
 def _volume_swing(raw: RawData, load_date: date) -> DataFrame:
@@ -96,7 +138,8 @@ def _volume_swing(raw: RawData, load_date: date) -> DataFrame:
     )
     alerting = F.col("volume_alert") & (F.col("load_date") == F.lit(load_date))
     message = _sentence("%s rows came where %s are usual.", "row_count", "floor(usual_rows)")
-    return with_volume_alerts(volumes).where(alerting).select(F.lit(SALES.staging_table), message)
+    subject = F.lit(f"{SALES.staging_table} {load_date - timedelta(days=1)}")
+    return with_volume_alerts(volumes).where(alerting).select(subject, message)
 
 
 def _silent_stores(raw: RawData, day: Period) -> DataFrame:

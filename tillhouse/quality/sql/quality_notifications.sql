@@ -4,10 +4,11 @@ WITH findings (check_name, subject, message) AS (
            concat(failing_rows, ' of ', checked_rows, ' rows fail.')
     FROM test_results WHERE NOT passed
     UNION ALL
-    SELECT 'load_arrival', table_name, concat('The load of 2024-03-03 is ', status, '.')
+    SELECT 'load_' || status, table_name || ' 2024-03-03',
+           concat('The load of 2024-03-03 is ', status, '.')
     FROM load_arrivals WHERE business_day = '2024-03-03' AND status IN ('missing', 'late')
     UNION ALL
-    SELECT 'load_volume', 'sales_staging',
+    SELECT 'load_volume', 'sales_staging 2024-03-03',
            concat(row_count, ' rows came where ', floor(usual_rows)::BIGINT, ' are usual.')
     FROM load_volumes WHERE load_date = '2024-03-04' AND volume_alert
     UNION ALL

@@ -111,6 +111,25 @@ STORE_COLUMNS = {
     "region": "string",
     "store_format": "string",
 }
+_BACK_ROOM_TIMES = {"last_updated": "timestamp", LOADED_AT: "timestamp"}
+DELIVERY_COLUMNS = {
+    "delivery_id": "bigint",
+    "product_id": "string",
+    "store_id": "bigint",
+    "units_ordered": "int",
+    "units_received": "int",
+    "ordered_at": "timestamp",
+    "received_at": "timestamp",
+    **_BACK_ROOM_TIMES,
+}
+COUNT_COLUMNS = {
+    "count_id": "bigint",
+    "product_id": "string",
+    "store_id": "bigint",
+    "quantity": "int",
+    "counted_at": "timestamp",
+    **_BACK_ROOM_TIMES,
+}
 _MESSAGE_HEADER = {"msg_offset": "bigint", "msg_partition": "int", "msg_time": "timestamp"}
 TOPIC_COLUMNS = {**_MESSAGE_HEADER, "msg_value": "string"}
 CHANGE_LOG_COLUMNS = {**_MESSAGE_HEADER, "msg_key": "string", "msg_value": "string"}
@@ -126,6 +145,8 @@ def _exported(entity: Entity) -> dict[str, str]:
 RAW_TABLES: Mapping[str, Mapping[str, str]] = {
     **{entity.source_table: _exported(entity) for entity in ENTITIES},
     **{entity.staging_table: {**entity.columns, LOADED_AT: "timestamp"} for entity in ENTITIES},
+    "deliveries": DELIVERY_COLUMNS,
+    "stock_counts": COUNT_COLUMNS,
     "products": PRODUCT_COLUMNS,
     "stores": STORE_COLUMNS,
     "store_location_lines": {"line_no": "bigint", "line_text": "string"},

@@ -25,6 +25,7 @@ class ShopDatabase:
     """The live database, read over several connections that each take a slice of the time range.
 
     ``opened`` is where the slices of a backfill begin. Older rows are read by the first connection.
+    ``tables`` gives the database's own name for each of the library's, such as ``oltp_sales``.
     """
 
     spark: SparkSession
@@ -32,13 +33,14 @@ class ShopDatabase:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 24
     opened: date = date(2020, 1, 1)
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     def options(self, entity: Entity, days: Period) -> dict[str, str]:
         """The settings of Spark's JDBC source for one extract."""
         first = min(max(days.first, self.opened), days.last)
         return {
             "url": self.url,
-            "dbtable": entity.source_table,
+            "dbtable": self.tables.get(entity.source_table, entity.source_table),
             "partitionColumn": entity.changed_at,
             "lowerBound": f"{first} 00:00:00",
             "upperBound": f"{days.day_after} 00:00:00",

@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.messages import DELIVERED_ONCE
 
+RECORDS_PER_BATCH = 10_000_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic and the brokers that serve it."""
+    """A topic and the brokers that serve it.
+
+    ``settings`` are further options of Spark's connector, such as ``kafka.security.protocol``.
+    """
 
     servers: str
     name: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def stream(self, spark: SparkSession, records_per_batch: int = 10_000_000) -> DataFrame:
-        """The topic from its first record, in the columns that the streaming jobs expect."""
-        options = {
+    def read_options(self) -> dict[str, str]:
+        """The options of the source. Unless the settings differ, it starts at the first record."""
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": records_per_batch,
+            "maxOffsetsPerTrigger": str(RECORDS_PER_BATCH),
+            **self.settings,
         }
-        return as_messages(spark.readStream.format("kafka").options(**options).load())
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The topic in the columns that the streaming jobs expect."""
+        return as_messages(spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def send(self, messages: DataFrame) -> None:
         """Write each ``msg_value`` as a record without a key."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.settings}
         values = messages.select(F.col("msg_value").alias("value"))
         values.write.format("kafka").options(**options).save()
 

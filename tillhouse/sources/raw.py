@@ -17,6 +17,8 @@ from tillhouse.sources.staged import staged_model, staging_table
 
 # The session setting that names the root of a built warehouse.
 WAREHOUSE = "spark.tillhouse.warehouse"
+# The start of the session settings that give a raw table another name, as in PREFIX.oltp_sales.
+TABLE_NAME = "spark.tillhouse.table"
 
 
 class RawData:
@@ -35,10 +37,11 @@ class RawData:
         self.loaded_before = loaded_before
         root = spark.conf.get(WAREHOUSE, None)
         self.warehouse = Lake(spark, root) if root else None
+        self.names = {name: spark.conf.get(f"{TABLE_NAME}.{name}", name) for name in RAW_TABLES}
 
     def path(self, name: str) -> str:
         """Where a raw table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{self.names[name]}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """A raw table with its declared schema."""
@@ -50,7 +53,7 @@ class RawData:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches one.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{self.names[name]}.parquet}}")
 
     def export(self, entity: Entity, days: Period | None = None) -> DataFrame:
         """An entity's rows as exported from the shop database: all, or those of some days."""

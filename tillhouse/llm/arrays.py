@@ -57,6 +57,16 @@ def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
 
 
+def least_connected(links: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the least that it reaches. ``links`` has a row for each end."""
+    roots = np.arange(count)
+    while ((trees := roots[links])[0] != trees[1]).any():
+        np.minimum.at(roots, trees.max(axis=0), trees.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into slices whose sizes add up to at most ``limit`` plus one row."""
     starts = np.flatnonzero(opens_run(bounds_of(sizes)[:-1] // limit)).tolist()

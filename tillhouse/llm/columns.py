@@ -38,14 +38,13 @@ def outside_spans(data: Column, spans: Column, joiner: str = "") -> Column:
     return F.array_join(gaps, joiner).cast("binary")
 
 
-def per_text(compute: Callable[..., pa.Array], returns: str, *texts: Column) -> Column:
-    """Apply a function of arrays of texts to columns, a portion of bounded size at a time."""
+def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
+    """Apply a function of many texts to a column, a portion of bounded size at a time."""
 
-    def in_portions(*columns: pa.Array) -> pa.Array:
-        parts = ([column[part] for column in columns] for part in _portions_of(*columns))
-        return pa.concat_arrays([compute(*part) for part in parts])
+    def in_portions(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[part]) for part in _portions_of(texts)])
 
-    return F.arrow_udf(in_portions, returns)(*[text.cast("string") for text in texts])
+    return F.arrow_udf(in_portions, returns)(text.cast("string"))
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,6 +62,5 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
 
 
-def _portions_of(*columns: pa.Array) -> Iterator[slice]:
-    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy().astype(int) for texts in columns)
-    return portions(sizes + _ROW_BYTES, PORTION_BYTES)
+def _portions_of(texts: pa.Array) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, PORTION_BYTES)

@@ -6,9 +6,12 @@ A large group of similar texts must not be expanded into its pairs, so the searc
 2. Each member of a bucket is compared with the bucket's most central one. That is linear, and it
    joins nearly all of a group of near copies.
 3. A bucket that still holds several components is cut into tiles of bounded size, in which the
-   remaining sketches are compared. Only the pairs that may be links leave the task.
+   remaining sketches are compared.
 
-The components are thus those of all links that share a bucket; no bucket is capped.
+Texts are verified in tiles too. Documents with the same leader share *homes* of bounded size, and a
+text travels once to each home in which it has a plausible partner, however many. Only stars of
+verified links leave a tile. The components are those of all links that share a bucket; no bucket is
+capped.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import least_connected
 from tillhouse.llm.columns import per_text, with_fields
 from tillhouse.llm.shingles import Similarity
 from tillhouse.operators.components import connected_components
@@ -28,10 +32,13 @@ from tillhouse.operators.latest import first_per_key
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.screening import possible_matches, screened_join
 
+# A block has about so many members at most, and a home also about so many shingles.
 BLOCK_MEMBERS = 256
+HOME_SHINGLES = 500_000
 LINKS_PER_TASK = 1_000_000
 
 _PAIR = "one long, other long"
+_SHORTLIST = "doc_id long, home long, partners array<long>"
 _BAND_BITS = 8
 
 
@@ -45,7 +52,7 @@ def find_near_copies(
     A text without words, and a row without an id, is linked with nothing and kept. A repeated row
     is returned as often as it occurs. If different texts share an id, a link of either counts.
 
-    :param block_members: the sketches on each side of a tile. The result does not depend on it.
+    :param block_members: the members on each side of a tile. The result does not depend on it.
     """
     if similarity.bands > 1 << _BAND_BITS:
         raise ValueError(f"A sketch can have at most {1 << _BAND_BITS} bands.")
@@ -57,9 +64,11 @@ def find_near_copies(
     sets = materialize(first_per_key(sketches.where(linkable), ["digest"], ["doc_id"]), "sets")
 
     members = _shared_buckets(sets, similarity)
-    roots = _roots(_verified(_pairs_with_leaders(members, sets, similarity), texts, similarity))
-    tiles = _open_tiles(_with_component(members, roots), sets, block_members)
-    further = _verified(tiles.mapInArrow(similarity.search_tiles, _PAIR), texts, similarity)
+    led = _with_leaders(members)
+    profiles = _with_homes(sets, led, block_members)
+    roots = _roots(_verified(_seats_with_leaders(led, profiles, similarity), texts, similarity))
+    tiles = _open_tiles(_with_component(members, roots), profiles, block_members)
+    further = _verified(_seats_with_partners(tiles, similarity), texts, similarity)
     if not further.isEmpty():
         roots = _roots(further.union(roots))
 
@@ -82,10 +91,8 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of each bucket that has several, with the ``company`` they have in all theirs."""
     width = similarity.band_bytes
-    buckets = [
-        F.shiftleft(F.xxhash64(F.substring("registers", band * width + 1, width)), _BAND_BITS) + band
-        for band in range(similarity.bands)
-    ]
+    bands = [F.substring("registers", n * width + 1, width) for n in range(similarity.bands)]
+    buckets = [F.shiftleft(F.xxhash64(band), _BAND_BITS) + n for n, band in enumerate(bands)]
     banded = sets.select("doc_id", F.explode(F.array(*buckets)).alias("bucket"))
     shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
     company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
@@ -93,17 +100,40 @@ def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(members.select("bucket", "doc_id", company), "members")
 
 
-def _pairs_with_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    most_central = F.max(F.struct("company", "doc_id"))["doc_id"]
-    leaders = members.groupBy("bucket").agg(most_central.alias("other"))
-    led = lookup(members.withColumnRenamed("doc_id", "one"), leaders, ["bucket"], "inner")
-    pairs = led.where(F.col("one") != F.col("other")).select("one", "other").distinct()
-    sketches = sets.select("doc_id", F.struct("n_shingles", "registers"))
-    plausible = F.arrow_udf(similarity.may_be_linked, "boolean")("one_value", "other_value")
-    return _with_values(pairs, sketches).where(plausible).select("one", "other")
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Each member with each distinct ``leader`` of its buckets, as a struct of company and id."""
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id")).alias("leader"))
+    led = lookup(members, leaders, ["bucket"], "inner").select("doc_id", "leader")
+    return materialize(led.distinct(), "leaders")
+
+
+def _with_homes(sets: DataFrame, led: DataFrame, block_members: int) -> DataFrame:
+    """The members' sketches, each with a ``home`` among those of its most central leader."""
+    chiefs = led.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("chief"))
+    followers = possible_matches(sets, led, ["doc_id"]).join(chiefs, "doc_id")
+    load = F.greatest(F.count("*") / block_members, F.sum("n_shingles") / HOME_SHINGLES)
+    counts = followers.groupBy("chief").agg(F.ceil(load).alias("homes"))
+    home = F.xxhash64("chief", _lot(F.col("homes"))).alias("home")
+    housed = lookup(followers, counts, ["chief"], "inner")
+    return materialize(housed.select("doc_id", "n_shingles", "registers", home), "homes")
+
+
+def _seats_with_leaders(led: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat each leader, as a block of its own, with its plausible followers of each home."""
+    sketch = F.struct("n_shingles", "registers")
+    pairs = led.select("doc_id", F.col("leader.doc_id").alias("leader")).where("leader != doc_id")
+    leaders = profiles.select(F.col("doc_id").alias("leader"), sketch.alias("leader_sketch"))
+    plausible = F.arrow_udf(similarity.may_be_linked, "boolean")(sketch, "leader_sketch")
+    sketched = salted_join(pairs, leaders, ["leader"], "doc_id").join(profiles, "doc_id")
+    alone, home = F.xxhash64("leader"), F.col("home")
+    both = F.array(
+        F.struct("doc_id", _seat(home, alone).alias("seat")),
+        F.struct(F.col("leader").alias("doc_id"), _seat(alone, home).alias("seat")),
+    )
+    return sketched.where(plausible).select(F.inline(both)).distinct()
 
 
-def _open_tiles(members: DataFrame, sets: DataFrame, block_members: int) -> DataFrame:
+def _open_tiles(members: DataFrame, profiles: DataFrame, block_members: int) -> DataFrame:
     """Tiles that cover all pairs of each bucket but those inside its largest component."""
     shares = members.groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(
@@ -114,34 +144,47 @@ def _open_tiles(members: DataFrame, sets: DataFrame, block_members: int) -> Data
     unsettled = lookup(members, buckets.where(F.col("strays") > 0), ["bucket"], "inner")
 
     # The strays' blocks are numbered first. They meet every block, and the others meet only them.
-    is_stray, lot = F.col("component") != F.col("main"), F.xxhash64("doc_id")
-    stray_blocks = F.ceil(F.col("strays") / block_members)
-    main_block = stray_blocks + F.pmod(lot, F.col("main_blocks"))
-    block = F.when(is_stray, F.pmod(lot, stray_blocks)).otherwise(main_block)
-    blocks_met = stray_blocks + F.when(is_stray, F.col("main_blocks")).otherwise(0)
-    member = F.struct(block.alias("block"), "doc_id", "component", "n_shingles", "registers")
-    return (
-        unsettled.join(sets, "doc_id")
+    is_stray = F.col("component") != F.col("main")
+    stray_blocks, main_blocks = F.ceil(F.col("strays") / block_members), F.col("main_blocks")
+    block = F.when(is_stray, _lot(stray_blocks)).otherwise(stray_blocks + _lot(main_blocks))
+    blocks_met = stray_blocks + F.when(is_stray, main_blocks).otherwise(0)
+    seated = (
+        unsettled.join(profiles, "doc_id")
         .withColumn("met", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
-        .groupBy("bucket", F.least(block, "met").alias("low"), F.greatest(block, "met").alias("high"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .where(F.size("members") > 1)
-        .withColumn("band", F.col("bucket").bitwiseAND((1 << _BAND_BITS) - 1))
+        .withColumn("seat", _seat(block, F.col("met")))
     )
+    tiles = _tiles(seated, ["component", "home", "n_shingles", "registers"], within=["bucket"])
+    return tiles.withColumn("band", F.col("bucket").bitwiseAND((1 << _BAND_BITS) - 1))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    linked = per_text(similarity.are_linked, "boolean", F.col("one_value"), F.col("other_value"))
-    return materialize(_with_values(pairs, texts).where(linked).select("one", "other"), "links")
+def _seats_with_partners(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    found = tiles.mapInArrow(similarity.shortlist_tiles, _SHORTLIST)
+    partners = F.array_distinct(F.flatten(F.collect_list("partners")))
+    met = found.groupBy("doc_id", "home").agg(F.explode(partners).alias("met"))
+    return met.select("doc_id", _seat(F.col("home"), F.col("met")).alias("seat"))
 
 
-def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Look up both ends of each pair in a table of id and value. ``other`` may be a hot key."""
-    pairs = materialize(pairs, "pairs")
-    ones, others = (
-        possible_matches(values.toDF(end, f"{end}_value"), pairs, [end]) for end in ("one", "other")
-    )
-    return salted_join(pairs, others, ["other"], "one").join(ones, "one")
+def _verified(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    seats = materialize(seats, "seats")
+    tiles = _tiles(screened_join(texts, seats, ["doc_id"], "inner"), ["text"], within=[])
+    return materialize(tiles.mapInArrow(similarity.verify_tiles, _PAIR), "links")
+
+
+def _lot(blocks: Column) -> Column:
+    """One of some blocks, by a range of hashes, so that divisions of any fineness stay in step."""
+    return F.floor(F.shiftrightunsigned(F.xxhash64("doc_id"), 24) / 2.0**40 * blocks)
+
+
+def _seat(own: Column, met: Column) -> Column:
+    """A place for a member of one block in the tile in which that block meets another."""
+    tile = F.least(own, met).alias("low"), F.greatest(own, met).alias("high")
+    return F.struct(*tile, own.alias("block"))
+
+
+def _tiles(seated: DataFrame, columns: list[str], within: list[str]) -> DataFrame:
+    members = F.sort_array(F.collect_list(F.struct("seat.block", "doc_id", *columns)))
+    tiles = seated.groupBy(*within, "seat.low", "seat.high").agg(members.alias("members"))
+    return tiles.where(F.size("members") > 1)
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -158,9 +201,5 @@ def _roots(links: DataFrame) -> DataFrame:
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if links := [np.array([batch["one"], batch["other"]]) for batch in batches]:
         nodes, ends = np.unique(np.hstack(links), return_inverse=True)
-        roots = np.arange(len(nodes))
-        while ((trees := roots[ends.reshape(2, -1)])[0] != trees[1]).any():
-            np.minimum.at(roots, trees.max(axis=0), trees.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
+        roots = least_connected(ends.reshape(2, -1), len(nodes))
         yield pa.record_batch({"one": nodes, "other": nodes[roots]})

@@ -8,18 +8,21 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import (
     GOLDEN,
     bounds_of,
     hash_slices,
-    is_among,
+    least_connected,
+    lists,
     mix,
     opens_run,
     portions,
     structs,
     unroll,
 )
+from tillhouse.llm.columns import PORTION_BYTES
 from tillhouse.llm.setsketch import REGISTER, JointEstimate, sketch_sets
 from tillhouse.llm.words import WHITE_SPACE, Words
 
@@ -76,36 +79,62 @@ class Similarity:
         """For pairs of sketches, whether their sets could reach the threshold."""
         return pa.array(self._plausible(*self._unpack(ones), *self._unpack(others)))
 
-    def are_linked(self, ones: pa.Array, others: pa.Array) -> pa.Array:
-        """For pairs of texts, whether their full sets reach the threshold."""
-        texts = pa.concat_arrays([ones, others]).fill_null("").dictionary_encode()
-        sets = self.shingle_sets(texts.dictionary)
+    def shortlist_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For tiles of a bucket's sketches: the homes in which each member has a plausible partner.
 
-        def linked(one: np.ndarray, other: np.ndarray) -> bool:
-            shared = np.count_nonzero(is_among(one, other))
-            return shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared)
-
-        pairs = texts.indices.to_numpy().reshape(2, -1).T.tolist()
-        return pa.array([linked(sets[one], sets[other]) for one, other in pairs], pa.bool_())
-
-    def search_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The plausible pairs from different components in each tile of one or two blocks.
-
-        A tile's members are sorted by block. Only the first band that a pair shares reports it.
+        Pairs of one component are skipped, and a pair is estimated only in its first shared band.
         """
         for tiles in batches:
             members = tiles["members"].flatten()
-            ids, components = (members.field(name).to_numpy() for name in ("doc_id", "component"))
+            components, homes = (members.field(name).to_numpy() for name in ("component", "home"))
             sketches, sizes = self._unpack(members)
             codes = self._band_codes(sketches)
             bands = np.repeat(tiles["band"].to_numpy(), tiles["members"].value_lengths())
+            home_ids, homes = np.unique(homes, return_inverse=True)
+            visits = []
             for one, other in _pairs_in_tiles(tiles):
                 apart = components[one] != components[other]
                 one, other = one[apart], other[apart]
                 first_met = (codes[one] == codes[other]).argmax(axis=1) == bands[one]
                 one, other = one[first_met], other[first_met]
                 close = self._plausible(sketches[one], sizes[one], sketches[other], sizes[other])
-                yield pa.record_batch({"one": ids[one[close]], "other": ids[other[close]]})
+                ends = np.stack([one[close], other[close]])
+                visits.append(np.unique(ends * len(home_ids) + homes[ends[::-1]]))
+            visitors, visited = np.divmod(np.unique(np.concatenate(visits)), len(home_ids))
+            visitors, owners = np.unique(visitors, return_inverse=True)
+            partners = lists(owners, pa.array(home_ids[visited]), len(visitors))
+            found = {name: members.field(name).take(visitors) for name in ("doc_id", "home")}
+            yield pa.record_batch(found | {"partners": partners})
+
+    def verify_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For tiles of texts: stars that join the members whose full sets reach the threshold."""
+        for tiles in batches:
+            bounds = bounds_of(tiles["members"].value_lengths().to_numpy())
+            lengths = pc.binary_length(tiles["members"].flatten().field("text")).fill_null(0)
+            for part in portions(np.diff(bounds_of(lengths.to_numpy())[bounds]), PORTION_BYTES):
+                members = tiles["members"][part].flatten()
+                sets = self.shingle_sets(members.field("text"))
+                roots = least_connected(self._links(sets, *_partners(tiles[part])), len(sets))
+                ids = members.field("doc_id").to_numpy()
+                yield pa.record_batch({"one": ids, "other": ids[roots]}).filter(ids != ids[roots])
+
+    def _links(self, sets: list[np.ndarray], starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The two ends of each link between a set and one in its range of partners."""
+        sizes = np.array([len(members) for members in sets])
+        bounds = bounds_of(sizes)
+        kinds, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        marked, links = np.zeros(len(kinds), bool), [np.empty((2, 0), np.int64)]
+        for one in np.flatnonzero(counts * sizes):
+            own = shingles[bounds[one] : bounds[one + 1]]
+            start, stop = starts[one], starts[one] + counts[one]
+            marked[own] = True
+            hits = np.flatnonzero(marked[shingles[bounds[start] : bounds[stop]]])
+            marked[own] = False
+            shared = np.diff(np.searchsorted(hits, bounds[start : stop + 1] - bounds[start]))
+            unions = sizes[one] + sizes[start:stop] - shared
+            others = start + np.flatnonzero(100 * shared >= self.percent * unions)
+            links.append(np.stack([np.full(len(others), one), others]))
+        return np.hstack(links)
 
     def _plausible(
         self, ones: np.ndarray, one_sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray
@@ -125,8 +154,12 @@ class Similarity:
         return codes.reshape(-1, self.bands)
 
 
-def _pairs_in_tiles(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair the members of each tile's low block with the later members of its high block."""
+def _partners(tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each member of some tiles, the first of its partners and their number.
+
+    Members are sorted by block. Those of the low block meet the later ones of the high block, which
+    may be the same.
+    """
     sizes = tiles["members"].value_lengths().to_numpy()
     tile, _ = unroll(sizes)
     blocks = tiles["members"].flatten().field("block").to_numpy()
@@ -134,7 +167,11 @@ def _pairs_in_tiles(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndar
     stops = bounds_of(sizes)[1:][tile]
     high_starts = stops - np.bincount(tile[in_high], minlength=len(sizes))[tile]
     starts = np.maximum(high_starts, np.arange(len(tile)) + 1)
-    partners = (stops - starts) * in_low
-    for part in portions(partners, _PAIRS_AT_ONCE):
-        lows, steps = unroll(partners[part])
+    return starts, (stops - starts) * in_low
+
+
+def _pairs_in_tiles(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    starts, counts = _partners(tiles)
+    for part in portions(counts, _PAIRS_AT_ONCE):
+        lows, steps = unroll(counts[part])
         yield starts[part][lows] + steps, part.start + lows

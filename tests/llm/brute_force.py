@@ -34,7 +34,7 @@ def near_components(texts: Mapping[int, str | None]) -> list[tuple]:
 def without_repeats(texts: Sequence[str | None], length: int) -> list[tuple[bytes, list[tuple]]]:
     """What is left of each text, and the spans that went."""
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[n : n + length] for data in encoded for n in range(len(data) - length + 1))
+    counts = Counter(data[n : n + length] for data in encoded for n in range(len(data)))
     results = []
     for data in encoded:
         gone = bytearray(len(data))

@@ -60,8 +60,8 @@ def test_overlapping_long_and_short_items_equal_brute_force(spark, shard_bytes):
 
 def test_contaminated_documents_go_and_lesser_passages_are_cut(spark):
     item, long = prose(1, 13), prose(2, 200_000)
-    odd = [(1, f"{item} {prose(3, 247)}"), (2, f"{item}; {prose(3, 248)}"), (3, f"é {long} {item}.")]
-    odd += [(4, None), (4, None), (None, "")]
+    odd = [(1, f"{item} {prose(3, 247)}"), (2, f"{item}; {prose(3, 248)}")]
+    odd += [(3, f"é {long} {item}."), (4, None), (4, None), (None, "")]
     docs = documents(spark, odd).withColumn("n_chars", F.lit(-1))
     kept = decontaminate(docs, benchmark(spark, [(1, item)]))
     assert kept.dtypes == docs.dtypes

@@ -14,8 +14,8 @@ from tillhouse.llm.reports import exact_copies
 VERDICT = "doc_id", "keep_id", "group_size", "kept"
 LONG = prose(1, 300_000)
 ODD = [
-    *[(1, None), (2, ""), (3, "Été"), (4, "ÉTé"), (5, "été"), (6, LONG), (7, LONG), (8, LONG + "!")],
-    *[(9, "twice"), (9, "twice"), (None, "twice"), (None, "twice")],
+    *[(1, None), (2, ""), (3, "Été"), (4, "ÉTé"), (5, "été"), (6, LONG), (7, LONG)],
+    *[(8, LONG + "!"), (9, "twice"), (9, "twice"), (None, "twice"), (None, "twice")],
 ]
 
 

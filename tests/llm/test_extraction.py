@@ -17,6 +17,7 @@ from tillhouse.llm.reports import page_texts
 BLOCKS = ["Title", prose(1, 80), "Short.", prose(2, 40), "End."]
 ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in BLOCKS[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a>' for n in range(6)) + "</ul>"
+SHARDS = "<p> </p> <li> <nav> </nav> <a href=x> <![x <!-- &# < </ > x".split()
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{ARTICLE}</article>"
     f"<aside><p>{prose(3, 200)}</aside><footer>{prose(4, 50)}</footer>",
@@ -24,8 +25,8 @@ LAYOUTS = {
     f"<div>{MENU}</div><div><i>2024</i> <i>Example</i></div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}<tr><td><b>Imprint</b></table>",
     "flat": f"{MENU}{ARTICLE}{MENU}<div><b>Imprint</b></div>",
-    "comments": f'<div class="has-sidebar"><div id="cookieNotice">{prose(5, 60)}</div><main>{ARTICLE}'
-    f'<section class="comment-list"><article><p>{prose(6, 300)}</article></section></main></div>',
+    "comments": f'<div class="has-sidebar"><div id="cookieNotice">{prose(5, 60)}</div>'
+    f'<main>{ARTICLE}<section class="comment-list"><article><p>{prose(6, 300)}</article></section>',
     "inner": f'<article><div class="ad-slot">Buy</div>{ARTICLE}<form><p>Mail <input></form>{MENU}'
     '<p hidden>Unseen</p><script>var end = "</article>"</script></article>',
 }
@@ -43,7 +44,7 @@ def test_references_space_and_inline_markup():
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <nav> </nav> <a href=x> <![x <!-- &# < </ > x".split())))
+@given(st.lists(st.sampled_from(SHARDS)))
 def test_broken_markup_never_fails(pieces):
     text = main_text(" ".join(pieces))
     assert text == text.strip()
@@ -60,7 +61,8 @@ def test_the_report_gives_the_articles_of_the_sample(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     long = prose(1, 200_000)
-    odd = [(None, None), (1, ""), (1, ""), (2, f"<nav>{MENU}"), (3, "𝄞 bare"), (4, "<div>" * 9999 + long)]
+    odd = [(None, None), (1, ""), (1, ""), (2, f"<nav>{MENU}"), (3, "𝄞 bare")]
+    odd.append((4, "<div>" * 9999 + long))
     pages = documents(spark, odd).selectExpr("*", "text AS html")
     assert rows(extract_main_text(pages), "doc_id", "text", "n_chars") == [
         *[(doc_id, "", 0) for doc_id in (None, 1, 1, 2)],

@@ -32,7 +32,9 @@ def test_merged_sketches_equal_the_sketch_of_the_union():
     assert (merged == sketches_of(elements)).all()
 
 
-@pytest.mark.parametrize(("only_one", "shared", "only_other"), [(1, 3, 0), (20, 120, 20), (90, 40, 30)])
+@pytest.mark.parametrize(
+    ("only_one", "shared", "only_other"), [(1, 3, 0), (20, 120, 20), (90, 40, 30)]
+)
 def test_the_joint_estimate_is_unbiased_and_rules_out_no_link(only_one, shared, only_other):
     union = only_one + shared + only_other
     elements = np.random.default_rng(2).integers(0, 2**64, (2000, union), np.uint64)

@@ -21,8 +21,8 @@ def corpus_with(tmp_path):
         for name in ("labels", "benchmark"):
             shutil.copy(f"{sample_data('sf0.001')}/{name}.parquet", tmp_path)
         rows = [{"doc_id": n, "text": text, "lang": text and "en", "score": 7} for n, text in texts]
-        columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "score": pa.int8()}
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), tmp_path / "documents.parquet")
+        schema = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "score": "int8"})
+        pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "documents.parquet")
         return str(tmp_path)
 
     return write

@@ -37,8 +37,8 @@ def test_rules_compile_to_their_log_odds_on_odd_rows(spark):
     long_and_varied = Condition("word_count", True, 2), Condition("echoed_word_share", False, 0.5)
     model = RuleEnsemble(-1.0, {long_and_varied: 1.0})
     odd = [(None, None), (1, ""), (1, ""), (2, "so So so"), (3, prose(1, 200_000))]
-    scores = [score for _, score in rows(score_quality(documents(spark, odd), model), "doc_id", "score")]
-    assert scores == pytest.approx([0.268941] * 4 + [0.5], abs=1e-6)
+    scored = rows(score_quality(documents(spark, odd), model), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx([0.268941] * 4 + [0.5], abs=1e-6)
 
 
 def test_too_few_labels_give_a_constant_model(spark):

@@ -41,9 +41,10 @@ def resolved(spark, *records: bytes):
 
 def test_payloads_survive_the_round_trip_through_files(spark, tmp_path):
     bodies = {"empty": b"", "nested": b"\r\n\r\nWARC/1.1\r\n\xff\0", "long": b"x" * 9_000_000}
-    records = [record("response", n, "/", 0, 200, ["A: 1", " 2", "a: 3"], b) for n, b in bodies.items()]
+    folded = ["A: 1", " 2", "a: 3"]
+    records = [record("response", name, "/", 0, 200, folded, body) for name, body in bodies.items()]
     (tmp_path / "plain.warc").write_bytes(b"junk\n".join([*records, response("cut", "/", 0)[:-6]]))
-    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)) + b"\x1f\x8b\x08")
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records)) + b"\x1f\x8b\x08")
     read = read_archives(spark, str(tmp_path))
     whole = [(name, False, body) for name, body in bodies.items()] * 2
     assert rows(read, "record_id", "truncated", "payload") == sorted([*whole, ("cut", True, b"c")])

@@ -58,7 +58,7 @@ def test_common_passages_around_the_length_are_judged_across_buckets(spark):
         return "".join(chance.choices("abcdefghijklmnopqrstuvwxyzé€", k=size))
 
     passages = [prose(size, 100)[:size] for size in (120, 190, 197, 198, 199, 200, 201, 420)]
-    texts = [noise(chance.randrange(90)) + chance.choice(passages) + noise(n % 70) for n in range(400)]
+    texts = [noise(n % 89) + chance.choice(passages) + noise(n % 70) for n in range(400)]
     texts += [None, "", "short", "short", "z" * 200, "y" * 201, "ab" * 3000]
     texts += [prose(7, 50_000), prose(7, 50_000)[130_900:131_300]]
     assert_equals_brute_force(spark, texts, 200, 100)

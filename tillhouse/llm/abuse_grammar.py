@@ -27,8 +27,8 @@ ROLE_WORDS = {
         total little bist ist sind seid ein eine es est êtes un une eres sois una""",
     Role.TARGET: """you your yourself u he him she her they them du dich dir ihr euch tu te toi vous
         tú usted vosotros""",
-    Role.NEGATION: """not never nobody hardly isn aren wasn weren don doesn didn won wouldn nicht nie
-        kein keine pas jamais no nunca""",
+    Role.NEGATION: """not never nobody hardly isn aren wasn weren don doesn didn won wouldn nicht
+        nie kein keine pas jamais no nunca""",
     Role.REPORT: """said says wrote writes told quoted reported alleged claimed called shouted
         according sagte schrieb nannte dit écrit selon dijo escribió según""",
     Role.INTENT: "will ll shall gonna going should wanna werde werden vais allons voy vamos",

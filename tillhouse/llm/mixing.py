@@ -110,9 +110,8 @@ def plan_mixture(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataF
     rate = _rate(_descend(members, weights, mixture) if any(weights) else [], mixture)
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(mixture.seed)), 11) / 2.0**53
     names = F.lit(list(model.domains)).cast("array<string>")
-    return members.withColumn("rate", rate).withColumns(
-        {"posteriors": F.map_from_arrays(names, "posteriors"), "copies": F.floor(F.col("rate") + lot)}
-    )
+    drawn = members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + lot))
+    return drawn.withColumn("posteriors", F.map_from_arrays(names, "posteriors"))
 
 
 def mix(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataFrame:

@@ -86,7 +86,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         digest,
     )
     metadata = materialize(metadata, "records")
-    judged = materialize(_judge(metadata.where(is_revisit), metadata.where(~is_revisit)), "revisits")
+    revisits, responses = metadata.where(is_revisit), metadata.where(~is_revisit)
+    judged = materialize(_judge(revisits, responses), "revisits")
 
     key = ["payload_sha256"]
     bodies = possible_matches(records.where(is_full).select(digest, "payload"), judged, key)

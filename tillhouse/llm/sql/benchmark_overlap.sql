@@ -11,10 +11,12 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 13) AS size FROM split WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT is_item, id, size, unnest(range(len(words) - size + 1)) AS start,
-        unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS passage
+        unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)])
+            AS passage
     FROM split JOIN sizes ON size <= len(words) AND (NOT is_item OR size = least(len(words), 13))
 ), hit_words AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + doc.size)) AS word
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+        unnest(range(doc.start, doc.start + doc.size)) AS word
     FROM windows doc JOIN windows item USING (passage)
     WHERE item.is_item AND NOT doc.is_item
 ), hits AS (

@@ -1,6 +1,7 @@
 WITH normalised AS (
     SELECT doc_id,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
     FROM documents
 )
 SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,

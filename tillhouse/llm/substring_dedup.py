@@ -40,6 +40,8 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.screening import screened_join
 
+Batches = Iterable[pa.RecordBatch]
+
 BUCKET_PIECES = 60_000
 
 # Text is cut in segments of this size, and equal leads are combined over so many before a shuffle.
@@ -94,8 +96,8 @@ def remove_repeats(
 def _pieces_with_shared_leads(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """The spans in this step are those in which windows start."""
     windows = F.greatest(F.octet_length("text") - anchoring.length + 1, F.lit(0))
-    whole = texts.withColumn("spans", F.array(F.struct(F.lit(0).alias("start"), windows.alias("stop"))))
-    leads = whole.mapInArrow(partial(_hash_leads, anchoring), _LEAD)
+    whole = F.array(F.struct(F.lit(0).alias("start"), windows.alias("stop")))
+    leads = texts.withColumn("spans", whole).mapInArrow(partial(_hash_leads, anchoring), _LEAD)
     met = leads.withColumn("meetings", F.count("*").over(Window.partitionBy("lead")))
     suspects = _merged(met.where(F.col("shared") | (F.col("meetings") > 1)))
     parts = screened_join(texts, suspects, _TEXT, "inner")
@@ -131,7 +133,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _pieces_of(
-    anchoring: Anchoring, batches: Iterable[pa.RecordBatch]
+    anchoring: Anchoring, batches: Batches
 ) -> Iterator[tuple[pa.RecordBatch, bytes, np.ndarray]]:
     """The pieces of the windows that start in the ``spans``, some data and their places in it."""
     for batch in small_batches(batches):
@@ -151,12 +153,12 @@ def _pieces_of(
             yield pa.record_batch(keys | places), data, starts
 
 
-def _hash_leads(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_leads(anchoring: Anchoring, batches: Batches) -> Batches:
     """A hash of each piece's lead. Of equal ones in a task, only the first goes to meet others."""
 
     def hashed(pieces: pa.RecordBatch, data: bytes, starts: np.ndarray) -> pa.RecordBatch:
         lengths = np.full(len(starts), anchoring.lead)
-        leads = hash_slices(data, starts + pieces["anchor"].to_numpy(), lengths)
+        leads = hash_slices(data, starts + _anchors(pieces), lengths)
         return pieces.drop_columns("anchor").append_column("lead", pa.array(leads))
 
     found = (hashed(*cut) for cut in _pieces_of(anchoring, batches))
@@ -181,30 +183,30 @@ def _hash_leads(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iter
         )
 
 
-def _cut_pieces(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(anchoring: Anchoring, batches: Batches) -> Batches:
     for pieces, data, starts in _pieces_of(anchoring, batches):
         places = zip(starts.tolist(), (starts + _sizes(pieces)).tolist(), strict=True)
         texts = pa.array([data[start:stop] for start, stop in places], pa.binary())
         yield from _fold_equal(pieces.append_column("data", texts))
 
 
-def _sort_bucket(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_bucket(anchoring: Anchoring, batches: Batches) -> Batches:
     """The repeats inside a bucket, and finer pieces for the leads at its two ends."""
     if not (batches := list(batches)):
         return
     copies, pieces = _fold_equal(pa.concat_batches(batches))
     yield copies
-    places = bounds_of(_sizes(pieces))[:-1] + pieces["anchor"].to_numpy()
+    places = bounds_of(_sizes(pieces))[:-1] + _anchors(pieces)
     suffixes = SuffixArray(b"".join(utf8(pieces["data"])), places, anchoring.lead)
     leads = suffixes.classes(anchoring.lead)
     at_edge = (leads == 1) | (leads == leads.max())
 
     inner = pieces.filter(is_repeated(leads) & ~at_edge)
-    owners, starts, stops = repeated_spans(utf8(inner["data"]), inner["anchor"].to_numpy(), anchoring)
+    owners, starts, stops = repeated_spans(utf8(inner["data"]), _anchors(inner), anchoring)
     yield _findings(inner.take(owners), starts, stops)
 
     edge = pieces.filter(at_edge)
-    owners, starts, stops, anchors = anchoring.finer().split(_sizes(edge), edge["anchor"].to_numpy())
+    owners, starts, stops, anchors = anchoring.finer().split(_sizes(edge), _anchors(edge))
     for part in portions(stops - starts, _SEGMENT_BYTES << 6):
         finer = _findings(edge.take(owners[part]), starts[part], stops[part], anchors[part])
         yield from _fold_equal(finer)
@@ -241,3 +243,7 @@ def _findings(
 
 def _sizes(pieces: pa.RecordBatch) -> np.ndarray:
     return pieces["stop"].to_numpy() - pieces["start"].to_numpy()
+
+
+def _anchors(pieces: pa.RecordBatch) -> np.ndarray:
+    return pieces["anchor"].to_numpy()

@@ -51,10 +51,10 @@ class SuffixAutomaton:
 
     def _exact_target(self, state: int, token: int) -> int:
         """The state whose longest substring is that of ``state`` plus the token; may split one."""
-        target = self.moves[state][token]
-        if self.longest[target] == self.longest[state] + 1:
+        target, length = self.moves[state][token], self.longest[state] + 1
+        if self.longest[target] == length:
             return target
-        split = self._add_state(dict(self.moves[target]), self.longest[state] + 1, self.link[target])
+        split = self._add_state(dict(self.moves[target]), length, self.link[target])
         self.link[target] = split
         while state >= ROOT and self.moves[state].get(token) == target:
             self.moves[state][token] = split

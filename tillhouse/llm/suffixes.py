@@ -41,7 +41,7 @@ class Anchoring:
         return Anchoring(self.length, isqrt(self.reach) if is_widest else 1)
 
     def cut(self, data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The text, start, stop and anchor of each piece of consecutive texts, as places in data."""
+        """For each piece of consecutive texts: its text, and its start, stop and anchor in data."""
         bounds = bounds_of(sizes)
         keys = eight_bytes_at(data) * (GOLDEN << np.uint64(8 * max(8 - self.lead, 0)))
         keys &= np.uint64(0xFFFFFFFF << 32)

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.abuse_grammar import CLAUSES, ClauseMatcher, folded_words
-from tillhouse.llm.arrays import mix
 from tillhouse.llm.columns import per_text, small_batches, with_fields
 from tillhouse.llm.training import MAX_EXAMPLES, labelled_sample, logistic, probability
 from tillhouse.operators.joins import union_all
@@ -24,8 +23,9 @@ from tillhouse.operators.reuse import materialize
 
 MAX_INSULTS = 20_000
 
+_USE = "word string, side long, other long, fold long, uses long"
 _FOLDS = 5
-# The prior odds that a word is an insult, and the share of an insult's uses that are in toxic texts.
+# The prior odds that a word is an insult, and the share of an insult's uses in toxic texts.
 _INSULT_ODDS, _INSULT_PURITY = 1e-3, 0.97
 _LEAST_WEIGHT = 0.25
 
@@ -115,7 +115,7 @@ def _count_uses(examples: DataFrame) -> DataFrame:
     A toxic use counts only with new neighbours on both sides. Otherwise every rare word of a toxic
     text with many copies would pass for an insult.
     """
-    found = examples.mapInArrow(_uses_in, "word string, side long, other long, fold long, uses long")
+    found = examples.mapInArrow(_uses_in, _USE)
     is_harmless = F.col("side") == 0
     kinds = found.groupBy("word", "side", "other", F.when(is_harmless, F.col("fold"))).agg(
         F.min("fold").alias("fold"), F.when(is_harmless, F.sum("uses")).otherwise(1).alias("uses")
@@ -142,7 +142,8 @@ def _uses_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             others = np.roll(hashes, side) * (np.roll(owners, side) == owners)
             keys = {"word": spellings, "side": np.full(len(words), side), "other": others}
             uses = pa.table(keys | {"fold": folds}).filter(wanted)
-            counted = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
+            groups = uses.group_by(uses.column_names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")])
             yield from counted.rename_columns({"count_all": "uses"}).to_batches()
 
 
@@ -169,7 +170,7 @@ def _lexicons(uses: DataFrame, toxic_share: float, max_insults: int) -> list[dic
 
 
 def _calibrate(features: np.ndarray, outcomes: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression that is drawn to the defaults, and in which abuse never lowers a score."""
+    """Logistic regression, drawn to the defaults, in which abuse never lowers a score."""
     kinds, counts = np.unique(np.column_stack([features, outcomes]), axis=0, return_counts=True)
     features, outcomes = kinds[:, :-1], kinds[:, -1]
     defaults = np.array(ToxicityModel().coefficients)

@@ -32,12 +32,12 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def add_file(folder: Path, name: str, records: Iterable[dict]) -> None:
-    """Add one file to a raw table. Columns that a record leaves out are null."""
+def add_file(folder: Path, name: str, records: Iterable[dict], replace: bool = False) -> None:
+    """Add one file to a raw table, or replace its last. Columns that are left out are null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in RAW_TABLES[name].items()})
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    number = len(list(table.iterdir()))
+    number = len(list(table.iterdir())) - replace
     pq.write_table(pa.Table.from_pylist(list(records), schema), table / f"{number:04}.parquet")
 
 
@@ -59,6 +59,10 @@ class Shop:
         """Deliver more rows of a table."""
         add_file(self.folder, name, records)
 
+    def replace_last(self, name: str, *records: dict) -> None:
+        """Put other rows in place of a table's last delivery."""
+        add_file(self.folder, name, records, replace=True)
+
 
 def product(product_id: str, **fields) -> dict:
     """A product that costs 4.00 and lists at 10.00."""

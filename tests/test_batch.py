@@ -9,15 +9,21 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward import LOCATION_LINES
-from tests.builders import Shop, at, exported_sale, loaded, sale, stock
-from tests.support import Stopped, data_files, rows, stopped_while_publishing
+from tests.builders import Shop, at, exported_sale, loaded, product, sale, stock
+from tests.support import Stopped, assert_same_table, data_files, rows, stopped_while_publishing
 from tillhouse.periods import Period
 from tillhouse.plans import bronze, dashboard, dimensions, facts, history, silver, warehouse
-from tillhouse.plans.daily_summary import merge_days, refreshed_daily_summary, summary_table
-from tillhouse.plans.nightly import NightlyRun, run_nightly
+from tillhouse.plans.daily_summary import (
+    daily_sales_summary,
+    merge_days,
+    refreshed_daily_summary,
+    summary_table,
+)
+from tillhouse.plans.nightly import NightlyRun, audited_nights, run_nightly
 from tillhouse.schemas import INVENTORY, SALES, ddl
 from tillhouse.sources.database import ShopDatabase
 from tillhouse.sources.external import ExternalTable, sales_by_date
+from tillhouse.sources.lake import calendar_folders
 from tillhouse.sources.staged import staged_model, staging_table
 from tillhouse.sources.store_locations import store_dimension
 
@@ -115,6 +121,48 @@ def test_the_warehouse_is_queryable_by_name_and_follows_new_loads(spark, shop, l
     assert lake.table("quality", "test_results").read().count() == 17
 
 
+def test_stored_facts_and_summaries_follow_their_dimensions(spark, shop, lake, tmp_path):
+    def build_both() -> tuple:
+        warehouse.build_warehouse(spark, shop.dir, str(lake.root))
+        summary = refreshed_daily_summary(spark, shop.dir, str(tmp_path / "other"), cutoffs=[None])
+        return spark.table("fact_sales").select(*facts.FACT_COLUMNS), summary
+
+    tier = {"customer_id": "C1", "loyalty_tier": "Bronze"}
+    changing = {"late": "P4", "recosted": "P3", "delisted": "P5"}
+    sales = [sale(name, product_id=code, customer_id=None) for name, code in changing.items()]
+    sales += [sale("retiered"), sale("new store", store_id=3)]
+    shop.add("sales_staging", *map(loaded, sales))
+    shop.add("customer_staging", loaded(tier))
+    shop.add("products", product("P3"), product("P5"))
+    build_both()
+
+    shop.replace_last("products", product("P3", unit_cost=Decimal(9)), product("P4"))
+    shop.add("stores", {"store_id": 3})
+    shop.add("customer_staging", loaded(tier | {"loyalty_tier": "Gold"}, "2024-03-03 02:00"))
+    fact, summary = build_both()
+    assert rows(fact, SALES.key, "gross_profit", "loyalty_tier") == [
+        ("late", 6, None),
+        ("new store", 6, "Gold"),
+        ("recosted", 1, None),
+        ("retiered", 6, "Gold"),
+    ]
+    assert_same_table(fact, facts.fact_sales(spark, shop.dir))
+    assert_same_table(summary, daily_sales_summary(spark, shop.dir))
+
+
+def test_each_night_is_audited_by_name_and_a_repeat_changes_no_result(spark, shop, lake):
+    def amounts(days: Period) -> list[tuple]:
+        results = audited_nights(spark, shop.dir, str(lake.root), days)
+        assert results.count() == 2 * 17
+        tested = results.where("column_name = 'total_amount' AND rule = 'not_null'")
+        return rows(tested, "run_time", "checked_rows", "failing_rows", "failing_change")
+
+    shop.add("sales_staging", loaded(sale("T1")), loaded(sale("not yet"), "2024-03-02 02:05"))
+    shop.add("oltp_sales", exported_sale("T2", "2024-03-02 09:00", total_amount=None))
+    expected = [(at("2024-03-02 02:00"), 1, 0, None), (at("2024-03-03 02:00"), 2, 1, 1)]
+    assert amounts(MARCH_2) == amounts(MARCH_2) == expected
+
+
 @pytest.mark.parametrize(("days", "kept"), [(0, ["first"]), (2, ["first", "late", "same time"])])
 def test_by_sale_time_late_sales_need_a_lookback(spark, shop, days, kept):
     late = [sale("late", "2024-02-29"), sale("same time"), sale("too late", "2024-01-01")]
@@ -232,6 +280,16 @@ def test_an_external_table_reads_only_parquet_names_as_of_its_refresh(spark, sho
     assert spark.table("streamed_inbox").count() == 2
 
 
+def test_a_refresh_from_a_day_lists_later_folders_and_no_older_one(shop, lake):
+    days = ["2023-12-31", "2024-02-29", "2024-03-09", "2024-03-10", "2024-10-01", "2031-01-01"]
+    shop.add("sales_staging", *[loaded(sale(day, day)) for day in [*days, None]])
+    by_day = calendar_folders("transaction_date", "year", "month", "day")
+    files = lake.table("bronze", "sales/landed", by_day).load(shop.raw.staging(SALES))
+    listed = dashboard.landed_sales_view(lake, str(files.location)).refresh(date(2024, 3, 9))
+    assert len(listed.inputFiles()) == 4
+    assert rows(listed, SALES.key) == list(zip(days[2:]))
+
+
 def test_invalid_location_lines_are_quarantined(spark, awkward_dir, lake):
     store_dimension(spark, awkward_dir, str(lake.root))
     lines = rows(lake.table("quarantine", "store_locations").read())
@@ -247,8 +305,10 @@ def test_a_location_file_gives_the_same_stores_as_its_lines(spark, awkward_dir,
 
 
 def test_a_database_extract_is_sliced_over_its_days(spark):
-    database = ShopDatabase(spark, "jdbc:mysql://shop.example/shop", connections=6)
+    names = {"oltp_sales": "shop.till_lines"}
+    database = ShopDatabase(spark, "jdbc:mysql://shop.example/shop", connections=6, tables=names)
     options = database.options(SALES, MARCH_1)
+    assert options["dbtable"] == "shop.till_lines"
     assert (options["partitionColumn"], options["numPartitions"]) == ("transaction_date", "6")
     assert options["lowerBound"] == "2024-03-01 00:00:00"
     assert options["upperBound"] == "2024-03-02 00:00:00"

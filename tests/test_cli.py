@@ -72,6 +72,14 @@ def test_a_backfill_covers_the_earlier_days_and_reports_can_read_it(spark, shop,
         assert rows(spark.read.parquet(output), "sale_count") == [(1,)]
 
 
+def test_a_raw_table_may_have_another_name(spark, shop, tmp_path):
+    shop.add("sales_staging", loaded(sale("T1")))
+    shop.raw.staging(SALES).replace(1, 2, "store_id").write.parquet(f"{shop.dir}/tills.parquet")
+    options = [f"--data={shop.dir}", "--table=sales_staging=tills", f"--output={tmp_path / 'out'}"]
+    main(["run", "store_revenue_summary", *options])
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(2, 10, 1)]
+
+
 def test_a_stream_catches_up_and_ends(shop, lake):
     shop.add("sales_topic", message(0, sale("T1")))
     main(["stream", "hourly_sales", f"--data={shop.dir}", f"--lake={lake.root}"])

@@ -18,12 +18,15 @@ from tests.support import (
 )
 from tillhouse.maintenance.catalog_sync import sync_and_count
 from tillhouse.maintenance.compaction import compact, compact_lake, compact_sales, file_statistics
-from tillhouse.maintenance.layout import tune_sales_layout
+from tillhouse.maintenance.erasure import deleted_customers, erase_customers
+from tillhouse.maintenance.layout import quantiles_of, tune_sales_layout
 from tillhouse.maintenance.retention import clean_up, clean_up_sales
-from tillhouse.schemas import SALES
+from tillhouse.plans.facts import enrich_sales, fact_table
+from tillhouse.schemas import CUSTOMERS, SALES
 from tillhouse.sources import catalog
 from tillhouse.sources.lake import BY_LOAD_DATE, BY_SALE_DATE, calendar_folders
 from tillhouse.sources.raw import RawData
+from tillhouse.sources.staged import staging_table
 
 TODAY = date(2024, 3, 4)
 
@@ -135,6 +138,55 @@ def test_sync_follows_the_folders_and_touches_no_file(spark, lake, table, tmp_pa
     assert data_files(table) == files
 
 
+def test_an_expired_day_is_dropped_from_the_catalog_by_the_next_sync(spark, lake, table):
+    name = lake.catalog_name("bronze", "history")
+    catalog.register(table, name)
+    clean_up(table, TODAY, retention_days=3)
+    assert rows(sync_and_count(spark, name).where("action != 'kept'")) == [
+        (date(2024, 2, 29), "dropped", 0)
+    ]
+
+
+def test_full_files_are_not_rewritten_for_a_small_one_beside_them(spark, lake):
+    numbers = spark.range(0, 40_000, 1, 4).selectExpr("xxhash64(id) AS v", "7 AS part")
+    table = lake.table("bronze", "numbers", {"part": "part"}).overwrite(numbers, lambda r: r)
+    [(_, _, size)] = rows(file_statistics(table.append(numbers.limit(1))))
+    before = data_files(table)
+    assert compact(table, target_bytes=size // 4 + 1) == []
+    assert data_files(table) == before
+
+
+def test_a_stopped_erasure_is_finished_and_leaves_sales_anonymous(shop, lake):
+    people = [{"customer_id": name, "loyalty_tier": "Gold"} for name in ("gone", "stays")]
+    shop.add("customer_staging", *map(loaded, people))
+    shop.add("oltp_customers", people[1])
+    buyers = ["gone", "gone", "stays", "never staged", None]
+    shop.add("sales_staging", *[loaded(sale(f"T{n}", customer_id=c)) for n, c in enumerate(buyers)])
+    loads = staging_table(lake, CUSTOMERS).load(shop.raw.staging(CUSTOMERS))
+    profiles = lake.table("intermediate", "profiles").load(shop.raw.customers)
+    fact = fact_table(lake).load(enrich_sales(shop.raw.sales, shop.raw.master, shop.raw.customers))
+
+    def erase() -> int:
+        deleted = deleted_customers(lake, shop.raw.export(CUSTOMERS))
+        return sum(erase_customers(lake, deleted).values())
+
+    with stopped_while_publishing(fact), pytest.raises(Stopped):
+        erase()
+    erase()
+    assert rows(loads.read(), "customer_id") == rows(profiles.read(), "customer_id") == [("stays",)]
+    left = [*[(None, None)] * 3, ("never staged", None), ("stays", "Gold")]
+    assert rows(fact.read(), "customer_id", "loyalty_tier") == left
+    files = data_files(fact)
+    assert (erase(), data_files(fact)) == (0, files)
+
+
+def test_the_cuts_of_a_layout_are_exact_quantiles_of_all_rows(spark):
+    values = spark.range(1024).selectExpr("greatest(id, 511) AS v", "cast(NULL AS date) AS none")
+    cuts, none = spark.range(1).select(*quantiles_of(values, ["v", "none"]).values()).first()
+    assert cuts == [511] * 128 + list(range(512, 1024, 4))
+    assert none == [None] * 256
+
+
 def test_clustering_lets_a_filter_on_any_of_the_columns_skip_most_rows(spark):
     report = tune_sales_layout(spark, sample_data("sf0.01"))
     shares = rows(report, "share_read_before", "share_read_after")

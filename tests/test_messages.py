@@ -13,7 +13,7 @@ from tests.builders import at, change, exported_sale, message, sale
 from tests.support import query, rows, sample_data
 from tillhouse.functions import json_fields
 from tillhouse.schemas import SALES
-from tillhouse.sources.kafka import as_messages
+from tillhouse.sources.kafka import KafkaTopic, as_messages
 from tillhouse.sources.messages import can_repeat, decode_changes, decode_sales
 from tillhouse.sources.publisher import encode_messages, publish_sales_json
 
@@ -165,6 +165,14 @@ def test_kafka_records_take_the_columns_of_a_message_log(spark, shop):
     assert rows(messages) == [(17, 3, at("2024-03-01"), "é", None)]
 
 
+def test_a_topic_takes_further_connector_options_and_does_not_print_them():
+    # The broker and the secret are made up.
+    settings = {"kafka.sasl.jaas.config": "password=secret", "startingOffsets": "latest"}
+    topic = KafkaTopic("broker.example:9093", "shop.sales", settings)
+    assert topic.read_options().items() >= {"subscribe": "shop.sales", **settings}.items()
+    assert "secret" not in repr(topic)
+
+
 @pytest.mark.parametrize("from_kafka", [False, True])
 def test_only_a_source_that_can_repeat_records_needs_state(shop, from_kafka):
     log = shop.raw.stream("sales_cdc")

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from tests.builders import at, loaded, sale, stock
 from tests.support import data_files, rows
-from tillhouse.quality.notifications import findings_at, outbox_table, update_outbox
+from tillhouse.quality.notifications import (
+    findings_at,
+    outbox_table,
+    quality_notifications,
+    update_outbox,
+)
 
 
 def test_every_monitor_reports_its_own_trouble(shop):
@@ -15,9 +20,9 @@ def test_every_monitor_reports_its_own_trouble(shop):
     shop.add("inventory_staging", loaded(stock("I1", 5), "2024-03-02 02:00"))
     assert rows(findings_at(shop.raw, at("2024-03-03 06:00"))) == [
         ("data_test", "stg_sales.total_amount.not_null", "1 of 11 rows fail."),
-        ("load_arrival", "customer_staging", "The load of 2024-03-02 is late."),
-        ("load_arrival", "inventory_staging", "The load of 2024-03-02 is missing."),
-        ("load_volume", "sales_staging", "1 rows came where 10 are usual."),
+        ("load_late", "customer_staging 2024-03-02", "The load of 2024-03-02 is late."),
+        ("load_missing", "inventory_staging 2024-03-02", "The load of 2024-03-02 is missing."),
+        ("load_volume", "sales_staging 2024-03-02", "1 rows came where 10 are usual."),
         ("silent_store", "2", "No sales came for 2024-03-02."),
     ]
 
@@ -41,3 +46,20 @@ def test_the_outbox_follows_the_findings_from_day_to_day(spark, lake):
     files = data_files(outbox)
     check(3, "returns", "stays")
     assert data_files(outbox) == files
+
+
+def test_a_missing_load_stays_open_until_its_rows_have_come(spark, shop, lake):
+    for day in (1, 2, 3):
+        night = f"2024-03-0{day + 1} 02:00"
+        shop.add("customer_staging", loaded({"customer_id": "C1"}, night))
+        shop.add("sales_staging", *[loaded(sale(f"T{day}", f"2024-03-0{day}"), night)] * (day > 1))
+    shop.add("sales_staging", loaded(sale("T1"), "2024-03-04 02:00"))
+    for day in (2, 3, 4):
+        outbox = quality_notifications(spark, shop.dir, str(lake.root), at(f"2024-03-0{day} 06:00"))
+    missing = outbox.where("check_name = 'load_missing'")
+    assert rows(missing.selectExpr("subject", "day(raised_at)", "day(resolved_at)")) == [
+        ("inventory_staging 2024-03-01", 2, None),
+        ("inventory_staging 2024-03-02", 3, None),
+        ("inventory_staging 2024-03-03", 4, None),
+        ("sales_staging 2024-03-01", 2, 4),
+    ]

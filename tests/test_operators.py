@@ -14,10 +14,12 @@ from tests.builders import at
 from tests.support import in_order, rows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import salted_join, union_all
 from tillhouse.operators.latest import latest_of_rare, latest_of_recent
 from tillhouse.operators.ranking import with_running_totals
+from tillhouse.operators.screening import SCREEN_WORDS, possible_matches, screened_join
 from tillhouse.operators.sequences import as_of_join, carry_forward, with_neighbours
+from tillhouse.session import changed_settings
 
 KEYS = ["hot", "hot", "hot", "a", "b", None]
 
@@ -129,3 +131,26 @@ def test_frequent_sets_are_exact_however_large_baskets_are_handled(spark, block_
 
     levels = frequent_sets(spark.createDataFrame(members, "basket int, item int"), 3, 3, block_size)
     assert rows(union_all(levels)) == sorted((list(s), n) for s, n in counts.items() if n >= 3)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_screened_join_is_exact_even_with_a_crowded_filter(spark, how):
+    many = spark.range(0, 3000, 1, 2).selectExpr("nullif(id % 2000, 7) AS key", "id")
+    few = spark.range(0, 2500, 9, 2).selectExpr("int(nullif(id, 9)) AS key", "'x' AS mark")
+    with changed_settings(spark, {SCREEN_WORDS: "10"}):
+        screened = screened_join(many, few, ["key"], how)
+    assert rows(screened) == rows(many.join(few, "key", how))
+
+
+def test_a_screen_lets_few_rows_pass_in_vain(spark):
+    with changed_settings(spark, {SCREEN_WORDS: "200"}):
+        passed = possible_matches(spark.range(100_000), spark.range(1000), ["id"])
+    assert 1000 <= passed.count() < 3000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, series, how):
+    many = spark.createDataFrame(series, "key string, position int, value int")
+    side = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, n int")
+    salted = salted_join(many, side, ["key"], "position", how)
+    assert rows(salted) == rows(many.join(side, "key", how))

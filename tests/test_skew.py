@@ -6,20 +6,17 @@ nothing but their id.
 
 from __future__ import annotations
 
-import json
-import multiprocessing
-from collections import Counter
-from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from tests.builders import add_file, at, loaded, product, sale, stock
-from tests.conftest import SESSION_SETTINGS
+from tests.builders import add_file, at, change, loaded, message, product, sale, stock
+from tests.event_log import measure_as, task_metrics
 from tillhouse.jobs import JOBS
-from tillhouse.session import build_session
 
 HOT_ROWS = 6000
 FILES = 8
@@ -32,11 +29,14 @@ CHECKED_JOBS = [
     "sales_beyond_book_stock",
     "stockout_episodes",
     "customer_identities",
+    "product_recommendations",
+    "sales_anomaly_scores",
+    "feed_health",
+    "stock_alerts",
 ]
-# Nothing fits a broadcast, and partitions count as large from a few kilobytes.
-AS_IF_LARGE = {
+# Partitions count as large from a few kilobytes.
+SETTINGS = {
     "spark.sql.shuffle.partitions": "12",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -45,7 +45,7 @@ AS_IF_LARGE = {
 
 
 def write_tables(folder: Path) -> None:
-    sales, customers, inventory = [], [], []
+    sales, customers, inventory, topic, changes = [], [], [], [], []
     for n in range(HOT_ROWS):
         moment = (at("2024-02-25") + timedelta(minutes=n)).isoformat()
         own = {"product_id": f"P{n}", "customer_id": f"C{n}", "total_amount": Decimal(n % 9 - 2)}
@@ -56,7 +56,11 @@ def write_tables(folder: Path) -> None:
         customers += [loaded({"customer_id": f"C{n}", "email": f"{n // 2}@shop.test"})]
         inventory += [loaded(stock("hot", n % 3, moment), moment), loaded(stock(f"A{n}", 1))]
         inventory += [loaded(stock(f"B{n}", 0, "2024-01-01", product_id=f"P{n}"))]
+        topic += [message(0, sale("hot")), message(1 + n, sale(f"A{n}"))]
+        changes += [change(0, stock("hot", 1)), change(1000 * (1 + n), stock("hot", n % 20))]
     tables = {
+        "sales_topic": topic,
+        "inventory_cdc": changes,
         "sales_staging": sales,
         "customer_staging": customers,
         "inventory_staging": inventory,
@@ -68,43 +72,19 @@ def write_tables(folder: Path) -> None:
             add_file(folder, name, records[part::FILES])
 
 
-def run_with_event_log(data: Path, events: Path) -> None:
-    logged = {
-        "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(events),
-        "spark.eventLog.compress": "false",
-        "spark.eventLog.rolling.enabled": "false",
-    }
-    spark = build_session("skew", f"local[{FILES}]", SESSION_SETTINGS | AS_IF_LARGE | logged)
-
-    def run(name: str) -> None:
-        spark.sparkContext.setLocalProperty("job", name)
-        JOBS[name](spark, str(data)).write.format("noop").mode("overwrite").save()
-
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(run, CHECKED_JOBS))
-    spark.stop()
+def run_job(name: str, data: Path, spark: SparkSession) -> None:
+    measure_as(spark, name)
+    JOBS[name](spark, str(data)).write.format("noop").mode("overwrite").save()
 
 
 @pytest.fixture(scope="module")
-def largest_tasks(tmp_path_factory) -> Counter:
-    """Per job, the most rows that a shuffle sent to one task. The log needs its own session."""
+def tasks(tmp_path_factory):
     data, events = tmp_path_factory.mktemp("hot"), tmp_path_factory.mktemp("events")
     write_tables(data)
-    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        process.submit(run_with_event_log, data, events).result()
-
-    job_of_stage, largest = {}, Counter()
-    with next(events.glob("local-*")).open() as log:
-        for event in map(json.loads, log):
-            if event["Event"] == "SparkListenerJobStart":
-                job_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("job"))
-            elif "Task Metrics" in event:
-                received = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                largest |= {job_of_stage[event["Stage ID"]]: received}
-    return largest
+    return task_metrics([partial(run_job, name, data) for name in CHECKED_JOBS], SETTINGS, events)
 
 
 @pytest.mark.parametrize("job", CHECKED_JOBS)
-def test_a_hot_group_is_spread_over_tasks(largest_tasks, job):
-    assert 0 < largest_tasks[job] < 0.75 * HOT_ROWS
+def test_a_hot_group_is_spread_over_tasks(tasks, job):
+    largest = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks[job])
+    assert 0 < largest < 0.75 * HOT_ROWS

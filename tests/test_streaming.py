@@ -135,7 +135,9 @@ def test_hourly_totals_take_a_repeated_batch_once(spark, shop, lake):
     assert catch_up() == [(1, 2), (3, 1)]
 
 
-@pytest.mark.parametrize("stopped_at", ["streams/stock_alerts_offsets", "gold/inventory/stock_alerts"])
+@pytest.mark.parametrize(
+    "stopped_at", ["streams/stock_alerts_offsets", "gold/inventory/stock_alerts"]
+)
 def test_an_alert_survives_a_stop_and_is_not_repeated(spark, shop, lake, stopped_at):
     def catch_up():
         return alerts.stock_alerts(spark, shop.dir, str(lake.root))

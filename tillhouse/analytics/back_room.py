@@ -77,7 +77,8 @@ def measure_lead_times(deliveries: DataFrame, master: MasterData) -> DataFrame:
     )
     timed = F.when(F.col("lead").isNotNull(), F.col("orders"))
     amounts = {"timed": timed, "time": timed * F.col("lead").cast("decimal(19,0)")}
-    ranked = with_running_totals(materialize(waits, "lead-times"), ["product_id"], ["lead"], amounts)
+    stored = materialize(waits, "lead-times")
+    ranked = with_running_totals(stored, ["product_id"], ["lead"], amounts)
     mean = F.col("total_time") / F.col("total_timed")
     squared_days = F.pow((F.col("lead") - mean).cast("double") / _DAY, 2)
     covers_nine_tenths = 10 * F.col("running_timed") >= 9 * F.col("total_timed")

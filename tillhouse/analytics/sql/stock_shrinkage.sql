@@ -25,7 +25,8 @@ summed AS (
            coalesce(sum(delivered), 0)::BIGINT AS delivered_units,
            coalesce(sum(sold), 0)::BIGINT AS sold_units, closing_units
     FROM periods LEFT JOIN movements
-        ON store = store_id AND product = product_id AND moment > period_start AND moment <= period_end
+        ON store = store_id AND product = product_id
+        AND moment > period_start AND moment <= period_end
     WHERE period_end IS NOT NULL
     GROUP BY ALL
 )

@@ -6,7 +6,9 @@ WITH records AS (
         PARTITION BY inventory_id, day ORDER BY last_updated DESC, _etl_loaded_at DESC
     ) = 1
 ),
-mornings AS (SELECT store_id, product_id, day, sum(quantity) <= 0 AS empty FROM records GROUP BY ALL),
+mornings AS (
+    SELECT store_id, product_id, day, sum(quantity) <= 0 AS empty FROM records GROUP BY ALL
+),
 shelves AS (
     SELECT store_id, product_id, count(*) FILTER (empty) AS empty_days,
            coalesce(sum(units) FILTER (empty), 0)::BIGINT AS units_on_empty_days,

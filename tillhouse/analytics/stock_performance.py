@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.stock_history import closing_stock
 from tillhouse.functions.dates import sale_date, sale_month
 from tillhouse.functions.measures import exact_mean, gross_profit, ratio, sum_or_zero
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.latest import first_per_key
 from tillhouse.periods import TRADING_DAYS, Period
 from tillhouse.schemas import INVENTORY, LOADED_AT, SHELF
@@ -164,7 +164,8 @@ def _shelf_days(sales: DataFrame, staging: DataFrame, period: Period) -> DataFra
     opens = F.greatest(F.date_add(F.to_date("last_updated"), 1), F.lit(period.first))
     readings = staging.dropna(subset=["last_updated", "quantity"]).withColumn("day", opens)
     last_first = [F.desc("last_updated"), F.desc(LOADED_AT)]
-    mornings = first_per_key(readings.where(period.contains("day")), [INVENTORY.key, "day"], last_first)
+    in_period = readings.where(period.contains("day"))
+    mornings = first_per_key(in_period, [INVENTORY.key, "day"], last_first)
     replaced_on = F.lead("day").over(Window.partitionBy(INVENTORY.key).orderBy("day"))
 
     def booking(on: str, sign: int) -> Column:

@@ -2,7 +2,8 @@
 
 The definition of a job ``PACKAGE.MODULE.NAME`` is the file ``PACKAGE/sql/NAME.sql``. It says what
 is right without regard for cost, and the tests hold the Spark job to it. A line ``-- uses: a, b``
-brings in the shared views of those names from the top-level ``sql`` folder.
+brings in the shared views of those names from the top-level ``sql`` folder, and a line
+``-- loaded by: TIME`` hides the later rows of the staging tables.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Callable
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+from tillhouse.schemas import ENTITIES, LOADED_AT
+
 
 def has_sql(job: Callable) -> bool:
     """Whether a job has a definition. Estimates and fitted models have none."""
@@ -25,7 +28,13 @@ def sql_of(job: Callable) -> str:
 
 def with_shared_views(statement: str) -> str:
     """Put the shared views that a statement uses in front of it."""
-    views = [f"{name} AS (\n{text})" for name, text in _views_used_by(statement).items()]
+    earlier_loads = {
+        entity.staging_table: f"FROM {entity.staging_table} WHERE {LOADED_AT} <= '{moment}'"
+        for moment in re.findall(r"^-- loaded by: (.+)$", statement, re.MULTILINE)
+        for entity in ENTITIES
+    }
+    used = earlier_loads | _views_used_by(statement)
+    views = [f"{name} AS (\n{text})" for name, text in used.items()]
     if not views:
         return statement
     return "WITH " + ",\n".join(views) + f"\nSELECT * FROM (\n{statement}\n)"

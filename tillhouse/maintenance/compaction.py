@@ -36,7 +36,8 @@ def compact(
     """Rewrite the partitions that have far more files than their size calls for, and name them."""
     table.recover()
     wanted = F.ceil(F.col("bytes") / target_bytes)
-    fragmented = file_statistics(table, partitions).where(F.col("files") > TOLERATED_EXCESS * wanted)
+    too_many = F.col("files") > TOLERATED_EXCESS * wanted
+    fragmented = file_statistics(table, partitions).where(too_many)
     file_counts = dict(fragmented.select(folder_name(*table.partitions), wanted).collect())
     if file_counts:
         layout = partial(_one_task_per_file, table, file_counts)

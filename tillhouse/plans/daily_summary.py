@@ -58,6 +58,7 @@ def merge_days(summary: Table, facts: DataFrame, days: Period, run_time: datetim
     recomputed = summarize_days(facts.where(days.contains("transaction_date")))
     months = Period(days.first.replace(day=1), days.last)
     stamped = recomputed.withColumn("last_updated", F.lit(run_time))
+    summary.recover()
     upsert(summary, stamped, SUMMARY_KEY, within=summary.partitions_in(months))
 
 
@@ -77,7 +78,8 @@ def refresh_stale_days(lake: Lake) -> None:
         stale = stale.union(summary.read().select("sale_date").subtract(files.select("sale_date")))
     stale = materialize(stale, "stale-days")
     stamp = F.timestamp_micros(F.lit(facts.marks().get("sales")).cast("bigint"))
-    figures = summarize_days(facts.read(facts.partitions_of(stale))).withColumn("last_updated", stamp)
+    sales = facts.read(facts.partitions_of(stale))
+    figures = summarize_days(sales).withColumn("last_updated", stamp)
     upsert(summary, figures, ["sale_date"], withdrawn=stale, within=summary.partitions_of(stale))
     summarised.overwrite(files)
 

@@ -76,11 +76,13 @@ def update_facts(
 
     def rebuild() -> None:
         facts = enrich_sales(latest_loaded(sales, SALES.key), master, customers, LOADED_AT)
-        side_by_side(lake.spark, [partial(table.overwrite, facts), partial(seen.overwrite, versions)])
+        writes = [partial(table.overwrite, facts), partial(seen.overwrite, versions)]
+        side_by_side(lake.spark, writes)
 
     def revise() -> None:
         retiered = [_with_other_tier(table.read(), fresh["customers"])] if follow_tiers else []
-        differing = versions.union(seen.read()).groupBy(*versions.columns).count().where("count = 1")
+        both = versions.union(seen.read())
+        differing = both.groupBy(*both.columns).count().where("count = 1")
         if differing.isEmpty():
             store(fresh["sales"], *retiered)
         else:

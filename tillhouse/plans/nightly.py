@@ -110,8 +110,9 @@ def audited_nights(
         audit_models(build_models(staging, raw.master, lake, start.date()), raw.master, lake, start)
     for day in days:
         run_nightly(raw, raw.master, lake, NightlyRun.on_schedule(Period.day(day)))
+    results = audit_table(lake).read_rows()
     before = F.lag("failing_rows").over(Window.partitionBy(*_TEST).orderBy("run_time"))
-    return audit_table(lake).read_rows().withColumn("failing_change", F.col("failing_rows") - before)
+    return results.withColumn("failing_change", F.col("failing_rows") - before)
 
 
 def nightly_summary(

@@ -120,7 +120,8 @@ def _loads_that_are(status: str, raw: RawData, day: Period) -> DataFrame:
 def _still_missing(raw: RawData, entity: Entity, day: date) -> DataFrame:
     """A few stragglers don't make up for a load: its day needs half the rows of the days before."""
     days = Period.ending(day, BASELINE_DAYS + 1)
-    rows = raw.staging(entity).where((F.col(LOADED_AT) >= days.first) & days.contains(entity.changed_at))
+    recent = (F.col(LOADED_AT) >= days.first) & days.contains(entity.changed_at)
+    rows = raw.staging(entity).where(recent)
     earlier_day = F.when(F.col(entity.changed_at) < day, F.to_date(entity.changed_at))
     came = F.count_if(earlier_day.isNull())
     too_few = (came == 0) | (2 * came * F.count_distinct(earlier_day) < F.count(earlier_day))

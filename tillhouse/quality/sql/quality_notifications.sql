@@ -1,4 +1,5 @@
 -- uses: test_results, load_arrivals, load_volumes, reporting_gaps
+-- loaded by: 2024-03-04 02:00:00
 WITH findings (check_name, subject, message) AS (
     SELECT 'data_test', concat_ws('.', model, column_name, rule),
            concat(failing_rows, ' of ', checked_rows, ' rows fail.')

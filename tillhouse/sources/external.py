@@ -61,7 +61,7 @@ class ExternalTable:
 
 
 def _folders_from(folder: Location, day: date) -> Iterator[Location]:
-    """The later years, then the later months of the day's year, and so on down to the day itself."""
+    """The later years, the later months of the day's year, and so on down to the day itself."""
     for field in ("year", "month", "day"):
         own = getattr(day, field)
         numbered = folder.children(f"{field}=[0-9]*")

@@ -9,7 +9,6 @@ feeds it, and the rows of a rewrite that is under way. A table has one writer at
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -31,6 +30,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # table without partitions keeps its files in a single one.
 _ONE_FOLDER = {"table_part": "'all'"}
 
+_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 Layout = Callable[[DataFrame], DataFrame]
 
 
@@ -82,17 +83,19 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows. Naming partitions saves listing all the others."""
         schema = self.schema()
-        rows = self._load(self.spark.read.format("parquet").schema(schema), partitions)
+        rows = self._scan(self.spark.read.format("parquet").schema(schema), partitions)
         if rows is None:
             return no_rows(self.spark, schema)
         return rows if self.partitions else rows.drop(*_ONE_FOLDER)
 
     def files(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The partition columns, ``path`` and ``length`` of each data file. None is opened."""
-        columns = StructType([self.schema()[name] for name in self.partitions])
-        columns.add("path", "string").add("length", "long")
-        listed = self._load(self.spark.read.format("binaryFile").schema(columns), partitions)
-        return no_rows(self.spark, columns) if listed is None else listed.select(*columns.names)
+        stored = self.schema()
+        columns = StructType([*StructType.fromDDL(_FILE), *[stored[n] for n in self.partitions]])
+        listed = self._scan(self.spark.read.format("binaryFile").schema(columns), partitions)
+        if listed is None:
+            listed = no_rows(self.spark, columns)
+        return listed.select(*self.partitions, "path", "length")
 
     def read_rows(self) -> DataFrame:
         """The stored rows without the columns that only say where they are filed."""
@@ -201,11 +204,11 @@ class Table:
         for marker in self._notes.children("rewrite-*/{replacing,adding}"):
             Rewrite(self, marker.parent).finish()
 
-    def _load(self, reader: DataFrameReader, partitions: Collection[str] | None) -> DataFrame | None:
+    def _scan(self, reader: DataFrameReader, names: Collection[str] | None) -> DataFrame | None:
         reader = reader.option("basePath", str(self.location))
-        if partitions is None:
+        if names is None:
             return reader.load(str(self.location)) if self.location.exists() else None
-        present = self.present(partitions)
+        present = self.present(names)
         return reader.load(str(self.location / _any_of(present))) if present else None
 
     def _publish(
@@ -226,7 +229,7 @@ class Table:
             self._write_no_rows(name)
 
     def _outermost(self, folders: set[str]) -> set[str]:
-        """The same rows by the fewest names: a folder stands for its subfolders if all are named."""
+        """The fewest names for these folders: a parent stands for its subfolders if all are."""
         parents = {name.rpartition("/")[0] for name in folders} - {""}
         whole = {name for name in parents if folders.issuperset(self.location.find(f"{name}/*=*"))}
         others = {name for name in folders if name.rpartition("/")[0] not in whole}

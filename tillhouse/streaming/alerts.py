@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from tillhouse.functions.stock import needs_restock
 from tillhouse.operators.joins import lookup, union_all
@@ -33,6 +33,7 @@ _ALERT_COLUMNS = [
     "last_updated",
 ]
 _KEY = [INVENTORY.key]
+_Frames = Iterable[pd.DataFrame]
 
 
 def start_stock_alerts(log: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamJob:
@@ -81,11 +82,11 @@ def _last_known(changes: DataFrame) -> DataFrame:
     narrow = changes.select(*_KEY, *LOG_ORDER, stock)
     columns, in_state = narrow.columns, narrow.drop(*_KEY).schema
 
-    def last_of_each_id(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def last_of_each_id(frames: _Frames) -> _Frames:
         for frame in frames:
             yield frame.sort_values(LOG_ORDER).drop_duplicates(_KEY, keep="last")
 
-    def swap(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def swap(key: tuple, frames: _Frames, state: GroupState) -> _Frames:
         known = state.getOption
         newest = max(tuple(row[1:]) for frame in frames for row in frame.to_numpy().tolist())
         state.update(max(newest, known or newest))
@@ -95,7 +96,7 @@ def _last_known(changes: DataFrame) -> DataFrame:
     return (
         narrow.mapInPandas(last_of_each_id, narrow.schema)
         .groupBy(*_KEY)
-        .applyInPandasWithState(swap, narrow.schema, in_state, "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(swap, narrow.schema, in_state, "update", "NoTimeout")
         .withColumn("stock", F.from_json("stock", "quantity int, short boolean"))
         .select(*_KEY, *LOG_ORDER, "stock.*")
     )

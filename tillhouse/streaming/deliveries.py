@@ -49,7 +49,9 @@ def first_deliveries(batch: DataFrame, batch_id: int, lake: Lake, stream: str) -
 
     touched = before().join(arrived, _BLOCK, "left_semi").withColumn("offsets", F.col("earlier"))
     merged = union_all([arrived, touched]).groupBy(*_BLOCK)
-    merged = merged.agg(F.bitmap_or_agg("offsets").alias("offsets"), F.max("earlier").alias("earlier"))
+    merged = merged.agg(
+        F.bitmap_or_agg("offsets").alias("offsets"), F.max("earlier").alias("earlier")
+    )
     upsert(seen, of_batch(merged, batch_id), _BLOCK, within=days)
 
     byte = F.conv(F.hex(F.substring("earlier", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")

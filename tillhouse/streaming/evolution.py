@@ -83,10 +83,11 @@ class EvolvingSales:
                 partial(table.overwrite_partitions, of_batch(rows, batch_id))
                 for table, rows in results.items()
             ]
-            side_by_side(self.lake.spark, [*writes, partial(mirror.apply, decided, batch_id, False)])
+            writes.append(partial(mirror.apply, decided, batch_id, keep_removed=False))
+            side_by_side(self.lake.spark, writes)
 
     def _further_fields(self, accepted: DataFrame) -> dict[str, str]:
-        """The stored further columns and the newly declared ones. The first type of a name holds."""
+        """The stored further columns and the newly declared ones. A name's first type holds."""
         stored = self.landed.read(partitions=[]).dtypes if self.landed.exists() else []
         declared = F.from_json("further", "declared array<struct<field string, type string>>")
         new = accepted.select(F.inline(declared["declared"])).dropna().distinct().collect()

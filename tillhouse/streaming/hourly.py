@@ -75,20 +75,3 @@ def hourly_sales(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     """Keep exact figures per hour, store and category; a late sale corrects its own hour."""
     raw = RawData(spark, data_dir)
     return start_hourly_sales(raw.stream("sales_topic"), raw, Lake(spark, lake_root)).finish()
-
-
-def _totals(sales: DataFrame, master: MasterData) -> DataFrame:
-    dated = master.with_product(sales.where(F.col("transaction_date").isNotNull()))
-    return dated.groupBy(sale_date(), sale_hour(), "store_id", "product_category").agg(
-        F.count("*").alias("transactions"),
-        F.sum("quantity").alias("units_sold"),
-        F.sum("total_amount").alias("revenue"),
-        F.count("total_amount").alias("amount_count"),
-    )
-
-
-def _summed(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_GROUP).agg(
-        *[F.sum(name).alias(name) for name in ("transactions", "units_sold", "amount_count")],
-        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-    )

@@ -73,8 +73,8 @@ class ClosedHours:
     def _close(self, first: int, stop: int, batch_id: int) -> None:
         if not self.totals.present([f"batch_id={batch_id}"]):
             closing = time_slot("transaction_date", HOUR).between(first, stop - 1)
-            hours = self.waiting.read_rows().where(closing).distinct().groupBy(sale_hour(), "store_id")
-            totals = hours.agg(
+            sales = self.waiting.read_rows().where(closing).distinct()
+            totals = sales.groupBy(sale_hour(), "store_id").agg(
                 F.count("*").alias("sale_count"),
                 F.sum("quantity").alias("units_sold"),
                 F.sum("total_amount").alias("revenue"),

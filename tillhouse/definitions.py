@@ -41,7 +41,7 @@ def with_shared_views(statement: str) -> str:
 
 
 def _file_of(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return files(job.__module__) / "sql" / f"{job.__name__}.sql"
 
 
 def _views_used_by(statement: str) -> dict[str, str]:

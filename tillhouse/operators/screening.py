@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on
 
-# The session setting for the most words of a filter. Each takes some 50 bytes on every executor.
+# The session setting for the most words of a filter. Each takes some 80 bytes on every executor.
 SCREEN_WORDS = "spark.tillhouse.screenWords"
 _DEFAULT_WORDS = 1 << 20
 _BITS_PER_KEY = 4

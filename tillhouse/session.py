@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -134,7 +135,9 @@ def _shared_folder(spark: SparkSession) -> str:
     if not shared:
         if not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that the cluster shares.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        own_folder = tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(own_folder.name)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/tillhouse"
 

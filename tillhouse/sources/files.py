@@ -102,8 +102,8 @@ class Location:
     def scratch_folder(self, label: str) -> Iterator[Location]:
         """Create a new subfolder and remove it when the block succeeds.
 
-        This is the only place where the library deletes anything, and it deletes only the folder
-        it has just made. After a failure the folder stays, for recovery or inspection.
+        The library deletes no folder that it has not just made. After a failure this one stays,
+        for recovery or inspection.
         """
         folder = self / f"{label}-{uuid.uuid4().hex}"
         folder.make_folder()

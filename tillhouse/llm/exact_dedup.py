@@ -74,10 +74,10 @@ def _compare(
     hashed = digests.dropna().withColumn("hash", F.substring("digest", 1, hash_bytes))
     shared = hashed.groupBy("hash").count().where(F.col("count") > 1)
     cell_counts = shared.select("hash", F.floor(F.sqrt("count")).alias("cells"))
-    suspects = materialize(lookup(hashed, cell_counts, ["hash"], "inner").distinct(), "suspects")
+    suspects = materialize(lookup(hashed, cell_counts, ["hash"], "inner"), "suspects")
 
     texts = possible_matches(docs, suspects, ["doc_id"]).select("doc_id", rank, content)
-    members = texts.select("*", digest).join(suspects, _VERSION)
+    members = texts.select("*", digest).join(suspects.distinct(), _VERSION)
     return digests, materialize(_across_cells(_inside_cells(members)), "copies")
 
 

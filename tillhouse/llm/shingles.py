@@ -84,7 +84,7 @@ class Similarity:
 
         Pairs of one component are skipped, and a pair is estimated only in its first shared band.
         """
-        for tiles in batches:
+        for tiles in _few_tiles(batches, "registers"):
             members = tiles["members"].flatten()
             components, homes = (members.field(name).to_numpy() for name in ("component", "home"))
             sketches, sizes = self._unpack(members)
@@ -108,15 +108,12 @@ class Similarity:
 
     def verify_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For tiles of texts: stars that join the members whose full sets reach the threshold."""
-        for tiles in batches:
-            bounds = bounds_of(tiles["members"].value_lengths().to_numpy())
-            lengths = pc.binary_length(tiles["members"].flatten().field("text")).fill_null(0)
-            for part in portions(np.diff(bounds_of(lengths.to_numpy())[bounds]), PORTION_BYTES):
-                members = tiles["members"][part].flatten()
-                sets = self.shingle_sets(members.field("text"))
-                roots = least_connected(self._links(sets, *_partners(tiles[part])), len(sets))
-                ids = members.field("doc_id").to_numpy()
-                yield pa.record_batch({"one": ids, "other": ids[roots]}).filter(ids != ids[roots])
+        for tiles in _few_tiles(batches, "text"):
+            members = tiles["members"].flatten()
+            sets = self.shingle_sets(members.field("text"))
+            roots = least_connected(self._links(sets, *_partners(tiles)), len(sets))
+            ids = members.field("doc_id").to_numpy()
+            yield pa.record_batch({"one": ids, "other": ids[roots]}).filter(ids != ids[roots])
 
     def _links(self, sets: list[np.ndarray], starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The two ends of each link between a set and one in its range of partners."""
@@ -154,6 +151,15 @@ class Similarity:
         return codes.reshape(-1, self.bands)
 
 
+def _few_tiles(batches: Iterable[pa.RecordBatch], bulk: str) -> Iterator[pa.RecordBatch]:
+    """The tiles of a task, in portions by the size of their members' largest field."""
+    for tiles in batches:
+        bounds = bounds_of(tiles["members"].value_lengths().to_numpy())
+        lengths = pc.binary_length(tiles["members"].flatten().field(bulk)).fill_null(0)
+        sizes = np.diff(bounds_of(lengths.to_numpy())[bounds])
+        yield from (tiles[part] for part in portions(sizes, PORTION_BYTES))
+
+
 def _partners(tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """For each member of some tiles, the first of its partners and their number.
 

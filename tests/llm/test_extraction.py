@@ -24,6 +24,13 @@ LAYOUTS = {
     "unnamed": f"<div>{MENU}</div><div><span><b>Sign in</b></span></div><div>{ARTICLE}</div>"
     f"<div>{MENU}</div><div><i>2024</i> <i>Example</i></div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}<tr><td><b>Imprint</b></table>",
+    "titled": "<article><header>" + ARTICLE.replace("</h1>", "</h1></header>"),
+    "wrapped": f'<form><div class="layout sidebar-right">{MENU}<div>{ARTICLE}</div></div></form>',
+    "sections": f"{MENU}<div><section>"
+    + ARTICLE.replace("<p>Short", "</section><section><p>Short")
+    + "</section></div><div>Imprint</div>",
+    "replies": f"<article>{ARTICLE}<article><b>Ann</b><p>{prose(7, 300)}</p></article></article>"
+    f"<article><h3>Next</h3><p>{prose(8, 60)}</p></article>",
     "flat": f"{MENU}{ARTICLE}{MENU}<div><b>Imprint</b></div>",
     "comments": f'<div class="has-sidebar"><div id="cookieNotice">{prose(5, 60)}</div>'
     f'<main>{ARTICLE}<section class="comment-list"><article><p>{prose(6, 300)}</article></section>',

@@ -7,6 +7,7 @@ The dense lines then choose a region of the page, so that an article keeps its s
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, structs
+from tillhouse.llm.arrays import structs
 from tillhouse.llm.columns import per_text, with_fields
 from tillhouse.llm.html_lines import PROSE, Element, Line, read_lines
 from tillhouse.llm.words import utf8
 
-# The share of the dense text that an element must hold to be taken for the article.
-_REGION_SHARE = 0.8
+# Dense text counts so many times in a container that holds the title or follows it.
+_TITLE_WEIGHT = 4
 # A line is a link if less than this share of it is plain text, and so many in a row are a menu.
 _PLAIN_SHARE = 0.25
 _MENU_LINES = 3
@@ -56,8 +57,9 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     smoothed = _smooth(np.log1p(ratios), smoothing)
     dense = (smoothed >= _cluster_threshold(smoothed)) & (chars > 0)
     dense[ratios.argmax()] = True
-    chosen = _region(lines, blocks, chars * dense) & ~_menus(lines)
-    return "\n\n".join(lines[n].text for n in np.flatnonzero(chosen) if not lines[n].is_furniture)
+    usable = ~(_menus(lines) | [line.is_furniture for line in lines])
+    chosen = usable & _region(lines, blocks, usable, chars * dense)
+    return "\n\n".join(lines[n].text for n in np.flatnonzero(chosen))
 
 
 def _smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -79,26 +81,64 @@ def _cluster_threshold(values: np.ndarray) -> float:
     return ascending[separation.argmax() + 1]
 
 
-def _region(lines: Sequence[Line], blocks: Sequence[Element], dense: np.ndarray) -> np.ndarray:
-    """Which lines belong with the dense ones, given the characters of each dense line."""
-    before = bounds_of(dense).tolist()
-    shares = {block: (before[block.stop] - before[block.first]) / before[-1] for block in blocks}
-    holders = [block for block in blocks if shares[block] and block.tag not in PROSE]
-    articles = [block for block in holders if block.tag == "article"]
-    smallest = [block for block in holders if shares[block] >= _REGION_SHARE][:1]
-    regions = articles or [block for block in holders if block.tag == "main"] or smallest
-    chosen = np.zeros(len(lines), bool)
-    for block in regions:
-        if block.tag not in ("html", "body") and (articles or block.stop - block.first > 1):
-            chosen[block.first : block.stop] = True
-    return chosen if chosen.any() else _with_adjoining_prose(lines, dense > 0)
-
+def _region(
+    lines: Sequence[Line], blocks: Sequence[Element], usable: np.ndarray, dense: np.ndarray
+) -> np.ndarray:
+    """Which lines belong with the dense ones, given the characters of each dense line.
 
-def _with_adjoining_prose(lines: Sequence[Line], dense: np.ndarray) -> np.ndarray:
-    """Where no element bounds the article, it reaches as far as the paragraphs around it."""
-    joins = dense | [line.in_prose and line.plain_chars > 0 for line in lines]
-    stretch = np.cumsum(~joins)
-    return joins & np.isin(stretch, stretch[dense])
+    The container with the most dense text of its own is the core. The region is a dense
+    ``article`` around the title or the core, less any articles inside; or else the core with its
+    like siblings and the title.
+    """
+    owned = _lines_by_container(blocks, len(lines))
+    title = next((n for n in np.flatnonzero(usable) if lines[n].is_title), len(lines))
+
+    def weight(block: Element) -> int:
+        titled = block.first - 1 <= title < block.stop
+        return dense[owned[block]].sum() * (_TITLE_WEIGHT if titled else 1)
+
+    core, chosen = max(owned, key=weight), np.zeros(len(lines), bool)
+    articles = [block for block in owned if block.tag == "article"]
+    with_dense_text = [block for block in articles if dense[block.first : block.stop].any()]
+    if article := _around(with_dense_text, title) or _around(articles, owned[core][-1]):
+        chosen[article.first : article.stop] = True
+        for inner in articles[: articles.index(article)]:
+            chosen[inner.first : inner.stop] = False
+        return chosen
+    for block, own in owned.items():
+        is_like = block.kind == core.kind and 2 * len(own) > block.stop - block.first
+        if block is core or (is_like and (block.tag == "section" or dense[own].any())):
+            chosen[block.first : block.stop] = True
+    if usable[title : chosen.argmax()].all():
+        chosen[title : chosen.argmax()] = True
+    return _trimmed(chosen & usable, np.array([line.in_prose for line in lines]), dense)
+
+
+def _lines_by_container(blocks: Sequence[Element], count: int) -> dict[Element, list[int]]:
+    """The lines of each container that are in no smaller one. A lone line needs no container."""
+    owned, unowned, reached = {}, [], 0
+    for block in [*blocks, Element("main", 0, stop=count)]:
+        unowned.extend(range(reached, block.stop))
+        reached = block.stop
+        is_group = block.stop - block.first > 1 and block.tag not in PROSE
+        if is_group or block.tag in ("article", "main", "section"):
+            inside = bisect_left(unowned, block.first)
+            owned[block] = unowned[inside:]
+            del unowned[inside:]
+    return owned
+
+
+def _around(blocks: Sequence[Element], line: int) -> Element | None:
+    return next((block for block in blocks if block.first <= line < block.stop), None)
+
+
+def _trimmed(chosen: np.ndarray, prose: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """If the dense text stands in paragraphs, loose text before and after them is no part of it."""
+    if 2 * dense[chosen & prose].sum() <= dense[chosen].sum():
+        return chosen
+    paragraphs = np.flatnonzero(chosen & prose)
+    places = np.arange(len(chosen))
+    return chosen & (paragraphs[0] <= places) & (places <= paragraphs[-1])
 
 
 def _menus(lines: Sequence[Line]) -> np.ndarray:

@@ -6,11 +6,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate, count
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold running text, or the parts of a list or table within it.
-PROSE = HEADINGS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split()
+PROSE = frozenset(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
+    "summary ul".split()
 )
 # Elements that start a new line.
 _BLOCKS = PROSE | frozenset(
@@ -21,7 +22,7 @@ _BLOCKS = PROSE | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object script "
+    "aside audio button canvas dialog footer header iframe menu nav noscript object script "
     "select style svg template textarea title video".split()
 )
 # Words in a class, id or role that mark page furniture, and first words that make it a mere remark.
@@ -47,14 +48,21 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False)
 class Element:
-    """An element of the page, which holds the lines from ``first`` up to ``stop``."""
+    """An element of the page, which holds the lines from ``first`` up to ``stop``.
+
+    :ivar kind: its parent's number, its tag and its classes. Siblings of one kind are alike.
+    :ivar suspect: whether it is furniture only by its class, id or role, or by being a form.
+    """
 
     tag: str
-    is_furniture: bool
-    in_link: bool
-    in_prose: bool
-    first: int
+    number: int
+    kind: tuple = ()
+    first: int = 0
     stop: int = 0
+    suspect: bool = False
+    is_furniture: bool = False
+    in_link: bool = False
+    in_prose: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,26 +74,43 @@ class Line:
     tags: int
     is_furniture: bool
     in_prose: bool
+    is_title: bool
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The lines of a page, and its block elements in the order in which they end."""
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
-    return reader.lines, reader.blocks
+    """The lines of a page, and its block elements in the order in which they end.
+
+    An element that looks like furniture but holds a title and most of the text only wraps the page,
+    which is then read once more.
+    """
+    page = _LineReader(html, wrappers=set())
+    chars = [0, *accumulate(line.plain_chars * (not line.is_title) for line in page.lines)]
+    titles = [0, *accumulate(line.is_title for line in page.lines)]
+    wrappers = {
+        block.number
+        for block in page.blocks
+        if block.suspect and titles[block.stop] > titles[block.first]
+        if 2 * (chars[block.stop] - chars[block.first]) > chars[-1]
+    }
+    if wrappers:
+        page = _LineReader(html, wrappers)
+    return page.lines, page.blocks
 
 
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, html: str, wrappers: set[int]) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.blocks: list[Element] = []
-        self._open = [Element("", False, False, False, 0)]
+        self._wrappers = wrappers
+        self._numbers = count(1)
+        self._open = [Element("", 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._plain_chars = self._tags = 0
         self._line_is_furniture = False
+        self.feed(html)
+        self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -96,14 +121,20 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag in _VOID:
             return
-        parent = self._open[-1]
-        is_furniture = parent.is_furniture or _is_furniture(tag, dict(attrs))
-        in_link = parent.in_link or (tag == "a" and "href" in dict(attrs))
-        in_prose = parent.in_prose or tag in PROSE
-        self._open.append(Element(tag, is_furniture, in_link, in_prose, len(self.lines)))
+        parent, attributes = self._open[-1], dict(attrs)
+        element = Element(tag, next(self._numbers), first=len(self.lines))
+        element.kind = parent.number, tag, attributes.get("class"), attributes.get("id")
+        element.suspect = element.number not in self._wrappers and _is_suspect(tag, attributes)
+        # The header of an article holds its title.
+        by_tag = tag in _FURNITURE and not (tag == "header" and self._open_tags["article"])
+        by_itself = by_tag or element.suspect or _is_hidden(attributes)
+        element.is_furniture = parent.is_furniture or by_itself
+        element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
+        element.in_prose = parent.in_prose or tag in PROSE
+        self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
-            self._line_is_furniture = is_furniture
+            self._line_is_furniture = element.is_furniture
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -148,19 +179,19 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            marks = self._line_is_furniture, self._open[-1].in_prose
+            marks = self._line_is_furniture, self._open[-1].in_prose, self._open_tags["h1"] > 0
             self.lines.append(Line(text, self._plain_chars, self._tags, *marks))
             self._tags = 0
         self._pieces, self._plain_chars = [], 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    if tag in _FURNITURE:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
-        return True
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+
+
+def _is_suspect(tag: str, attributes: dict[str, str | None]) -> bool:
+    if not attributes or tag in ("form", "html", "body", "main"):
+        return tag == "form"
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
     return any(map(_names_furniture, names.split()))
 

@@ -19,16 +19,16 @@ from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.toxicity import score_toxicity
 
 
-def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
-    pages = Corpus(spark, sf_dir).pages
+    pages = Corpus(spark, data_dir).pages
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
-def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has one of the base phrases, and all licences that it names."""
     starts, labels = F.col("phrases")["word"], F.col("phrases")["label"]
-    return scan_licenses(Corpus(spark, sf_dir).documents).select(
+    return scan_licenses(Corpus(spark, data_dir).documents).select(
         "doc_id",
         "n_words",
         F.size("phrases").cast("long").alias("n_base"),
@@ -40,36 +40,36 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by rules that have not seen the labels of one fifth of them."""
-    corpus = Corpus(spark, sf_dir)
+    corpus = Corpus(spark, data_dir)
     scored = score_quality(corpus.documents, recipes.quality_model(corpus))
     return _predictions(scored, recipes.held_out_for_quality(), recipes.GOOD_FROM)
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of one third of them."""
-    corpus = Corpus(spark, sf_dir)
+    corpus = Corpus(spark, data_dir)
     scored = score_toxicity(corpus.documents, recipes.toxicity_model(corpus))
     return _predictions(scored, recipes.held_out_for_toxicity(), recipes.TOXIC_FROM)
 
 
-def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in the case of A to Z; the newest stays."""
     largest_id_first = F.bitwise_not("doc_id")
-    docs = Corpus(spark, sf_dir).documents
+    docs = Corpus(spark, data_dir).documents
     found = find_copies(docs, ascii_lower(whole_text()), largest_id_first)
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
-def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share three quarters of their five-word shingles."""
-    return find_near_copies(Corpus(spark, sf_dir).documents)
+    return find_near_copies(Corpus(spark, data_dir).documents)
 
 
-def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every string of 200 bytes that occurs twice is removed."""
-    return remove_repeats(Corpus(spark, sf_dir).documents).select(
+    return remove_repeats(Corpus(spark, data_dir).documents).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -78,9 +78,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in passages of the benchmark, and of which items."""
-    corpus = Corpus(spark, sf_dir)
+    corpus = Corpus(spark, data_dir)
     return find_contamination(corpus.documents, corpus.benchmark).select(
         "doc_id",
         "n_words",
@@ -91,9 +91,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def language_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, and how often to draw it so that each language gets its share."""
-    corpus = Corpus(spark, sf_dir)
+    corpus = Corpus(spark, data_dir)
     plan = plan_mixture(corpus.documents, recipes.language_model(corpus), recipes.LANGUAGE_MIXTURE)
     shares = [
         F.coalesce(F.col("posteriors")[language], F.lit(0.0)).alias(f"share_{language}")

@@ -49,14 +49,16 @@ def frequent_sets(
     )
 
     found = [singles.select(F.array("item").alias("items"), "basket_count")]
-    for _ in range(max_size - 1):
+    for size in range(2, max_size + 1):
         candidates = _extend(occurrences, block_size)
         count = F.count_if("ordinary") + F.bit_count(F.max("mask"))
         counted = candidates.groupBy("prefix", "item").agg(count.alias("basket_count"))
         frequent = materialize(counted.where(F.col("basket_count") >= min_baskets), "sets")
         items = F.array_append("prefix", F.col("item")).alias("items")
         found.append(frequent.select(items, "basket_count"))
-        occurrences = candidates.join(frequent, ["prefix", "item"], "left_semi")
+        if size < max_size:
+            surviving = candidates.join(frequent, ["prefix", "item"], "left_semi")
+            occurrences = materialize(surviving, "survivors")
     return found
 
 

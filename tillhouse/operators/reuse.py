@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from tillhouse.session import new_work_folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write rows to the shared work folder and read them back, which also cuts their lineage."""
     path = new_work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

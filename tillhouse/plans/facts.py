@@ -52,20 +52,30 @@ def enrich_sales(
 
 
 def update_facts(
-    lake: Lake, sales: DataFrame, master: MasterData, customers: DataFrame, follow_tiers: bool
+    lake: Lake,
+    sales: DataFrame,
+    master: MasterData,
+    customers: DataFrame,
+    *,
+    follow_tiers: bool,
+    loads: DataFrame | None = None,
 ) -> Table:
-    """Bring the stored fact in line with its inputs. ``sales`` may hold older versions too.
+    """Bring the stored fact in line with the current sales, customers and master data.
 
     A run takes the sales loaded since the last one, and those whose product or store has come,
     gone or changed since. With ``follow_tiers`` it also takes those whose customer's tier has
     changed, and the fact then equals a rebuild. A sale that no longer qualifies is removed.
 
     What a run has seen is noted last, so one that was stopped does all its work again.
+
+    :param loads: all versions of the sales, if these have yet to be deduplicated. Then only the
+        sales that are taken will be.
     """
+    loads = sales if loads is None else loads
     table, seen = fact_table(lake), lake.table("intermediate", "fact_master_data")
     table.recover()
     marks, versions = table.marks(), _versions(master)
-    followed = {"sales": sales, **({"customers": customers} if follow_tiers else {})}
+    followed = {"sales": loads, **({"customers": customers} if follow_tiers else {})}
     fresh = {name: later_than(rows, LOADED_AT, marks.get(name)) for name, rows in followed.items()}
 
     def store(*changed: DataFrame) -> None:
@@ -75,7 +85,7 @@ def update_facts(
             upsert(table, facts, [SALES.key], withdrawn=current)
 
     def rebuild() -> None:
-        facts = enrich_sales(latest_loaded(sales, SALES.key), master, customers, LOADED_AT)
+        facts = enrich_sales(sales, master, customers, LOADED_AT)
         writes = [partial(table.overwrite, facts), partial(seen.overwrite, versions)]
         side_by_side(lake.spark, writes)
 
@@ -86,7 +96,7 @@ def update_facts(
         if differing.isEmpty():
             store(fresh["sales"], *retiered)
         else:
-            store(fresh["sales"], *retiered, _sales_on_shelves(sales, differing))
+            store(fresh["sales"], *retiered, _sales_on_shelves(loads, differing))
             seen.overwrite(versions)
 
     searches = [partial(greatest_time, rows, LOADED_AT) for rows in fresh.values()]
@@ -98,7 +108,8 @@ def update_facts(
 
 def apply_new_loads(lake: Lake, raw: RawData) -> Table:
     """Update the fact from the raw tables. A sale keeps the tier with which it was last written."""
-    return update_facts(lake, raw.staging(SALES), raw.master, raw.customers, follow_tiers=False)
+    loads = raw.staging(SALES)
+    return update_facts(lake, raw.sales, raw.master, raw.customers, follow_tiers=False, loads=loads)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ from tillhouse.functions.dates import sale_date
 from tillhouse.functions.measures import ratio
 from tillhouse.functions.text import names_where
 from tillhouse.operators.conform import conform
-from tillhouse.operators.joins import union_all
-from tillhouse.operators.latest import latest_loaded
-from tillhouse.operators.screening import possible_matches
+from tillhouse.operators.latest import latest_loaded, latest_of_rare
+from tillhouse.operators.reuse import materialize
+from tillhouse.operators.screening import screened_join
 from tillhouse.periods import TRADING_DAYS, Period
 from tillhouse.schemas import LOADED_AT, SALES
 from tillhouse.sources.lake import Lake
@@ -90,13 +90,17 @@ def silent_runs(sales: DataFrame, stores: DataFrame, period: Period) -> DataFram
 def disagreements(source: DataFrame, staging: DataFrame, since: datetime) -> DataFrame:
     """The sales, dated from ``since`` on either side, that one side lacks or holds otherwise.
 
-    Older sales are screened out in the scan, and are neither deduplicated nor joined.
+    Only the recent sales of each side are joined. The few that disagree are compared once more,
+    since the other side may hold them under an older date.
     """
-    is_recent = F.col("transaction_date") >= F.lit(since)
-    recent = union_all(sales.where(is_recent).select(SALES.key) for sales in (source, staging))
-    source, staging = (possible_matches(sales, recent, [SALES.key]) for sales in (source, staging))
-    warehouse = latest_loaded(staging, SALES.key)
+    is_recent, key = F.col("transaction_date") >= F.lit(since), [SALES.key]
+    recent = _differences(source.where(is_recent), latest_of_rare(staging, SALES.key, is_recent))
+    suspects = materialize(recent.select(*key), "suspects")
+    theirs, ours = (screened_join(side, suspects, key, "left_semi") for side in (source, staging))
+    return _differences(theirs, latest_loaded(ours, SALES.key))
 
+
+def _differences(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     def packed(sales: DataFrame, side: str) -> DataFrame:
         return sales.select(SALES.key, F.struct(*compared).alias(side))
 
@@ -112,7 +116,6 @@ def disagreements(source: DataFrame, staging: DataFrame, since: datetime) -> Dat
     return (
         packed(conform(source, SALES.columns), "source")
         .join(packed(warehouse, "warehouse"), SALES.key, "full")
-        .where(F.greatest(ours["transaction_date"], theirs["transaction_date"]) >= F.lit(since))
         .where(~ours.eqNullSafe(theirs))
         .select(
             SALES.key,

@@ -10,7 +10,17 @@ import pytest
 
 from tests.awkward import LOCATION_LINES
 from tests.builders import Shop, at, exported_sale, loaded, product, sale, stock
-from tests.support import Stopped, assert_same_table, data_files, rows, stopped_while_publishing
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    data_files,
+    duck,
+    query,
+    rows,
+    sample_data,
+    stopped_while_publishing,
+)
+from tillhouse.definitions import sql_of
 from tillhouse.periods import Period
 from tillhouse.plans import bronze, dashboard, dimensions, facts, history, silver, warehouse
 from tillhouse.plans.daily_summary import (
@@ -20,7 +30,8 @@ from tillhouse.plans.daily_summary import (
     summary_table,
 )
 from tillhouse.plans.nightly import NightlyRun, audited_nights, run_nightly
-from tillhouse.schemas import INVENTORY, SALES, ddl
+from tillhouse.quality.declared import quality_report
+from tillhouse.schemas import CUSTOMERS, INVENTORY, SALES, ddl
 from tillhouse.sources.database import ShopDatabase
 from tillhouse.sources.external import ExternalTable, sales_by_date
 from tillhouse.sources.lake import calendar_folders
@@ -163,6 +174,27 @@ def test_each_night_is_audited_by_name_and_a_repeat_changes_no_result(spark, sho
     assert amounts(MARCH_2) == amounts(MARCH_2) == expected
 
 
+def test_the_last_audit_of_the_sample_equals_the_tests_of_all_its_loads(spark):
+    folder, start = sample_data("sf0.001"), "2024-03-03 02:00:00"
+    extracts = {
+        "sales_staging": ("(SELECT * EXCLUDE (fit) FROM typed_source_sales WHERE fit)", SALES),
+        "customer_staging": ("oltp_customers", CUSTOMERS),
+        "inventory_staging": ("fit_source_inventory", INVENTORY),
+    }
+    with duck(folder) as connection:
+        for name, (source, entity) in extracts.items():
+            loads = f"""
+                -- uses: typed_source_sales, fit_source_inventory
+                SELECT * FROM {name} WHERE _etl_loaded_at <= '{start}' UNION ALL BY NAME
+                SELECT *, TIMESTAMPTZ '{start}' + INTERVAL 1 DAY AS _etl_loaded_at
+                FROM {source} WHERE {entity.changed_at}::DATE = '2024-03-03'
+            """
+            connection.register(name, query(folder, loads))
+        expected = connection.sql(sql_of(quality_report)).to_arrow_table()
+    audits = audited_nights(spark, folder, days=Period.day(date(2024, 3, 3)))
+    assert_same_table(audits.dropna(subset="failing_change")[expected.column_names], expected)
+
+
 @pytest.mark.parametrize(("days", "kept"), [(0, ["first"]), (2, ["first", "late", "same time"])])
 def test_by_sale_time_late_sales_need_a_lookback(spark, shop, days, kept):
     late = [sale("late", "2024-02-29"), sale("same time"), sale("too late", "2024-01-01")]

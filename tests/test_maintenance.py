@@ -147,13 +147,14 @@ def test_an_expired_day_is_dropped_from_the_catalog_by_the_next_sync(spark, lake
     ]
 
 
-def test_full_files_are_not_rewritten_for_a_small_one_beside_them(spark, lake):
+def test_full_files_survive_compaction_untouched(spark, lake):
     numbers = spark.range(0, 40_000, 1, 4).selectExpr("xxhash64(id) AS v", "7 AS part")
     table = lake.table("bronze", "numbers", {"part": "part"}).overwrite(numbers, lambda r: r)
-    [(_, _, size)] = rows(file_statistics(table.append(numbers.limit(1))))
-    before = data_files(table)
-    assert compact(table, target_bytes=size // 4 + 1) == []
-    assert data_files(table) == before
+    full, [(_, _, size)] = data_files(table), rows(file_statistics(table))
+    assert compact(table.append(numbers.limit(1)), target_bytes=size // 4) == []
+    assert compact(table.append(numbers.limit(2)), target_bytes=size // 4) == ["part=7"]
+    assert full < data_files(table)
+    assert (len(data_files(table)), table.read().count()) == (5, 40_003)
 
 
 def test_a_stopped_erasure_is_finished_and_leaves_sales_anonymous(shop, lake):

@@ -50,10 +50,16 @@ def test_new_keys_rewrite_nothing(table, frame):
     assert table.read().count() == 7
 
 
-def test_a_partition_that_is_rewritten_again_and_again_keeps_few_files(table, frame):
-    for value, key in enumerate("abab"):
-        upsert(table, frame((key, 1, value), (f"new {value}", 1, 0)), ["id"])
-    assert sum(name.startswith("part=1/") for name in data_files(table)) == 2
+def test_only_files_that_lose_a_row_and_small_ones_are_rewritten_even_after_a_stop(spark, lake):
+    numbers = spark.range(0, 3000, 1, 3)
+    table = lake.table("silver", "numbers", {"part": "1"}).overwrite(numbers, lambda r: r)
+    large = data_files(table)
+    table.append(spark.range(3000, 3001))
+    with stopped_while_publishing(table), pytest.raises(Stopped):
+        delete(table, spark.range(1), ["id"])
+    table.recover()
+    assert rows(table.read_rows()) == list(zip(range(1, 3001)))
+    assert (len(data_files(table)), len(data_files(table) & large)) == (3, 2)
 
 
 @pytest.mark.parametrize("partitions", [{}, {"part": "day"}])

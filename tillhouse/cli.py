@@ -94,7 +94,7 @@ def _nightly(options: argparse.Namespace) -> None:
     days = Period.through(options.day) if options.backfill else Period.day(options.day)
     run = NightlyRun(days, options.run_time or nightly_run_time(options.day))
     lake = Lake(spark, options.lake)
-    run_nightly(source, raw.master, lake, run)
+    run_nightly(source, raw.master, lake, run, follow_tiers=options.follow_tiers)
     if options.restate:
         with temporary_work_area(spark):
             refresh_stale_days(lake)
@@ -195,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--day", required=True, type=date.fromisoformat)
     nightly.add_argument("--backfill", action="store_true", help="also cover all earlier days")
     nightly.add_argument("--restate", action="store_true", help="also correct earlier summaries")
+    nightly.add_argument("--follow-tiers", action="store_true", help="update tiers in older facts")
     nightly.add_argument("--run-time", type=utc_time, help="default: 02:00 UTC on the next day")
     nightly.add_argument("--jdbc-url", help="read the shop database instead of its exports")
 

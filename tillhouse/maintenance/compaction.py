@@ -16,10 +16,6 @@ from tillhouse.schemas import LOADED_AT
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import TARGET_FILE_BYTES, Table, folder_name
 
-# A partition is rewritten once it has this many times the files that its size calls for. A few
-# small files beside large ones are thus left alone.
-TOLERATED_EXCESS = 1.5
-
 # The batch folder into which the rows of finished micro-batches are folded.
 FOLDED_BATCHES = -1
 
@@ -33,15 +29,24 @@ def file_statistics(table: Table, partitions: Collection[str] | None = None) ->
 def compact(
     table: Table, partitions: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[str]:
-    """Rewrite the partitions that have far more files than their size calls for, and name them."""
+    """Merge the files of under half the target size, and name their partitions."""
     table.recover()
-    wanted = F.ceil(F.col("bytes") / target_bytes)
-    too_many = F.col("files") > TOLERATED_EXCESS * wanted
-    fragmented = file_statistics(table, partitions).where(too_many)
-    file_counts = dict(fragmented.select(folder_name(*table.partitions), wanted).collect())
-    if file_counts:
+    files, is_small = table.files(partitions), 2 * F.col("length") < target_bytes
+    fragmented = (
+        files.groupBy(folder_name(*table.partitions).alias("folder"))
+        .agg(
+            F.count_if(is_small).alias("small"),
+            F.ceil(F.sum(F.when(is_small, F.col("length"))) / target_bytes).alias("wanted"),
+            F.collect_list(F.when(~is_small, table.file_name("path"))).alias("full"),
+        )
+        .where("small > wanted")
+        .collect()
+    )
+    if file_counts := {row.folder: row.wanted for row in fragmented}:
+        small = table.read(file_counts).where(2 * F.col("_metadata.file_size") < target_bytes)
+        full = [name for row in fragmented for name in row.full]
         layout = partial(_one_task_per_file, table, file_counts)
-        table.rewrite_partitions(table.read(file_counts), file_counts, layout)
+        table.rewrite_partitions(small, file_counts, layout, spared=full)
     return sorted(file_counts)
 
 

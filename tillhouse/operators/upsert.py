@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.reuse import cached
 from tillhouse.operators.screening import screened_join
 from tillhouse.schemas import LOADED_AT
-from tillhouse.sources.table import Table, folder_day
+from tillhouse.sources.table import Table, folder_day, folder_of
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +65,9 @@ def upsert(
 ) -> None:
     """Store ``rows`` in place of the stored rows with the same keys, and keep all others.
 
-    The rows are written once, as new files, and only partitions that lose a row are rewritten. A
-    row may change partition. Repeating the call, also after a stop, gives the same table.
+    The rows are written once, as new files, and a row may change partition. Only the files that
+    lose a row are rewritten, and small ones beside them are merged in. Repeating the call, also
+    after a stop, gives the same table.
 
     Matches are sought on the key columns alone. Stored keys and rows are screened in their scan,
     so what is shuffled follows the incoming rows and not the table.
@@ -84,13 +85,16 @@ def upsert(
         outgoing = rewrite.add(rows).select(*keys)
         if withdrawn is not None:
             outgoing = outgoing.union(withdrawn.select(*keys))
-        stored = table.read(within).select(*dict.fromkeys([*keys, *table.partitions]))
+        stored = table.read(within, with_file=True).select(*keys, "_file")
         with cached(screened_join(stored, outgoing, keys, "left_semi", match_nulls)) as matched:
-            if losing := table.partitions_of(matched):
-                stored, replaced = table.read(losing), matched.select(*keys)
+            hit = {name for (name,) in matched.select("_file").distinct().collect()}
+            files = table.file_names(losing := set(map(folder_of, hit)))
+            spared = _larger_files(table, files) - hit if files != hit else set()
+            if hit:
+                stored, replaced = table.read(files - spared), matched.select(*keys)
                 rewrite.keep(screened_join(stored, replaced, keys, "left_anti", match_nulls))
-        rewrite.publish(losing)
-    log.info("Partitions rewritten in %s: %d.", table.location, len(losing))
+        rewrite.publish(losing, spared)
+    log.info("Files rewritten in %s: %d.", table.location, len(files - spared))
 
 
 def delete(
@@ -99,3 +103,10 @@ def delete(
     """Remove the stored rows that have the keys of ``withdrawn``, as ``upsert`` would."""
     if table.exists():
         upsert(table, table.read(partitions=[]), keys, withdrawn=withdrawn, within=within)
+
+
+def _larger_files(table: Table, names: Collection[str]) -> set[str]:
+    """The files that have at least half the size of the largest in their folder."""
+    sizes = {name: (table.location / name).size() for name in names}
+    largest = {folder_of(name): sizes[name] for name in sorted(names, key=sizes.get)}
+    return {name for name, size in sizes.items() if 2 * size >= largest[folder_of(name)]}

@@ -67,19 +67,29 @@ def audit_table(lake: Lake) -> Table:
 
 
 def run_nightly(
-    source: ShopSource, master: MasterData, lake: Lake, run: NightlyRun, audit: bool = True
+    source: ShopSource,
+    master: MasterData,
+    lake: Lake,
+    run: NightlyRun,
+    *,
+    audit: bool = True,
+    follow_tiers: bool = False,
 ) -> None:
     """Extract and load the run's days, build and audit the models, and merge the daily summary.
 
     Every step replaces or upserts, and repeats in staging count once, so a run that stopped at any
     point can be started again. The models take only loads that are newer than those they hold, so
     to pick up later changes at the source, a day needs a new run with a later time.
+
+    :param follow_tiers: also give older facts their customers' present tiers. That rewrites files
+        all over the history, so a large warehouse does it now and then rather than every night.
     """
     _refuse_backdated(run, lake)
     loads = [partial(extract_and_load, source, e, run.days, lake, run.time) for e in ENTITIES]
     staging = dict(zip(ENTITIES, side_by_side(lake.spark, loads), strict=True))
     log.info("Loaded the extracts through %s.", run.days.last)
-    models, facts = build_models(staging, master, lake, run.time.date()), fact_table(lake)
+    models = build_models(staging, master, lake, run.time.date(), follow_tiers)
+    facts = fact_table(lake)
     sales = facts.read(facts.partitions_in(run.days))
     steps = [partial(merge_days, summary_table(lake), sales, run.days, run.time)]
     if audit:
@@ -108,8 +118,8 @@ def audited_nights(
         copies = [partial(take_over_loads, raw, entity, lake, start) for entity in ENTITIES]
         staging = dict(zip(ENTITIES, side_by_side(spark, copies), strict=True))
         audit_models(build_models(staging, raw.master, lake, start.date()), raw.master, lake, start)
-    for day in days:
-        run_nightly(raw, raw.master, lake, NightlyRun.on_schedule(Period.day(day)))
+    for day in map(Period.day, days):
+        run_nightly(raw, raw.master, lake, NightlyRun.on_schedule(day), follow_tiers=True)
     results = audit_table(lake).read_rows()
     before = F.lag("failing_rows").over(Window.partitionBy(*_TEST).orderBy("run_time"))
     return results.withColumn("failing_change", F.col("failing_rows") - before)

@@ -35,11 +35,16 @@ _CONTROL_COLUMNS = {
 
 
 def build_models(
-    staging: Mapping[Entity, DataFrame], master: MasterData, lake: Lake, today: date
+    staging: Mapping[Entity, DataFrame],
+    master: MasterData,
+    lake: Lake,
+    today: date,
+    follow_tiers: bool = True,
 ) -> list[Table]:
     """Update the three staged models, then the three models that read them; return all six.
 
-    Each model finds out for itself what it lacks, so a stopped build is simply run again.
+    Each model finds out for itself what it lacks, so a stopped build is simply run again. Without
+    ``follow_tiers``, older facts keep their customers' tiers until a later build follows them.
     """
     staged = side_by_side(
         lake.spark, [partial(update_staged_model, staging[e], e, lake) for e in ENTITIES]
@@ -51,7 +56,7 @@ def build_models(
         return table.overwrite(profile_customers(customers, sales, today))
 
     def facts() -> Table:
-        return update_facts(lake, sales, master, customers, follow_tiers=True)
+        return update_facts(lake, sales, master, customers, follow_tiers=follow_tiers)
 
     def stock() -> Table:
         table = lake.table("marts", "dim_store_inventory")

@@ -1,8 +1,8 @@
 """A stored table: a plain folder of Parquet files, with ``column=value`` subfolders.
 
-New files are written beside the table and then moved in. Stored files are never deleted or moved
-here: they are replaced, a partition at a time, by Spark's own overwrite. A write that fails thus
-leaves the old rows. Under ``_tables/NAME`` a table keeps its schema, the marks of the job that
+New files are written beside the table and then moved in. Stored files are never deleted here:
+they are replaced, a partition at a time, by Spark's own overwrite. A write that fails thus leaves
+the old rows. Under ``_tables/NAME`` a table keeps its schema, the marks of the job that
 feeds it, and the rows of a rewrite that is under way. A table has one writer at a time.
 """
 
@@ -80,12 +80,17 @@ class Table:
         """The folder that other readers should name to get exactly the stored columns."""
         return self.location if self.partitions else self.location / "table_part=all"
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows. Naming partitions saves listing all the others."""
+    def read(self, partitions: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
+        """The stored rows, on request with the name of their ``_file``.
+
+        Naming partitions saves listing all the others.
+        """
         schema = self.schema()
         rows = self._scan(self.spark.read.format("parquet").schema(schema), partitions)
         if rows is None:
-            return no_rows(self.spark, schema)
+            return no_rows(self.spark, schema.add("_file", "string") if with_file else schema)
+        if with_file:
+            rows = rows.withColumn("_file", self.file_name("_metadata.file_name"))
         return rows if self.partitions else rows.drop(*_ONE_FOLDER)
 
     def files(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -114,6 +119,17 @@ class Table:
         """Those of the named partitions that have a folder."""
         return set(self.location.find(_any_of(partitions))) if partitions else set()
 
+    def file_names(self, partitions: Collection[str]) -> set[str]:
+        """The data files of some partitions, named with their folders, as ``read`` takes them."""
+        depth = len(self._folders)
+        return self.present([n + "/*" * (depth - n.count("/")) + ".parquet" for n in partitions])
+
+    def file_name(self, path: str) -> Column:
+        """That name for the file in a column of paths, in a row that has the partition columns."""
+        only_folder = F.lit(self.data_location.name)
+        folder = folder_name(*self.partitions) if self.partitions else only_folder
+        return F.concat_ws("/", folder, F.substring_index(path, "/", -1))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions to which rows belong."""
         return set(self.rows_per_partition(rows))
@@ -185,12 +201,19 @@ class Table:
         return self
 
     def rewrite_partitions(
-        self, rows: DataFrame, partitions: Collection[str], layout: Layout | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        layout: Layout | None = None,
+        spared: Collection[str] = (),
     ) -> Table:
-        """Replace the named partitions by rows that were derived from them, safe from a stop."""
+        """Replace the named partitions by rows that were derived from them, safe from a stop.
+
+        The ``spared`` files stay as they are.
+        """
         with self.rewrite() as rewrite:
             rewrite.keep(rows)
-            rewrite.publish(partitions, layout or self._gathered)
+            rewrite.publish(partitions, spared, layout or self._gathered)
         return self
 
     @contextmanager
@@ -214,25 +237,18 @@ class Table:
     def _publish(
         self, rows: DataFrame, partitions: Collection[str], layout: Layout | None, **options: object
     ) -> None:
-        levels = len(self._folders)
-        patterns = [name + "/*" * (levels - name.count("/")) + ".parquet" for name in partitions]
-
-        def data_files() -> set[str]:
-            return set(self.location.find(_any_of(patterns))) if patterns else set()
-
-        before = data_files()
+        before = self.file_names(partitions)
         writer = self._writer(rows, layout).options(partitionOverwriteMode="dynamic", **options)
         writer.mode("overwrite").parquet(str(self.location))
         # A dynamic overwrite passes over partitions that get no rows, so each is written by itself.
-        passed_over = {path.rpartition("/")[0] for path in before & data_files()}
-        for name in self._outermost(passed_over):
+        for name in self._outermost(set(map(folder_of, before & self.file_names(partitions)))):
             self._write_no_rows(name)
 
     def _outermost(self, folders: set[str]) -> set[str]:
         """The fewest names for these folders: a parent stands for its subfolders if all are."""
-        parents = {name.rpartition("/")[0] for name in folders} - {""}
+        parents = set(map(folder_of, folders)) - {""}
         whole = {name for name in parents if folders.issuperset(self.location.find(f"{name}/*=*"))}
-        others = {name for name in folders if name.rpartition("/")[0] not in whole}
+        others = {name for name in folders if folder_of(name) not in whole}
         return others | self._outermost(whole) if whole else others
 
     def _write_no_rows(self, partition: str) -> None:
@@ -250,9 +266,7 @@ class Table:
 
     def _move_in(self, folder: Location) -> None:
         """Add the data files of a folder that is laid out like the table."""
-        for path in folder.find("*/" * len(self._folders) + "*.parquet"):
-            (self.location / path).parent.make_folder()
-            (folder / path).move_to(self.location / path)
+        _move(folder.find("*/" * len(self._folders) + "*.parquet"), folder, self.location)
 
     def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
         arranged = (layout or self._gathered)(rows)
@@ -303,7 +317,8 @@ class Rewrite:
     """The rows that are about to replace some partitions of a table, or to be added to it.
 
     Spark swaps partitions one by one, so a stop at the wrong moment could take the only copy of a
-    row with it. All rows are therefore saved first, and ``Table.recover`` finishes the job.
+    row with it. All rows are therefore saved first, and ``Table.recover`` finishes the job. Files
+    that need no change wait beside the table while Spark overwrites their partition, and return.
     """
 
     table: Table
@@ -319,18 +334,25 @@ class Rewrite:
         """Save the rows that the replaced partitions will hold besides the new ones."""
         self.table._claim(rows).write.parquet(str(self.folder / "kept"))
 
-    def publish(self, partitions: Collection[str], layout: Layout | None = None) -> None:
-        """Put the kept rows in place of the named partitions, and then add the new ones."""
-        (self.folder / "replacing").write_text(json.dumps(sorted(partitions)))
+    def publish(
+        self, partitions: Collection[str], spared: Collection[str], layout: Layout | None = None
+    ) -> None:
+        """Put the kept rows in place of all but the spared files, and then add the new rows."""
+        (self.folder / "replacing").write_text(json.dumps([sorted(partitions), sorted(spared)]))
         self.finish(layout)
 
     def finish(self, layout: Layout | None = None) -> None:
         """Carry out the publication, however far an earlier attempt came."""
         replacing, adding = self.folder / "replacing", self.folder / "adding"
+        # Not in the rewrite's own folder, which is removed at the end.
+        waiting = self.folder.parent / "spared"
         if replacing.exists():
-            if partitions := json.loads(replacing.read_text()):
+            partitions, spared = json.loads(replacing.read_text())
+            if partitions:
+                _move(self.table.present(spared), self.table.location, waiting)
                 self._replace(partitions, layout)
             replacing.move_to(adding)
+        self.table._move_in(waiting)
         self.table._move_in(self.folder / "added")
         adding.move_to(self.folder / "published")
 
@@ -342,6 +364,13 @@ class Rewrite:
         self.table._publish(rows, partitions, layout or (lambda saved: saved.coalesce(tasks)))
 
 
+def _move(names: Collection[str], source: Location, target: Location) -> None:
+    for folder in set(map(folder_of, names)):
+        (target / folder).make_folder()
+    for name in names:
+        (source / name).move_to(target / name)
+
+
 def _with_columns(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """The rows' own columns, then those of the rules, which fill the ones that the rows lack."""
     present = rows.columns
@@ -374,6 +403,11 @@ def folders_of(rows: DataFrame, *columns: str) -> set[str]:
     return {name for (name,) in rows.select(folder_name(*columns)).distinct().collect()}
 
 
+def folder_of(name: str) -> str:
+    """The folder that holds a file or a subfolder."""
+    return name.rpartition("/")[0]
+
+
 def folder_day(folder: str) -> date | None:
     """The day that a folder names, as its last value or as year, month and day; else None."""
     values = [part.partition("=")[2] for part in folder.split("/")]

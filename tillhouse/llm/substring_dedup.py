@@ -97,11 +97,14 @@ def _pieces_with_shared_leads(texts: DataFrame, anchoring: Anchoring) -> DataFra
     """The spans in this step are those in which windows start."""
     windows = F.greatest(F.octet_length("text") - anchoring.length + 1, F.lit(0))
     whole = F.array(F.struct(F.lit(0).alias("start"), windows.alias("stop")))
-    leads = texts.withColumn("spans", whole).mapInArrow(partial(_hash_leads, anchoring), _LEAD)
+    # In a fixed order, a task that is run again combines the same leads as before.
+    ordered = texts.sortWithinPartitions(*_TEXT).withColumn("spans", whole)
+    leads = ordered.mapInArrow(partial(_hash_leads, anchoring), _LEAD)
     met = leads.withColumn("meetings", F.count("*").over(Window.partitionBy("lead")))
     suspects = _merged(met.where(F.col("shared") | (F.col("meetings") > 1)))
     parts = screened_join(texts, suspects, _TEXT, "inner")
-    return materialize(parts.mapInArrow(partial(_cut_pieces, anchoring), _FINDING), "pieces")
+    pieces = parts.mapInArrow(partial(_cut_pieces, anchoring), _FINDING)
+    return materialize(pieces, "pieces")
 
 
 def _sorted_out(findings: DataFrame, anchoring: Anchoring, bucket_pieces: int) -> DataFrame:

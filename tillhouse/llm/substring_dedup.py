@@ -104,7 +104,7 @@ def _pieces_with_shared_leads(texts: DataFrame, anchoring: Anchoring) -> DataFra
     suspects = _merged(met.where(F.col("shared") | (F.col("meetings") > 1)))
     parts = screened_join(texts, suspects, _TEXT, "inner")
     pieces = parts.mapInArrow(partial(_cut_pieces, anchoring), _FINDING)
-    return materialize(pieces, "pieces")
+    return materialize(pieces, "pieces", compression="zstd")
 
 
 def _sorted_out(findings: DataFrame, anchoring: Anchoring, bucket_pieces: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_text
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on, lookup
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.screening import possible_matches, screened_join
 
@@ -77,7 +77,10 @@ def _compare(
     suspects = materialize(lookup(hashed, cell_counts, ["hash"], "inner"), "suspects")
 
     texts = possible_matches(docs, suspects, ["doc_id"]).select("doc_id", rank, content)
-    members = texts.select("*", digest).join(suspects.distinct(), _VERSION)
+    # For a plain join, Spark would test the digest for null in the scan, and so hash every text.
+    members = join_on(
+        texts.select("*", digest), suspects.distinct(), _VERSION, "inner", match_nulls=True
+    )
     return digests, materialize(_across_cells(_inside_cells(members)), "copies")
 
 

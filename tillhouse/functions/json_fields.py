@@ -15,13 +15,14 @@ from tillhouse.schemas import MONEY
 
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
 _WHOLE = r"^([+-]?\d+)(\.0*)?\z"
+_OTHER_VALUE = r"^([-+\d.E]+|true|false|NaN|-?Infinity)\z|^[\[{]"
 _ISO_TIME = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?\z"
 _BASE64 = r"^[A-Za-z0-9+/]{2,}={0,2}\z"
 
-# The parser gives up on a whole text for one number of more digits. Shorter runs of digits stand
-# for values that are just as much too large, or as near.
-_LONGEST_NUMBER = 1000
-_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(\d{300})\d+'
+# The parser gives up on a whole text for one number of a thousand digits. Cut to 300, a run of
+# digits still makes a number too large, and leaves a fraction as good as it was.
+_LONG_DIGITS = "[0-9]{300}"
+_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|' + f"({_LONG_DIGITS})[0-9]+"
 
 
 def parsed_object(text: str, fields: str) -> Column:
@@ -34,7 +35,7 @@ def parsed_object(text: str, fields: str) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
-    parsable = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(F.col(text))
+    parsable = F.when(F.col(text).rlike(_LONG_DIGITS), shortened).otherwise(F.col(text))
     framed = F.concat(F.lit('{"items":['), parsable, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
     layout = f"items array<struct<{fields}, _seal string>>, broken string"
@@ -55,7 +56,9 @@ def is_given(field: Column) -> Column:
 
 def as_text(field: Column) -> Column:
     """A JSON string's text; null for any other value, such as a bare NaN."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
+    text = field.try_cast("string")
+    # Asking for the type is slow, so it is done only where the text could be another value's.
+    return F.when(~text.rlike(_OTHER_VALUE) | (F.schema_of_variant(field) == "STRING"), text)
 
 
 def as_integer(field: Column, kind: str) -> Column:

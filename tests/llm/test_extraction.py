@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -15,9 +16,12 @@ from tillhouse.llm.extraction import extract_main_text, main_text
 from tillhouse.llm.reports import page_texts
 
 BLOCKS = ["Title", prose(1, 80), "Short.", prose(2, 40), "End."]
-ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in BLOCKS[1:])
+BODY = "".join(f"<p>{text}</p>" for text in BLOCKS[1:])
+ARTICLE = f"<h1>Title</h1>{BODY}"
+REPLIES = "".join(f"<div><p>{prose(20 + n, 60)}</p></div>" for n in range(8))
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a>' for n in range(6)) + "</ul>"
 SHARDS = "<p> </p> <li> <nav> </nav> <a href=x> <![x <!-- &# < </ > x".split()
+SHARDS += "<h1> </h1> <h2> </h2> <div> </div> <article> </article> <main> <form> Comments".split()
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{ARTICLE}</article>"
     f"<aside><p>{prose(3, 200)}</aside><footer>{prose(4, 50)}</footer>",
@@ -36,6 +40,21 @@ LAYOUTS = {
     f'<main>{ARTICLE}<section class="comment-list"><article><p>{prose(6, 300)}</article></section>',
     "inner": f'<article><div class="ad-slot">Buy</div>{ARTICLE}<form><p>Mail <input></form>{MENU}'
     '<p hidden>Unseen</p><script>var end = "</article>"</script></article>',
+    "announced comments": f"<article>{ARTICLE}<div><h3>8 Comments</h3>{REPLIES}</div></article>",
+    "longer comments": f"<div><h2>Title</h2>{BODY}</div><div><h2>Kommentare</h2>{REPLIES}</div>",
+    "site name": f"<div><h1>Site</h1></div><div>{ARTICLE}</div>",
+    "header in main": f"<header>Site</header><main><header><h1>Title</h1></header>{BODY}</main>",
+    "named header": f'<article><div class="header"><h1>Title</h1></div>{BODY}</article>',
+    "entry header": f'<div><header class="entry-header"><h1>Title</h1></header><div>{BODY}</div>',
+    "title outside": f"<main><h1>Title</h1><article>{BODY}</article></main>",
+    "subtitle outside": f"{MENU}<div><h2>Title</h2><div>{BODY}</div></div>{MENU}",
+    "title apart": f'{MENU}<div><h1>Title</h1><p class="share">Share<div>{BODY}</div></div>',
+    "heading with an id": f'<article><h1 id="social-media-ads">Title</h1>{BODY}</article>',
+    "numbered parts": f'{MENU}<div class="part" id="p1">'
+    + ARTICLE.replace("Short.</p>", 'Short.</p></div><p class="ad">Buy<div class="part" id="p2">'),
+    "wrapped subtitle": f"<form><div>{MENU}</div><div><h2>Title</h2>{BODY}</div></form>",
+    "remark": f'<article class="comments-open">{ARTICLE}</article><div id="comments">{REPLIES}',
+    "unclosed menu": f"<nav>{MENU}<main>{ARTICLE}</main>",
 }
 
 
@@ -50,6 +69,22 @@ def test_references_space_and_inline_markup():
     assert main_text(page) == "a&b éc d e\n\nunclosed"
 
 
+def test_references_with_thousands_of_digits():
+    page = f"<p title='&#{'1' * 5000};'>a&#{'1' * 5000};b&#{'0' * 5000}65;"
+    assert main_text(page) == "a\N{REPLACEMENT CHARACTER}bA"
+
+
+def test_comments_without_an_article_give_no_text():
+    assert main_text(f'<nav>{MENU}</nav><div id="comments"><h2>Your views</h2>{REPLIES}') == ""
+
+
+@pytest.mark.parametrize("repeated", ["<li>x</li>", "<article><p>x</p>", "<div><p>x<p>y"])
+def test_deep_nesting_is_no_burden(repeated):
+    started = time.process_time()
+    assert main_text("<div>" * 30_000 + repeated * 30_000)
+    assert time.process_time() - started < 15
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(SHARDS)))
 def test_broken_markup_never_fails(pieces):

@@ -7,15 +7,17 @@ The dense lines then choose a region of the page, so that an article keeps its s
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import structs
+from tillhouse.llm.arrays import bounds_of, structs
 from tillhouse.llm.columns import per_text, with_fields
 from tillhouse.llm.html_lines import PROSE, Element, Line, read_lines
 from tillhouse.llm.words import utf8
@@ -25,6 +27,12 @@ _TITLE_WEIGHT = 4
 # A line is a link if less than this share of it is plain text, and so many in a row are a menu.
 _PLAIN_SHARE = 0.25
 _MENU_LINES = 3
+# Headings of reader comments in English, German, French and Spanish, as in "12 Comments".
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ |readers?'? )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)"
+    r"|\d+ responses?|leave a (?:comment|reply))(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -49,7 +57,8 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
 def main_text(html: str, smoothing: float = 1.0) -> str:
     """The article of one page."""
     lines, blocks = read_lines(html)
-    chars = np.array([0 if line.is_furniture else line.plain_chars for line in lines])
+    furniture = _comments(lines, blocks) | np.array([line.is_furniture for line in lines], bool)
+    chars = np.where(furniture, 0, [line.plain_chars for line in lines])
     if not chars.any():
         return ""
     ratios = chars / np.array([max(line.tags, 1) for line in lines])
@@ -57,7 +66,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     smoothed = _smooth(np.log1p(ratios), smoothing)
     dense = (smoothed >= _cluster_threshold(smoothed)) & (chars > 0)
     dense[ratios.argmax()] = True
-    usable = ~(_menus(lines) | [line.is_furniture for line in lines])
+    usable = ~(_menus(lines) | furniture)
     chosen = usable & _region(lines, blocks, usable, chars * dense)
     return "\n\n".join(lines[n].text for n in np.flatnonzero(chosen))
 
@@ -88,30 +97,77 @@ def _region(
 
     The container with the most dense text of its own is the core. The region is a dense
     ``article`` around the title or the core, less any articles inside; or else the core with its
-    like siblings and the title.
+    like siblings. A title just before the region belongs to it.
     """
     owned = _lines_by_container(blocks, len(lines))
-    title = next((n for n in np.flatnonzero(usable) if lines[n].is_title), len(lines))
+    dense_before = bounds_of(dense)
+    title = _title(lines, usable, dense_before)
 
     def weight(block: Element) -> int:
         titled = block.first - 1 <= title < block.stop
         return dense[owned[block]].sum() * (_TITLE_WEIGHT if titled else 1)
 
-    core, chosen = max(owned, key=weight), np.zeros(len(lines), bool)
+    def is_part(block: Element) -> bool:
+        own = owned[block]
+        is_like = block.kind == core.kind and 2 * len(own) > block.stop - block.first
+        return block is core or (is_like and (block.tag == "section" or dense[own].any()))
+
+    core = max(owned, key=weight)
     articles = [block for block in owned if block.tag == "article"]
-    with_dense_text = [block for block in articles if dense[block.first : block.stop].any()]
+    with_dense_text = [a for a in articles if dense_before[a.stop] > dense_before[a.first]]
     if article := _around(with_dense_text, title) or _around(articles, owned[core][-1]):
-        chosen[article.first : article.stop] = True
-        for inner in articles[: articles.index(article)]:
-            chosen[inner.first : inner.stop] = False
+        inner = articles[: articles.index(article)]
+        chosen = usable & _covered([article], len(lines)) & ~_covered(inner, len(lines))
+    else:
+        chosen = _covered(filter(is_part, owned), len(lines))
+        if usable[title : chosen.argmax()].all():
+            chosen[title : chosen.argmax()] = True
+        chosen = _trimmed(chosen & usable, np.array([line.in_prose for line in lines]), dense)
+    return _with_heading(chosen, lines, usable, title, _around(owned, title))
+
+
+def _title(lines: Sequence[Line], usable: np.ndarray, dense_before: np.ndarray) -> int:
+    """The first main heading with dense text before the next, which a site's name has not."""
+    headings = [*(n for n in np.flatnonzero(usable) if lines[n].heading == 1), len(lines)]
+    followed = (n for n, until in pairwise(headings) if dense_before[until] > dense_before[n + 1])
+    return next(followed, headings[0])
+
+
+def _with_heading(
+    chosen: np.ndarray, lines: Sequence[Line], usable: np.ndarray, title: int, home: Element | None
+) -> np.ndarray:
+    """Give a region that opens without a heading the one that stands just before it.
+
+    A line or two of furniture may come between, if the title's ``home`` is a part of the page that
+    holds the region too.
+    """
+    first, places = chosen.argmax(), np.arange(len(lines))
+    if not first or lines[first].heading:
         return chosen
-    for block, own in owned.items():
-        is_like = block.kind == core.kind and 2 * len(own) > block.stop - block.first
-        if block is core or (is_like and (block.tag == "section" or dense[own].any())):
-            chosen[block.first : block.stop] = True
-    if usable[title : chosen.argmax()].all():
-        chosen[title : chosen.argmax()] = True
-    return _trimmed(chosen & usable, np.array([line.in_prose for line in lines]), dense)
+    if usable[first - 1] and lines[first - 1].heading in (1, 2):
+        return chosen | (places == first - 1)
+    is_shared = home and home.number and home.tag not in ("body", "html") and first < home.stop
+    return chosen | (places == title) if is_shared and 0 < first - title <= _MENU_LINES else chosen
+
+
+def _comments(lines: Sequence[Line], blocks: Sequence[Element]) -> np.ndarray:
+    """Which lines stand in a container that follows other text and announces reader comments."""
+    opened: dict[int, Element] = {}
+    for block in blocks:
+        if block.first and block.stop - block.first > 1 and block.tag not in ("article", "main"):
+            first = lines[block.first]
+            if first.heading > 1 and _COMMENTS_HEADING.fullmatch(first.text):
+                opened.setdefault(block.first, block)
+    return _covered(opened.values(), len(lines))
+
+
+def _covered(blocks: Iterable[Element], count: int) -> np.ndarray:
+    """Which lines stand in any of the blocks."""
+    changes = np.zeros(count + 1, np.int64)
+    for block in blocks:
+        changes[block.first] += 1
+        changes[block.stop] -= 1
+    return changes.cumsum()[:-1] > 0
 
 
 def _lines_by_container(blocks: Sequence[Element], count: int) -> dict[Element, list[int]]:
@@ -128,7 +184,7 @@ def _lines_by_container(blocks: Sequence[Element], count: int) -> dict[Element,
     return owned
 
 
-def _around(blocks: Sequence[Element], line: int) -> Element | None:
+def _around(blocks: Iterable[Element], line: int) -> Element | None:
     return next((block for block in blocks if block.first <= line < block.stop), None)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, count
@@ -18,6 +18,7 @@ _BLOCKS = PROSE | frozenset(
     "article aside body center details dialog div fieldset footer form head header hr html main "
     "menu nav section table tbody td tfoot th thead title tr".split()
 )
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # Elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
@@ -25,15 +26,21 @@ _FURNITURE = frozenset(
     "aside audio button canvas dialog footer header iframe menu nav noscript object script "
     "select style svg template textarea title video".split()
 )
-# Words in a class, id or role that mark page furniture, and first words that make it a mere remark.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+# Words in a class, id or role that mark reader comments, and any page furniture.
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_FURNITURE_NAMES = frozenset(["header", "site-header", "page-header", "top-bar"])
+_FURNITURE_NAMES = frozenset(["search", "site-header", "top-bar"])
+# Names of a header that is furniture unless it stands in the content, and of one that never is.
+_HEADER_NAMES = frozenset(["header", "page-header"])
+_TITLE_NAMES = frozenset(["article-header", "entry-header", "post-header", "story-header"])
+# First and last words that make a name a mere remark, as in "has-sidebar" and "comments-open".
 _REMARKS = frozenset("category has is no tag with without".split())
+_STATES = frozenset("closed disabled enabled open".split())
 # For a start tag, the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -42,8 +49,10 @@ _IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
+    "main": ({"aside", "footer", "header", "nav"}, set()),
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 
 @dataclass(eq=False)
@@ -52,6 +61,7 @@ class Element:
 
     :ivar kind: its parent's number, its tag and its classes. Siblings of one kind are alike.
     :ivar suspect: whether it is furniture only by its class, id or role, or by being a form.
+    :ivar heading: the level of the heading that it is or stands in, or else 0.
     """
 
     tag: str
@@ -60,9 +70,11 @@ class Element:
     first: int = 0
     stop: int = 0
     suspect: bool = False
+    for_comments: bool = False
     is_furniture: bool = False
     in_link: bool = False
     in_prose: bool = False
+    heading: int = 0
 
 
 @dataclass(frozen=True)
@@ -74,29 +86,41 @@ class Line:
     tags: int
     is_furniture: bool
     in_prose: bool
-    is_title: bool
+    heading: int
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page, and its block elements in the order in which they end.
 
-    An element that looks like furniture but holds a title and most of the text only wraps the page,
-    which is then read once more.
+    If some elements look like furniture but only wrap the page, it is read once more.
     """
+    html = _LONG_REFERENCE.sub(_shortened, html)
     page = _LineReader(html, wrappers=set())
-    chars = [0, *accumulate(line.plain_chars * (not line.is_title) for line in page.lines)]
-    titles = [0, *accumulate(line.is_title for line in page.lines)]
-    wrappers = {
-        block.number
-        for block in page.blocks
-        if block.suspect and titles[block.stop] > titles[block.first]
-        if 2 * (chars[block.stop] - chars[block.first]) > chars[-1]
-    }
-    if wrappers:
+    if wrappers := _wrappers(page.lines, page.blocks):
         page = _LineReader(html, wrappers)
     return page.lines, page.blocks
 
 
+def _shortened(reference: re.Match[str]) -> str:
+    """The decoder raises on thousands of digits. Eight are already beyond any code point."""
+    return "&#0" + reference[1].lstrip("0")[:8]
+
+
+def _wrappers(lines: list[Line], blocks: list[Element]) -> set[int]:
+    """The suspects that hold a title and most of the text, or a subtitle and nearly all of it."""
+    chars = [0, *accumulate(line.plain_chars * (line.heading != 1) for line in lines)]
+    titles, subtitles = ([0, *accumulate(line.heading == n for line in lines)] for n in (1, 2))
+
+    def wraps(block: Element) -> bool:
+        share = (chars[block.stop] - chars[block.first]) / max(chars[-1], 1)
+        if titles[block.stop] > titles[block.first]:
+            return share > 0.5
+        has_subtitle = subtitles[block.stop] > subtitles[block.first]
+        return has_subtitle and share > 0.9 and not block.for_comments
+
+    return {block.number for block in blocks if block.suspect and wraps(block)}
+
+
 class _LineReader(HTMLParser):
     def __init__(self, html: str, wrappers: set[int]) -> None:
         super().__init__(convert_charrefs=True)
@@ -105,7 +129,7 @@ class _LineReader(HTMLParser):
         self._wrappers = wrappers
         self._numbers = count(1)
         self._open = [Element("", 0)]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._plain_chars = self._tags = 0
         self._line_is_furniture = False
@@ -123,16 +147,22 @@ class _LineReader(HTMLParser):
             return
         parent, attributes = self._open[-1], dict(attrs)
         element = Element(tag, next(self._numbers), first=len(self.lines))
-        element.kind = parent.number, tag, attributes.get("class"), attributes.get("id")
-        element.suspect = element.number not in self._wrappers and _is_suspect(tag, attributes)
-        # The header of an article holds its title.
-        by_tag = tag in _FURNITURE and not (tag == "header" and self._open_tags["article"])
+        element.kind = parent.number, tag, *_style(attributes)
+        names = _names(tag, attributes)
+        # A header in the content holds its title.
+        in_content = self._depths["article"] or self._depths["main"] or names & _TITLE_NAMES
+        by_name = any(map(_names_furniture, names)) or (not in_content and names & _HEADER_NAMES)
+        if (by_name or tag == "form") and element.number not in self._wrappers:
+            element.suspect = True
+            element.for_comments = not _COMMENT_WORDS.isdisjoint("-".join(names).split("-"))
+        by_tag = tag in _FURNITURE and not (tag == "header" and in_content)
         by_itself = by_tag or element.suspect or _is_hidden(attributes)
         element.is_furniture = parent.is_furniture or by_itself
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.in_prose = parent.in_prose or tag in PROSE
+        element.heading = _HEADINGS.get(tag, 0 if tag == "p" else parent.heading)
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
         if tag in _BLOCKS:
             self._line_is_furniture = element.is_furniture
 
@@ -160,26 +190,26 @@ class _LineReader(HTMLParser):
         self._end("p")
         if tag in _IMPLIED_ENDS:
             ended, fences = _IMPLIED_ENDS[tag]
-            tags = (element.tag for element in reversed(self._open))
-            nearest = next((name for name in tags if name in ended or name in fences), None)
+            depths = [self._depths[name][-1] for name in ended | fences if self._depths[name]]
+            nearest = self._open[max(depths, default=0)].tag
             if nearest in ended:
                 self._end(nearest)
 
     def _end(self, tag: str) -> None:
         """End the innermost open element of this name, if any, and all that are open inside it."""
-        still_open = self._open_tags[tag] - 1
-        while 0 <= still_open < self._open_tags[tag]:
+        depth = self._depths[tag][-1] if self._depths[tag] else len(self._open)
+        while len(self._open) > depth:
             element, parent = self._open[-1], self._open[-2]
             if element.tag in _BLOCKS or (self._line_is_furniture and not parent.is_furniture):
                 self._end_line()
                 self._line_is_furniture = parent.is_furniture
                 element.stop = len(self.lines)
                 self.blocks.append(element)
-            self._open_tags[self._open.pop().tag] -= 1
+            self._depths[self._open.pop().tag].pop()
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            marks = self._line_is_furniture, self._open[-1].in_prose, self._open_tags["h1"] > 0
+            marks = self._line_is_furniture, self._open[-1].in_prose, self._open[-1].heading
             self.lines.append(Line(text, self._plain_chars, self._tags, *marks))
             self._tags = 0
         self._pieces, self._plain_chars = [], 0
@@ -189,15 +219,24 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
 
 
-def _is_suspect(tag: str, attributes: dict[str, str | None]) -> bool:
-    if not attributes or tag in ("form", "html", "body", "main"):
-        return tag == "form"
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    return any(map(_names_furniture, names.split()))
+def _style(attributes: dict[str, str | None]) -> tuple[str | None, str | None]:
+    """The classes and the id. Parts of one class may be numbered in their ids."""
+    classes, name = attributes.get("class"), attributes.get("id")
+    return classes, name.rstrip("0123456789") if classes and name else name
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The classes, id and roles, each as words in lower case that are joined by hyphens."""
+    if not attributes or tag in ("html", "body", "main"):
+        return set()
+    # The id of a heading repeats its text, and says nothing of its part in the page.
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(key) or "" for key in keys).split()
+    return {"-".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", name)).lower() for name in names}
 
 
 def _names_furniture(name: str) -> bool:
-    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
+    words = name.split("-")
     if _FURNITURE_WORDS.isdisjoint(words):
-        return "-".join(words) in _FURNITURE_NAMES
-    return words[0] not in _REMARKS
+        return name in _FURNITURE_NAMES
+    return words[0] not in _REMARKS and words[-1] not in _STATES

@@ -73,6 +73,23 @@ def test_contaminated_documents_go_and_lesser_passages_are_cut(spark):
     ]
 
 
+def test_a_short_item_is_not_cut_from_a_clean_document(spark):
+    passage, rest = prose(1, 13), prose(2, 400)
+    texts = {1: f"True or false? {rest}", 2: f"True or false? {rest} {passage}", 3: "true or false"}
+    items = benchmark(spark, [(1, "true or false"), (2, passage)])
+    kept = decontaminate(documents(spark, texts), items)
+    assert rows(kept, "doc_id", "text") == [(1, texts[1]), (2, f"{texts[1]}  ")]
+
+
+def test_shards_change_nothing_for_odd_rows(spark):
+    first, second = prose(1, 30), prose(2, 20)
+    odd = [(1, first), (1, first), (1, second), (None, f"{first} {second}"), (None, None), (2, "")]
+    docs, items = documents(spark, odd), benchmark(spark, [(1, first), (2, "other"), (3, second)])
+    whole, sharded = (find_contamination(docs, items, shard_bytes=size) for size in (10_000, 1))
+    assert sharded.dtypes == whole.dtypes
+    assert sorted(sharded.collect(), key=repr) == sorted(whole.collect(), key=repr)
+
+
 def test_empty_tables_match_nothing(spark):
     found = find_contamination(documents(spark, {1: "some words"}), benchmark(spark, []))
     assert rows(found, "n_words", "n_hit", "contaminated") == [(2, 0, False)]

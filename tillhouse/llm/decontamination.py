@@ -1,8 +1,9 @@
 """Find and remove passages of benchmark items in training documents.
 
 The words of each document stream through a suffix automaton of the items, which tracks the longest
-match that ends at each word. The corpus is never shuffled. The automaton goes to every task, so its
-size is bounded: a larger benchmark is taken in shards, with one pass over the corpus for each.
+match that ends at each word. That needs no shuffle. The automaton goes to every task, so its size
+is bounded: a larger benchmark is taken in shards, with one scan of the texts for each. Only the
+hits of a scan are stored, and only documents that may have one are shuffled to receive them.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import is_among, lists, structs
-from tillhouse.llm.columns import outside_spans, per_text, with_fields
+from tillhouse.llm.columns import outside_spans, per_text, whole_text, with_fields
 from tillhouse.llm.suffix_automaton import ROOT, SuffixAutomaton
 from tillhouse.llm.words import NOT_ALPHANUMERIC, Words
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.reuse import materialize
+from tillhouse.operators.screening import screened_join
 
 # Item text per automaton, which then takes about 200 MB in each task.
 SHARD_BYTES = 2 << 20
@@ -36,10 +39,13 @@ class Limits:
 
     :ivar window: so many consecutive words of an item are a hit, and so is all of a shorter item.
     :ivar coverage_percent: a document is contaminated if at least this share of its words is hit.
+    :ivar span_words: in other documents, a run of so many hit words is cut out. Shorter runs stay,
+        or an item such as "true or false" would be cut from every text that has these words.
     """
 
     window: int = 13
     coverage_percent: int = 5
+    span_words: int = 13
 
 
 def find_contamination(
@@ -58,13 +64,12 @@ def find_contamination(
     Each row is judged alone, repeated or not. An item without words matches nothing, items with
     the same words are all named, and one without an id is matched but not named.
     """
-    found = None
+    earlier, matches = [], None
     for shard in _shards(items, shard_bytes):
+        if matches is not None:
+            earlier.append(_stored_hits(docs, matches))
         matches = per_text(_ItemIndex(shard, limits.window).match, _MATCHES, F.col("text"))
-        if found is None:
-            found = with_fields(docs, matches)
-        else:
-            found = with_fields(materialize(found, "matches"), _with_earlier_shards(matches))
+    found = _with_all_shards(docs, earlier, matches) if earlier else with_fields(docs, matches)
     no_hits = F.lit(0).cast("long")
     n_hit = F.aggregate("spans", no_hits, lambda n, span: n + span.stop_word - span.first_word)
     covered = 100 * F.col("n_hit") >= limits.coverage_percent * F.col("n_words")
@@ -74,19 +79,20 @@ def find_contamination(
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Drop the contaminated documents, and put a space for each hit span of the others.
+    """Drop the contaminated documents, and put a space for each long hit span of the others.
 
-    The columns stay the same. A document without hits is returned as it came; in the others,
+    The columns stay the same. A document without such a span is returned as it came; in the others,
     ``n_chars`` follows the text if the table has that column.
     """
     packed = docs.select(F.struct("*").alias("row"), "text")
     found = find_contamination(packed, items, limits).where(~F.col("contaminated"))
-    cut = outside_spans(F.col("text").cast("binary"), F.col("spans"), " ").cast("string")
+    long = F.filter("spans", lambda span: span.stop_word - span.first_word >= limits.span_words)
+    cut = outside_spans(F.col("text").cast("binary"), long, " ").cast("string")
     mended = F.col("row").withField("text", cut)
     if "n_chars" in docs.columns:
         length = F.char_length(cut).cast(docs.schema["n_chars"].dataType)
         mended = mended.withField("n_chars", length)
-    row = F.when(F.col("n_hit") > 0, mended).otherwise(F.col("row"))
+    row = F.when(F.size(long) > 0, mended).otherwise(F.col("row"))
     return found.select(row.alias("row")).select("row.*")
 
 
@@ -103,7 +109,43 @@ def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str | Non
     yield shard
 
 
-def _with_earlier_shards(matches: Column) -> Column:
+def _digest() -> Column:
+    """Hits depend on the text alone, so they are filed under its hash and need no id."""
+    return F.unhex(F.sha2(whole_text().cast("binary"), 256)).alias("digest")
+
+
+def _stored_hits(docs: DataFrame, matches: Column) -> DataFrame:
+    hits = with_fields(docs.select("text"), matches).where(F.size("spans") > 0)
+    narrow = hits.select(_digest(), "longest_match", "item_ids", "spans")
+    return materialize(narrow.dropDuplicates(["digest"]), "hits")
+
+
+def _with_all_shards(docs: DataFrame, earlier: Sequence[DataFrame], last: Column) -> DataFrame:
+    """Add the matches of the last shard, merged with the stored hits of the earlier ones."""
+    by_text = union_all(earlier).groupBy("digest")
+    hits = by_text.agg(
+        F.max("longest_match").alias("earlier_longest"),
+        F.flatten(F.collect_list("item_ids")).alias("earlier_item_ids"),
+        F.flatten(F.collect_list("spans")).alias("earlier_spans"),
+    )
+    packed = docs.select(F.struct("*").alias("row"), _digest())
+    joined = screened_join(packed, materialize(hits, "hits"), ["digest"], "left")
+    found = with_fields(joined.withColumn("text", F.col("row.text")), last)
+
+    def of_all(name: str) -> Column:
+        return F.sort_array(F.array_union(name, F.coalesce(f"earlier_{name}", F.array())))
+
+    row = (
+        F.col("row")
+        .withField("n_words", F.col("n_words"))
+        .withField("longest_match", F.greatest("longest_match", "earlier_longest"))
+        .withField("item_ids", of_all("item_ids"))
+        .withField("spans", _maximal_runs(of_all("spans")))
+    )
+    return found.select(F.inline(F.array(row)))
+
+
+def _maximal_runs(ascending_spans: Column) -> Column:
     def add(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         longer = last.withField("stop_word", F.greatest(last.stop_word, span.stop_word))
@@ -112,12 +154,7 @@ def _with_earlier_shards(matches: Column) -> Column:
         touches = span.first_word <= last.stop_word
         return F.when(touches, extended).otherwise(F.array_append(merged, span))
 
-    spans = F.sort_array(F.concat("spans", matches["spans"]))
-    return F.struct(
-        F.greatest("longest_match", matches["longest_match"]).alias("longest_match"),
-        F.sort_array(F.array_union("item_ids", matches["item_ids"])).alias("item_ids"),
-        F.aggregate(spans, F.array().cast(_SPANS), add).alias("spans"),
-    )
+    return F.aggregate(ascending_spans, F.array().cast(_SPANS), add)
 
 
 class _ItemIndex:

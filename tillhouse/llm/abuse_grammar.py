@@ -39,6 +39,9 @@ ROLE_WORDS = {
         abschaum abruti crétin imbécile idiota imbécil estúpido""",
 }
 
+# An entry of a lexicon that ends in this mark stands for all words that begin with it.
+STEM_MARK = "*"
+
 CLAUSES = "n_words long, clauses array<struct<first_word:long,stop_word:long,weight:double>>"
 
 _REPORTED, _NEGATED, _AIMED, _PILED_UP, _THREAT, _ANNOUNCED_THREAT = 0.15, 0.1, 3.0, 1.5, 1.5, 4.0
@@ -104,12 +107,19 @@ def folded_words(texts: pa.Array) -> Words:
 
 
 class ClauseMatcher:
-    """The grammar, with the built-in lexicon and further insults that weigh from 0 to 1."""
+    """The grammar, with the built-in lexicon and further insults that weigh from 0 to 1.
+
+    A built-in word keeps its role. Any other takes the heaviest of its own entry and its stems.
+    """
 
     def __init__(self, insults: Mapping[str, float]) -> None:
-        entries = {word: (Role.INSULT, weight) for word, weight in insults.items()}
-        entries |= {word: (role, 1.0) for role, text in ROLE_WORDS.items() for word in text.split()}
-        self.vocabulary = pa.array([word.encode() for word in entries], pa.large_binary())
+        entries = {word: (role, 1.0) for role, text in ROLE_WORDS.items() for word in text.split()}
+        for word in sorted(insults, key=insults.get, reverse=True):
+            entries.setdefault(word, (Role.INSULT, insults[word]))
+        stems = [word[:-1] if word.endswith(STEM_MARK) else None for word in entries]
+        self.vocabulary = pa.array(list(entries), pa.large_string())
+        self.stems = pa.array(stems, pa.large_string())
+        self.stem_lengths = {len(stem) for stem in stems if stem}
         # An unknown word has the id -1, and so gets the last role.
         self.roles, self.weights = map(np.array, zip(*entries.values(), (Role.OTHER, 1.0)))
         self.arcs = ArcTable(GRAMMAR, list(Role))
@@ -117,7 +127,7 @@ class ClauseMatcher:
     def match(self, texts: pa.Array) -> pa.Array:
         """The number of words of each text, and its clauses that have weight."""
         words = folded_words(texts)
-        ids = words.ids(self.vocabulary)
+        ids = self._entries(words)
         roles = self.roles[ids]
         marks = np.flatnonzero(np.frombuffer(words.data.translate(_ENDS_CLAUSE), bool))
         bounds = np.append(np.flatnonzero(words.opens_part(marks)), len(words))
@@ -138,3 +148,14 @@ class ClauseMatcher:
         before = words.bounds[owners]
         found = structs(first_word=starts - before, stop_word=stops - before, weight=weights)
         return structs(n_words=words.counts, clauses=lists(owners, found, len(texts)))
+
+    def _entries(self, words: Words) -> np.ndarray:
+        """The first entry that each word matches, or -1."""
+        encoded = words.spellings().dictionary_encode()
+        distinct = encoded.dictionary.cast(pa.large_string())
+        beginnings = [pc.utf8_slice_codeunits(distinct, 0, length) for length in self.stem_lengths]
+        first = pc.min_element_wise(
+            pc.index_in(distinct, value_set=self.vocabulary),
+            *[pc.index_in(beginning, value_set=self.stems) for beginning in beginnings],
+        )
+        return first.fill_null(-1).take(encoded.indices).to_numpy()

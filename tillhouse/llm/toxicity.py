@@ -1,7 +1,7 @@
 """Score documents by their abusive clauses, as :mod:`tillhouse.llm.abuse_grammar` weighs them.
 
-Labelled examples add insults to the grammar's lexicon, and calibrate how much abuse makes a
-document toxic. Scoring a corpus needs no shuffle.
+Labelled examples add insults and their stems to the grammar's lexicon, and calibrate how much abuse
+makes a document toxic. Scoring a corpus needs no shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.abuse_grammar import CLAUSES, ClauseMatcher, folded_words
+from tillhouse.llm.abuse_grammar import CLAUSES, STEM_MARK, ClauseMatcher, folded_words
 from tillhouse.llm.columns import per_text, small_batches, with_fields
 from tillhouse.llm.training import MAX_EXAMPLES, labelled_sample, logistic, probability
 from tillhouse.operators.joins import union_all
@@ -28,6 +28,9 @@ _FOLDS = 5
 # The prior odds that a word is an insult, and the share of an insult's uses in toxic texts.
 _INSULT_ODDS, _INSULT_PURITY = 1e-3, 0.97
 _LEAST_WEIGHT = 0.25
+# The letters of a stem, and the fewest words with toxic uses that must begin with it.
+_STEM_LETTERS = range(4, 9)
+_STEM_FORMS = 3
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ def fit_toxicity(
     toxic, harmless = by_fold.groupBy().sum().first()
     if not toxic or not harmless:
         return ToxicityModel()
-    insults, *without_fold = _lexicons(uses, toxic / (toxic + harmless), max_insults)
+    insults, *without_fold = _lexicons(_with_stems(uses), toxic / (toxic + harmless), max_insults)
     unseen = union_all(
         with_fields(examples.where(F.col("fold") == fold), _clauses(lexicon))
         for fold, lexicon in enumerate(without_fold)
@@ -147,6 +150,19 @@ def _uses_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from counted.rename_columns({"count_all": "uses"}).to_batches()
 
 
+def _with_stems(uses: DataFrame) -> DataFrame:
+    """Add the summed uses of words that begin alike, from which unseen forms can be told."""
+    stems = [F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in _STEM_LETTERS]
+    forms = uses.withColumn("stem", F.explode(F.array_compact(F.array(*stems))))
+    sums = [
+        F.array(*[F.sum(F.col(name)[n]) for n in range(_FOLDS)]).alias(name)
+        for name in ("toxic", "harmless")
+    ]
+    families = forms.groupBy(F.concat("stem", F.lit(STEM_MARK)).alias("word"))
+    summed = families.agg(*sums, F.count_if(F.array_max("toxic") > 0).alias("forms"))
+    return uses.unionByName(summed.where(F.col("forms") >= _STEM_FORMS).drop("forms"))
+
+
 def _lexicons(uses: DataFrame, toxic_share: float, max_insults: int) -> list[dict[str, float]]:
     """The probability that each word is an insult: by all folds, then by all but each one."""
     purity = max(_INSULT_PURITY, toxic_share)

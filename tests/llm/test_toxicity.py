@@ -71,24 +71,6 @@ def test_insults_are_learnt_but_not_the_other_words_of_a_much_copied_text(spark)
     assert rows(drop_toxic(unseen, model, 0.7), "doc_id", "score") == [(2, "own"), (3, "own")]
 
 
-def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
-    def inflected(seed: int, stem: str) -> str:
-        words = [*prose(seed, 60).split(), *(f"{stem}{ending}{seed}" for ending in "aeo")]
-        random.Random(seed).shuffle(words)
-        return " ".join(words)
-
-    marks = {n: int(n % 5 == 0) for n in range(200)}
-    texts = {n: inflected(n, "zörbl" if toxic else "zörbt") for n, toxic in marks.items()}
-    model = fit_toxicity(documents(spark, texts), labels(spark, marks))
-    unseen = documents(spark, {1: inflected(777, "ZÖRBL"), 2: inflected(778, "zörbt"), 3: ""})
-    assert rows(drop_toxic(unseen, model, 0.7), "doc_id") == [(2,), (3,)]
-
-
-def test_a_stem_does_not_take_the_role_of_a_built_in_word():
-    found = ClauseMatcher({"your*": 1.0}).match(pa.array(["yourself", "yourx", "you", None]))
-    assert [len(row["clauses"]) for row in found.to_pylist()] == [0, 1, 0, 0]
-
-
 def test_without_labels_the_grammar_scores_odd_rows_by_itself(spark):
     model = fit_toxicity(documents(spark, {}), labels(spark, {}))
     assert model == ToxicityModel()

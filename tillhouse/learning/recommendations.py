@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import purchases
@@ -21,6 +21,7 @@ from tillhouse.operators.ranking import with_running_totals
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.sequences import TIME_SLOT, with_neighbours
 from tillhouse.periods import TRADING_DAYS, Period
+from tillhouse.session import rows_per_task, tasks_for
 from tillhouse.sources.raw import RawData
 
 # A link is told from chance by occurring this often, and in this share of its product's links.
@@ -31,6 +32,8 @@ _OWNED = ["customer_id", "product_id"]
 # Scores are summed as decimals, so they don't depend on the order of the rows.
 _WEIGHT = "decimal(19,18)"
 _RANKS_PER_ROW = 1024
+# A task that only makes candidates can take so many times the rows of one that scores them.
+_MADE_PER_SCORED = 8
 
 
 def learn_links(owned: DataFrame) -> DataFrame:
@@ -65,14 +68,23 @@ def recommend(bought: DataFrame, count: int) -> DataFrame:
     links = learn_links(owned).join(
         popularity.select(F.col("product_id").alias("related"), "prior"), "related"
     )
-    linked = lookup(owned, links, ["product_id"], "inner").select(
-        "customer_id", F.col("related").alias("product_id"), "weight", "prior"
-    )
+    links = materialize(links, "weights")
+
+    # Candidates far outnumber the rows that make them, by whose size Spark would choose the tasks.
+    spark, expected = bought.sparkSession, _candidate_rows(owned, popularity, links, count)
+    makers = tasks_for(spark, expected // _MADE_PER_SCORED)
+    candidates = [
+        _linked(owned, popularity, links, makers),
+        _most_popular(owned, popularity, count, makers),
+        owned.select(*_OWNED, F.lit(True).alias("is_owned")),
+    ]
+    score = (F.zeroifnull(F.sum("weight")) + F.max("prior")).cast("double")
     scored = (
-        union_all([linked, _most_popular(owned, popularity, count)])
+        union_all(candidates)
+        .repartition(tasks_for(spark, expected), *_OWNED)
         .groupBy(*_OWNED)
-        .agg((F.zeroifnull(F.sum("weight")) + F.max("prior")).cast("double").alias("score"))
-        .join(owned, _OWNED, "left_anti")
+        .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
+        .where(F.col("is_owned").isNull())
     )
     best_first = [F.desc("score"), "product_id"]
     picks = top_per_key(scored, ["customer_id"], best_first, count, "pick_rank")
@@ -93,7 +105,7 @@ def product_recommendations(
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by buyers, and its share of all ownership as a ``prior`` score."""
+    """Each product's ``buyers``, ``rank`` by them, and share of ownership as a ``prior``."""
     ranked = with_running_totals(
         owned.groupBy("product_id").count(),
         keys=[],
@@ -101,22 +113,51 @@ def _popularity(owned: DataFrame) -> DataFrame:
         amounts={"products": F.lit(1), "buyers": F.col("count")},
     )
     prior = (F.col("count") / F.col("total_buyers")).cast(_WEIGHT).alias("prior")
-    return ranked.select("product_id", F.col("running_products").alias("rank"), prior)
+    buyers, rank = F.col("count").alias("buyers"), F.col("running_products").alias("rank")
+    return ranked.select("product_id", buyers, rank, prior)
+
+
+def _candidate_rows(owned: DataFrame, popularity: DataFrame, links: DataFrame, count: int) -> int:
+    """About how many linked, popular and owned rows are to be scored, without making them."""
+    linked = links.join(popularity, "product_id").agg(F.sum("buyers"))
+    others = owned.agg(2 * F.count("*") + count * F.approx_count_distinct("customer_id"))
+    return sum(rows or 0 for (rows,) in linked.union(others).collect())
+
 
+def _linked(owned: DataFrame, popularity: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """The links from each customer's products. A best seller's buyers are cut into pieces."""
+    # A product has at most 1 / MIN_LINK_SHARE links.
+    pieces = F.ceil(F.col("buyers") / (MIN_LINK_SHARE * rows_per_task(owned.sparkSession)))
+    best_sellers = popularity.select("product_id", pieces.alias("pieces")).where("pieces > 1")
+    place, cut_into = ["product_id", "piece"], F.coalesce("pieces", F.lit(1))
 
-def _most_popular(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    def dealt(rows: DataFrame, piece: Column) -> DataFrame:
+        cut = lookup(rows, best_sellers, ["product_id"]).withColumn("piece", piece)
+        return cut.drop("pieces").repartition(tasks, *place)
+
+    buyers = dealt(owned, F.pmod(F.xxhash64("customer_id"), cut_into))
+    copies = dealt(links, F.explode(F.sequence(F.lit(0), cut_into - 1)))
+    return buyers.join(copies, place).select(
+        "customer_id", F.col("related").alias("product_id"), "weight", "prior"
+    )
+
+
+def _most_popular(owned: DataFrame, popularity: DataFrame, count: int, tasks: int) -> DataFrame:
     """All the products that can reach a customer's list without a link.
 
     Of the most popular n + ``count``, a customer who owns n products lacks at least ``count``.
     """
     depth, first = F.col("count") + count, F.col("first")
     last = F.least(first + _RANKS_PER_ROW - 1, depth)
-    return (
+    ranks = (
         owned.groupBy("customer_id")
         .count()
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition("customer_id", "first")
-        .select("customer_id", F.explode(F.sequence(first, last)).alias("rank"))
-        .join(popularity, "rank")
-        .drop("rank")
+        .repartition(tasks, "customer_id", "first")
+        .select("customer_id", "first", F.explode(F.sequence(first, last)).alias("rank"))
     )
+    # Every customer asks for the first ranks, so a shuffle by rank would bring them all together.
+    leaders = F.broadcast(popularity.where(F.col("rank") <= _RANKS_PER_ROW))
+    leading = ranks.where(first == 1).join(leaders, "rank")
+    further = ranks.where(first > 1).join(popularity, "rank")
+    return union_all([leading, further]).select(*_OWNED, "prior")

@@ -28,6 +28,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows unpack to many times their stored size, and a task may have to sort all that it reads.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Keep stream state on disk and checkpoint only what a micro-batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,6 +61,14 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The session setting for the rows per task, from which large shuffles get their number of tasks.
+ROWS_PER_TASK = "spark.tillhouse.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 250_000
+_STORED_BYTES_PER_ROW = 32
+# Beyond this, tracking the tasks costs the session more than their small size saves.
+_MOST_TASKS = 20_000
+
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _WORK_AREA = "spark.tillhouse.workArea"
 
 
@@ -122,6 +132,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task of a large shuffle should get."""
+    return int(spark.conf.get(ROWS_PER_TASK, None) or _DEFAULT_ROWS_PER_TASK)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for shuffling so many rows; never fewer than the session asks for."""
+    return max(shuffle_partitions(spark), min(rows // rows_per_task(spark) + 1, _MOST_TASKS))
+
+
+def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Start the session's shuffles with enough partitions for a table of this size.
+
+    Spark merges partitions that turn out small, but never divides those of a sort or a grouping.
+    So the number is only ever raised.
+    """
+    wanted = tasks_for(spark, stored_bytes // _STORED_BYTES_PER_ROW)
+    if wanted > int(spark.conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark)):
+        spark.conf.set(_FIRST_PARTITIONS, str(wanted))
+
+
 def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps at once, wait for all of them and return their results."""
     with ThreadPoolExecutor() as pool:

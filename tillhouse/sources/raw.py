@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.latest import latest_loaded, latest_of_recent
 from tillhouse.periods import Period
 from tillhouse.schemas import CUSTOMERS, INVENTORY, LOADED_AT, RAW_TABLES, SALES, Entity, ddl
-from tillhouse.session import configure
+from tillhouse.session import configure, widen_shuffles
+from tillhouse.sources.files import Location
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.master import MasterData
 from tillhouse.sources.staged import staged_model, staging_table
@@ -44,7 +45,9 @@ class RawData:
         return f"{self.folder}/{self.names[name]}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """A raw table with its declared schema."""
+        """A raw table with its declared schema. The session's shuffles are widened to suit it."""
+        if (stored := Location(self.spark, self.path(name))).exists():
+            widen_shuffles(self.spark, stored.size())
         return self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

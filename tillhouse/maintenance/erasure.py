@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.reuse import materialize
-from tillhouse.operators.screening import screened_join
+from tillhouse.operators.screening import screened_join, split_matches
 from tillhouse.schemas import CUSTOMERS, SALES
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.staged import staging_table
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Table, as_they_lie
 
 _KEY = [CUSTOMERS.key]
 # What a sale says about its customer.
@@ -76,9 +76,10 @@ def _erase(table: Table, ids: DataFrame) -> int:
     theirs = screened_join(table.read(), ids, _KEY, "left_semi")
     counts = table.rows_per_partition(theirs)
     if counts:
-        rows = table.read(counts)
-        kept = screened_join(rows, ids, _KEY, "left_anti")
-        if SALES.key in rows.columns:
-            kept = union_all([kept, screened_join(rows, ids, _KEY, "left_semi").drop(*_PERSONAL)])
-        table.rewrite_partitions(kept, counts)
+        doubtful, others = split_matches(table.read(counts), ids, _KEY)
+        kept = doubtful.join(ids, _KEY, "left_anti")
+        if SALES.key in kept.columns:
+            kept = union_all([kept, doubtful.join(ids, _KEY, "left_semi").drop(*_PERSONAL)])
+        # Only the rows that went through a join can have left the others of their partition.
+        table.rewrite_partitions(union_all([others, table.gathered(kept)]), counts, as_they_lie)
     return sum(counts.values())

@@ -1,18 +1,18 @@
 """Joins and unions that many jobs share.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it finds to be under its threshold;
-otherwise it shuffles and splits the partitions of hot keys over many tasks.
+Nothing here forces the broadcast of a side. Spark broadcasts one that it finds to be under its
+threshold; otherwise it shuffles and splits the partitions of hot keys over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import rows_per_task, shuffle_partitions, tasks_for
 
 
 def join_on(
@@ -57,6 +57,40 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def gather_with_partners(
+    rows: DataFrame, group: str, spread_by: str, sides: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Gather rows by ``group``, each with its partners in several sides, in a single shuffle.
+
+    ``sides`` maps a key to its side. The list ``KEY_partners`` holds the other columns of the
+    matching rows, or null if there are none. A join per side would shuffle the rows each time.
+    Here a group asks for its distinct keys, and the answers are sent to where it is gathered. A
+    large group is cut into pieces by ``spread_by``.
+
+    The groups must be few, like a table's partitions. ``rows`` is read often, and should be stored.
+    """
+    spark = rows.sparkSession
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / rows_per_task(spark)).alias("_pieces"))
+    sizes = sizes.withColumn("_last", F.sum("_pieces").over(Window.orderBy(group)))
+    piece = (F.col("_last") - F.pmod(F.xxhash64(spread_by), "_pieces")).cast("int").alias("_piece")
+    placed = join_on(rows, F.broadcast(sizes), [group], "left", match_nulls=True)
+    placed = placed.select(*rows.columns, piece)
+
+    def answers(key: str, side: DataFrame) -> DataFrame:
+        partners = F.collect_list(F.struct(*side.drop(key).columns)).alias(f"{key}_partners")
+        found = placed.select("_piece", key).distinct().join(side.groupBy(key).agg(partners), key)
+        return found.withColumn("_answers", F.lit(True))
+
+    together = union_all([placed, *map(answers, sides, sides.values())])
+    # The pieces of a large group are at least half full, so each can have a task of its own.
+    together = together.repartitionById(tasks_for(spark, 2 * rows.count()), "_piece")
+    for key in sides:
+        answer_first = Window.partitionBy("_piece", key).orderBy(F.desc("_answers"))
+        so_far = answer_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        together = together.withColumn(f"{key}_partners", F.first(f"{key}_partners").over(so_far))
+    return together.where(F.col("_answers").isNull()).drop("_piece", "_answers")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -28,6 +28,25 @@ def possible_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> Da
     return _screen(rows, few, keys, "left_semi")
 
 
+def split_matches(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``possible_matches`` and all other rows. The rows of a key are never parted."""
+    return possible_matches(rows, few, keys), _screen(rows, few, keys, "left_anti")
+
+
+def split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that surely don't.
+
+    Only a hash of each key is shuffled. Keys that share a hash are among the first, so the caller
+    must still compare those. ``rows`` is read again for each part.
+    """
+    coded = rows.withColumn("_key_hash", F.xxhash64(key))
+    recurring = coded.groupBy("_key_hash").count().where(F.col("count") > 1)
+    doubtful, single = split_matches(coded, recurring, ["_key_hash"])
+    return doubtful.drop("_key_hash"), single.drop("_key_hash")
+
+
 def screened_join(
     rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
 ) -> DataFrame:
@@ -42,7 +61,8 @@ def _screen(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> D
     typed = [f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     code = f"xxhash64({', '.join(typed)})"
     size = int(rows.sparkSession.conf.get(SCREEN_WORDS, None) or _DEFAULT_WORDS)
-    slot = F.expr(f"pmod({code} >> {6 * _BITS_PER_KEY}, {size})")
+    # With a slot that cannot be null, Spark plans both sides of a split alike and shares the work.
+    slot = F.expr(f"coalesce(pmod({code} >> {6 * _BITS_PER_KEY}, {size}), 0)")
     bits = [f"shiftleft(1L, int(({code} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]
     mask = F.expr(" | ".join(bits))
     words = few.groupBy(slot.alias("_screen_slot")).agg(F.bit_or(mask).alias("_screen_bits"))

@@ -19,14 +19,23 @@ TIME_SLOT = timedelta(minutes=10)
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slot: Column, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slot: Column | None,
+    columns: Sequence[str],
 ) -> DataFrame:
     """Add structs ``previous`` and ``following`` with the ``columns`` of each row's neighbours.
 
     They are null at the two ends of a key. ``order`` must be unique within a key, and ``slot``
-    must never be null or fall along it.
+    must never be null or fall along it. Keys that are known to have few rows need no slot.
     """
     value = F.struct(*columns)
+    if slot is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns(
+            {"previous": F.lag(value).over(whole), "following": F.lead(value).over(whole)}
+        )
     inside = Window.partitionBy(*keys, "_slot").orderBy(*order)
     linked = rows.withColumn("_slot", slot).withColumns(
         {"previous": F.lag(value).over(inside), "following": F.lead(value).over(inside)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import micros
 from tillhouse.functions.measures import gross_profit
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import gather_with_partners, lookup, union_all
 from tillhouse.operators.latest import latest_loaded, latest_of_recent
 from tillhouse.operators.reuse import cached
 from tillhouse.operators.screening import screened_join
@@ -21,7 +21,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.lake import BY_SALE_DATE, Lake
 from tillhouse.sources.master import MasterData
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Table, as_they_lie
 
 FACT_COLUMNS = [
     *SALES.columns,
@@ -71,7 +71,8 @@ def update_facts(
     :param loads: all versions of the sales, if these have yet to be deduplicated. Then only the
         sales that are taken will be.
     """
-    loads = sales if loads is None else loads
+    deduplicated = loads is None
+    loads = sales if deduplicated else loads
     table, seen = fact_table(lake), lake.table("intermediate", "fact_master_data")
     table.recover()
     marks, versions = table.marks(), _versions(master)
@@ -85,8 +86,11 @@ def update_facts(
             upsert(table, facts, [SALES.key], withdrawn=current)
 
     def rebuild() -> None:
-        facts = enrich_sales(sales, master, customers, LOADED_AT)
-        writes = [partial(table.overwrite, facts), partial(seen.overwrite, versions)]
+        if deduplicated:
+            facts, layout = _facts_by_day(sales, master, customers), as_they_lie
+        else:
+            facts, layout = enrich_sales(sales, master, customers, LOADED_AT), None
+        writes = [partial(table.overwrite, facts, layout), partial(seen.overwrite, versions)]
         side_by_side(lake.spark, writes)
 
     def revise() -> None:
@@ -157,6 +161,22 @@ def fact_sales_by_load_time(
     return fact_table(lake).read().select(*FACT_COLUMNS)
 
 
+def _facts_by_day(sales: DataFrame, master: MasterData, customers: DataFrame) -> DataFrame:
+    """What ``enrich_sales`` makes of stored sales, gathered by day. A sale is shuffled once."""
+    [(day, rule)] = BY_SALE_DATE.items()
+    sides = {
+        "store_id": master.stores,
+        "customer_id": customers.select("customer_id", "loyalty_tier"),
+        "product_id": master.products.drop("unit_price"),
+    }
+    dated = sales.select(*SALES.columns, LOADED_AT, F.expr(rule).alias(day))
+    facts = gather_with_partners(dated, day, SALES.key, sides)
+    facts = facts.select("*", F.inline_outer("customer_id_partners"))
+    for key in SHELF:
+        facts = facts.select("*", F.inline(f"{key}_partners"))
+    return facts.withColumn("gross_profit", gross_profit()).select(*FACT_COLUMNS, LOADED_AT)
+
+
 def _versions(master: MasterData) -> DataFrame:
     """The id of each product and store, with a hash of all that is known about it."""
     return union_all(

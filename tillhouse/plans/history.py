@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_slot
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.screening import split_matches
 from tillhouse.operators.sequences import with_neighbours
 from tillhouse.operators.upsert import newer_than_stored, upsert
 from tillhouse.periods import LOAD_CUTOFFS, Cutoffs
@@ -19,6 +20,9 @@ from tillhouse.sources.table import NULL_PARTITION, Table
 
 _CURRENT_VERSIONS = [f"month={NULL_PARTITION}"]
 
+# Cutting a history into time slots takes four more shuffles, which pays only beyond so many loads.
+_LONG_HISTORY = 1000
+
 
 def history_table(lake: Lake) -> Table:
     """The stored history, filed by the month in which a version ended.
@@ -32,20 +36,23 @@ def update_history(history: Table, staging: DataFrame) -> None:
     """Close the versions that newly loaded rows change and add their successors."""
     loads = staging.select(*CUSTOMERS.model_columns, F.col(LOADED_AT).alias("valid_from"))
     fresh = newer_than_stored(loads, history, "valid_from", within=_CURRENT_VERSIONS)
-    states = [fresh.distinct().withColumn("is_new", F.lit(True))]
+    states = [fresh.withColumn("is_new", F.lit(True))]
     if history.exists():
         current = history.read(_CURRENT_VERSIONS).select(*loads.columns)
         affected = current.join(fresh.select(CUSTOMERS.key).distinct(), CUSTOMERS.key, "left_semi")
         states.append(affected.withColumn("is_new", F.lit(False)))
-    changed = _versions(union_all(states)).where("is_new OR NOT is_current").drop("is_new")
+    busy = fresh.groupBy(CUSTOMERS.key).count().where(F.col("count") > _LONG_HISTORY)
+    long, short = split_matches(union_all(states), busy, [CUSTOMERS.key])
+    hour = time_slot("valid_from", timedelta(hours=1))
+    versions = union_all([_versions(long.distinct(), hour), _versions(short, None)])
+    changed = versions.where("is_new OR NOT is_current").drop("is_new")
     upsert(history, changed, [CUSTOMERS.key, "valid_from"], within=_CURRENT_VERSIONS)
 
 
-def _versions(states: DataFrame) -> DataFrame:
+def _versions(states: DataFrame, slot: Column | None) -> DataFrame:
     """Keep the states that differ from the one before, each valid until the next."""
 
     def linked(rows: DataFrame, *columns: str) -> DataFrame:
-        slot = time_slot("valid_from", timedelta(hours=1))
         return with_neighbours(rows, [CUSTOMERS.key], ["valid_from"], slot, columns)
 
     unchanged = F.struct(*CUSTOMER_ATTRIBUTES).eqNullSafe(F.col("previous"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.latest import latest_loaded
+from tillhouse.operators.screening import split_repeats
 from tillhouse.operators.upsert import newer_than_stored, upsert
 from tillhouse.periods import LOAD_CUTOFFS, NOW, RETRY_DELAY, TRADING_DAYS, Cutoffs, Period
 from tillhouse.plans.bronze import control_total, extract
@@ -19,7 +20,7 @@ from tillhouse.sources.database import ShopSource
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.staged import staged_model, staging_table
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Table, as_they_lie
 
 # The last run finds nothing new, like a night without a load.
 _RUNS = (*LOAD_CUTOFFS, None)
@@ -43,15 +44,24 @@ def take_over_loads(
     """Start a missing staging table with the raw loads, or those up to a time, and return it."""
     table, loads = staging_table(lake, entity), raw.staging(entity)
     if not table.exists():
-        table.load(loads.where(F.col(LOADED_AT) <= through) if through else loads)
+        loads = loads.where(F.col(LOADED_AT) <= through) if through else loads
+        table.load(loads, as_they_lie if table.lie_together(loads) else None)
     return table.read()
 
 
 def update_staged_model(staging: DataFrame, entity: Entity, lake: Lake) -> Table:
-    """Upsert the staging rows loaded since the model's last update, each id's latest only."""
+    """Upsert the staging rows loaded since the model's last update, each id's latest only.
+
+    Most sales are loaded once. A first build writes those straight from its scan where it can.
+    """
     model = staged_model(lake, entity)
     fresh = newer_than_stored(staging, model, LOADED_AT).select(*entity.model_columns, LOADED_AT)
-    upsert(model, latest_loaded(fresh, entity.key), [entity.key])
+    if entity is SALES and not model.location.exists() and model.lie_together(fresh):
+        doubtful, single = split_repeats(fresh, entity.key)
+        latest = model.gathered(latest_loaded(doubtful, entity.key))
+        model.load(single.unionByName(latest), as_they_lie)
+    else:
+        upsert(model, latest_loaded(fresh, entity.key), [entity.key])
     return model
 
 

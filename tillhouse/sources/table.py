@@ -26,6 +26,12 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Unlike Spark's default, this also shrinks random ids, which are most of a sale's bytes.
+_COMPRESSION = "zstd"
+
+# Rows are worth gathering if they would leave more files than this for each task and partition.
+_MOST_FILES_EACH = 4
+
 # Spark swaps partitions in when they are complete, but clears a whole table before it writes. So a
 # table without partitions keeps its files in a single one.
 _ONE_FOLDER = {"table_part": "'all'"}
@@ -35,6 +41,11 @@ _FILE = "path string, modificationTime timestamp, length long, content binary"
 Layout = Callable[[DataFrame], DataFrame]
 
 
+def as_they_lie(rows: DataFrame) -> DataFrame:
+    """The layout for rows that already lie together by partition: it shuffles nothing."""
+    return rows
+
+
 class ForeignFolderError(ValueError):
     """A table was pointed at a folder that holds someone else's files."""
 
@@ -139,6 +150,21 @@ class Table:
         per_folder = _with_columns(rows, self._folders).groupBy(folder_name(*self._folders))
         return dict(per_folder.count().collect())
 
+    def lie_together(self, rows: DataFrame) -> bool:
+        """Whether the rows of a scan would make few files if they were written as they lie."""
+        task, folder = F.spark_partition_id().alias("task"), folder_name(*self._folders)
+        pieces = _with_columns(rows, self._folders).select(task, *self._folders).distinct()
+        counts = F.count("*"), F.size(F.collect_set("task")) + F.size(F.collect_set(folder))
+        files, tasks_and_folders = pieces.agg(*counts).first()
+        return files <= _MOST_FILES_EACH * tasks_and_folders
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather a small partition in one file, and split a large one over many tasks."""
+        if not self.partitions:
+            return rows
+        filed = _with_columns(rows, self.partitions).hint("rebalance", *self.partitions)
+        return filed.drop(*[name for name in self.partitions if name not in rows.columns])
+
     def marks(self) -> dict[str, int | None]:
         """How far the job that feeds the table has come. An overwrite forgets it."""
         files = self._notes.children("marks-*.json")
@@ -213,7 +239,7 @@ class Table:
         """
         with self.rewrite() as rewrite:
             rewrite.keep(rows)
-            rewrite.publish(partitions, spared, layout or self._gathered)
+            rewrite.publish(partitions, spared, layout or self.gathered)
         return self
 
     @contextmanager
@@ -269,12 +295,8 @@ class Table:
         _move(folder.find("*/" * len(self._folders) + "*.parquet"), folder, self.location)
 
     def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
-        arranged = (layout or self._gathered)(rows)
-        return _with_columns(arranged, self._folders).write.partitionBy(*self._folders)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Gather a small partition in one file, and split a large one over many tasks."""
-        return rows.hint("rebalance", *self.partitions) if self.partitions else rows
+        arranged = _with_columns((layout or self.gathered)(rows), self._folders)
+        return arranged.write.option("compression", _COMPRESSION).partitionBy(*self._folders)
 
     def _claim(self, rows: DataFrame) -> DataFrame:
         """Make sure that the folder is this table's and that the rows have its columns, by name.
@@ -332,7 +354,7 @@ class Rewrite:
 
     def keep(self, rows: DataFrame) -> None:
         """Save the rows that the replaced partitions will hold besides the new ones."""
-        self.table._claim(rows).write.parquet(str(self.folder / "kept"))
+        self.table._claim(rows).write.parquet(str(self.folder / "kept"), compression=_COMPRESSION)
 
     def publish(
         self, partitions: Collection[str], spared: Collection[str], layout: Layout | None = None

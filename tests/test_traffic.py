@@ -17,8 +17,10 @@ from pyspark.sql import SparkSession
 from tests.builders import Shop, loaded, sale
 from tests.event_log import measure_as, task_metrics
 from tillhouse.maintenance.erasure import erase_customers
+from tillhouse.plans.facts import fact_table
 from tillhouse.plans.staging import take_over_loads
 from tillhouse.plans.warehouse import build_models
+from tillhouse.quality.rules import Unique, run_tests
 from tillhouse.schemas import ENTITIES, SALES
 from tillhouse.sources.lake import Lake
 
@@ -41,6 +43,12 @@ def run_steps(folder: Path, spark: SparkSession) -> None:
     measure_as(spark, "build")
     take_over_loads(shop.raw, SALES, lake)
     build()
+    measure_as(spark, "uniqueness")
+    run_tests([Unique("fact", SALES.key)], {"fact": fact_table(lake).read()}).collect()
+    promoted = {"customer_id": "C1", "loyalty_tier": "Gold"}
+    shop.add("customer_staging", loaded(promoted, "2024-03-03"))
+    measure_as(spark, "new tier")
+    build()
     measure_as(spark, "erasure")
     erase_customers(lake, spark.sql("SELECT 'C7' AS customer_id"))
 
@@ -62,3 +70,12 @@ def test_a_first_build_shuffles_the_sales_once(tasks):
 
 def test_an_erasure_does_not_shuffle_the_sales_of_other_customers(tasks):
     assert 0 < times_shuffled(tasks["erasure"]) < 0.5
+
+
+def test_a_test_of_uniqueness_does_not_shuffle_unique_ids(tasks):
+    assert 0 < times_shuffled(tasks["uniqueness"]) < 0.1
+
+
+def test_following_a_tier_writes_the_other_facts_once(tasks):
+    written = sum(task["Output Metrics"]["Records Written"] for task in tasks["new tier"])
+    assert SALE_COUNT <= written < 1.2 * SALE_COUNT

@@ -8,8 +8,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.reuse import cached
-from tillhouse.operators.screening import screened_join
+from tillhouse.operators.joins import join_on
+from tillhouse.operators.reuse import cached, materialize
+from tillhouse.operators.screening import screened_join, split_matches
 from tillhouse.schemas import LOADED_AT
 from tillhouse.sources.table import Table, folder_day, folder_of
 
@@ -62,6 +63,7 @@ def upsert(
     withdrawn: DataFrame | None = None,
     within: Collection[str] | None = None,
     match_nulls: bool = False,
+    rebuildable: bool = False,
 ) -> None:
     """Store ``rows`` in place of the stored rows with the same keys, and keep all others.
 
@@ -76,6 +78,9 @@ def upsert(
     :param within: the only partitions in which the keys can be stored. By default the whole
         table is searched.
     :param match_nulls: whether null is a key like any other. By default it matches nothing.
+    :param rebuildable: whether the caller rebuilds a table that has no marks. The rows that stay
+        are then written once, without a safety copy, and the marks are forgotten. After a stop,
+        the table must be rebuilt instead of the call repeated.
     """
     table.recover()
     if not table.location.exists():
@@ -90,10 +95,16 @@ def upsert(
             hit = {name for (name,) in matched.select("_file").distinct().collect()}
             files = table.file_names(losing := set(map(folder_of, hit)))
             spared = _larger_files(table, files) - hit if files != hit else set()
-            if hit:
+            if hit and rebuildable:
+                replaced = materialize(matched.select(*keys), "replaced")
+                kept = _without_keys(table, files - spared, replaced, match_nulls)
+            elif hit:
                 stored, replaced = table.read(files - spared), matched.select(*keys)
                 rewrite.keep(screened_join(stored, replaced, keys, "left_anti", match_nulls))
-        rewrite.publish(losing, spared)
+        if hit and rebuildable:
+            rewrite.publish_unsaved(kept, losing, spared)
+        else:
+            rewrite.publish(losing, spared)
     log.info("Files rewritten in %s: %d.", table.location, len(files - spared))
 
 
@@ -105,6 +116,15 @@ def delete(
         upsert(table, table.read(partitions=[]), keys, withdrawn=withdrawn, within=within)
 
 
+def _without_keys(table: Table, files: set[str], keys: DataFrame, match_nulls: bool) -> DataFrame:
+    """The other rows of some files, lying together by partition, with the small files merged."""
+    large = _larger_files(table, files)
+    doubtful, others = split_matches(table.read(large), keys, keys.columns)
+    loose = doubtful.unionByName(table.read(files - large))
+    kept = join_on(loose, keys, keys.columns, "left_anti", match_nulls)
+    return others.unionByName(table.gathered(kept))
+
+
 def _larger_files(table: Table, names: Collection[str]) -> set[str]:
     """The files that have at least half the size of the largest in their folder."""
     sizes = {name: (table.location / name).size() for name in names}

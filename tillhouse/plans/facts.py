@@ -66,7 +66,9 @@ def update_facts(
     gone or changed since. With ``follow_tiers`` it also takes those whose customer's tier has
     changed, and the fact then equals a rebuild. A sale that no longer qualifies is removed.
 
-    What a run has seen is noted last, so one that was stopped does all its work again.
+    What a run has seen is noted last, so one that was stopped does all its work again. Tiers touch
+    most files, so a run that follows them saves no copy of the rows that stay. If it is stopped
+    while it replaces them, the next run rebuilds the fact.
 
     :param loads: all versions of the sales, if these have yet to be deduplicated. Then only the
         sales that are taken will be.
@@ -83,7 +85,7 @@ def update_facts(
         candidates = union_all(rows.select(*SALES.columns, LOADED_AT) for rows in changed)
         with cached(latest_loaded(candidates, SALES.key)) as current:
             facts = enrich_sales(current, master, customers, LOADED_AT)
-            upsert(table, facts, [SALES.key], withdrawn=current)
+            upsert(table, facts, [SALES.key], withdrawn=current, rebuildable=follow_tiers)
 
     def rebuild() -> None:
         if deduplicated:

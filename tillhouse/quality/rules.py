@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.screening import split_repeats
 
 Models = Mapping[str, DataFrame]
 Bound = int | Decimal | datetime | None
@@ -54,8 +55,8 @@ class KeyTest(DataTest):
     def failing_rows(self, models: Models) -> DataFrame:
         return lookup(models[self.model], self.failing_values(models), [self.column], "left_semi")
 
-    def _value_counts(self, models: Models) -> DataFrame:
-        return models[self.model].where(F.col(self.column).isNotNull()).groupBy(self.column).count()
+    def _value_counts(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(self.column).isNotNull()).groupBy(self.column).count()
 
 
 @dataclass(frozen=True)
@@ -109,12 +110,13 @@ class Equals(RowTest):
 
 @dataclass(frozen=True)
 class Unique(KeyTest):
-    """No two rows share the value."""
+    """No two rows share the value. Only values whose hash recurs are shuffled to be compared."""
 
     rule = "unique"
 
     def failing_values(self, models: Models) -> DataFrame:
-        return self._value_counts(models).where(F.col("count") > 1)
+        doubtful, _ = split_repeats(models[self.model].select(self.column), self.column)
+        return self._value_counts(doubtful).where(F.col("count") > 1)
 
 
 @dataclass(frozen=True)
@@ -125,7 +127,8 @@ class Relationship(KeyTest):
     rule = "relationships"
 
     def failing_values(self, models: Models) -> DataFrame:
-        return self._value_counts(models).join(models[self.parent], self.column, "left_anti")
+        values = self._value_counts(models[self.model])
+        return values.join(models[self.parent], self.column, "left_anti")
 
 
 def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:

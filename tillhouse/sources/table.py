@@ -363,21 +363,38 @@ class Rewrite:
         (self.folder / "replacing").write_text(json.dumps([sorted(partitions), sorted(spared)]))
         self.finish(layout)
 
+    def publish_unsaved(
+        self, kept: DataFrame, partitions: Collection[str], spared: Collection[str]
+    ) -> None:
+        """Publish without saving the kept rows, which must lie together by partition.
+
+        A stop can then lose rows, or leave replaced ones. So this is only for a table whose job
+        rebuilds it on finding no marks: they are forgotten first, until the job sets them again.
+        """
+        self.table.set_marks({})
+        (self.folder / "adding").write_text("")
+        _move(self.table.present(spared), self.table.location, self._waiting)
+        self.table._publish(self.table._claim(kept), partitions, as_they_lie)
+        self.finish()
+
     def finish(self, layout: Layout | None = None) -> None:
         """Carry out the publication, however far an earlier attempt came."""
         replacing, adding = self.folder / "replacing", self.folder / "adding"
-        # Not in the rewrite's own folder, which is removed at the end.
-        waiting = self.folder.parent / "spared"
         if replacing.exists():
             partitions, spared = json.loads(replacing.read_text())
             if partitions:
-                _move(self.table.present(spared), self.table.location, waiting)
+                _move(self.table.present(spared), self.table.location, self._waiting)
                 self._replace(partitions, layout)
             replacing.move_to(adding)
-        self.table._move_in(waiting)
+        self.table._move_in(self._waiting)
         self.table._move_in(self.folder / "added")
         adding.move_to(self.folder / "published")
 
+    @property
+    def _waiting(self) -> Location:
+        """Where spared files wait: not in the rewrite's own folder, which is removed at the end."""
+        return self.folder.parent / "spared"
+
     def _replace(self, partitions: Collection[str], layout: Layout | None) -> None:
         """Rows that were only filtered still lie together by partition, and need no shuffle."""
         kept = self.folder / "kept"

@@ -17,7 +17,7 @@ from tests.event_log import measure_as, task_metrics
 from tillhouse.jobs import JOBS
 
 SMALL, LARGE = 5000, 40_000
-CHECKED_JOBS = ["product_recommendations"]
+CHECKED_JOBS = ["product_recommendations", "duplicate_keys"]
 SETTINGS = {
     "spark.sql.shuffle.partitions": "2",
     "spark.sql.files.maxPartitionBytes": "4m",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from tillhouse.functions.measures import sum_or_zero
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.screening import split_repeats
 from tillhouse.schemas import ENTITIES, LOADED_AT
 from tillhouse.sources.raw import RawData
 
@@ -60,27 +61,25 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def repeated_keys(staging: DataFrame, key: str) -> DataFrame:
     """The ids that stand in several rows, with their number of rows, loads and real versions.
 
-    Only the rows of such ids go on to be compared in full.
+    Most other rows are screened out in the scan. After a join on the id instead, each task would
+    hold that join's sort and the tables of all the groupings below at once.
     """
-    repeated = staging.groupBy(key).count().where(F.col("count") > 1)
-    versions = (
-        lookup(staging, repeated, [key], "left_semi")
-        .groupBy(*[name for name in staging.columns if name != LOADED_AT])
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(LOADED_AT).alias("load_count"),
-            F.min(LOADED_AT).alias("first_loaded"),
-            F.max(LOADED_AT).alias("last_loaded"),
-        )
+    doubtful, _ = split_repeats(staging.where(F.col(key).isNotNull()), key)
+    versions = doubtful.groupBy(*[name for name in staging.columns if name != LOADED_AT]).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(LOADED_AT).alias("load_count"),
+        F.min(LOADED_AT).alias("first_loaded"),
+        F.max(LOADED_AT).alias("last_loaded"),
     )
     # A load holds one version of an id, so the loads of its versions add up.
-    return versions.groupBy(F.col(key).alias("key_value")).agg(
+    ids = versions.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("row_count").alias("row_count"),
         F.sum("load_count").alias("load_count"),
         F.count("*").alias("version_count"),
         F.min("first_loaded").alias("first_loaded"),
         F.max("last_loaded").alias("last_loaded"),
     )
+    return ids.where(F.col("row_count") > 1)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

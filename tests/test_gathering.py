@@ -26,6 +26,22 @@ def test_gathered_rows_get_the_partners_of_a_join_and_a_large_group_is_cut(spark
     assert max(rows(gathered.groupBy(F.spark_partition_id()).count(), "count")) < (100,)
 
 
+def test_sides_with_equal_null_and_repeated_keys_answer_only_their_own_column(spark):
+    numbers = spark.range(60).selectExpr(
+        "id", "id % 2 AS day", "nullif(id % 4, 0) AS a", "nullif(id % 5, 0) AS b"
+    )
+    sides = {
+        "a": spark.range(5).selectExpr("nullif(id % 3, 0) AS a", "id AS x"),
+        "b": spark.range(5).selectExpr("nullif(id, 2) AS b", "-id AS y"),
+    }
+    for some in (numbers, numbers.limit(0)):
+        joined = gather_with_partners(some, "day", "id", sides)
+        for key in sides:
+            joined = joined.select("*", F.inline_outer(f"{key}_partners"))
+        expected = some.join(sides["a"], "a", "left").join(sides["b"], "b", "left")
+        assert_same_table(joined.select(*expected.columns), expected)
+
+
 def test_an_overfull_screen_loses_no_row_and_no_repeat(spark):
     numbers = spark.range(60).selectExpr("id", "nullif(id % 40, 0) AS key")
     with changed_settings(spark, {SCREEN_WORDS: "1"}):

@@ -50,3 +50,25 @@ def test_the_report_has_a_row_for_every_test(models):
 def test_an_empty_model_passes_every_test(models):
     report = run_tests(list(FAILING_VALUES), {**models, "child": models["child"].limit(0)})
     assert rows(report, "checked_rows", "passed") == [(0, True)] * len(FAILING_VALUES)
+
+
+def test_tests_that_share_a_scan_count_what_each_finds_alone(spark):
+    sales = [(1, "a"), (1, "a"), (1, "x"), (7, "x"), (7, None), (None, ""), (None, None), (2, "b")]
+    models = {
+        "sales": spark.createDataFrame(sales, "store int, buyer string"),
+        "stores": spark.createDataFrame([(1,), (1,), (2,), (None,)], "store bigint"),
+        "buyers": spark.createDataFrame([("a",), ("b",), (None,)], "buyer string"),
+        "nobody": spark.createDataFrame([], "buyer string"),
+    }
+    failing = [
+        (NotNull("sales", "store"), 2),
+        (Relationship("sales", "store", parent="stores"), 2),
+        (Relationship("sales", "store", parent="stores"), 2),
+        (Relationship("sales", "buyer", parent="nobody"), 6),
+        (Relationship("sales", "buyer", parent="buyers"), 3),
+        (Unique("sales", "buyer"), 4),
+    ]
+    for some in (failing, failing[1:2], failing[-1:]):
+        report = run_tests([test for test, _ in some], models)
+        expected = sorted((test.column, test.rule, 8, count) for test, count in some)
+        assert rows(report, "column_name", "rule", "checked_rows", "failing_rows") == expected

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.reuse import materialize
 from tillhouse.session import rows_per_task, shuffle_partitions, tasks_for
 
 
@@ -67,23 +68,30 @@ def gather_with_partners(
     Here a group asks for its distinct keys, and the answers are sent to where it is gathered. A
     large group is cut into pieces by ``spread_by``.
 
-    The groups must be few, like a table's partitions. ``rows`` is read often, and should be stored.
+    The groups must be few, like a table's partitions. ``rows`` should be stored, since it is read
+    for the sizes of the groups, for the keys of all sides, and in full.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / rows_per_task(spark)).alias("_pieces"))
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_rows"))
+    sizes = sizes.withColumn("_pieces", F.ceil(F.col("_rows") / rows_per_task(spark)))
     sizes = sizes.withColumn("_last", F.sum("_pieces").over(Window.orderBy(group)))
+    sizes = materialize(sizes, "group-sizes")
+    row_count = sum(count for (count,) in sizes.select("_rows").collect())
     piece = (F.col("_last") - F.pmod(F.xxhash64(spread_by), "_pieces")).cast("int").alias("_piece")
     placed = join_on(rows, F.broadcast(sizes), [group], "left", match_nulls=True)
     placed = placed.select(*rows.columns, piece)
 
-    def answers(key: str, side: DataFrame) -> DataFrame:
-        partners = F.collect_list(F.struct(*side.drop(key).columns)).alias(f"{key}_partners")
-        found = placed.select("_piece", key).distinct().join(side.groupBy(key).agg(partners), key)
-        return found.withColumn("_answers", F.lit(True))
+    def partners(key: str, side: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct(*side.drop(key).columns)).alias(f"{key}_partners")
+        return side.where(F.col(key).isNotNull()).groupBy(key).agg(listed)
 
-    together = union_all([placed, *map(answers, sides, sides.values())])
+    # Like a row of partners, each question holds the key of one side, and null for the others.
+    questions = placed.groupingSets([["_piece", key] for key in sides], "_piece", *sides)
+    asked = questions.agg(F.lit(True).alias("_answers"))
+    known = union_all(map(partners, sides, sides.values()))
+    together = union_all([placed, join_on(asked, known, list(sides), "inner", match_nulls=True)])
     # The pieces of a large group are at least half full, so each can have a task of its own.
-    together = together.repartitionById(tasks_for(spark, 2 * rows.count()), "_piece")
+    together = together.repartitionById(tasks_for(spark, 2 * row_count), "_piece")
     for key in sides:
         answer_first = Window.partitionBy("_piece", key).orderBy(F.desc("_answers"))
         so_far = answer_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)

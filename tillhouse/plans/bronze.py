@@ -86,8 +86,9 @@ def extract(source: ShopSource, entity: Entity, days: Period, lake: Lake) -> Dat
 
     with cached(source.export(entity, days)) as exported:
         fit, unfit = split_unfit(exported, entity.columns)
-        writes = [partial(replace_days, table, fit), partial(replace_days, quarantine, unfit)]
-        side_by_side(lake.spark, writes)
+        # Side by side, both writes would find the cache empty and each read the source.
+        replace_days(table, fit)
+        replace_days(quarantine, unfit)
     return table.read(table.partitions_in(days))
 
 

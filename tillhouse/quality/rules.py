@@ -126,22 +126,23 @@ class Relationship(KeyTest):
     parent: str
     rule = "relationships"
 
-    def failing_values(self, models: Models) -> DataFrame:
-        values = self._value_counts(models[self.model])
+    def failing_values(self, models: Models, counts: DataFrame | None = None) -> DataFrame:
+        """Rows that are counted already can be given as ``counts``. Those without a value stay."""
+        values = self._value_counts(models[self.model]) if counts is None else counts
         return values.join(models[self.parent], self.column, "left_anti")
 
 
 def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
     """One row per test with the rows checked and failing. A failure stops nothing."""
-    counts = [
-        _scan(models[model], {n: test for n, test in enumerate(tests) if test.model == model})
-        for model in dict.fromkeys(test.model for test in tests)
-    ]
-    counts += [
-        test.failing_values(models).select(*_label(n, test), F.col("count").alias("failing_rows"))
-        for n, test in enumerate(tests)
-        if isinstance(test, KeyTest)
-    ]
+    counts = []
+    for model in dict.fromkeys(test.model for test in tests):
+        own = {n: test for n, test in enumerate(tests) if test.model == model}
+        links = {test.column: test for test in own.values() if isinstance(test, Relationship)}
+        counts.append(_scan(models[model], own, links, models))
+        for n, test in own.items():
+            if isinstance(test, KeyTest) and test not in links.values():
+                values = test.failing_values(models)
+                counts.append(values.select(*_label(n, test), F.col("count").alias("failing_rows")))
     return (
         union_all(counts)
         .groupBy("test_no", "model", "column_name", "rule")
@@ -151,19 +152,38 @@ def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
     )
 
 
-def _scan(rows: DataFrame, tests: Mapping[int, DataTest]) -> DataFrame:
-    """Count a model's rows, and the failures of all its row tests, in one pass."""
-    results = [
-        F.struct(
+def _scan(
+    rows: DataFrame,
+    tests: Mapping[int, DataTest],
+    links: Mapping[str, Relationship],
+    models: Models,
+) -> DataFrame:
+    """Count a model's rows, and the failures of its row tests and ``links``, in one pass.
+
+    ``links`` are relationships, by their column. The rows are counted by the row tests that they
+    fail, and by each of those columns. Only the counts meet the parents.
+    """
+    failed = [F.when(t.fails(), str(n)) for n, t in tests.items() if isinstance(t, RowTest)]
+    judged = rows.select(F.concat_ws(",", *failed).alias("_failed"), *links)
+    counts = judged.groupingSets([[column] for column in judged.columns], *judged.columns).count()
+    for link in links.values():
+        counts = link.failing_values(models, counts)
+
+    def result(number: int, test: DataTest) -> Column:
+        if test in links.values():
+            fails = F.col(test.column).isNotNull()
+        else:
+            fails = F.find_in_set(F.lit(str(number)), "_failed") > 0
+        return F.struct(
             *_label(number, test),
-            F.count("*").alias("checked_rows"),
-            F.count_if(test.fails() if isinstance(test, RowTest) else F.lit(False)).alias(
-                "failing_rows"
-            ),
+            F.when(F.col("_failed").isNotNull(), F.col("count")).otherwise(0).alias("checked_rows"),
+            F.when(fails, F.col("count")).otherwise(0).alias("failing_rows"),
         )
-        for number, test in tests.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+    # An empty model has no counts, but still gets its results.
+    nothing = rows.sparkSession.sql("SELECT 0 AS count")
+    results = F.array(*map(result, tests, tests.values()))
+    return union_all([counts, nothing]).select(F.inline(results))
 
 
 def _label(number: int, test: DataTest) -> list[Column]:

@@ -21,8 +21,10 @@ from tillhouse.maintenance.compaction import compact, compact_lake, compact_sale
 from tillhouse.maintenance.erasure import deleted_customers, erase_customers
 from tillhouse.maintenance.layout import quantiles_of, tune_sales_layout
 from tillhouse.maintenance.retention import clean_up, clean_up_sales
+from tillhouse.operators.screening import SCREEN_WORDS
 from tillhouse.plans.facts import enrich_sales, fact_table
 from tillhouse.schemas import CUSTOMERS, SALES
+from tillhouse.session import changed_settings
 from tillhouse.sources import catalog
 from tillhouse.sources.lake import BY_LOAD_DATE, BY_SALE_DATE, calendar_folders
 from tillhouse.sources.raw import RawData
@@ -181,6 +183,23 @@ def test_a_stopped_erasure_is_finished_and_leaves_sales_anonymous(shop, lake):
     assert (erase(), data_files(fact)) == (0, files)
 
 
+@pytest.mark.parametrize("words", ["1", "1000"], ids=["screened", "broadcast"])
+def test_an_erasure_judges_null_empty_and_repeated_ids_row_by_row(spark, lake, words):
+    buyers = ["gone", "gone", "", "Gone", "stays", "stays", None]
+    people = spark.createDataFrame([(c, "Gold") for c in buyers], ["customer_id", "loyalty_tier"])
+    profiles = lake.table("silver", "profiles").load(people)
+    sales = lake.table("silver", "sales").load(people.selectExpr("'T1' AS transaction_id", "*"))
+    empty = lake.table("silver", "empty").create(like=people)
+    ids = spark.createDataFrame([("gone",), ("gone",), ("",), (None,)], ["customer_id"])
+    with changed_settings(spark, {SCREEN_WORDS: words}):
+        assert not any(erase_customers(lake, ids.limit(0)).values())
+        counts = {table.location.name: n for table, n in erase_customers(lake, ids).items()}
+    assert counts == {"empty": 0, "profiles": 3, "sales": 3}
+    left = [(None, "Gold"), ("Gone", "Gold"), ("stays", "Gold"), ("stays", "Gold")]
+    assert (rows(profiles.read()), rows(empty.read())) == (left, [])
+    assert rows(sales.read()) == [("T1", *row) for row in [(None, None)] * 3 + left]
+
+
 def test_the_cuts_of_a_layout_are_exact_quantiles_of_all_rows(spark):
     values = spark.range(1024).selectExpr("greatest(id, 511) AS v", "cast(NULL AS date) AS none")
     cuts, none = spark.range(1).select(*quantiles_of(values, ["v", "none"]).values()).first()

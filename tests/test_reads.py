@@ -14,9 +14,11 @@ from pyspark.sql import SparkSession
 
 from tests.builders import Shop, loaded, sale
 from tests.event_log import measure_as, task_metrics
+from tillhouse.maintenance.erasure import erase_customers
 from tillhouse.operators.joins import gather_with_partners
 from tillhouse.quality.rules import NotNull, Relationship, run_tests
 from tillhouse.schemas import SALES
+from tillhouse.sources.lake import BY_SALE_DATE, Lake
 
 SALE_COUNT = 4000
 
@@ -51,7 +53,14 @@ def gather(folder: Path, spark: SparkSession) -> None:
     gather_with_partners(raw.staging(SALES), "transaction_date", SALES.key, sides).collect()
 
 
-STEPS = [audit, gather]
+def erase(folder: Path, spark: SparkSession) -> None:
+    raw, lake = busy_shop(spark, folder).raw, Lake(spark, str(folder / "lake"))
+    lake.table("silver", "sales", BY_SALE_DATE).load(raw.staging(SALES))
+    measure_as(spark, "erase")
+    erase_customers(lake, spark.sql("SELECT 'C7' AS customer_id"))
+
+
+STEPS = [audit, gather, erase]
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +77,7 @@ def test_the_row_tests_and_relationships_of_a_model_share_one_scan(times_read):
 
 def test_gathering_finds_the_keys_of_all_sides_in_one_scan(times_read):
     assert 1 <= times_read("gather") < 3.5
+
+
+def test_an_erasure_reads_a_table_to_search_it_to_save_it_and_to_put_it_back(times_read):
+    assert 1 <= times_read("erase") < 3.5

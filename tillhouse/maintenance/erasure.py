customer_erasure: rewrite each table from a single scan

Symptom: Erasing a few customers read every stored sales table several times with all its columns.
Evidence: The rewrite was a union of untouched rows, false matches of the Bloom filter and anonymised sales, and each of the three scanned the table. Every search and rewrite also built its own filter.
Fix: One left join marks the customers' rows, which are then blanked or dropped in place. Ids that take no more room than a full filter are broadcast instead of it; longer lists are still screened and need two scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2196 -> 2074 s, shuffle 7.12 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 11.32 -> 6.96 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 528 -> 528 MB; at 6 GB of input CPU 9534 -> 9275 s, shuffle 48.56 -> 49.59 GB, spill 4.49 -> 0.56 GB, read 68.31 -> 41.96 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 1850 -> 1317 MB; with hot keys, at 1 GB of input CPU 2314 -> 2070 s, shuffle 6.91 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 6.85 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 528 -> 528 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.reuse import materialize
-from tillhouse.operators.screening import screened_join, split_matches
+from tillhouse.operators.screening import broadcast_bytes, fits_screen, screened_join, split_matches
 from tillhouse.schemas import CUSTOMERS, SALES
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
@@ -37,13 +37,14 @@ def erase_customers(lake: Lake, customers: DataFrame) -> dict[Table, int]:
     stop, call it again with the same ids. No other job may write to the lake meanwhile.
     """
     ids = materialize(customers.select(*_KEY).dropna().distinct(), "erased")
+    id_bytes = ids.agg(broadcast_bytes(_KEY)).first()[0]
     tables = [table for table in lake.tables() if CUSTOMERS.key in table.schema().names]
     # The customer loads go last, so that ``deleted_customers`` finds the same ids after a stop.
     loads = str(staging_table(lake, CUSTOMERS).location)
     counts: dict[Table, int] = {}
     for last in (False, True):
         turn = [table for table in tables if (str(table.location) == loads) == last]
-        steps = [partial(_erase, table, ids) for table in turn]
+        steps = [partial(_erase, table, ids, id_bytes) for table in turn]
         counts |= zip(turn, side_by_side(lake.spark, steps), strict=True)
     return counts
 
@@ -71,15 +72,26 @@ def erasure_report(lake: Lake, erased: Mapping[Table, int]) -> DataFrame:
     return union_all(map(totals, erased))
 
 
-def _erase(table: Table, ids: DataFrame) -> int:
+def _erase(table: Table, ids: DataFrame, id_bytes: int) -> int:
     table.recover()
-    theirs = screened_join(table.read(), ids, _KEY, "left_semi")
+    theirs = screened_join(table.read(), ids, _KEY, "left_semi", key_bytes=id_bytes)
     counts = table.rows_per_partition(theirs)
     if counts:
-        doubtful, others = split_matches(table.read(counts), ids, _KEY)
-        kept = doubtful.join(ids, _KEY, "left_anti")
-        if SALES.key in kept.columns:
-            kept = union_all([kept, doubtful.join(ids, _KEY, "left_semi").drop(*_PERSONAL)])
-        # Only the rows that went through a join can have left the others of their partition.
-        table.rewrite_partitions(union_all([others, table.gathered(kept)]), counts, as_they_lie)
+        stored, marks = table.read(counts), ids.withColumn("_erased", F.lit(True))
+        if fits_screen(table.spark, id_bytes):
+            kept = _cleared(screened_join(stored, marks, _KEY, "left", key_bytes=id_bytes))
+        else:
+            doubtful, others = split_matches(stored, ids, _KEY)
+            # Only the rows that went through a join can have left the others of their partition.
+            kept = union_all([others, table.gathered(_cleared(doubtful.join(marks, _KEY, "left")))])
+        table.rewrite_partitions(kept, counts, as_they_lie)
     return sum(counts.values())
+
+
+def _cleared(marked: DataFrame) -> DataFrame:
+    """Make the sales that are marked ``_erased`` anonymous, or drop such rows of another kind."""
+    unmarked = F.col("_erased").isNull()
+    if SALES.key not in marked.columns:
+        return marked.where(unmarked).drop("_erased")
+    personal = {name: F.when(unmarked, F.col(name)) for name in _PERSONAL if name in marked.columns}
+    return marked.withColumns(personal).drop("_erased")

@@ -5,14 +5,15 @@ which is therefore safe to broadcast. It screens the large table in its scan, an
 follows. At five keys to a word, about one row in a hundred passes in vain. With more keys more rows
 pass, until the cost is that of a plain join. The result is the same at every size.
 
-The side with the keys is read twice, so it should be stored or cached.
+The side with the keys is read twice, so it should be stored or cached. Keys that are known to take
+no more room than a full filter are broadcast in its place, which decides every row in one scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on
@@ -20,9 +21,22 @@ from tillhouse.operators.joins import join_on
 # The session setting for the most words of a filter. Each takes some 80 bytes on every executor.
 SCREEN_WORDS = "spark.tillhouse.screenWords"
 _DEFAULT_WORDS = 1 << 20
+_ENTRY_BYTES = 80
 _BITS_PER_KEY = 4
 
 
+def broadcast_bytes(keys: Sequence[str]) -> Column:
+    """An aggregate: the room that the keys of the rows would take on every executor."""
+    # An entry holds its columns twice, as its key and as its row.
+    lengths = [2 * F.zeroifnull(F.octet_length(F.col(key).cast("string"))) for key in keys]
+    return F.zeroifnull(F.sum(sum(lengths, _ENTRY_BYTES)))
+
+
+def fits_screen(spark: SparkSession, key_bytes: int) -> bool:
+    """Whether keys of so many ``broadcast_bytes`` take no more room than a full filter."""
+    return key_bytes <= _ENTRY_BYTES * _most_words(spark)
+
+
 def possible_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys are among those of ``few``, and some others. Null is a key here."""
     return _screen(rows, few, keys, "left_semi")
@@ -48,19 +62,35 @@ def split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def screened_join(
-    rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
+    rows: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    match_nulls: bool = False,
+    key_bytes: int | None = None,
 ) -> DataFrame:
-    """An ``inner``, ``left_semi``, ``left`` or ``left_anti`` join; the last two scan twice."""
+    """An ``inner``, ``left_semi``, ``left`` or ``left_anti`` join; the last two scan twice.
+
+    :param key_bytes: the ``broadcast_bytes`` of a side that holds little but its keys. If they fit
+        the screen, the rows are scanned once and none is shuffled.
+    """
+    if key_bytes is not None and fits_screen(rows.sparkSession, key_bytes):
+        typed = few.withColumns({key: few[key].cast(rows.schema[key].dataType) for key in keys})
+        return join_on(rows, F.broadcast(typed), keys, how, match_nulls)
     joined = join_on(possible_matches(rows, few, keys), few, keys, how, match_nulls)
     if how in ("inner", "left_semi"):
         return joined
     return _screen(rows, few, keys, "left_anti").unionByName(joined, allowMissingColumns=True)
 
 
+def _most_words(spark: SparkSession) -> int:
+    return int(spark.conf.get(SCREEN_WORDS, None) or _DEFAULT_WORDS)
+
+
 def _screen(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     typed = [f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     code = f"xxhash64({', '.join(typed)})"
-    size = int(rows.sparkSession.conf.get(SCREEN_WORDS, None) or _DEFAULT_WORDS)
+    size = _most_words(rows.sparkSession)
     # With a slot that cannot be null, Spark plans both sides of a split alike and shares the work.
     slot = F.expr(f"coalesce(pmod({code} >> {6 * _BITS_PER_KEY}, {size}), 0)")
     bits = [f"shiftleft(1L, int(({code} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]

@@ -16,6 +16,7 @@ from tests.builders import Shop, loaded, sale
 from tests.event_log import measure_as, task_metrics
 from tillhouse.maintenance.erasure import erase_customers
 from tillhouse.operators.joins import gather_with_partners
+from tillhouse.plans.facts import apply_new_loads
 from tillhouse.quality.rules import NotNull, Relationship, run_tests
 from tillhouse.schemas import SALES
 from tillhouse.sources.lake import BY_SALE_DATE, Lake
@@ -60,7 +61,19 @@ def erase(folder: Path, spark: SparkSession) -> None:
     erase_customers(lake, spark.sql("SELECT 'C7' AS customer_id"))
 
 
-STEPS = [audit, gather, erase]
+def update_fact(folder: Path, spark: SparkSession) -> None:
+    shop, lake = busy_shop(spark, folder), Lake(spark, str(folder / "lake"))
+    measure_as(spark, "first load")
+    apply_new_loads(lake, shop.raw)
+    shop.add("sales_staging", *[loaded(sale(f"T{n}"), "2024-03-03") for n in range(16)])
+    measure_as(spark, "corrections")
+    apply_new_loads(lake, shop.raw)
+    shop.add("sales_staging", *[loaded(sale(f"N{n}"), "2024-03-04") for n in range(SALE_COUNT)])
+    measure_as(spark, "new sales")
+    apply_new_loads(lake, shop.raw)
+
+
+STEPS = [audit, gather, erase, update_fact]
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +94,15 @@ def test_gathering_finds_the_keys_of_all_sides_in_one_scan(times_read):
 
 def test_an_erasure_reads_a_table_to_search_it_to_save_it_and_to_put_it_back(times_read):
     assert 1 <= times_read("erase") < 3.5
+
+
+def test_the_first_run_of_a_fact_reads_its_loads_once(times_read):
+    assert 1 <= times_read("first load") < 1.5
+
+
+def test_corrections_read_a_fact_to_search_it_to_save_it_and_to_put_it_back(times_read):
+    assert 1 <= times_read("corrections") < 3.5
+
+
+def test_new_sales_and_the_stored_ids_are_each_read_once(times_read):
+    assert 2 <= times_read("new sales") < 2.5

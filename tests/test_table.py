@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.support import Stopped, data_files, rows, stopped_while_publishing
+from tillhouse.operators.screening import SCREEN_WORDS
 from tillhouse.operators.upsert import delete, high_water_mark, newer_than_stored, upsert
+from tillhouse.session import changed_settings
 from tillhouse.sources import catalog
 from tillhouse.sources.table import ForeignFolderError, Table, folder_day
 
@@ -105,6 +107,15 @@ def test_null_keys_match_only_on_request(table, frame, match_nulls, copies):
     assert table.read().where("id IS NULL").count() == copies
 
 
+@pytest.mark.parametrize("words", ["1", "1000"], ids=["screened", "broadcast"])
+def test_an_upsert_replaces_every_copy_of_a_key_and_spares_null_keys(spark, table, frame, words):
+    table.append(frame(("a", 1, 0), ("", 1, 0), (None, 1, 0)))
+    with changed_settings(spark, {SCREEN_WORDS: words}):
+        upsert(table, frame(("a", 1, 7), ("", 1, 7), (None, 1, 7)), ["id"])
+    expected = [(None, 0), (None, 7), ("", 7), ("a", 7), ("b", 0)]
+    assert rows(table.read(["part=1"]), "id", "value") == expected
+
+
 def test_a_rewrite_stopped_after_losing_a_partition_is_finished_by_the_next_writer(table, frame):
     with stopped_while_publishing(table), pytest.raises(Stopped):
         upsert(table, frame(("a", 2, 7)), ["id"])

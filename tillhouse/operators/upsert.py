@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.reuse import cached, materialize
-from tillhouse.operators.screening import screened_join, split_matches
+from tillhouse.operators.screening import broadcast_bytes, screened_join, split_matches
 from tillhouse.schemas import LOADED_AT
 from tillhouse.sources.table import Table, folder_day, folder_of
 
@@ -61,6 +61,7 @@ def upsert(
     keys: Sequence[str],
     *,
     withdrawn: DataFrame | None = None,
+    covers_rows: bool = False,
     within: Collection[str] | None = None,
     match_nulls: bool = False,
     rebuildable: bool = False,
@@ -75,6 +76,8 @@ def upsert(
     so what is shuffled follows the incoming rows and not the table.
 
     :param withdrawn: further keys whose stored rows go, whether or not ``rows`` replaces them.
+    :param covers_rows: whether ``withdrawn`` holds every key of ``rows``, which then need not be
+        read back.
     :param within: the only partitions in which the keys can be stored. By default the whole
         table is searched.
     :param match_nulls: whether null is a key like any other. By default it matches nothing.
@@ -89,10 +92,12 @@ def upsert(
     with table.rewrite() as rewrite:
         outgoing = rewrite.add(rows).select(*keys)
         if withdrawn is not None:
-            outgoing = outgoing.union(withdrawn.select(*keys))
+            named = withdrawn.select(*keys)
+            outgoing = named if covers_rows else outgoing.union(named)
         stored = table.read(within, with_file=True).select(*keys, "_file")
         with cached(screened_join(stored, outgoing, keys, "left_semi", match_nulls)) as matched:
-            hit = {name for (name,) in matched.select("_file").distinct().collect()}
+            bytes_per_file = dict(matched.groupBy("_file").agg(broadcast_bytes(keys)).collect())
+            hit, key_bytes = set(bytes_per_file), sum(bytes_per_file.values())
             files = table.file_names(losing := set(map(folder_of, hit)))
             spared = _larger_files(table, files) - hit if files != hit else set()
             if hit and rebuildable:
@@ -100,7 +105,8 @@ def upsert(
                 kept = _without_keys(table, files - spared, replaced, match_nulls)
             elif hit:
                 stored, replaced = table.read(files - spared), matched.select(*keys)
-                rewrite.keep(screened_join(stored, replaced, keys, "left_anti", match_nulls))
+                kept = screened_join(stored, replaced, keys, "left_anti", match_nulls, key_bytes)
+                rewrite.keep(kept)
         if hit and rebuildable:
             rewrite.publish_unsaved(kept, losing, spared)
         else:

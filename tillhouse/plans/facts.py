@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tillhouse.operators.latest import latest_loaded, latest_of_recent
 from tillhouse.operators.reuse import cached
 from tillhouse.operators.screening import screened_join
 from tillhouse.operators.upsert import greatest_time, high_water_mark, later_than, upsert
-from tillhouse.periods import LOAD_CUTOFFS, Cutoffs
+from tillhouse.periods import LOAD_CUTOFFS, Cutoffs, Period
 from tillhouse.schemas import LOADED_AT, SALES, SHELF
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import BY_SALE_DATE, Lake
@@ -81,32 +81,36 @@ def update_facts(
     followed = {"sales": loads, **({"customers": customers} if follow_tiers else {})}
     fresh = {name: later_than(rows, LOADED_AT, marks.get(name)) for name, rows in followed.items()}
 
-    def store(*changed: DataFrame) -> None:
+    # These three return the newest load time of the fresh sales, or None if there are none.
+    def store(*changed: DataFrame) -> int | None:
         candidates = union_all(rows.select(*SALES.columns, LOADED_AT) for rows in changed)
         with cached(latest_loaded(candidates, SALES.key)) as current:
-            facts = enrich_sales(current, master, customers, LOADED_AT)
-            upsert(table, facts, [SALES.key], withdrawn=current, rebuildable=follow_tiers)
+            newest = greatest_time(later_than(current, LOADED_AT, marks.get("sales")), LOADED_AT)
+            facts, key = enrich_sales(current, master, customers, LOADED_AT), [SALES.key]
+            upsert(table, facts, key, withdrawn=current, covers_rows=True, rebuildable=follow_tiers)
+        return newest
 
-    def rebuild() -> None:
+    def rebuild() -> int | None:
         if deduplicated:
             facts, layout = _facts_by_day(sales, master, customers), as_they_lie
         else:
             facts, layout = enrich_sales(sales, master, customers, LOADED_AT), None
         writes = [partial(table.overwrite, facts, layout), partial(seen.overwrite, versions)]
         side_by_side(lake.spark, writes)
+        return _newest_load(loads, table)
 
-    def revise() -> None:
+    def revise() -> int | None:
         retiered = [_with_other_tier(table.read(), fresh["customers"])] if follow_tiers else []
         both = versions.union(seen.read())
         differing = both.groupBy(*both.columns).count().where("count = 1")
         if differing.isEmpty():
-            store(fresh["sales"], *retiered)
-        else:
-            store(fresh["sales"], *retiered, _sales_on_shelves(loads, differing))
-            seen.overwrite(versions)
+            return store(fresh["sales"], *retiered)
+        newest = store(fresh["sales"], *retiered, _sales_on_shelves(loads, differing))
+        seen.overwrite(versions)
+        return newest
 
-    searches = [partial(greatest_time, rows, LOADED_AT) for rows in fresh.values()]
-    _, *newest = side_by_side(lake.spark, [revise if marks else rebuild, *searches])
+    searches = [partial(greatest_time, fresh["customers"], LOADED_AT)] if follow_tiers else []
+    newest = side_by_side(lake.spark, [revise if marks else rebuild, *searches])
     reached = {name: time for name, time in zip(fresh, newest, strict=True) if time is not None}
     table.set_marks(marks | reached)
     return table
@@ -179,6 +183,17 @@ def _facts_by_day(sales: DataFrame, master: MasterData, customers: DataFrame) ->
     return facts.withColumn("gross_profit", gross_profit()).select(*FACT_COLUMNS, LOADED_AT)
 
 
+def _newest_load(loads: DataFrame, facts: Table) -> int | None:
+    """The greatest load time of the sales from which a fact was just built.
+
+    The fact's last day gives a lower bound, by which the search skips all earlier loads.
+    """
+    last_day = facts.partitions_in(Period.through(date.max))[-1:]
+    known = greatest_time(facts.read(last_day), LOADED_AT)
+    later = greatest_time(later_than(loads, LOADED_AT, known), LOADED_AT)
+    return known if later is None else later
+
+
 def _versions(master: MasterData) -> DataFrame:
     """The id of each product and store, with a hash of all that is known about it."""
     return union_all(
